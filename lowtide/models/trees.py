@@ -1,0 +1,93 @@
+"""A fitted forest as flat arrays, for the two questions that MLlib cannot answer about it:
+what a smaller forest inside it would say, and how much each feature contributes to a score."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from typing import NamedTuple
+
+import numpy as np
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+
+from lowtide.models.classifiers import Classifier, ForestSettings
+from lowtide.sources import files
+from lowtide.sources.scratch import scratch_path
+
+# The part of a saved MLlib ensemble's node table that is needed here.
+_NODE_SCHEMA = (
+    "treeID int, nodeData struct<id: int, impurityStats: array<double>, rawCount: bigint, "
+    "leftChild: int, rightChild: int, "
+    "split: struct<featureIndex: int, leftCategoriesOrThreshold: array<double>>>"
+)
+
+_ROWS_PER_STEP = 1024
+
+
+class Trees(NamedTuple):
+    """The nodes of all trees. A row goes ``left`` if its value is at most the threshold."""
+
+    roots: np.ndarray
+    is_leaf: np.ndarray
+    feature: np.ndarray
+    threshold: np.ndarray
+    left: np.ndarray
+    right: np.ndarray
+    probability: np.ndarray
+    weight: np.ndarray
+    n_rows: np.ndarray
+
+    def predict(self, values: np.ndarray, limits: ForestSettings) -> np.ndarray:
+        """The probability of distress from the first trees, stopped early at the given limits."""
+        roots = self.roots[: limits.n_estimators]
+        stops = self.is_leaf | (self.n_rows < limits.min_samples_split)
+        scores = np.empty(len(values))
+        for start in range(0, len(values), _ROWS_PER_STEP):
+            rows = values[start : start + _ROWS_PER_STEP]
+            node = np.tile(roots, (len(rows), 1))
+            for _ in range(limits.max_depth):
+                value = np.take_along_axis(rows, self.feature[node], axis=1)
+                child = np.where(value <= self.threshold[node], self.left[node], self.right[node])
+                node = np.where(stops[node], node, child)
+            scores[start : start + len(rows)] = self.probability[node].mean(axis=1)
+        return scores
+
+
+def export_trees(spark: SparkSession, forest: Classifier, columns: Sequence[str]) -> Trees:
+    """A forest's nodes, with features numbered by their place in ``columns``."""
+    path = scratch_path(spark)
+    forest.model.write().session(spark).save(path)
+    negatives, positives = (F.get("impurityStats", index) for index in (0, 1))
+    table = (
+        spark.read.schema(_NODE_SCHEMA)
+        .parquet(files.join(path, "data"))
+        .select("treeID", "nodeData.*")
+        .select(
+            "treeID",
+            "id",
+            "leftChild",
+            "rightChild",
+            "rawCount",
+            "split.featureIndex",
+            F.get("split.leftCategoriesOrThreshold", 0).alias("threshold"),
+            positives.alias("positives"),
+            (negatives + positives).alias("weight"),
+        )
+        .toArrow()
+        .sort_by([("treeID", "ascending"), ("id", "ascending")])
+    )
+    nodes = {name: table[name].to_numpy() for name in table.column_names}
+    root = np.arange(len(table), dtype="int32") - nodes["id"]
+    places = np.array([columns.index(name) for name in forest.feature_names], "int32")
+    has_rows = nodes["weight"] > 0
+    return Trees(
+        roots=np.flatnonzero((nodes["id"] == 0) & has_rows),
+        is_leaf=nodes["leftChild"] < 0,
+        feature=places[nodes["featureIndex"]],
+        threshold=nodes["threshold"],
+        left=root + nodes["leftChild"],
+        right=root + nodes["rightChild"],
+        probability=nodes["positives"] / np.where(has_rows, nodes["weight"], 1.0),
+        weight=nodes["weight"],
+        n_rows=nodes["rawCount"],
+    )

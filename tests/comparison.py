@@ -1,0 +1,57 @@
+"""Comparing Spark results with DuckDB's."""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+import duckdb
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+
+from lowtide.sources.inputs import SCHEMAS, input_path
+
+
+def run_sql(source: str, sql: str) -> pa.Table:
+    """Run SQL over the source tables that a folder has."""
+    with duckdb.connect() as connection:
+        connection.execute("SET TimeZone = 'UTC'")
+        for name in SCHEMAS:
+            if Path(input_path(source, name)).exists():
+                connection.read_parquet(input_path(source, name)).create_view(name)
+        return connection.sql(sql).to_arrow_table()
+
+
+def _is_inexact(data_type: pa.DataType) -> bool:
+    return pa.types.is_floating(data_type) or pa.types.is_list(data_type)
+
+
+def _sorted(table: pa.Table) -> pa.Table:
+    exact = [field.name for field in table.schema if not _is_inexact(field.type)]
+    floats = [field.name for field in table.schema if pa.types.is_floating(field.type)]
+    return table.sort_by([(name, "ascending") for name in exact + floats])
+
+
+def assert_same_rows(
+    actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerance: float = 1e-9
+) -> None:
+    """The same columns, types and rows in any order; doubles may differ by the tolerance."""
+    actual, expected = (
+        _sorted(side if isinstance(side, pa.Table) else side.toArrow())
+        for side in (actual, expected)
+    )
+    assert actual.column_names == expected.column_names
+    assert actual.num_rows == expected.num_rows, f"{actual.num_rows} != {expected.num_rows} rows"
+    for name, found, wanted in zip(actual.column_names, actual.columns, expected.columns):
+        if pa.types.is_list(found.type):
+            assert pc.list_value_length(found) == pc.list_value_length(wanted), name
+            found, wanted = pc.list_flatten(found), pc.list_flatten(wanted)
+        assert found.type == wanted.type, f"{name} is {found.type}, not {wanted.type}"
+        assert found.is_null() == wanted.is_null(), f"{name} is null in other rows"
+        if pa.types.is_floating(found.type):
+            np.testing.assert_allclose(found, wanted, rtol=1e-9, atol=tolerance, err_msg=name)
+        elif found != wanted:
+            row = pc.index(pc.not_equal(found, wanted), True).as_py()
+            pair = [side.slice(row, 1).to_pylist() for side in (actual, expected)]
+            raise AssertionError(f"{name} differs: {pair[0]} != {pair[1]}")
