@@ -372,7 +372,7 @@ def _series_table(spans: pa.Table, parts: dict[int, np.ndarray], names: Sequence
 def _cells(work: _Work, spans: pa.Table) -> pa.Table:
     """Summaries of equally long runs of each of a block's sorted series."""
     cells = {}
-    for numbers, rolled, (count,) in _roll(work, spans):
+    for numbers, rolled, (count,) in _roll(work, spans.sort_by("row_no")):
         starts = np.arange(0, count, -(-count // _CELLS_PER_BLOCK))
         no_medians = np.zeros(len(numbers), bool)
         fields = summarise_runs(np.sort(rolled), np.diff(starts, append=count), no_medians)
@@ -385,7 +385,7 @@ def _median_candidates(work: _Work, spans: pa.Table, brackets: pa.Table) -> pa.T
     limits = {row["series_no"]: (row["low"], row["high"]) for row in brackets.to_pylist()}
     counts = {
         number: np.array(np.unique(values.clip(*limits[number]), return_counts=True))
-        for numbers, rolled, _ in _roll(work, spans)
+        for numbers, rolled, _ in _roll(work, spans.sort_by("row_no"))
         for number, values in zip(numbers, rolled)
         if number in limits
     }
