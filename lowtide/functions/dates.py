@@ -8,7 +8,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Two-digit years from this one on belong to the 1900s, earlier ones to the 2000s.
-CENTURY_PIVOT = "69"
+CENTURY_PIVOT = 69
+
+# The codes yymmdd that are real dates. From 1969 to 2068 every fourth year is a leap year.
+_REAL_DATES = (
+    "[0-9]{2}(?:0[1-9]|1[0-2])(?:0[1-9]|1[0-9]|2[0-8])",  # days 1 to 28 of any month
+    "[0-9]{2}(?:0[13-9]|1[0-2])(?:29|30)",  # days 29 and 30 outside February
+    "[0-9]{2}(?:0[13578]|1[02])31",  # the last day of a long month
+    "(?:[02468][048]|[13579][26])0229",  # leap days
+)
 
 # Computed dates outside this range are treated as unknown.
 EARLIEST_DATE = date(1900, 1, 1)
@@ -22,10 +30,12 @@ def date_literal(day: date | None) -> Column:
 
 def parse_date_code(code: Column) -> Column:
     """The date written as exactly six ASCII digits ``yymmdd``; null for anything else."""
-    century = F.when(code >= CENTURY_PIVOT, "19").otherwise("20")
-    year = F.concat(century, F.substring(code, 1, 2))
-    iso_text = F.concat_ws("-", year, F.substring(code, 3, 2), F.substring(code, 5, 2))
-    return F.when(code.rlike(r"\A[0-9]{6}\z"), iso_text.try_cast("date"))
+    # Only the pattern can make the result null, so a filter on it need not build the date.
+    number = F.coalesce(code.try_cast("int"), F.lit(0))
+    year, month, day = (number / 10000).cast("int"), (number / 100).cast("int") % 100, number % 100
+    full_year = 1900 + CENTURY_PIVOT + F.pmod(year - CENTURY_PIVOT, F.lit(100))
+    is_real = code.rlike(rf"\A(?:{'|'.join(_REAL_DATES)})\z")
+    return F.when(is_real, F.make_date(full_year, month, day))
 
 
 def try_add_days(day: Column, days: Column) -> Column:

@@ -43,8 +43,8 @@ def small_group_rows(spark: SparkSession) -> int:
 class OrderedScan:
     """Groups by ``keys`` (none: the whole table), ordered ascending by ``order``, nulls first.
 
-    ``cuts`` has one row per heavy group with the first row of each slice but the first; it is
-    None if no group is heavy.
+    The last ordering column must tell a group's rows apart. ``cuts`` has one row per heavy group,
+    listing where its second and later slices begin; it is None if no group is heavy.
     """
 
     keys: tuple[str, ...]
@@ -67,7 +67,7 @@ class OrderedScan:
         samples_if_heavy = SLICES_PER_SHARE * SAMPLES_PER_SLICE
         rate = samples_if_heavy / max(fair_share, small_group_rows(spark))
         # Sampling by hash counts a much repeated row once, as the slices will after deduplication.
-        draw = F.xxhash64(*keys, *order) / 2.0**64 + 0.5
+        draw = F.xxhash64(*keys, order[-1]) / 2.0**64 + 0.5
         cuts = (
             frame.where(draw < rate)
             .groupBy(uncut._group().alias(_GROUP))

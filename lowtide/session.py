@@ -12,6 +12,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Lets the row groups of a small but densely packed file be read in parallel.
+    "spark.sql.files.openCostInBytes": "1m",
+    # Jobs that share a lineage share generated code, which is slow until the JVM has compiled it.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column costs several JVM round trips each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
