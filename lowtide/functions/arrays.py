@@ -30,8 +30,8 @@ def pick(array: Column, positions: Iterable[int]) -> Column:
     return let(array, lambda values: F.transform(wanted, lambda position: values[position]))
 
 
-def to_matrix(lists: pa.ListArray, width: int) -> np.ndarray:
-    """Equally long lists of doubles as a matrix, with NaN for null."""
+def to_matrix(lists: pa.ListArray, width: int = -1) -> np.ndarray:
+    """Equally long lists as a matrix, with NaN for null. Only no lists at all need a ``width``."""
     return lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), width)
 
 

@@ -20,8 +20,12 @@ from pyspark.sql import functions as F
 from lowtide.config import SEED
 from lowtide.operators.matrix import FeatureMatrix
 from lowtide.operators.sampling import InsufficientDataError, Strata
+from lowtide.session import shuffle_partitions
 from lowtide.sources.scratch import enable_checkpoints
 
+# Trees split each feature at one of this many quantiles.
+N_BINS = 32
+
 # Every partition sends statistics for every open tree node, so small data wants few partitions.
 _MIN_ROWS_PER_PARTITION = 2500
 
@@ -107,7 +111,7 @@ def training_rows(matrix: FeatureMatrix) -> Iterator[FeatureMatrix]:
     n_rows = labelled.frame.count()
     if not (n_rows and matrix.names):
         raise InsufficientDataError(f"{n_rows} labelled rows and {len(matrix.names)} features")
-    most = int(matrix.frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most = shuffle_partitions(matrix.frame.sparkSession)
     partitions = min(math.ceil(n_rows / _MIN_ROWS_PER_PARTITION), most)
     cached = labelled.imputed().transform(
         lambda rows: rows.repartition(partitions, "account_id")
@@ -140,6 +144,7 @@ def fit_forest(rows: FeatureMatrix, settings: ForestSettings = ForestSettings())
         maxDepth=settings.max_depth,
         minInstancesPerNode=max(settings.min_samples_split // 2, 1),
         minWeightFractionPerNode=1 / settings.max_leaves,
+        maxBins=N_BINS,
         featureSubsetStrategy="sqrt",
         cacheNodeIds=settings.max_depth > 8,
         seed=settings.seed,

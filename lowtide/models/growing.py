@@ -1,0 +1,277 @@
+"""Growing the forests of all validation splits in the same passes over the data.
+
+Selecting drivers takes 130 forests. As MLlib fits, each would bin the data anew and read it once
+per tree level. Here rows are binned once, and the trees of all splits grow together, in the two
+kinds of job of PLANET (Panda et al., 2009):
+
+* Large nodes advance one level per pass. Tasks count rows per class and bin, the counts are
+  shuffled by node, and each node's split is chosen from their sum.
+* Small nodes are finished in one last pass, which shuffles their rows by node.
+
+The trees follow MLlib's recipe (Poisson bootstrap, quantile bins, Gini gain among the square root
+of the features), so what is learned from them holds for the MLlib forest that is finally served.
+Every random choice is a hash of ids, so a task that is run again makes the same ones.
+"""
+
+from __future__ import annotations
+
+import math
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
+from itertools import batched
+from typing import NamedTuple
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from lowtide.functions.arrays import to_matrix
+from lowtide.models.classifiers import N_BINS, ForestSettings
+from lowtide.models.trees import Trees
+from lowtide.session import shuffle_partitions, small_group_rows
+
+# A node's split, with the negative and positive rows of its left and its right child.
+_SPLIT = np.dtype([("node", "i4"), ("feature", "i2"), ("bin", "i1"), ("counts", "f4", (2, 2))])
+
+# A drawn row is its bins, followed by its class and the number of times that it was drawn.
+_TARGET, _COPIES = -2, -1
+
+# Counting beats shuffling rows if the leaves to come will have more rows than this.
+_ROWS_PER_COUNTED_LEAF = 512
+
+# Arrow batches that share one set of counts, (row, tree) pairs that a task places at a time, and
+# the rows of small nodes that are finished together.
+_BATCHES_PER_CHUNK = 64
+_PAIRS_PER_STEP = 131_072
+_ROWS_PER_BUCKET = 16_384
+
+
+def grow_forests(
+    binned: DataFrame,
+    columns: Sequence[int],
+    n_splits: int,
+    class_sizes: tuple[int, int],
+    settings: ForestSettings,
+) -> list[Trees]:
+    """One forest per split on some of the features; its thresholds are bin numbers.
+
+    ``binned`` has a random bigint ``key``, ``target``, the bin numbers as ``features``, and
+    ``is_test``, which tells for every split whether it holds the row out. ``class_sizes`` counts
+    the negative and positive rows.
+    """
+    trees = _roots_only(n_splits * settings.n_estimators, class_sizes, settings.balanced)
+    recipe = _Recipe(settings, np.array(columns, "i2"), sum(class_sizes) / settings.max_leaves)
+    frontier, levels_left = trees.roots, np.empty(0, "i1")
+    for levels in range(settings.max_depth, 0, -1):
+        counts = trees.counts[frontier]
+        most = min(small_group_rows(binned.sparkSession), _ROWS_PER_COUNTED_LEAF << levels)
+        is_open = recipe.can_split(counts)
+        is_large = is_open & (counts.sum(axis=1) > most)
+        levels_left = np.append(levels_left, (is_open & ~is_large) * np.int8(levels))
+        if not is_large.any():
+            break
+        trees = _split_large_nodes(binned, recipe, trees, frontier[is_large])
+        frontier = np.arange(len(levels_left), len(trees.left))
+    if levels_left.any():
+        levels_left = np.pad(levels_left, (0, len(trees.left) - len(levels_left)))
+        trees = _finish_small_nodes(binned, recipe, trees, levels_left)
+    trees = trees._replace(feature=recipe.columns[trees.feature])
+    return [trees._replace(roots=roots) for roots in np.split(trees.roots, n_splits)]
+
+
+def _split_large_nodes(
+    binned: DataFrame, recipe: _Recipe, trees: Trees, large: np.ndarray
+) -> Trees:
+    is_wanted = np.isin(np.arange(len(trees.left)), large)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for node_of_row, rows in recipe.draw_rows(batches, trees, is_wanted):
+            places, nodes = pd.factorize(node_of_row)
+            counts = _histograms(rows, places, recipe.candidates(nodes)).astype("i4")
+            yield pa.record_batch({"node": nodes, "counts": [one.tobytes() for one in counts]})
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = defaultdict(lambda: np.zeros(1))
+        for batch in batches:
+            for node, counts in zip(*batch.to_pydict().values()):
+                totals[node] = totals[node] + np.frombuffer(counts, "i4").reshape(-1, 2, N_BINS)
+        if totals:
+            nodes, counts = np.array(list(totals)), np.array(list(totals.values()))
+            splits = recipe.best_splits(nodes, recipe.candidates(nodes), counts, trees)
+            yield pa.record_batch({"splits": [splits[splits["feature"] >= 0].tobytes()]})
+
+    found = (
+        binned.mapInArrow(count, "node int, counts binary")
+        .repartition(shuffle_partitions(binned.sparkSession), "node")
+        .mapInArrow(choose, "splits binary")
+    )
+    splits = _collect_splits(found, trees)
+    return _with_splits(trees, splits[splits["node"].argsort()])
+
+
+def _finish_small_nodes(
+    binned: DataFrame, recipe: _Recipe, trees: Trees, levels_left: np.ndarray
+) -> Trees:
+    is_wanted = levels_left > 0
+    bucket_of = np.cumsum(trees.counts.sum(axis=1).astype("i8") * is_wanted) // _ROWS_PER_BUCKET
+
+    def deal_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for node_of_row, rows in recipe.draw_rows(batches, trees, is_wanted):
+            order = node_of_row.argsort(kind="stable")
+            nodes, starts = np.unique(node_of_row[order], return_index=True)
+            packed = [part.tobytes() for part in np.split(rows[order], starts[1:])]
+            yield pa.record_batch({"bucket": bucket_of[nodes], "node": nodes, "rows": packed})
+
+    def finish(bucket: pa.Table) -> pa.Table:
+        packed, width = bucket["rows"].to_pylist(), len(recipe.columns) + 2
+        rows = np.frombuffer(b"".join(packed), "i1").reshape(-1, width)
+        nodes, places = np.unique(bucket["node"].to_numpy(), return_inverse=True)
+        places = places.repeat([len(part) // width for part in packed])
+        splits = recipe.subtrees(rows, places, nodes, levels_left[nodes], trees)
+        return pa.table({"splits": [np.concatenate(list(splits)).tobytes()]})
+
+    found = (
+        binned.mapInArrow(deal_out, "bucket bigint, node int, rows binary")
+        .repartition(shuffle_partitions(binned.sparkSession), "bucket")
+        .groupBy("bucket")
+        .applyInArrow(finish, "splits binary")
+    )
+    return _with_splits(trees, _collect_splits(found, trees))
+
+
+def _roots_only(n_trees: int, class_sizes: tuple[int, int], balanced: bool) -> Trees:
+    none = np.full(n_trees, -1, "i4")
+    weights = tuple(sum(class_sizes) / 2 / size if balanced else 1.0 for size in class_sizes)
+    counts = np.tile(np.array(class_sizes, "f4"), (n_trees, 1))
+    roots = np.arange(n_trees, dtype="i4")
+    return Trees(roots, none.astype("i2"), none.astype("i1"), none, none, counts, weights)
+
+
+def _collect_splits(found: DataFrame, trees: Trees) -> np.ndarray:
+    """All splits in one list. Each part numbered its new nodes as if it were the only one."""
+    parts, n_made = [np.empty(0, _SPLIT)], 0
+    for packed in found.toArrow()["splits"].to_pylist():
+        part = np.frombuffer(packed, _SPLIT).copy()
+        part["node"][part["node"] >= len(trees.left)] += n_made
+        parts.append(part)
+        n_made += 2 * len(part)
+    return np.concatenate(parts)
+
+
+def _with_splits(trees: Trees, splits: np.ndarray) -> Trees:
+    """The trees with two new nodes at the end for every split."""
+    left = len(trees.left) + 2 * np.arange(len(splits))
+    changes = {"feature": splits["feature"], "threshold": splits["bin"], "left": left}
+    grown = {"counts": np.vstack([trees.counts, splits["counts"].reshape(-1, 2)])}
+    grown["counts"][splits["node"]] = splits["counts"].sum(axis=1)
+    for name, values in changes.items():
+        grown[name] = np.pad(getattr(trees, name), (0, 2 * len(splits)), constant_values=-1)
+        grown[name][splits["node"]] = values
+    return trees._replace(**grown, right=grown["left"] + 1)
+
+
+class _Recipe(NamedTuple):
+    """The steps that tasks take. Features are numbered by their place in ``columns``."""
+
+    settings: ForestSettings
+    columns: np.ndarray
+    min_leaf_weight: float
+
+    def can_split(self, counts: np.ndarray) -> np.ndarray:
+        return counts.all(axis=-1) & (counts.sum(axis=-1) >= self.settings.min_samples_split)
+
+    def candidates(self, nodes: np.ndarray, salt: int = 0) -> np.ndarray:
+        """The features that each node may split on."""
+        keys = _hash(_hash(nodes, salt), self.settings.seed)[:, None]
+        n_candidates = math.ceil(math.sqrt(len(self.columns)))
+        return _hash(keys, self.columns).argsort(axis=1)[:, :n_candidates]
+
+    def draw_rows(
+        self, batches: Iterator[pa.RecordBatch], trees: Trees, is_wanted: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The bootstrap rows of all trees that fall into wanted nodes, as (nodes, rows)."""
+        poisson = np.cumsum([1 / math.e / math.factorial(copies) for copies in range(8)])
+        copies_by_draw = poisson.searchsorted(np.arange(2**16) / 2**16).astype("i1")
+        for chunk in map(pa.concat_batches, batched(batches, _BATCHES_PER_CHUNK)):
+            keys = _hash(chunk["key"].to_numpy(), self.settings.seed)
+            target = chunk["target"].to_numpy(zero_copy_only=False)
+            table = np.column_stack([to_matrix(chunk["features"])[:, self.columns], target, target])
+            table, trains = np.ascontiguousarray(table), ~to_matrix(chunk["is_test"]).T
+            for group in batched(trees.roots, max(_PAIRS_PER_STEP // len(chunk), 1)):
+                roots = np.array(group)
+                copies = copies_by_draw[(_hash(keys, roots[:, None]) >> 48).astype("u2")]
+                tree, row = np.nonzero(copies * trains[roots // self.settings.n_estimators])
+                nodes = trees.descend(table, row, roots[tree], self.settings)
+                kept = is_wanted[nodes]
+                if kept.any():
+                    rows = table.take(row[kept], axis=0)
+                    rows[:, _COPIES] = copies[tree[kept], row[kept]]
+                    yield nodes[kept], rows
+
+    def best_splits(
+        self, nodes: np.ndarray, candidates: np.ndarray, histograms: np.ndarray, trees: Trees
+    ) -> np.ndarray:
+        """Each node's split with the greatest Gini gain; its feature is -1 if none gains."""
+        left = histograms.cumsum(axis=3)
+        whole = left[:, :1, :, -1:]
+        negative, positive = trees.class_weights
+        left_weight = negative * left[:, :, 0] + positive * left[:, :, 1]
+        right_weight = left_weight[:, :, -1:] - left_weight
+        contrast = left[:, :, 1] * whole[:, :, 0] - left[:, :, 0] * whole[:, :, 1]
+        is_allowed = np.minimum(left_weight, right_weight) >= self.min_leaf_weight
+        gain = contrast * contrast / np.where(is_allowed, left_weight * right_weight, np.inf)
+
+        each = np.arange(len(nodes))
+        candidate, best_bin = np.divmod(gain.reshape(len(nodes), -1).argmax(axis=1), N_BINS)
+        gains = gain[each, candidate, best_bin] > 0
+        splits = np.empty(len(nodes), _SPLIT)
+        splits["node"], splits["bin"] = nodes, best_bin
+        splits["feature"] = np.where(gains, candidates[each, candidate], -1)
+        splits["counts"][:, 0] = left[each, candidate, :, best_bin]
+        splits["counts"][:, 1] = whole[:, 0, :, 0] - left[each, candidate, :, best_bin]
+        return splits
+
+    def subtrees(
+        self,
+        rows: np.ndarray,
+        places: np.ndarray,
+        nodes: np.ndarray,
+        levels_left: np.ndarray,
+        trees: Trees,
+    ) -> Iterator[np.ndarray]:
+        """Level by level, the splits below nodes whose rows are all at hand."""
+        salt, next_id = int(nodes[0]), len(trees.left)
+        while len(nodes):
+            candidates = self.candidates(nodes, salt)
+            histograms = _histograms(rows, places, candidates)
+            splits = self.best_splits(nodes, candidates, histograms, trees)
+            is_split = splits["feature"] >= 0
+            yield splits[is_split]
+
+            exists, levels_left = is_split.repeat(2), levels_left.repeat(2) - 1
+            is_open = exists & (levels_left > 0) & self.can_split(splits["counts"]).ravel()
+            tested = rows[np.arange(len(rows)), splits["feature"][places]]
+            children = 2 * places + (tested > splits["bin"][places])
+            staying = np.flatnonzero(is_open[children])
+            rows, places = rows.take(staying, axis=0), (is_open.cumsum() - 1)[children[staying]]
+            nodes, levels_left = (next_id + exists.cumsum() - 1)[is_open], levels_left[is_open]
+            next_id += exists.sum()
+
+
+def _histograms(rows: np.ndarray, places: np.ndarray, candidates: np.ndarray) -> np.ndarray:
+    """Drawn rows counted by (place of their node, candidate feature, class, bin)."""
+    row_starts = np.arange(len(rows)) * rows.shape[1]
+    first_cells, copies = (2 * places + rows[:, _TARGET]) * N_BINS, rows[:, _COPIES].astype(float)
+    counts = np.empty((*candidates.shape, 2, N_BINS))
+    for number, features in enumerate(candidates.T):
+        cells = first_cells + rows.take(row_starts + features[places])
+        counts[:, number] = np.bincount(cells, copies, counts[:, 0].size).reshape(-1, 2, N_BINS)
+    return counts
+
+
+def _hash(values: np.ndarray, salt: np.ndarray | int) -> np.ndarray:
+    """Evenly spread 64-bit hashes, by the constants of SplitMix64 (Steele et al., 2014)."""
+    mixed = values.astype("u8") + np.array(salt, ndmin=1).astype("u8") * 0x9E3779B97F4A7C15
+    mixed = (mixed ^ (mixed >> 30)) * 0xBF58476D1CE4E5B9
+    return (mixed ^ (mixed >> 27)) * 0x94D049BB133111EB

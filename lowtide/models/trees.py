@@ -1,9 +1,8 @@
-"""A fitted forest as flat arrays, for the two questions that MLlib cannot answer about it:
-what a smaller forest inside it would say, and how much each feature contributes to a score."""
+"""A forest as flat arrays, for the two questions that MLlib cannot answer about it: what a
+smaller forest inside it would say, and how much each feature contributes to a score."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -16,48 +15,63 @@ from lowtide.sources.scratch import scratch_path
 
 # The part of a saved MLlib ensemble's node table that is needed here.
 _NODE_SCHEMA = (
-    "treeID int, nodeData struct<id: int, impurityStats: array<double>, rawCount: bigint, "
-    "leftChild: int, rightChild: int, "
-    "split: struct<featureIndex: int, leftCategoriesOrThreshold: array<double>>>"
+    "treeID int, nodeData struct<id: int, impurityStats: array<double>, leftChild: int, "
+    "rightChild: int, split: struct<featureIndex: int, leftCategoriesOrThreshold: array<double>>>"
 )
 
 _ROWS_PER_STEP = 1024
 
 
 class Trees(NamedTuple):
-    """The nodes of all trees. A row goes ``left`` if its value is at most the threshold."""
+    """The nodes of all trees. A row goes ``left`` if its value is at most the threshold.
+
+    ``left`` is negative in a leaf. ``counts`` holds each node's negative and positive training
+    rows, and ``class_weights`` what one such row weighs.
+    """
 
     roots: np.ndarray
-    is_leaf: np.ndarray
     feature: np.ndarray
     threshold: np.ndarray
     left: np.ndarray
     right: np.ndarray
-    probability: np.ndarray
-    weight: np.ndarray
-    n_rows: np.ndarray
+    counts: np.ndarray
+    class_weights: tuple[float, float] = (1.0, 1.0)
+
+    def weight(self, nodes: np.ndarray) -> np.ndarray:
+        return self.counts[nodes] @ np.array(self.class_weights)
+
+    def probability(self, nodes: np.ndarray) -> np.ndarray:
+        return self.counts[nodes, 1] / self.weight(nodes) * self.class_weights[1]
+
+    def descend(
+        self, values: np.ndarray, rows: np.ndarray, roots: np.ndarray, limits: ForestSettings
+    ) -> np.ndarray:
+        """The node that each of the rows reaches from its root, stopping early at the limits."""
+        nodes, moving = roots.copy(), np.arange(len(rows))
+        for _ in range(limits.max_depth):
+            at = nodes[moving]
+            n_rows = self.counts[at, 0] + self.counts[at, 1]
+            goes_on = (self.left[at] >= 0) & (n_rows >= limits.min_samples_split)
+            moving, at = moving[goes_on], at[goes_on]
+            goes_left = values[rows[moving], self.feature[at]] <= self.threshold[at]
+            nodes[moving] = np.where(goes_left, self.left[at], self.right[at])
+        return nodes
 
     def predict(self, values: np.ndarray, limits: ForestSettings) -> np.ndarray:
         """The probability of distress from the first trees, stopped early at the given limits."""
         roots = self.roots[: limits.n_estimators]
-        stops = self.is_leaf | (self.n_rows < limits.min_samples_split)
         scores = np.empty(len(values))
         for start in range(0, len(values), _ROWS_PER_STEP):
-            rows = values[start : start + _ROWS_PER_STEP]
-            node = np.tile(roots, (len(rows), 1))
-            for _ in range(limits.max_depth):
-                value = np.take_along_axis(rows, self.feature[node], axis=1)
-                child = np.where(value <= self.threshold[node], self.left[node], self.right[node])
-                node = np.where(stops[node], node, child)
-            scores[start : start + len(rows)] = self.probability[node].mean(axis=1)
-        return scores
-
-
-def export_trees(spark: SparkSession, forest: Classifier, columns: Sequence[str]) -> Trees:
-    """A forest's nodes, with features numbered by their place in ``columns``."""
+            rows = np.arange(start, min(start + _ROWS_PER_STEP, len(values)))
+            ends = self.descend(values, np.tile(rows, len(roots)), roots.repeat(len(rows)), limits)
+            scores[rows] = self.probability(ends).reshape(len(roots), -1).mean(axis=0)
+        return scores.clip(0, 1)
+
+
+def export_trees(spark: SparkSession, forest: Classifier) -> Trees:
+    """The nodes of an MLlib forest, read from its saved form."""
     path = scratch_path(spark)
     forest.model.write().session(spark).save(path)
-    negatives, positives = (F.get("impurityStats", index) for index in (0, 1))
     table = (
         spark.read.schema(_NODE_SCHEMA)
         .parquet(files.join(path, "data"))
@@ -67,27 +81,22 @@ def export_trees(spark: SparkSession, forest: Classifier, columns: Sequence[str]
             "id",
             "leftChild",
             "rightChild",
-            "rawCount",
             "split.featureIndex",
             F.get("split.leftCategoriesOrThreshold", 0).alias("threshold"),
-            positives.alias("positives"),
-            (negatives + positives).alias("weight"),
+            F.get("impurityStats", 0).alias("negatives"),
+            F.get("impurityStats", 1).alias("positives"),
         )
         .toArrow()
         .sort_by([("treeID", "ascending"), ("id", "ascending")])
     )
     nodes = {name: table[name].to_numpy() for name in table.column_names}
-    root = np.arange(len(table), dtype="int32") - nodes["id"]
-    places = np.array([columns.index(name) for name in forest.feature_names], "int32")
-    has_rows = nodes["weight"] > 0
+    root = np.arange(len(table)) - nodes["id"]
+    counts = np.column_stack([nodes["negatives"], nodes["positives"]])
     return Trees(
-        roots=np.flatnonzero((nodes["id"] == 0) & has_rows),
-        is_leaf=nodes["leftChild"] < 0,
-        feature=places[nodes["featureIndex"]],
+        roots=np.flatnonzero((nodes["id"] == 0) & counts.any(axis=1)),
+        feature=nodes["featureIndex"],
         threshold=nodes["threshold"],
-        left=root + nodes["leftChild"],
+        left=np.where(nodes["leftChild"] < 0, -1, root + nodes["leftChild"]),
         right=root + nodes["rightChild"],
-        probability=nodes["positives"] / np.where(has_rows, nodes["weight"], 1.0),
-        weight=nodes["weight"],
-        n_rows=nodes["rawCount"],
+        counts=counts,
     )

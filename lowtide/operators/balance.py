@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from lowtide.config import ColumnMapping
 from lowtide.functions.dates import date_literal
 from lowtide.operators.scans import SLICE, OrderedScan
-from lowtide.sources.scratch import stage
 
 MONEY = "decimal(18,2)"
 
@@ -35,6 +34,9 @@ BALANCE_COLUMNS = (
     "daily_amount_outflow",
 )
 
+# These columns are zero on the quiet days of a span; the other amounts keep their value.
+FLOW_COLUMNS = ("daily_amount_flow", "daily_amount_inflow", "daily_amount_outflow")
+
 
 class Calendar(NamedTuple):
     """The days from the earliest to the latest booking of any account; None without bookings."""
@@ -89,37 +91,42 @@ class BalanceHistory:
         spans = scan.split(heads.select(*BALANCE_COLUMNS))
         return cls(spans.select(*BALANCE_COLUMNS, n_rows.alias("n_rows"), SLICE), scan)
 
-    def staged(self) -> BalanceHistory:
-        """The same history, computed once for several readers."""
-        return replace(self, spans=stage(self.spans))
-
     def rows(self) -> DataFrame:
         """One row per booking and per quiet day."""
         return expand(self.spans).select(*BALANCE_COLUMNS)
 
 
-def expand(
-    spans: DataFrame, first_day: Column | None = None, last_day: Column | None = None
-) -> DataFrame:
-    """The rows of spans, optionally only between two days; ``step`` counts from a span's start."""
-    first_step, last_step = F.lit(0), F.col("n_rows") - 1
-    if first_day is not None:
-        first_step = F.greatest(first_step, F.datediff(first_day, "balance_date"))
-    if last_day is not None:
-        last_step = F.least(last_step, F.datediff(last_day, "balance_date"))
-    steps = F.explode(F.when(first_step <= last_step, F.sequence(first_step, last_step)))
-    step = F.col("step")
-    flows = ("daily_amount_flow", "daily_amount_inflow", "daily_amount_outflow")
-    return spans.withColumn("step", steps).withColumns(
+def split_flow() -> dict[str, Column]:
+    """The inflow and outflow columns that follow from ``daily_amount_flow``."""
+    flow = F.col("daily_amount_flow")
+    return {"daily_amount_inflow": inflow_of(flow), "daily_amount_outflow": outflow_of(flow)}
+
+
+def advance(spans: DataFrame, step: Column) -> DataFrame:
+    """Give the ``BALANCE_COLUMNS`` the values of the row that lies ``step`` rows into its span."""
+    is_first, nothing = F.col("step") == 0, no_money()
+    return spans.withColumn("step", step).withColumns(
         {
-            "row_no": F.col("row_no") + step,
-            "balance_date": F.date_add("balance_date", step),
-            "trans_id": F.when(step == 0, F.col("trans_id")),
-            **{name: F.when(step == 0, F.col(name)).otherwise(no_money()) for name in flows},
+            "row_no": F.col("row_no") + F.col("step"),
+            "balance_date": F.date_add("balance_date", "step"),
+            "trans_id": F.when(is_first, F.col("trans_id")),
+            **{name: F.when(is_first, F.col(name)).otherwise(nothing) for name in FLOW_COLUMNS},
         }
     )
 
 
+def expand(spans: DataFrame) -> DataFrame:
+    """The rows of spans; ``step`` counts them from the start of their span."""
+    return advance(spans, F.explode(F.sequence(F.lit(0), F.col("n_rows") - 1)))
+
+
+def clip(spans: DataFrame, first_day: Column, last_day: Column) -> DataFrame:
+    """The parts of spans between two days; ``step`` counts the rows cut off at the front."""
+    skipped = F.greatest(F.datediff(first_day, "balance_date"), F.lit(0))
+    n_rows = F.least("n_rows", F.datediff(last_day, "balance_date") + 1) - skipped
+    return advance(spans.withColumn("n_rows", n_rows).where(F.col("n_rows") > 0), skipped)
+
+
 def signed_bookings(transactions: DataFrame, mapping: ColumnMapping = ColumnMapping()) -> DataFrame:
     """Dated transactions as ``account_id, booking_date, trans_id, flow``; copies stay.
 
@@ -143,18 +150,6 @@ def dated_accounts(accounts: DataFrame, mapping: ColumnMapping = ColumnMapping()
     ).where(F.col("account_creation_date").isNotNull())
 
 
-def empty_openings(accounts: DataFrame, first_day: date | None) -> DataFrame:
-    """Openings that start dated accounts at zero, on their creation or the calendar's first day."""
-    return accounts.select(
-        "account_id",
-        "account_creation_date",
-        F.greatest("account_creation_date", date_literal(first_day)).alias("start_date"),
-        no_money().alias("opening_balance"),
-        F.lit(0).cast("long").alias("first_row_no"),
-        F.lit(False).alias("has_booked"),
-    )
-
-
 def build_history(
     transactions: DataFrame, accounts: DataFrame, mapping: ColumnMapping = ColumnMapping()
 ) -> BalanceHistory:
@@ -166,56 +161,63 @@ def build_history(
     bookings = signed_bookings(transactions, mapping)
     extent = bookings.agg(F.min("booking_date"), F.max("booking_date"), F.count("*"))
     first_day, last_day, n_bookings = extent.first()
-    openings = empty_openings(dated_accounts(accounts, mapping), first_day)
-    return continue_history(openings, bookings, last_day, n_bookings)
+    calendar = Calendar(first_day, last_day)
+    return replay_bookings(bookings, dated_accounts(accounts, mapping), calendar, n_bookings)
 
 
-def continue_history(
-    openings: DataFrame, bookings: DataFrame, last_day: date | None, n_bookings: int | None = None
+def replay_bookings(
+    bookings: DataFrame,
+    accounts: DataFrame,
+    calendar: Calendar,
+    n_bookings: int | None = None,
+    keep_idle: bool = False,
 ) -> BalanceHistory:
-    """Histories from each account's opening up to ``last_day``.
+    """The history of :func:`dated_accounts` under :func:`signed_bookings`, in a single shuffle.
 
-    An opening (see :func:`empty_openings`) gives the day, balance and row number to start from.
-    Earlier bookings are ignored. An account without any booking has no history, unless its
-    opening says that it ``has_booked`` before.
+    An account starts at zero, on its creation or the calendar's first day. Without any booking
+    it has no history, unless ``keep_idle`` is set.
     """
     scan = OrderedScan.fit(bookings, ["account_id"], ["booking_date", "trans_id"], n_bookings)
+    if scan.has_heavy_ties:
+        bookings = bookings.distinct()
 
-    # An opening has no booking date, so it sorts to the top of each of its account's slices and
+    # An account's own row has no booking date, so it sorts to the top of each of its slices and
     # reaches the bookings through the window. That saves a join on the skewed account key.
-    details = [name for name in openings.columns if name != "account_id"]
     entries = (
-        scan.split(bookings.distinct())
-        .unionByName(scan.replicate(openings), allowMissingColumns=True)
+        scan.split(bookings)
+        .unionByName(scan.replicate(accounts), allowMissingColumns=True)
         .withColumns(
-            {name: F.first(name).over(scan.window) for name in details}
-            | {"next_date": scan.lead("booking_date")}
+            {
+                "account_creation_date": F.first("account_creation_date").over(scan.so_far),
+                "next_date": scan.lead("booking_date"),
+                "is_copy": F.lead("trans_id").over(scan.window) == F.col("trans_id"),
+            }
         )
     )
 
-    counts = F.col("booking_date") >= F.col("start_date")
-    is_active = F.col("next_date").isNotNull() | F.col("has_booked")
+    start_date = F.greatest("account_creation_date", date_literal(calendar.first_day))
+    end_date = F.coalesce("next_date", F.date_add(date_literal(calendar.last_day), 1))
+    counts = F.col("booking_date") >= F.col("account_creation_date")
+    is_active = F.col("next_date").isNotNull() | keep_idle
     leads_quiet_days = F.col("booking_date").isNotNull() | (scan.in_first_slice & is_active)
-    first_date = F.greatest("booking_date", "start_date")
-    days = F.datediff(F.coalesce("next_date", F.date_add(date_literal(last_day), 1)), first_date)
+    first_date = F.greatest("booking_date", start_date)
+    days = F.datediff(end_date, first_date)
     spans = entries.withColumns(
         {
             "balance_date": first_date,
-            "flow": F.when(counts, F.col("flow")).otherwise(no_money()),
+            "daily_amount_flow": F.when(counts, F.col("flow")).otherwise(no_money()),
             "n_rows": F.when(counts, F.greatest(days, F.lit(1))).when(leads_quiet_days, days),
         }
-    ).where(F.col("start_date").isNotNull() & (F.col("n_rows") > 0))
+    ).where("account_creation_date IS NOT NULL AND is_copy IS NOT TRUE AND n_rows > 0")
 
-    spans = scan.accumulate(spans, sums={"moved": F.col("flow"), "rows_so_far": F.col("n_rows")})
-    spans = spans.withColumns(
+    sums = {"balance": F.col("daily_amount_flow"), "rows_so_far": F.col("n_rows")}
+    spans = scan.accumulate(spans, sums).withColumns(
         {
-            "row_no": F.col("first_row_no") + F.col("rows_so_far") - F.col("n_rows"),
-            "end_of_day_balance": (F.col("opening_balance") + F.col("moved")).cast(MONEY),
-            "daily_amount_flow": F.col("flow"),
-            "daily_amount_inflow": inflow_of(F.col("flow")),
-            "daily_amount_outflow": outflow_of(F.col("flow")),
+            "row_no": F.col("rows_so_far") - F.col("n_rows"),
+            "end_of_day_balance": F.col("balance").cast(MONEY),
             "booking_id": F.col("trans_id"),
             "trans_id": F.when(counts, F.col("trans_id")),
+            **split_flow(),
         }
     )
     # Later scans order by the same two values, so Spark does not sort the spans again.

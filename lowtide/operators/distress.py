@@ -16,7 +16,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lowtide.config import DistressRules
-from lowtide.operators.balance import BALANCE_COLUMNS, MONEY, BalanceHistory, expand
+from lowtide.operators.balance import (
+    BALANCE_COLUMNS,
+    MONEY,
+    BalanceHistory,
+    clip,
+    expand,
+    split_flow,
+)
 from lowtide.operators.scans import OrderedScan, running
 from lowtide.sources.scratch import stage
 
@@ -74,6 +81,23 @@ def _steps_to_distress(streak: Column, rules: DistressRules) -> Column:
     return F.when((streak > 0) & is_used & (steps < F.col("n_rows")), steps)
 
 
+def _derived_flags(rules: DistressRules) -> dict[str, Column]:
+    """The columns of flagged spans that follow from the others, row by row."""
+    return {
+        "days_since_account_creation": _seniority(),
+        "low_balance_flag": _is_low(rules.balance_floor),
+        "distress_step": _steps_to_distress(F.col("low_balance_streak"), rules),
+    }
+
+
+def _advance_flags(spans: DataFrame) -> DataFrame:
+    """Let seniority and streak follow spans that have been advanced by ``step`` rows."""
+    streak = F.when(F.col("low_balance_flag"), F.col("low_balance_streak") + F.col("step"))
+    return spans.withColumns(
+        {"days_since_account_creation": _seniority(), "low_balance_streak": streak.otherwise(0)}
+    ).drop("step")
+
+
 @dataclass(frozen=True)
 class FlaggedHistory:
     """Spans with the usage, seniority and streak of their first row.
@@ -88,7 +112,9 @@ class FlaggedHistory:
 
     def staged(self) -> FlaggedHistory:
         """The same history, computed once for several readers."""
-        return replace(self, spans=stage(self.spans))
+        flows, flags = split_flow(), _derived_flags(self.rules)
+        stored = stage(self.spans.drop(*flows, *flags))
+        return replace(self, spans=stored.withColumns(flows | flags))
 
     def summarise_accounts(self) -> DataFrame:
         """Per account: its first day, streak count, whether it became primary, first distress."""
@@ -110,33 +136,25 @@ class FlaggedHistory:
         """:meth:`summarise_accounts`, computed once."""
         return stage(self.summarise_accounts())
 
+    def within(self, windows: DataFrame) -> DataFrame:
+        """The spans from ``t0`` to ``t1`` of the accounts in ``windows``, with its other columns."""
+        spans = clip(self.scan.join(self.spans, windows), F.col("t0"), F.col("t1"))
+        return _advance_flags(spans).drop("t0", "t1", "distress_step")
+
     def rows(self, windows: DataFrame | None = None, number_streaks: bool = True) -> DataFrame:
-        """The flagged rows, all or only those from ``t0`` to ``t1`` of the accounts in ``windows``.
+        """The flagged rows, all or only those :meth:`within` the windows.
 
-        Further columns of ``windows`` are passed on. ``streak_id`` numbers the streaks of the
-        whole portfolio, which takes an extra pass; ``number_streaks=False`` leaves it out.
+        ``streak_id`` numbers the streaks of the whole portfolio, which takes an extra pass;
+        ``number_streaks=False`` leaves it out.
         """
-        details = windows
+        spans = self.spans if windows is None else self.within(windows)
         if number_streaks:
-            offsets = self._streak_offsets()
-            details = offsets if windows is None else windows.join(offsets, "account_id")
-        spans = self.spans if details is None else self.scan.join(self.spans, details)
-        rows = expand(spans) if windows is None else expand(spans, F.col("t0"), F.col("t1"))
-
-        step = F.col("step")
-        seniority = F.col("days_since_account_creation") + step
-        streak = F.when(F.col("low_balance_flag"), F.col("low_balance_streak") + step).otherwise(0)
+            spans = self.scan.join(spans, self._streak_offsets())
+            spans = spans.withColumn("streak_id", F.col("earlier_streaks") + F.col("streak_no"))
+        seniority = F.col("days_since_account_creation")
         primary = is_primary(F.col("n_transactions"), seniority, self.rules)
-        rows = rows.withColumns(
-            {
-                "days_since_account_creation": seniority,
-                "is_primary": primary,
-                "low_balance_streak": streak,
-                "target": is_distressed(primary, streak, self.rules),
-            }
-        )
-        if number_streaks:
-            rows = rows.withColumn("streak_id", F.col("earlier_streaks") + F.col("streak_no"))
+        target = is_distressed(primary, F.col("low_balance_streak"), self.rules)
+        rows = _advance_flags(expand(spans)).withColumns({"is_primary": primary, "target": target})
         flags = [name for name in FLAG_COLUMNS if number_streaks or name != "streak_id"]
         passed_on = [] if windows is None else windows.drop("account_id", "t0", "t1").columns
         return rows.select(*BALANCE_COLUMNS, *flags, *passed_on)
@@ -165,16 +183,11 @@ def flag_distress(
     ).withColumns(
         {
             "n_transactions": usage(F.col("n_moving")),
-            "days_since_account_creation": _seniority(),
-            "low_balance_flag": _is_low(floor),
             "low_balance_streak": _low_streak(F.col("streak_start"), floor),
         }
     )
-    step = _steps_to_distress(F.col("low_balance_streak"), rules)
-    helpers = ("n_moving", "streak_start", "booking_date", "booking_id")
-    return FlaggedHistory(
-        spans.withColumn("distress_step", step).drop(*helpers), history.scan, rules
-    )
+    spans = spans.drop("n_moving", "streak_start", "booking_date", "booking_id")
+    return FlaggedHistory(spans.withColumns(_derived_flags(rules)), history.scan, rules)
 
 
 def low_balance_episodes(history: FlaggedHistory) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lowtide.config import DistressRules
-from lowtide.operators.balance import expand
+from lowtide.operators.balance import clip, expand
 from lowtide.operators.distress import FlaggedHistory
 from lowtide.operators.scans import running
 
@@ -58,15 +58,10 @@ def first_incidents(
     )
 
 
-def match_controls(
+def _link_to_incidents(
     accounts: DataFrame, incidents: DataFrame, across_districts: bool = False
 ) -> DataFrame:
-    """Lend each account without an incident the window of the nearest incident before it.
-
-    Accounts are ordered by district and id. Comparing accounts of the same place over the same
-    days leaves their handling of money as what tells them apart. ``across_districts`` lets a
-    window pass on into the next district, which yields more but less comparable controls.
-    """
+    """Incident accounts and controls, each with the incident that sets its window as ``link``."""
     link = F.struct(
         F.col("district_id").alias("linked_district_id"),
         F.col("account_id").alias("linked_account_id"),
@@ -74,20 +69,34 @@ def match_controls(
         "t0",
         "t1",
     )
-    placed = accounts.where(F.col("district_id").isNotNull()).select(
-        "account_id", "district_id", "account_creation_date"
+    has_incident = F.col("own").isNotNull()
+    is_candidate = F.col("district_id").isNotNull() & F.col("account_creation_date").isNotNull()
+    placed = (
+        accounts.join(incidents.select("account_id", link.alias("own")), "account_id", "left")
+        .where(has_incident | is_candidate)
+        .select("account_id", "district_id", "own")
     )
     keys = [] if across_districts else ["district_id"]
     order = [name for name in ("district_id", "account_id") if name not in keys]
-    linked = running(
-        placed.join(incidents.select("account_id", link.alias("own")), "account_id", "left"),
-        keys,
-        order,
-        maxima={"link": F.col("own")},
-        n_rows=accounts.count(),
-    )
-    is_candidate = F.col("own").isNull() & F.col("account_creation_date").isNotNull()
-    return linked.where(is_candidate & F.col("link").isNotNull()).select(
+    lent = F.when(F.col("district_id").isNotNull(), F.col("own"))
+    return (
+        running(placed, keys, order, maxima={"nearest": lent}, n_rows=accounts.count())
+        .withColumns({"has_incident": has_incident, "link": F.coalesce("own", "nearest")})
+        .where(F.col("link").isNotNull())
+    )
+
+
+def match_controls(
+    accounts: DataFrame, incidents: DataFrame, across_districts: bool = False
+) -> DataFrame:
+    """Lend each account without an incident the window of the nearest incident before it.
+
+    Accounts are ordered by district and id. Comparing accounts of the same place over the same
+    days leaves their handling of money as what tells them apart. ``across_districts`` lets a
+    window pass on into the next district, which yields more but less comparable controls.
+    """
+    linked = _link_to_incidents(accounts, incidents, across_districts)
+    return linked.where(~F.col("has_incident")).select(
         "account_id",
         "district_id",
         "link.linked_account_id",
@@ -100,11 +109,8 @@ def match_controls(
 
 def training_windows(accounts: DataFrame, incidents: DataFrame) -> DataFrame:
     """The window of every incident account and every control, with ``has_incident``."""
-    columns = ("account_id", "district_id", "t0", "t1")
-    controls = match_controls(accounts, incidents)
-    return incidents.select(*columns, F.lit(True).alias("has_incident")).unionByName(
-        controls.select(*columns, F.lit(False).alias("has_incident"))
-    )
+    linked = _link_to_incidents(accounts, incidents)
+    return linked.select("account_id", "district_id", "link.t0", "link.t1", "has_incident")
 
 
 def rows_in_windows(flagged_rows: DataFrame, windows: DataFrame) -> DataFrame:
@@ -196,7 +202,7 @@ def year_before_events(history: FlaggedHistory, events: DataFrame) -> DataFrame:
     overlaps = history.scan.join(spans, event_months, ["month"]).where(
         F.col("month") == first_shared_month
     )
-    return expand(overlaps, year_start, year_end).select(
+    return expand(clip(overlaps, year_start, year_end)).select(
         "account_id",
         "incident_row_no",
         "row_no",

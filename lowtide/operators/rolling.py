@@ -26,13 +26,12 @@ from lowtide.functions.arrays import constant_array, pick, to_lists
 from lowtide.functions.feature_names import AGGREGATIONS, STATISTICS, RollingFeature, name_parts
 from lowtide.functions.numeric import sample_skewness, snap_to_zero
 from lowtide.functions.window_math import SUMMARY_FIELDS, SlidingWindows, summarise_runs
+from lowtide.operators.balance import FLOW_COLUMNS
 from lowtide.operators.matrix import FeatureMatrix
-from lowtide.operators.scans import running, small_group_rows
+from lowtide.operators.scans import running
+from lowtide.session import shuffle_partitions, small_group_rows
 from lowtide.sources.scratch import stage
 
-# These columns are zero on the quiet days of a span; all others keep their value.
-_FLOW_COLUMNS = ("daily_amount_flow", "daily_amount_inflow", "daily_amount_outflow")
-
 # A statistic is undefined, and its series empty, in windows shorter than this.
 _SHORTEST_WINDOW = {"std": 2, "skew": 3, "kurt": 4}
 
@@ -156,26 +155,24 @@ def _summaries(history: DataFrame, series: list[_Series], exact_medians: bool) -
     overlap = max(one.window for one in series)
     decimals = {one.column: _decimals(history, one.column) for one in series}
     work = _Work(series, decimals, max(small_group_rows(spark), overlap), overlap)
-    blocks = _assign_blocks(history, work)
+    spans = _assign_blocks(history, work)
 
     # The work per byte is high, so adaptive execution must not merge partitions by their size.
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     summary_type = ", ".join(f"{name} double" for name in SUMMARY_FIELDS)
     summarised = stage(
-        blocks.repartition(partitions, "account_id", "block")
+        spans.repartition(shuffle_partitions(spark), "account_id", "block")
         .sortWithinPartitions("account_id", "block", "row_no")
         .mapInArrow(
             partial(_summarise_whole_accounts, work),
-            f"{_account_field(history)}, block bigint, summaries array<struct<{summary_type}>>",
+            f"{_fields(spans)}, summaries array<struct<{summary_type}>>",
         )
         .withColumn("is_whole", F.col("summaries").isNotNull())
     )
     whole = summarised.where("is_whole").select("account_id", "summaries")
-    unfinished = summarised.where(~F.col("is_whole")).select("account_id", "block")
+    unfinished = summarised.where(~F.col("is_whole")).select(*spans.columns)
     if not unfinished.count():
         return whole
-    long_blocks = stage(blocks.join(unfinished, ["account_id", "block"], "left_semi"))
-    return whole.unionByName(_merge_blocks(long_blocks, unfinished, work, exact_medians))
+    return whole.unionByName(_merge_blocks(unfinished, work, exact_medians))
 
 
 def _decimals(history: DataFrame, column: str) -> int | None:
@@ -185,8 +182,8 @@ def _decimals(history: DataFrame, column: str) -> int | None:
     return 0 if isinstance(data_type, IntegralType) else None
 
 
-def _account_field(frame: DataFrame) -> str:
-    return f"account_id {dict(frame.dtypes)['account_id']}"
+def _fields(frame: DataFrame) -> str:
+    return ", ".join(f"{name} {data_type}" for name, data_type in frame.dtypes)
 
 
 def _assign_blocks(history: DataFrame, work: _Work) -> DataFrame:
@@ -203,13 +200,12 @@ def _assign_blocks(history: DataFrame, work: _Work) -> DataFrame:
     return spans.withColumn("block", F.explode(F.sequence(first, last)))
 
 
-def _merge_blocks(
-    spans: DataFrame, blocks: DataFrame, work: _Work, exact_medians: bool
-) -> DataFrame:
+def _merge_blocks(spans: DataFrame, work: _Work, exact_medians: bool) -> DataFrame:
     """Summaries of the accounts that fill several blocks."""
-    partitions = int(spans.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(spans.sparkSession)
     by_block = spans.repartition(partitions, "account_id", "block").groupBy("account_id", "block")
-    key_fields = f"{_account_field(spans)}, series_no bigint"
+    blocks = stage(spans.select("account_id", "block").distinct())
+    key_fields = f"{_fields(spans.select('account_id'))}, series_no bigint"
     cell_fields = ", ".join(f"{name} double" for name in SUMMARY_FIELDS)
     cells = stage(
         by_block.applyInArrow(lambda block: _cells(work, block), f"{key_fields}, {cell_fields}")
@@ -323,7 +319,7 @@ def _roll(work: _Work, spans: pa.Table) -> Iterator[tuple[list[int], np.ndarray,
     ]
     for column, of_column in groupby(defined, lambda item: item[1].column):
         values = spans[column].to_numpy()[span]
-        if column in _FLOW_COLUMNS:
+        if column in FLOW_COLUMNS:
             values[step > 0] = 0.0
         windows = SlidingWindows(values, work.decimals[column])
         for n, of_window in groupby(of_column, lambda item: item[1].window):
@@ -338,7 +334,7 @@ def _roll(work: _Work, spans: pa.Table) -> Iterator[tuple[list[int], np.ndarray,
 def _summarise_whole_accounts(
     work: _Work, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """One row per block: its summaries if it is a whole account, else null."""
+    """One row with summaries per block that is a whole account; other spans pass through."""
     with_median = np.array([one.with_median for one in work.series])
     for spans in _complete_blocks(batches):
         starts = _block_starts(spans)
@@ -355,10 +351,14 @@ def _summarise_whole_accounts(
                     rolled, counts[counts > 0], with_median[numbers]
                 )
         structs = pa.StructArray.from_arrays([one.T.ravel() for one in fields], SUMMARY_FIELDS)
-        whole_only = pa.array(np.arange(len(starts)), mask=~is_whole)
-        summaries = to_lists(structs, len(starts)).take(whole_only)
-        keys = spans.select(["account_id", "block"]).take(starts)
-        yield from keys.append_column("summaries", summaries).filter(end > 0).to_batches()
+        summaries = to_lists(structs, len(starts))
+        yield from (
+            spans.take(starts).append_column("summaries", summaries).filter(is_whole).to_batches()
+        )
+        # A block that holds nothing but the overlap with the block before it has no windows.
+        passed = spans.filter(np.repeat(~is_whole & (end > 0), sizes))
+        no_summaries = pa.nulls(len(passed), summaries.type)
+        yield from passed.append_column("summaries", no_summaries).to_batches()
 
 
 def _series_table(spans: pa.Table, parts: dict[int, np.ndarray], names: Sequence[str]) -> pa.Table:

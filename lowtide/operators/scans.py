@@ -10,17 +10,15 @@ work is shared: results are exact wherever they fall.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from lowtide.config import SEED
+from lowtide.session import shuffle_partitions, small_group_rows
 from lowtide.sources.scratch import stage
 
-# Groups up to this many rows are never cut; a task sorts them in a fraction of a second.
-SMALL_GROUP_ROWS_SETTING = "spark.lowtide.smallGroupRows"
-SMALL_GROUP_ROWS = 100_000
-
 # A group is heavy when it exceeds one shuffle partition's fair share of the rows. Slices are a
 # quarter of that share, so there are about four per shuffle partition at most, and that bounds
 # everything this module collects or broadcasts.
@@ -35,57 +33,68 @@ _CUTS = "_cuts"
 _NEXT_CUT = "_next_cut"
 
 
-def small_group_rows(spark: SparkSession) -> int:
-    return int(spark.conf.get(SMALL_GROUP_ROWS_SETTING, str(SMALL_GROUP_ROWS)))
-
-
 @dataclass(frozen=True)
 class OrderedScan:
     """Groups by ``keys`` (none: the whole table), ordered ascending by ``order``, nulls first.
 
-    The last ordering column must tell a group's rows apart. ``cuts`` has one row per heavy group,
-    listing where its second and later slices begin; it is None if no group is heavy.
+    ``cuts`` has one row per heavy group, listing where its second and later slices begin; it is
+    None if no group is heavy. Rows that tie in ``order`` share a slice, and ``has_heavy_ties``
+    warns that there are so many of them that they should be merged first.
     """
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
     cuts: DataFrame | None = None
     max_cuts: int = 0
+    has_heavy_ties: bool = False
 
     @classmethod
     def fit(
         cls, frame: DataFrame, keys: Sequence[str], order: Sequence[str], n_rows: int | None = None
     ) -> OrderedScan:
-        """Find the heavy groups of ``frame``. Passing its row count saves a pass over it."""
+        """Find the heavy groups of ``frame``. Passing its row count saves a pass over it.
+
+        Heavy groups are read once more for every carry, so ``frame`` should be cheap to read.
+        """
         spark = frame.sparkSession
-        uncut = cls(tuple(keys), tuple(order))
+        scan = cls(tuple(keys), tuple(order))
         n_rows = frame.count() if n_rows is None else n_rows
         if n_rows <= small_group_rows(spark):
-            return uncut
+            return scan
 
-        fair_share = n_rows / int(spark.conf.get("spark.sql.shuffle.partitions"))
+        heavy_rows = max(n_rows / shuffle_partitions(spark), small_group_rows(spark))
         samples_if_heavy = SLICES_PER_SHARE * SAMPLES_PER_SLICE
-        rate = samples_if_heavy / max(fair_share, small_group_rows(spark))
-        # Sampling by hash counts a much repeated row once, as the slices will after deduplication.
-        draw = F.xxhash64(*keys, order[-1]) / 2.0**64 + 0.5
-        cuts = (
-            frame.where(draw < rate)
-            .groupBy(uncut._group().alias(_GROUP))
-            .agg(F.sort_array(F.collect_set(F.struct(*order))).alias(_CUTS))
-            .where(F.size(_CUTS) > samples_if_heavy)
-            .withColumn(_CUTS, F.filter(_CUTS, lambda _, at: (at + 1) % SAMPLES_PER_SLICE == 0))
+        points = F.sort_array(F.collect_set(F.struct(*order)))
+        heavy = (
+            frame.sample(min(samples_if_heavy / heavy_rows, 1.0), SEED)
+            .groupBy(scan._group().alias(_GROUP))
+            .agg(
+                F.filter(points, lambda _, at: (at + 1) % SAMPLES_PER_SLICE == 0).alias(_CUTS),
+                F.count("*").alias("n_samples"),
+                (F.count("*") - F.size(points) > SAMPLES_PER_SLICE).alias("has_ties"),
+            )
+            .where(F.col("n_samples") > samples_if_heavy)
+        )
+        found = heavy.toArrow()
+        if not found.num_rows:
+            return scan
+        return replace(
+            scan,
+            cuts=spark.createDataFrame(found, heavy.schema).select(_GROUP, _CUTS),
+            max_cuts=max(len(cuts) for cuts in found[_CUTS]),
+            has_heavy_ties=any(found["has_ties"].to_pylist()),
         )
-        collected = cuts.toArrow()
-        if not collected.num_rows:
-            return uncut
-        max_cuts = max(len(points) for points in collected[_CUTS])
-        return cls(uncut.keys, uncut.order, spark.createDataFrame(collected, cuts.schema), max_cuts)
 
     @property
     def window(self) -> WindowSpec:
         """The ordered rows of one slice."""
         return Window.partitionBy(*self.keys, SLICE).orderBy(*self.order)
 
+    @property
+    def so_far(self) -> WindowSpec:
+        """The rows of a slice up to and including the current one."""
+        return self.window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
     @property
     def in_first_slice(self) -> Column:
         return F.col(SLICE) <= 1
@@ -100,15 +109,11 @@ class OrderedScan:
         for bit in reversed(range(self.max_cuts.bit_length())):
             reached = F.get(_CUTS, passed + (2**bit - 1)) <= F.struct(*self.order)
             frame = frame.withColumn(SLICE, passed + F.when(reached, 2**bit).otherwise(0))
-        frame = frame.withColumns(
-            {
-                _NEXT_CUT: F.get(_CUTS, passed),
-                SLICE: passed + F.col(_CUTS).isNotNull().cast("int"),
-            }
-        )
-        # Carries need a second look at the rows. Staging also drops any earlier partitioning
-        # by the keys alone, which Spark would reuse and so put a group's slices back together.
-        return stage(frame.drop(_CUTS))
+        # Behind a generator, a filter on the slice is not pushed down through the bisection,
+        # where it would double in size with every step.
+        number = F.explode(F.array(passed + F.col(_CUTS).isNotNull().cast("int")))
+        frame = frame.withColumn(_NEXT_CUT, F.get(_CUTS, passed))
+        return frame.withColumn(SLICE, number).drop(_CUTS)
 
     def replicate(self, frame: DataFrame) -> DataFrame:
         """Repeat rows about groups once for every slice of their group."""
@@ -142,7 +147,7 @@ class OrderedScan:
         with the order carries its latest occurrence forward.
         """
         sums, maxima, totals = sums or {}, maxima or {}, totals or {}
-        so_far = self.window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        so_far = self.so_far
         whole = self.window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         within_slices = rows.withColumns(
             {name: F.sum(value).over(so_far) for name, value in sums.items()}
@@ -200,6 +205,17 @@ class OrderedScan:
         return keyed.join(F.broadcast(self.cuts), _GROUP, "left").drop(_GROUP)
 
 
+def _fit_and_split(
+    frame: DataFrame, keys: Sequence[str], order: Sequence[str], n_rows: int | None = None
+) -> tuple[OrderedScan, DataFrame]:
+    """A scan over any frame. One that may have heavy groups is stored, as it is read again."""
+    n_rows = frame.count() if n_rows is None else n_rows
+    if n_rows > small_group_rows(frame.sparkSession):
+        frame, n_rows = stage(frame), None
+    scan = OrderedScan.fit(frame, keys, order, n_rows)
+    return scan, scan.split(frame)
+
+
 def running(
     frame: DataFrame,
     keys: Sequence[str],
@@ -209,9 +225,13 @@ def running(
     totals: Mapping[str, Column] | None = None,
     n_rows: int | None = None,
 ) -> DataFrame:
-    """Add running sums, running maxima and group totals to a frame in a single step."""
-    scan = OrderedScan.fit(frame, keys, order, n_rows)
-    return scan.accumulate(scan.split(frame), sums, maxima, totals).drop(SLICE, _NEXT_CUT)
+    """Add running sums, running maxima and group totals to a frame in a single step.
+
+    ``order`` must tell a group's rows apart. ``n_rows``, the row count or a bound on it, saves
+    counting them.
+    """
+    scan, rows = _fit_and_split(frame, keys, order, n_rows)
+    return scan.accumulate(rows, sums, maxima, totals).drop(SLICE, _NEXT_CUT)
 
 
 def number_rows(
@@ -233,8 +253,8 @@ def rank_descending(
     ``identity`` tells equal values apart, so that even a huge tie is cut into slices.
     """
     ordered = frame.withColumn("_order", F.struct(F.isnull(value), -F.col(value)))
-    scan = OrderedScan.fit(ordered, keys, ["_order", identity])
-    numbered = scan.accumulate(scan.split(ordered), sums={"_position": F.lit(1)})
+    scan, rows = _fit_and_split(ordered, keys, ["_order", identity])
+    numbered = scan.accumulate(rows, sums={"_position": F.lit(1)})
     # The running maximum stays with the first row of a tie until the value changes.
     tie_start = F.struct("_order", (-F.col("_position")).alias("earliness"))
     ranked = scan.accumulate(numbered, maxima={"_tie_start": tie_start})

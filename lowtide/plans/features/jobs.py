@@ -37,7 +37,7 @@ def read_archive(
 
 def rolling_feature_grid(spark: SparkSession, source: str) -> DataFrame:
     """All 1,344 rolling-window features of every training account, one per row."""
-    history = Portfolio(spark, source, reread_history=True).training_history
+    history = Portfolio(spark, source, reread_history=True).training_spans
     grid = rolling.rolling_features(history, feature_grid())
     return grid.to_long().select("account_id", "feature_name", "value")
 
@@ -46,7 +46,7 @@ def training_features(
     spark: SparkSession, source: str, workspace: Workspace | None = None
 ) -> DataFrame:
     """Publish the grid and ratio features that pass the filters; return them one per row."""
-    history = Portfolio(spark, source, reread_history=True).training_history
+    history = Portfolio(spark, source, reread_history=True).training_spans
     survivors = selection.engineer_features(history)
     stored = publish(survivors.to_columns(), workspace, Layer.FEATURES, "training_features")
     values = FeatureMatrix.from_columns(stored, survivors.names).to_long()
@@ -89,7 +89,7 @@ def labelled_driver_matrix(spark: SparkSession, source: str) -> DataFrame:
     """The latest model's drivers on today's training sample, imputed and labelled."""
     drivers = _usable_drivers(model_log.latest_drivers(read_input(spark, source, "model_runs")))
     portfolio = Portfolio(spark, source, reread_history=True)
-    matrix = rolling.named_features(portfolio.training_history, list(drivers))
+    matrix = rolling.named_features(portfolio.training_spans, list(drivers))
     return matrix.imputed().labelled(portfolio.labels).frame
 
 

@@ -52,6 +52,10 @@ class Portfolio:
     def labels(self) -> DataFrame:
         return incidents.training_labels(self.windows, self.flagged.account_summary)
 
+    @cached_property
+    def training_spans(self) -> DataFrame:
+        return self.flagged.within(self.windows).select(*incidents.TRAINING_COLUMNS, "n_rows")
+
     @cached_property
     def training_history(self) -> DataFrame:
         rows = self.flagged.rows(self.windows, number_streaks=False)

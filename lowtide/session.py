@@ -1,4 +1,4 @@
-"""A Spark session with the settings that the jobs are tuned for."""
+"""A Spark session with the settings that the jobs are tuned for, and those that they read."""
 
 from __future__ import annotations
 
@@ -20,6 +20,10 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Groups up to this many rows are never cut; a task sorts them in a fraction of a second.
+SMALL_GROUP_ROWS_SETTING = "spark.lowtide.smallGroupRows"
+SMALL_GROUP_ROWS = 100_000
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -29,3 +33,11 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def small_group_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(SMALL_GROUP_ROWS_SETTING, str(SMALL_GROUP_ROWS)))

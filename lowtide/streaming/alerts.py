@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lowtide.config import DistressRules
 from lowtide.functions.dates import date_literal
-from lowtide.operators.balance import Calendar, continue_history, dated_accounts, empty_openings
+from lowtide.operators.balance import Calendar, dated_accounts, replay_bookings
 from lowtide.operators.distress import flag_distress
 from lowtide.sources.scratch import stage
 from lowtide.sources.tables import Table
@@ -72,7 +72,7 @@ def _outlook(
 ) -> DataFrame:
     """One row per account; ``alert_date`` is null if no distress has come or is coming."""
     bookings = stage(ledger.join(accounts, "account_id", "left_semi"))
-    history = continue_history(empty_openings(accounts, calendar.first_day), bookings, _FAR_FUTURE)
+    history = replay_bookings(bookings, accounts, calendar._replace(last_day=_FAR_FUTURE))
     return (
         flag_distress(history, rules)
         .summarise_accounts()

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lowtide.config import ColumnMapping
 from lowtide.functions.dates import date_literal
 from lowtide.operators import balance
-from lowtide.operators.balance import MONEY, Calendar
+from lowtide.operators.balance import MONEY, BalanceHistory, Calendar
 from lowtide.sources.scratch import scratch_scope, stage
 from lowtide.sources.workspace import Layer, Workspace
 
@@ -42,23 +42,25 @@ def merge_delivery(
 
     before = Calendar.from_notes(history.notes())
     calendar = before.extended_by(pending)
-    openings = balance.empty_openings(balance.dated_accounts(accounts, mapping), calendar.first_day)
+    accounts = balance.dated_accounts(accounts, mapping)
     with scratch_scope(workspace.spark):
-        bookings = pending
         if before.last_day:
-            restarts = stage(_restarts(openings, history.read(), pending, before))
+            restarts = stage(_restarts(accounts, history.read(), pending, before, calendar))
             merged = ledger.read_appended(up_to_version=merged_version)
             replayed = stage(_bookings_to_replay(merged, restarts, before))
-            openings, bookings = _rewind(restarts, replayed, before), pending.unionByName(replayed)
+            openings = stage(_rewind(restarts, replayed, before))
+            restated = _continue_from(openings, pending.unionByName(replayed), calendar)
+        else:
+            restated = balance.replay_bookings(pending, accounts, calendar)
         history.upsert(
-            balance.continue_history(openings, bookings, calendar.last_day).rows(),
+            restated.rows(),
             ["account_id", "row_no"],
             notes={"ledger_version": ledger.profile().version, **calendar.to_notes()},
         )
 
 
 def _restarts(
-    openings: DataFrame, stored: DataFrame, pending: DataFrame, before: Calendar
+    accounts: DataFrame, stored: DataFrame, pending: DataFrame, before: Calendar, now: Calendar
 ) -> DataFrame:
     """Per account the ``start_date`` to restate from, and its closing figures if it ``resumes``.
 
@@ -73,17 +75,18 @@ def _restarts(
         )
     )
     earliest = pending.groupBy("account_id").agg(F.min("booking_date").alias("earliest"))
-    start = F.col("start_date")
+    start = F.greatest("account_creation_date", date_literal(now.first_day))
     resumes = F.col("n_stored").isNotNull() & (start >= date_literal(before.first_day))
     first_affected = F.least("earliest", F.date_add(date_literal(before.last_day), 1))
     return (
-        openings.join(closing, "account_id", "left")
+        accounts.join(closing, "account_id", "left")
         .join(earliest, "account_id", "left")
         .select(
             "account_id",
             "account_creation_date",
             F.greatest(start, F.when(resumes, first_affected)).alias("start_date"),
             resumes.alias("resumes"),
+            F.col("earliest").isNotNull().alias("has_news"),
             "closing_balance",
             "n_stored",
         )
@@ -110,11 +113,29 @@ def _rewind(restarts: DataFrame, replayed: DataFrame, before: Calendar) -> DataF
     undone_days = F.datediff(date_literal(before.last_day), "start_date") + 1
     row_no = F.col("n_stored") - undone_days - F.coalesce("extra_rows", F.lit(0))
     money = F.col("closing_balance") - F.coalesce("undone_flow", F.lit(0))
-    return restarts.join(undone, "account_id", "left").select(
-        "account_id",
-        "account_creation_date",
-        "start_date",
-        F.when(F.col("resumes"), money).otherwise(0).cast(MONEY).alias("opening_balance"),
-        F.when(F.col("resumes"), row_no).otherwise(0).alias("first_row_no"),
-        F.col("resumes").alias("has_booked"),
+    has_booked = F.col("resumes") | F.col("has_news") | F.col("undone_flow").isNotNull()
+    return (
+        restarts.join(undone, "account_id", "left")
+        .where(has_booked)
+        .select(
+            "account_id",
+            "account_creation_date",
+            "start_date",
+            F.when(F.col("resumes"), money).otherwise(0).alias("opening_balance"),
+            F.when(F.col("resumes"), row_no).otherwise(0).alias("first_row_no"),
+        )
+    )
+
+
+def _continue_from(openings: DataFrame, bookings: DataFrame, calendar: Calendar) -> BalanceHistory:
+    """Replay accounts as if they were created on their restart day, and add what came before."""
+    reopened = openings.select("account_id", F.col("start_date").alias("account_creation_date"))
+    tail = balance.replay_bookings(bookings, reopened, calendar, keep_idle=True)
+    closing = F.col("opening_balance") + F.col("end_of_day_balance")
+    spans = tail.scan.join(tail.spans.drop("account_creation_date"), openings).withColumns(
+        {
+            "row_no": F.col("first_row_no") + F.col("row_no"),
+            "end_of_day_balance": closing.cast(MONEY),
+        }
     )
+    return BalanceHistory(spans, tail.scan)
