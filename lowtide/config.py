@@ -35,14 +35,18 @@ class DistressRules:
 
 @dataclass(frozen=True)
 class ColumnMapping:
-    """Names that the caller's transaction and account tables give to the balance inputs."""
+    """Names that the caller's transaction and account tables give to the balance inputs.
+
+    Without a ``trans_id`` every row counts, and those of one day keep the order of the table.
+    """
 
     account_id: str = "account_id"
-    trans_id: str = "trans_id"
+    trans_id: str | None = "trans_id"
     transaction_date: str = "transaction_date"
     transaction_type: str = "transaction_type"
     transaction_amount: str = "transaction_amount"
     account_creation_date: str = "account_creation_date"
+    district_id: str = "district_id"
     outflow_types: tuple[str, ...] = ("outflow",)
 
 

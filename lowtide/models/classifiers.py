@@ -1,20 +1,21 @@
-"""Fitting MLlib tree ensembles on feature matrices, and scoring with them."""
+"""What a classifier is, and fitting MLlib's tree ensembles on feature matrices."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from abc import ABC, abstractmethod
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import (
-    GBTClassificationModel,
     GBTClassifier,
     RandomForestClassificationModel,
     RandomForestClassifier,
 )
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lowtide.config import SEED
@@ -63,10 +64,9 @@ class BoostingSettings:
 
 
 @dataclass(frozen=True)
-class Classifier:
+class Classifier(ABC):
     """A fitted model and the features that it expects."""
 
-    model: RandomForestClassificationModel | GBTClassificationModel
     feature_names: tuple[str, ...]
 
     def score(self, matrix: FeatureMatrix) -> DataFrame:
@@ -75,13 +75,39 @@ class Classifier:
         Features are matched by name, and one that the matrix lacks is an error.
         """
         rows = matrix.select(self.feature_names).imputed().frame
+        negative = (1 - F.col("probability_positive")).alias("probability_negative")
+        return self._with_probability(rows).select(*rows.columns, negative, "probability_positive")
+
+    @abstractmethod
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model, without its feature names, to a new folder."""
+
+    @classmethod
+    @abstractmethod
+    def load(cls, spark: SparkSession, path: str, feature_names: Sequence[str]) -> Classifier:
+        """The model that :meth:`save` wrote."""
+
+    @abstractmethod
+    def _with_probability(self, rows: DataFrame) -> DataFrame:
+        """Add ``probability_positive`` to rows whose ``features`` are complete and in order."""
+
+
+@dataclass(frozen=True)
+class MllibClassifier(Classifier):
+    """An MLlib model, which scores inside the JVM."""
+
+    model: PipelineModel
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        self.model.save(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str, feature_names: Sequence[str]) -> MllibClassifier:
+        return cls(tuple(feature_names), PipelineModel.load(path))
+
+    def _with_probability(self, rows: DataFrame) -> DataFrame:
         scored = self.model.transform(rows.withColumn("vector", array_to_vector(F.col("features"))))
-        probabilities = vector_to_array(F.col("probability"))
-        return scored.select(
-            *rows.columns,
-            probabilities[0].alias("probability_negative"),
-            probabilities[1].alias("probability_positive"),
-        )
+        return scored.withColumn("probability_positive", vector_to_array(F.col("probability"))[1])
 
 
 class _ForestModel(RandomForestClassificationModel):
@@ -101,68 +127,60 @@ class _Forest(RandomForestClassifier):
 
 
 @contextmanager
-def training_rows(matrix: FeatureMatrix) -> Iterator[FeatureMatrix]:
-    """The labelled rows, imputed and cached for the many passes of fitting.
+def _examples(matrix: FeatureMatrix, balanced: bool = False) -> Iterator[DataFrame]:
+    """The labelled rows as MLlib's input, cached for the many passes of fitting.
 
     Their placement and order follow from the account ids alone. A partition that is lost with
     its executor comes back identical, and so do its bootstrap samples.
     """
-    labelled = matrix.where(F.col("target").isNotNull())
-    n_rows = labelled.frame.count()
-    if not (n_rows and matrix.names):
-        raise InsufficientDataError(f"{n_rows} labelled rows and {len(matrix.names)} features")
-    most = shuffle_partitions(matrix.frame.sparkSession)
-    partitions = min(math.ceil(n_rows / _MIN_ROWS_PER_PARTITION), most)
-    cached = labelled.imputed().transform(
-        lambda rows: rows.repartition(partitions, "account_id")
+    spark, strata = matrix.frame.sparkSession, Strata(matrix.frame)
+    if not (strata.n_rows and matrix.names):
+        raise InsufficientDataError(f"{strata.n_rows} labelled rows, {len(matrix.names)} features")
+    enable_checkpoints(spark)
+    partitions = min(math.ceil(strata.n_rows / _MIN_ROWS_PER_PARTITION), shuffle_partitions(spark))
+    negative, positive = strata.class_weights(balanced)
+    # The metadata spares MLlib a pass each to count classes and features.
+    two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+    width = {"ml_attr": {"num_attrs": len(matrix.names)}}
+    examples = (
+        matrix.imputed()
+        .frame.where(F.col("target").isNotNull())
+        .repartition(partitions, "account_id")
         .sortWithinPartitions("account_id")
+        .select(
+            F.col("target").cast("double").alias("label", metadata=two_classes),
+            array_to_vector(F.col("features")).alias("vector", metadata=width),
+            F.when(F.col("target"), positive).otherwise(negative).alias("weight"),
+        )
         .persist()
     )
     try:
-        yield cached
+        yield examples
     finally:
-        cached.frame.unpersist()
+        examples.unpersist()
 
 
-def _examples(rows: FeatureMatrix) -> DataFrame:
-    """MLlib's input. The metadata spares it a pass each to count classes and features."""
-    enable_checkpoints(rows.frame.sparkSession)
-    two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-    width = {"ml_attr": {"num_attrs": len(rows.names)}}
-    return rows.frame.select(
-        F.col("target").cast("double").alias("label", metadata=two_classes),
-        array_to_vector(F.col("features")).alias("vector", metadata=width),
-    )
-
-
-def fit_forest(rows: FeatureMatrix, settings: ForestSettings = ForestSettings()) -> Classifier:
-    """Fit a random forest on some or all of the :func:`training_rows`."""
-    examples = _examples(rows)
+def fit_forest(matrix: FeatureMatrix, settings: ForestSettings = ForestSettings()) -> Classifier:
+    """Fit MLlib's random forest on the labelled rows. It suits trees of up to about ten levels."""
     forest = _Forest(
         featuresCol="vector",
+        weightCol="weight",
         numTrees=settings.n_estimators,
         maxDepth=settings.max_depth,
         minInstancesPerNode=max(settings.min_samples_split // 2, 1),
         minWeightFractionPerNode=1 / settings.max_leaves,
         maxBins=N_BINS,
         featureSubsetStrategy="sqrt",
-        cacheNodeIds=settings.max_depth > 8,
         seed=settings.seed,
     )
-    if settings.balanced:
-        strata = Strata(rows.frame)
-        class_size = F.when(F.col("label") == 1, strata.counts[True]).otherwise(
-            strata.counts[False]
-        )
-        examples = examples.withColumn("weight", strata.n_rows / 2 / class_size)
-        forest.setWeightCol("weight")
-    return Classifier(forest.fit(examples), rows.names)
+    with _examples(matrix, settings.balanced) as examples:
+        return MllibClassifier(matrix.names, PipelineModel([forest.fit(examples)]))
 
 
 def fit_boosted_trees(
-    rows: FeatureMatrix, settings: BoostingSettings = BoostingSettings()
+    matrix: FeatureMatrix, settings: BoostingSettings = BoostingSettings()
 ) -> Classifier:
-    """Fit gradient-boosted trees on some or all of the :func:`training_rows`."""
+    """Fit gradient-boosted trees on the labelled rows."""
     boosting = GBTClassifier(
         featuresCol="vector",
         maxIter=settings.n_estimators,
@@ -171,4 +189,5 @@ def fit_boosted_trees(
         stepSize=settings.learning_rate,
         seed=settings.seed,
     )
-    return Classifier(boosting.fit(_examples(rows)), rows.names)
+    with _examples(matrix) as examples:
+        return MllibClassifier(matrix.names, PipelineModel([boosting.fit(examples)]))

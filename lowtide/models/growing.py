@@ -1,16 +1,16 @@
 """Growing the forests of all validation splits in the same passes over the data.
 
-Selecting drivers takes 130 forests. As MLlib fits, each would bin the data anew and read it once
-per tree level. Here rows are binned once, and the trees of all splits grow together, in the two
-kinds of job of PLANET (Panda et al., 2009):
+Selecting drivers takes 130 forests, and tuning takes trees of thirty levels. MLlib would bin the
+data anew for each forest and read it once per level. Here rows are binned once, and the trees of
+all splits grow together, in the two kinds of job of PLANET (Panda et al., 2009):
 
 * Large nodes advance one level per pass. Tasks count rows per class and bin, the counts are
   shuffled by node, and each node's split is chosen from their sum.
 * Small nodes are finished in one last pass, which shuffles their rows by node.
 
-The trees follow MLlib's recipe (Poisson bootstrap, quantile bins, Gini gain among the square root
-of the features), so what is learned from them holds for the MLlib forest that is finally served.
-Every random choice is a hash of ids, so a task that is run again makes the same ones.
+The trees follow MLlib's recipe: Poisson bootstrap, quantile bins, and Gini gain among the square
+root of the features. Every random choice is a hash of ids, so a task that is run again makes the
+same ones.
 """
 
 from __future__ import annotations
@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame
 from lowtide.functions.arrays import to_matrix
 from lowtide.models.classifiers import N_BINS, ForestSettings
 from lowtide.models.trees import Trees
+from lowtide.operators.sampling import Strata
 from lowtide.session import shuffle_partitions, small_group_rows
 
 # A node's split, with the negative and positive rows of its left and its right child.
@@ -51,17 +52,16 @@ def grow_forests(
     binned: DataFrame,
     columns: Sequence[int],
     n_splits: int,
-    class_sizes: tuple[int, int],
+    strata: Strata,
     settings: ForestSettings,
 ) -> list[Trees]:
     """One forest per split on some of the features; its thresholds are bin numbers.
 
     ``binned`` has a random bigint ``key``, ``target``, the bin numbers as ``features``, and
-    ``is_test``, which tells for every split whether it holds the row out. ``class_sizes`` counts
-    the negative and positive rows.
+    ``is_test``, with a flag for every split that holds the row out. ``strata`` counts its rows.
     """
-    trees = _roots_only(n_splits * settings.n_estimators, class_sizes, settings.balanced)
-    recipe = _Recipe(settings, np.array(columns, "i2"), sum(class_sizes) / settings.max_leaves)
+    trees = _roots_only(n_splits * settings.n_estimators, strata, settings.balanced)
+    recipe = _Recipe(settings, np.array(columns, "i2"), strata.n_rows / settings.max_leaves)
     frontier, levels_left = trees.roots, np.empty(0, "i1")
     for levels in range(settings.max_depth, 0, -1):
         counts = trees.counts[frontier]
@@ -140,12 +140,11 @@ def _finish_small_nodes(
     return _with_splits(trees, _collect_splits(found, trees))
 
 
-def _roots_only(n_trees: int, class_sizes: tuple[int, int], balanced: bool) -> Trees:
-    none = np.full(n_trees, -1, "i4")
-    weights = tuple(sum(class_sizes) / 2 / size if balanced else 1.0 for size in class_sizes)
-    counts = np.tile(np.array(class_sizes, "f4"), (n_trees, 1))
-    roots = np.arange(n_trees, dtype="i4")
-    return Trees(roots, none.astype("i2"), none.astype("i1"), none, none, counts, weights)
+def _roots_only(n_trees: int, strata: Strata, balanced: bool) -> Trees:
+    roots, none = np.arange(n_trees, dtype="i4"), np.full(n_trees, -1, "i4")
+    counts = np.full((n_trees, 2), (strata.counts[False], strata.counts[True]), "f4")
+    weights = strata.class_weights(balanced)
+    return Trees(roots, none.astype("i2"), none.astype("i1"), none, counts, weights)
 
 
 def _collect_splits(found: DataFrame, trees: Trees) -> np.ndarray:
@@ -168,7 +167,7 @@ def _with_splits(trees: Trees, splits: np.ndarray) -> Trees:
     for name, values in changes.items():
         grown[name] = np.pad(getattr(trees, name), (0, 2 * len(splits)), constant_values=-1)
         grown[name][splits["node"]] = values
-    return trees._replace(**grown, right=grown["left"] + 1)
+    return trees._replace(**grown)
 
 
 class _Recipe(NamedTuple):
@@ -202,7 +201,7 @@ class _Recipe(NamedTuple):
                 roots = np.array(group)
                 copies = copies_by_draw[(_hash(keys, roots[:, None]) >> 48).astype("u2")]
                 tree, row = np.nonzero(copies * trains[roots // self.settings.n_estimators])
-                nodes = trees.descend(table, row, roots[tree], self.settings)
+                nodes = trees.descend(table, row, roots[tree])
                 kept = is_wanted[nodes]
                 if kept.any():
                     rows = table.take(row[kept], axis=0)

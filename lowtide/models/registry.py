@@ -5,13 +5,13 @@ from __future__ import annotations
 import time
 from dataclasses import dataclass
 
-from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lowtide.config import AUC_GOAL
-from lowtide.models.classifiers import Classifier
+from lowtide.models.classifiers import Classifier, MllibClassifier
 from lowtide.models.training import TrainedModel
+from lowtide.models.trees import ArrayForest
 from lowtide.operators import model_log
 from lowtide.sources import files
 from lowtide.sources.tables import Table
@@ -19,7 +19,7 @@ from lowtide.sources.workspace import Layer, Workspace
 
 DEFAULT_MODEL_NAME = "balance_distress"
 
-_MODEL_CLASSES = {"forest": RandomForestClassificationModel, "boosted": GBTClassificationModel}
+_MODEL_CLASSES = {"mllib": MllibClassifier, "array_forest": ArrayForest}
 _DESCRIPTION_FILE = "model.json"
 
 
@@ -46,8 +46,8 @@ class ModelRegistry:
         """Save a model with its feature names. Its run id is the time in microseconds."""
         spark, run_id = self.workspace.spark, time.time_ns() // 1000
         folder = self.workspace.artifact_path("model", name, str(run_id))
-        classifier.model.write().session(spark).save(files.join(folder, "trees"))
-        (kind,) = (key for key, cls in _MODEL_CLASSES.items() if isinstance(classifier.model, cls))
+        classifier.save(spark, files.join(folder, "trees"))
+        (kind,) = (key for key, cls in _MODEL_CLASSES.items() if isinstance(classifier, cls))
         description = {"kind": kind, "feature_names": classifier.feature_names}
         files.write_json(spark, files.join(folder, _DESCRIPTION_FILE), description)
         return run_id
@@ -59,9 +59,8 @@ class ModelRegistry:
         for folder in (files.join(parent, entry) for entry in reversed(saved)):
             if files.exists(spark, files.join(folder, _DESCRIPTION_FILE)):
                 description = files.read_json(spark, files.join(folder, _DESCRIPTION_FILE))
-                reader = _MODEL_CLASSES[description["kind"]].read().session(spark)
-                model = reader.load(files.join(folder, "trees"))
-                return Classifier(model, tuple(description["feature_names"]))
+                kind, names = _MODEL_CLASSES[description["kind"]], description["feature_names"]
+                return kind.load(spark, files.join(folder, "trees"), names)
         raise ModelNotFoundError(f"no saved model '{name}' in {self.workspace.root}")
 
     def load_champion(self, name: str) -> Classifier:

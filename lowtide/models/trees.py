@@ -1,102 +1,119 @@
-"""A forest as flat arrays, for the two questions that MLlib cannot answer about it: what a
-smaller forest inside it would say, and how much each feature contributes to a score."""
+"""Forests as flat arrays, which tasks can score with, cut short and explain."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lowtide.functions.arrays import to_matrix
 from lowtide.models.classifiers import Classifier, ForestSettings
-from lowtide.sources import files
-from lowtide.sources.scratch import scratch_path
 
-# The part of a saved MLlib ensemble's node table that is needed here.
-_NODE_SCHEMA = (
-    "treeID int, nodeData struct<id: int, impurityStats: array<double>, leftChild: int, "
-    "rightChild: int, split: struct<featureIndex: int, leftCategoriesOrThreshold: array<double>>>"
-)
+# Limits that leave every forest as it was grown.
+AS_GROWN = ForestSettings(n_estimators=2**31, max_depth=2**31, min_samples_split=0)
 
-_ROWS_PER_STEP = 1024
+_ROWS_PER_STEP = 256
+
+_NODE_COLUMNS = ("feature", "threshold", "left")
 
 
 class Trees(NamedTuple):
-    """The nodes of all trees. A row goes ``left`` if its value is at most the threshold.
+    """The nodes of all trees.
 
-    ``left`` is negative in a leaf. ``counts`` holds each node's negative and positive training
-    rows, and ``class_weights`` what one such row weighs.
+    A row goes to the node ``left`` if its value is at most the threshold, and else to the one
+    after it; ``left`` is negative in a leaf. ``counts`` holds each node's negative and positive
+    training rows, and ``class_weights`` what one such row weighs.
     """
 
     roots: np.ndarray
     feature: np.ndarray
     threshold: np.ndarray
     left: np.ndarray
-    right: np.ndarray
     counts: np.ndarray
     class_weights: tuple[float, float] = (1.0, 1.0)
 
     def weight(self, nodes: np.ndarray) -> np.ndarray:
-        return self.counts[nodes] @ np.array(self.class_weights)
+        return self._class_weight(nodes, 0) + self._class_weight(nodes, 1)
 
     def probability(self, nodes: np.ndarray) -> np.ndarray:
-        return self.counts[nodes, 1] / self.weight(nodes) * self.class_weights[1]
+        return self._class_weight(nodes, 1) / self.weight(nodes)
 
     def descend(
-        self, values: np.ndarray, rows: np.ndarray, roots: np.ndarray, limits: ForestSettings
+        self,
+        values: np.ndarray,
+        rows: np.ndarray,
+        roots: np.ndarray,
+        limits: ForestSettings = AS_GROWN,
     ) -> np.ndarray:
         """The node that each of the rows reaches from its root, stopping early at the limits."""
         nodes, moving = roots.copy(), np.arange(len(rows))
         for _ in range(limits.max_depth):
             at = nodes[moving]
-            n_rows = self.counts[at, 0] + self.counts[at, 1]
-            goes_on = (self.left[at] >= 0) & (n_rows >= limits.min_samples_split)
+            goes_on = self.left[at] >= 0
+            if limits.min_samples_split > 2:
+                goes_on &= self.counts[at, 0] + self.counts[at, 1] >= limits.min_samples_split
+            if not goes_on.any():
+                break
             moving, at = moving[goes_on], at[goes_on]
-            goes_left = values[rows[moving], self.feature[at]] <= self.threshold[at]
-            nodes[moving] = np.where(goes_left, self.left[at], self.right[at])
+            goes_right = values[rows[moving], self.feature[at]] > self.threshold[at]
+            nodes[moving] = self.left[at] + goes_right
         return nodes
 
-    def predict(self, values: np.ndarray, limits: ForestSettings) -> np.ndarray:
+    def predict(self, values: np.ndarray, limits: ForestSettings = AS_GROWN) -> np.ndarray:
         """The probability of distress from the first trees, stopped early at the given limits."""
         roots = self.roots[: limits.n_estimators]
         scores = np.empty(len(values))
         for start in range(0, len(values), _ROWS_PER_STEP):
             rows = np.arange(start, min(start + _ROWS_PER_STEP, len(values)))
             ends = self.descend(values, np.tile(rows, len(roots)), roots.repeat(len(rows)), limits)
-            scores[rows] = self.probability(ends).reshape(len(roots), -1).mean(axis=0)
-        return scores.clip(0, 1)
-
-
-def export_trees(spark: SparkSession, forest: Classifier) -> Trees:
-    """The nodes of an MLlib forest, read from its saved form."""
-    path = scratch_path(spark)
-    forest.model.write().session(spark).save(path)
-    table = (
-        spark.read.schema(_NODE_SCHEMA)
-        .parquet(files.join(path, "data"))
-        .select("treeID", "nodeData.*")
-        .select(
-            "treeID",
-            "id",
-            "leftChild",
-            "rightChild",
-            "split.featureIndex",
-            F.get("split.leftCategoriesOrThreshold", 0).alias("threshold"),
-            F.get("impurityStats", 0).alias("negatives"),
-            F.get("impurityStats", 1).alias("positives"),
+            # A running sum adds the trees in one order, whatever the number of rows.
+            votes = self.probability(ends).reshape(len(roots), -1).cumsum(axis=0)
+            scores[rows] = votes[-1] / len(roots)
+        return scores
+
+    def _class_weight(self, nodes: np.ndarray, target: int) -> np.ndarray:
+        return self.counts[nodes, target].astype(float) * self.class_weights[target]
+
+
+@dataclass(frozen=True)
+class ArrayForest(Classifier):
+    """A forest whose thresholds are feature values. It is saved as a table of its nodes."""
+
+    trees: Trees
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        node = np.arange(len(self.trees.left))
+        negative, positive = (self.trees.counts * np.array(self.trees.class_weights)).T
+        columns = {
+            "node": node,
+            "is_root": np.isin(node, self.trees.roots),
+            **{name: getattr(self.trees, name) for name in _NODE_COLUMNS},
+            "negative_weight": negative,
+            "positive_weight": positive,
+        }
+        spark.createDataFrame(pa.table(columns)).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str, feature_names: Sequence[str]) -> ArrayForest:
+        nodes = spark.read.parquet(path).toArrow().sort_by("node")
+        trees = Trees(
+            np.flatnonzero(nodes["is_root"]),
+            *(nodes[name].to_numpy() for name in _NODE_COLUMNS),
+            np.column_stack([nodes["negative_weight"], nodes["positive_weight"]]),
         )
-        .toArrow()
-        .sort_by([("treeID", "ascending"), ("id", "ascending")])
-    )
-    nodes = {name: table[name].to_numpy() for name in table.column_names}
-    root = np.arange(len(table)) - nodes["id"]
-    counts = np.column_stack([nodes["negatives"], nodes["positives"]])
-    return Trees(
-        roots=np.flatnonzero((nodes["id"] == 0) & counts.any(axis=1)),
-        feature=nodes["featureIndex"],
-        threshold=nodes["threshold"],
-        left=np.where(nodes["leftChild"] < 0, -1, root + nodes["leftChild"]),
-        right=root + nodes["rightChild"],
-        counts=counts,
-    )
+        return cls(tuple(feature_names), trees)
+
+    def _with_probability(self, rows: DataFrame) -> DataFrame:
+        trees = self.trees
+
+        @F.arrow_udf("double")
+        def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for features in batches:
+                yield pa.array(trees.predict(to_matrix(features)))
+
+        return rows.withColumn("probability_positive", predict("features"))

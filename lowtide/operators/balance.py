@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from lowtide.config import ColumnMapping
 from lowtide.functions.dates import date_literal
 from lowtide.operators.scans import SLICE, OrderedScan
+from lowtide.sources.scratch import stage
 
 MONEY = "decimal(18,2)"
 
@@ -127,8 +128,10 @@ def clip(spans: DataFrame, first_day: Column, last_day: Column) -> DataFrame:
     return advance(spans.withColumn("n_rows", n_rows).where(F.col("n_rows") > 0), skipped)
 
 
-def signed_bookings(transactions: DataFrame, mapping: ColumnMapping = ColumnMapping()) -> DataFrame:
-    """Dated transactions as ``account_id, booking_date, trans_id, flow``; copies stay.
+def signed_transactions(
+    transactions: DataFrame, mapping: ColumnMapping = ColumnMapping()
+) -> DataFrame:
+    """Transactions as ``account_id, booking_date, trans_id, flow``; copies stay.
 
     Only the mapping's outflow types reduce a balance, and a missing amount moves nothing.
     """
@@ -139,15 +142,25 @@ def signed_bookings(transactions: DataFrame, mapping: ColumnMapping = ColumnMapp
         F.col(mapping.transaction_date).cast("date").alias("booking_date"),
         F.col(mapping.trans_id).alias("trans_id"),
         F.when(is_outflow, -amount).otherwise(amount).alias("flow"),
-    ).where(F.col("booking_date").isNotNull())
+    )
+
+
+def signed_bookings(transactions: DataFrame, mapping: ColumnMapping = ColumnMapping()) -> DataFrame:
+    """The :func:`signed_transactions` that have a date."""
+    return signed_transactions(transactions, mapping).where(F.col("booking_date").isNotNull())
+
+
+def standard_accounts(accounts: DataFrame, mapping: ColumnMapping = ColumnMapping()) -> DataFrame:
+    """Accounts under the column names that the operators use."""
+    names = ("account_id", "district_id", "account_creation_date")
+    renamed = accounts.withColumnsRenamed({getattr(mapping, name): name for name in names})
+    return renamed.withColumn("account_creation_date", F.col("account_creation_date").cast("date"))
 
 
 def dated_accounts(accounts: DataFrame, mapping: ColumnMapping = ColumnMapping()) -> DataFrame:
     """``account_id, account_creation_date`` of the accounts whose opening day is known."""
-    return accounts.select(
-        F.col(mapping.account_id).alias("account_id"),
-        F.col(mapping.account_creation_date).cast("date").alias("account_creation_date"),
-    ).where(F.col("account_creation_date").isNotNull())
+    openings = standard_accounts(accounts, mapping).select("account_id", "account_creation_date")
+    return openings.where(F.col("account_creation_date").isNotNull())
 
 
 def build_history(
@@ -158,7 +171,11 @@ def build_history(
     Copies of a transaction count once. Transactions before an account's creation add nothing to
     its balance, but like those of unlisted accounts they do extend the calendar.
     """
-    bookings = signed_bookings(transactions, mapping)
+    if mapping.trans_id is None:
+        transactions = stage(transactions.withColumn("trans_id", F.monotonically_increasing_id()))
+        mapping = replace(mapping, trans_id="trans_id")
+    # The few undated rows drop out after the shuffle. A filter would decode every date twice.
+    bookings = signed_transactions(transactions, mapping)
     extent = bookings.agg(F.min("booking_date"), F.max("booking_date"), F.count("*"))
     first_day, last_day, n_bookings = extent.first()
     calendar = Calendar(first_day, last_day)
@@ -172,16 +189,16 @@ def replay_bookings(
     n_bookings: int | None = None,
     keep_idle: bool = False,
 ) -> BalanceHistory:
-    """The history of :func:`dated_accounts` under :func:`signed_bookings`, in a single shuffle.
+    """The history of :func:`dated_accounts` under :func:`signed_transactions`, in one shuffle.
 
-    An account starts at zero, on its creation or the calendar's first day. Without any booking
-    it has no history, unless ``keep_idle`` is set.
+    An account starts at zero, on its creation or the calendar's first day. Without a dated
+    booking it has no history, unless ``keep_idle`` is set; all bookings must then be dated.
     """
     scan = OrderedScan.fit(bookings, ["account_id"], ["booking_date", "trans_id"], n_bookings)
     if scan.has_heavy_ties:
         bookings = bookings.distinct()
 
-    # An account's own row has no booking date, so it sorts to the top of each of its slices and
+    # An account's own row has no date and no id, so it sorts to the top of each of its slices and
     # reaches the bookings through the window. That saves a join on the skewed account key.
     entries = (
         scan.split(bookings)
@@ -199,7 +216,8 @@ def replay_bookings(
     end_date = F.coalesce("next_date", F.date_add(date_literal(calendar.last_day), 1))
     counts = F.col("booking_date") >= F.col("account_creation_date")
     is_active = F.col("next_date").isNotNull() | keep_idle
-    leads_quiet_days = F.col("booking_date").isNotNull() | (scan.in_first_slice & is_active)
+    opens_account = is_active & (scan.in_first_slice | F.col("trans_id").isNotNull())
+    leads_quiet_days = F.col("booking_date").isNotNull() | opens_account
     first_date = F.greatest("booking_date", start_date)
     days = F.datediff(end_date, first_date)
     spans = entries.withColumns(

@@ -137,7 +137,7 @@ class FlaggedHistory:
         return stage(self.summarise_accounts())
 
     def within(self, windows: DataFrame) -> DataFrame:
-        """The spans from ``t0`` to ``t1`` of the accounts in ``windows``, with its other columns."""
+        """Spans from ``t0`` to ``t1`` of the accounts in ``windows``, with its other columns."""
         spans = clip(self.scan.join(self.spans, windows), F.col("t0"), F.col("t1"))
         return _advance_flags(spans).drop("t0", "t1", "distress_step")
 

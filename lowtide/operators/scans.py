@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from lowtide.config import SEED
 from lowtide.session import shuffle_partitions, small_group_rows
-from lowtide.sources.scratch import stage
+from lowtide.sources.scratch import small_copy, stage
 
 # A group is heavy when it exceeds one shuffle partition's fair share of the rows. Slices are a
 # quarter of that share, so there are about four per shuffle partition at most, and that bounds
@@ -88,7 +88,7 @@ class OrderedScan:
     @property
     def window(self) -> WindowSpec:
         """The ordered rows of one slice."""
-        return Window.partitionBy(*self.keys, SLICE).orderBy(*self.order)
+        return Window.partitionBy(*self._slice_keys).orderBy(*self.order)
 
     @property
     def so_far(self) -> WindowSpec:
@@ -125,7 +125,8 @@ class OrderedScan:
 
     def join(self, rows: DataFrame, details: DataFrame, on: Sequence[str] = ()) -> DataFrame:
         """Inner-join split rows to details about their groups, with the slice as salt."""
-        return rows.join(self.replicate(details), [*self.keys, SLICE, *on])
+        salted = self.replicate(details) if SLICE in self._slice_keys else details
+        return rows.join(salted, [*self._slice_keys, *on])
 
     def lead(self, order_column: str) -> Column:
         """An ordering column's value in the group's next row, among all the fitted rows."""
@@ -191,8 +192,12 @@ class OrderedScan:
             *[F.max(name).over(earlier).alias(name) for name in maxima],
             *[F.sum(name).over(group).alias(name) for name in totals],
         )
-        carries = slices.select(self._group().alias(_GROUP), SLICE, carry.alias("_carry"))
-        return rows.sparkSession.createDataFrame(carries.toArrow(), carries.schema)
+        return small_copy(slices.select(self._group().alias(_GROUP), SLICE, carry.alias("_carry")))
+
+    @property
+    def _slice_keys(self) -> tuple[str, ...]:
+        """Uncut groups are partitioned by their keys alone, which later steps can then reuse."""
+        return self.keys if self.keys and self.cuts is None else (*self.keys, SLICE)
 
     def _group(self) -> Column:
         """The keys as one value, under which null keys match each other."""

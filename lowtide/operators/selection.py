@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,11 +22,21 @@ from lowtide.operators.column_statistics import (
 from lowtide.operators.matrix import FeatureMatrix
 from lowtide.operators.ratios import flattest_pairs
 from lowtide.operators.rolling import rolling_features
-from lowtide.sources.scratch import small_table
+from lowtide.sources.scratch import small_copy, small_table
 
 # Inflation factors this close to each other, relatively, are tied.
 _VIF_TIE = 1e-9
 
+# A filter reports ``feature_name`` and ``kept`` for every feature of a matrix.
+Filter = Callable[[FeatureMatrix], DataFrame]
+
+
+class Selection(NamedTuple):
+    """The features that passed, and the label of the filter that dropped each other one."""
+
+    survivors: FeatureMatrix
+    dropped_by: dict[str, str]
+
 
 def _kept(condition: Column) -> Column:
     return F.coalesce(condition, F.lit(False)).alias("kept")
@@ -105,30 +117,43 @@ def by_stepwise_vif(matrix: FeatureMatrix, limit: float) -> DataFrame:
     return small_table(matrix.frame.sparkSession, report, schema)
 
 
-def apply_filters(
-    matrix: FeatureMatrix, limits: SelectionLimits = SelectionLimits()
-) -> tuple[FeatureMatrix, dict[str, str]]:
-    """Run the five filters in turn; return the survivors and which filter dropped each other one.
-
-    The three that judge a feature by itself share one pass and go first, which leaves few
-    features for the two whose cost grows with the square of their number.
-    """
-    measured = column_statistics(matrix)
-    statistics = matrix.frame.sparkSession.createDataFrame(measured.toArrow(), measured.schema)
-    filters = {
+def single_feature_filters(matrix: FeatureMatrix, limits: SelectionLimits) -> dict[str, Filter]:
+    """The three filters that judge a feature by itself. They share one pass over the matrix."""
+    statistics = small_copy(column_statistics(matrix))
+    return {
         "missing_rate": lambda _: by_missing_rate(statistics, limits.max_missing_rate),
         "cov": lambda _: by_variation(statistics, limits.min_variation),
         "kurtosis": lambda _: by_kurtosis(statistics, limits.max_kurtosis),
-        "pearson": lambda left: by_correlation(matrix.select(left), limits.max_correlation),
-        "vif": lambda left: by_vif(matrix.select(left), limits.max_vif),
     }
+
+
+def redundancy_filters(limits: SelectionLimits) -> dict[str, Filter]:
+    """The two filters whose cost grows with the square of the number of features."""
+    return {
+        "pearson": partial(by_correlation, limit=limits.max_correlation),
+        "vif": partial(by_vif, limit=limits.max_vif),
+    }
+
+
+def apply_filters(matrix: FeatureMatrix, filters: Mapping[str, Filter]) -> Selection:
+    """Run any filters in turn, each on the features that the earlier ones kept."""
     survivors, dropped_by = list(matrix.names), {}
     for label, report_on in filters.items():
         if survivors:
-            kept = dict(report_on(survivors).select("feature_name", "kept").collect())
+            report = report_on(matrix.select(survivors))
+            kept = dict(report.select("feature_name", "kept").collect())
             dropped_by.update({name: label for name in survivors if not kept[name]})
             survivors = [name for name in survivors if kept[name]]
-    return matrix.select(survivors), dropped_by
+    return Selection(matrix.select(survivors), dropped_by)
+
+
+def select_statistically(
+    matrix: FeatureMatrix, limits: SelectionLimits = SelectionLimits()
+) -> Selection:
+    """Run all five filters. The cheap ones go first, and what they leave is stored."""
+    cheap = apply_filters(matrix, single_feature_filters(matrix, limits))
+    costly = apply_filters(cheap.survivors.staged(), redundancy_filters(limits))
+    return Selection(costly.survivors, cheap.dropped_by | costly.dropped_by)
 
 
 def engineer_features(
@@ -140,5 +165,5 @@ def engineer_features(
     """From training history to model input: rolling grid, ratios, five filters and imputation."""
     basic = rolling_features(history, feature_grid() if grid is None else grid)
     basic = basic.map_values(snap_to_zero).staged()
-    survivors, _ = apply_filters(basic.with_ratios(flattest_pairs(basic, n_ratios)), limits)
-    return survivors.imputed()
+    extended = basic.with_ratios(flattest_pairs(basic, n_ratios))
+    return select_statistically(extended, limits).survivors.imputed()

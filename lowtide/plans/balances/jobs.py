@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,15 +18,23 @@ STRESS_FLOORS = (10000, 20000, 30000)
 STRESS_DURATIONS = (10, 20, 40)
 
 
-def eod_balance(spark: SparkSession, source: str, workspace: Workspace | None = None) -> DataFrame:
-    """Publish every account's running balance, with a row per transaction and per quiet day."""
-    rows = Portfolio(spark, source).history.rows()
+def eod_balance(
+    spark: SparkSession,
+    source: str,
+    workspace: Workspace | None = None,
+    column_names: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Publish every account's running balance, with a row per transaction and per quiet day.
+
+    ``column_names`` maps declared column names to those in the source files, where they differ.
+    """
+    rows = Portfolio.load(spark, source, column_names=column_names).history.rows()
     return publish(rows, workspace, Layer.ELABORATION, "eod_balance")
 
 
 def daily_closing_balance(spark: SparkSession, source: str) -> DataFrame:
     """Each account's closing balance and flows, at one row per day."""
-    return balance.daily_closings(Portfolio(spark, source).history)
+    return balance.daily_closings(Portfolio.load(spark, source).history)
 
 
 def balance_preprocessing(
@@ -40,7 +48,7 @@ def balance_preprocessing(
 
     ``for_scoring`` leaves the flag, ``target``, out.
     """
-    rows = Portfolio(spark, source, rules, reread_history=True).flagged.rows()
+    rows = Portfolio.load(spark, source, rules, reread_history=True).flagged.rows()
     rows = rows.drop("target") if for_scoring else rows
     return publish(rows, workspace, Layer.PRIMARY, "eod_balance_preprocessed")
 
@@ -49,7 +57,7 @@ def low_balance_episodes(
     spark: SparkSession, source: str, rules: DistressRules = DistressRules()
 ) -> DataFrame:
     """Every unbroken stretch that an account spent below the balance floor."""
-    return distress.low_balance_episodes(Portfolio(spark, source, rules).flagged)
+    return distress.low_balance_episodes(Portfolio.load(spark, source, rules).flagged)
 
 
 def stress_scenarios(
@@ -60,7 +68,7 @@ def stress_scenarios(
     rules: DistressRules = DistressRules(),
 ) -> DataFrame:
     """How many primary accounts would be distressed under other floors and durations."""
-    return distress.stress_test(Portfolio(spark, source).history, floors, durations, rules)
+    return distress.stress_test(Portfolio.load(spark, source).history, floors, durations, rules)
 
 
 def first_incidents(
@@ -70,14 +78,15 @@ def first_incidents(
     rules: DistressRules = DistressRules(),
 ) -> DataFrame:
     """Publish each account's first distress and the year of history that may predict it."""
-    return publish(Portfolio(spark, source, rules).incidents, workspace, Layer.PRIMARY, "incidents")
+    rows = Portfolio.load(spark, source, rules).incidents
+    return publish(rows, workspace, Layer.PRIMARY, "incidents")
 
 
 def matched_controls(
     spark: SparkSession, source: str, rules: DistressRules = DistressRules()
 ) -> DataFrame:
     """Accounts without an incident, each with the window of an incident in its district."""
-    portfolio = Portfolio(spark, source, rules)
+    portfolio = Portfolio.load(spark, source, rules)
     return incidents.match_controls(portfolio.accounts, portfolio.incidents)
 
 
@@ -85,7 +94,7 @@ def matched_controls_across_districts(
     spark: SparkSession, source: str, rules: DistressRules = DistressRules()
 ) -> DataFrame:
     """More controls, by letting an incident's window carry over into the next districts."""
-    portfolio = Portfolio(spark, source, rules)
+    portfolio = Portfolio.load(spark, source, rules)
     return incidents.match_controls(portfolio.accounts, portfolio.incidents, across_districts=True)
 
 
@@ -96,8 +105,7 @@ def fair_window(
     rules: DistressRules = DistressRules(),
 ) -> DataFrame:
     """Publish the flagged history of incident accounts and controls over comparable periods."""
-    portfolio = Portfolio(spark, source, rules, reread_history=True)
-    rows = portfolio.flagged.rows(portfolio.windows).drop("trans_id", "has_incident")
+    rows = Portfolio.load(spark, source, rules, reread_history=True).fair_window
     return publish(rows, workspace, Layer.PROCESSING, "eod_balance_aggregation")
 
 
@@ -108,7 +116,7 @@ def training_core(
     rules: DistressRules = DistressRules(),
 ) -> DataFrame:
     """Publish the accounts of the training sample, labelled as incident or control."""
-    labels = Portfolio(spark, source, rules).labels
+    labels = Portfolio.load(spark, source, rules).labels
     return publish(labels, workspace, Layer.PROCESSING, "core_training")
 
 
@@ -119,7 +127,7 @@ def training_history(
     rules: DistressRules = DistressRules(),
 ) -> DataFrame:
     """Publish the sample's history without the columns that would leak the label."""
-    rows = Portfolio(spark, source, rules, reread_history=True).training_history
+    rows = Portfolio.load(spark, source, rules, reread_history=True).training_history
     return publish(rows, workspace, Layer.PROCESSING, "eod_balance_training")
 
 
@@ -127,14 +135,14 @@ def incident_events(
     spark: SparkSession, source: str, rules: DistressRules = DistressRules()
 ) -> DataFrame:
     """Every moment at which an established account completes a full stretch below the floor."""
-    return incidents.incident_events(Portfolio(spark, source, rules).flagged)
+    return incidents.incident_events(Portfolio.load(spark, source, rules).flagged)
 
 
 def incident_year_history(
     spark: SparkSession, source: str, rules: DistressRules = DistressRules()
 ) -> DataFrame:
     """The year of cash flow that led up to each incident event."""
-    history = Portfolio(spark, source, rules, reread_history=True).flagged
+    history = Portfolio.load(spark, source, rules, reread_history=True).flagged
     return incidents.year_before_events(history, incidents.incident_events(history))
 
 
@@ -145,7 +153,7 @@ def good_and_bad_accounts(
     snapshot_date: date = SNAPSHOT_DATE,
 ) -> DataFrame:
     """Accounts opened before the snapshot date, divided by whether they ever had an event."""
-    portfolio = Portfolio(spark, source, rules)
+    portfolio = Portfolio.load(spark, source, rules)
     past = portfolio.accounts.where(is_past("account_creation_date", snapshot_date))
     return past.join(incidents.account_outcomes(portfolio.flagged), "account_id")
 
@@ -154,7 +162,7 @@ def district_distress_report(
     spark: SparkSession, source: str, rules: DistressRules = DistressRules()
 ) -> DataFrame:
     """Per district, how common distress is and how the training labels are balanced."""
-    portfolio = Portfolio(spark, source, rules)
+    portfolio = Portfolio.load(spark, source, rules)
     districts = cleaning.districts(read_input(spark, source, "bank_district"))
     summary = portfolio.flagged.account_summary
     return incidents.district_report(portfolio.accounts, districts, summary, portfolio.labels)

@@ -11,7 +11,7 @@ from importlib.resources import files
 
 
 def _text(name: str) -> str:
-    for area in files("lowtide.plans").iterdir():
+    for area in [*files("lowtide.plans").iterdir(), files("lowtide.streaming")]:
         if area.is_dir() and area.joinpath(f"{name}.sql").is_file():
             return area.joinpath(f"{name}.sql").read_text("utf-8")
     raise LookupError(f"no SQL definition named {name}")

@@ -1,2 +1,7 @@
-SELECT disp_id, client_id, account_id, lower(type_code) AS disp_type
+-- DuckDB's lower() lacks Unicode's two special cases: the dotted I and the sigma that ends a word.
+SELECT
+    disp_id,
+    client_id,
+    account_id,
+    lower(regexp_replace(replace(type_code, 'İ', 'i̇'), '(\pL)Σ(\PL|$)', '\1ς\2', 'g')) AS disp_type
 FROM bank_disp

@@ -86,7 +86,7 @@ def clean_clients(
 
 
 def ingest_extracts(
-    spark: SparkSession, folder: str, workspace: Workspace | None = None
+    spark: SparkSession, source: str, workspace: Workspace | None = None
 ) -> DataFrame:
     """Load the eight semicolon-separated extracts in a folder, clean and publish them.
 
@@ -96,7 +96,7 @@ def ingest_extracts(
     workspace = workspace or Workspace.new(spark)
 
     def ingest(name: str) -> tuple[str, int, int, int]:
-        extract, path = EXTRACTS[name], delimited.dataset_path(spark, folder, name)
+        extract, path = EXTRACTS[name], delimited.dataset_path(spark, source, name)
         raw = delimited.read_delimited(spark, path, EXTRACT_SCHEMAS[name], separator=";")
         # Landing the extract as Parquet parses each file once, with every header field checked.
         landed = workspace.table(Layer.RAW, name)

@@ -37,7 +37,7 @@ def read_archive(
 
 def rolling_feature_grid(spark: SparkSession, source: str) -> DataFrame:
     """All 1,344 rolling-window features of every training account, one per row."""
-    history = Portfolio(spark, source, reread_history=True).training_spans
+    history = Portfolio.load(spark, source, reread_history=True).training_spans
     grid = rolling.rolling_features(history, feature_grid())
     return grid.to_long().select("account_id", "feature_name", "value")
 
@@ -46,7 +46,7 @@ def training_features(
     spark: SparkSession, source: str, workspace: Workspace | None = None
 ) -> DataFrame:
     """Publish the grid and ratio features that pass the filters; return them one per row."""
-    history = Portfolio(spark, source, reread_history=True).training_spans
+    history = Portfolio.load(spark, source, reread_history=True).training_spans
     survivors = selection.engineer_features(history)
     stored = publish(survivors.to_columns(), workspace, Layer.FEATURES, "training_features")
     values = FeatureMatrix.from_columns(stored, survivors.names).to_long()
@@ -56,7 +56,7 @@ def training_features(
 def approx_median_features(spark: SparkSession, source: str) -> DataFrame:
     """Medians of rolling means over whole histories, in one pass however long a history is."""
     features = feature_grid(statistics=["mean"], aggregations=["median"])
-    return rolling.approximate_medians(Portfolio(spark, source).history.spans, features)
+    return rolling.approximate_medians(Portfolio.load(spark, source).history.spans, features)
 
 
 def _usable_drivers(logged: Sequence[str | None]) -> dict[str, int]:
@@ -75,7 +75,7 @@ def model_drivers(
     logged = model_log.latest_drivers(read_input(spark, source, "model_runs"))
     workspace.write_document("latest_drivers", logged)
     drivers = _usable_drivers(workspace.read_document("latest_drivers"))
-    matrix = rolling.named_features(Portfolio(spark, source).flagged.spans, list(drivers))
+    matrix = rolling.named_features(Portfolio.load(spark, source).flagged.spans, list(drivers))
     numbers = constant_array(drivers.values(), "int")
     return matrix.to_long().select(
         "account_id",
@@ -88,7 +88,7 @@ def model_drivers(
 def labelled_driver_matrix(spark: SparkSession, source: str) -> DataFrame:
     """The latest model's drivers on today's training sample, imputed and labelled."""
     drivers = _usable_drivers(model_log.latest_drivers(read_input(spark, source, "model_runs")))
-    portfolio = Portfolio(spark, source, reread_history=True)
+    portfolio = Portfolio.load(spark, source, reread_history=True)
     matrix = rolling.named_features(portfolio.training_spans, list(drivers))
     return matrix.imputed().labelled(portfolio.labels).frame
 
@@ -192,7 +192,7 @@ def statistical_selection(
 ) -> DataFrame:
     """Publish the archive features that pass all five filters; tell which filter took the rest."""
     archive = read_archive(spark, source)
-    survivors, dropped_by = selection.apply_filters(archive, limits)
+    survivors, dropped_by = selection.select_statistically(archive, limits)
     publish(survivors.to_columns().drop("target"), workspace, Layer.FEATURES, "selected_features")
     verdicts = [(name, dropped_by.get(name), name not in dropped_by) for name in archive.names]
     return small_table(spark, verdicts, "feature_name string, dropped_by string, kept boolean")

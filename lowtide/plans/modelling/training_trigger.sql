@@ -2,8 +2,8 @@ SELECT
     model_name,
     run_id,
     time_of_training,
-    nullif(roc_auc_validation, 'NaN') AS roc_auc_validation,
-    coalesce(nullif(roc_auc_validation, 'NaN') < 0.7, true) AS retrain
+    if(isnan(roc_auc_validation), NULL, roc_auc_validation) AS roc_auc_validation,
+    coalesce(isnan(roc_auc_validation) OR roc_auc_validation < 0.7, true) AS retrain
 FROM model_runs
 QUALIFY row_number() OVER (
     PARTITION BY model_name ORDER BY time_of_training DESC NULLS LAST, run_id DESC

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lowtide.config import DistressRules
+from lowtide.config import ColumnMapping, DistressRules
 from lowtide.operators import balance, cleaning, distress, incidents
 from lowtide.sources.inputs import read_input
 from lowtide.sources.scratch import stage
@@ -15,25 +16,42 @@ from lowtide.sources.scratch import stage
 
 @dataclass(frozen=True)
 class Portfolio:
-    """Derives each table on first use and only once.
+    """Derives each table from cleaned transactions and accounts, on first use and only once.
 
     Set ``reread_history`` if a job goes back to the flagged history after summarising it; the
     history is then stored instead of being computed twice.
     """
 
-    spark: SparkSession
-    source: str
+    transactions: DataFrame
+    account_table: DataFrame
     rules: DistressRules = DistressRules()
+    mapping: ColumnMapping = ColumnMapping()
     reread_history: bool = False
 
+    @classmethod
+    def load(
+        cls,
+        spark: SparkSession,
+        source: str,
+        rules: DistressRules = DistressRules(),
+        reread_history: bool = False,
+        column_names: Mapping[str, str] | None = None,
+    ) -> Portfolio:
+        """The portfolio in a folder of raw extracts; see ``read_input`` for ``column_names``."""
+        return cls(
+            cleaning.decode_transactions(read_input(spark, source, "bank_trans", column_names)),
+            cleaning.accounts(read_input(spark, source, "bank_account", column_names)),
+            rules,
+            reread_history=reread_history,
+        )
+
     @cached_property
     def accounts(self) -> DataFrame:
-        return cleaning.accounts(read_input(self.spark, self.source, "bank_account"))
+        return balance.standard_accounts(self.account_table, self.mapping)
 
     @cached_property
     def history(self) -> balance.BalanceHistory:
-        raw = read_input(self.spark, self.source, "bank_trans")
-        return balance.build_history(cleaning.decode_transactions(raw), self.accounts)
+        return balance.build_history(self.transactions, self.account_table, self.mapping)
 
     @cached_property
     def flagged(self) -> distress.FlaggedHistory:
@@ -52,6 +70,10 @@ class Portfolio:
     def labels(self) -> DataFrame:
         return incidents.training_labels(self.windows, self.flagged.account_summary)
 
+    @cached_property
+    def fair_window(self) -> DataFrame:
+        return self.flagged.rows(self.windows).drop("trans_id", "has_incident")
+
     @cached_property
     def training_spans(self) -> DataFrame:
         return self.flagged.within(self.windows).select(*incidents.TRAINING_COLUMNS, "n_rows")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lowtide.functions.feature_names import SERVING_FEATURES
-from lowtide.models.classifiers import Classifier, ForestSettings, fit_forest, training_rows
+from lowtide.models.classifiers import Classifier, ForestSettings, fit_forest
 from lowtide.models.registry import DEFAULT_MODEL_NAME, ModelRegistry
 from lowtide.operators import rolling, scoring_lines
 from lowtide.operators.matrix import FeatureMatrix
@@ -16,8 +16,10 @@ from lowtide.operators.scans import rank_descending
 from lowtide.operators.scoring_lines import PROBABILITIES
 from lowtide.plans.features.jobs import read_archive
 from lowtide.plans.portfolio import Portfolio
+from lowtide.sources import files
 from lowtide.sources.inputs import read_input
 from lowtide.sources.scratch import stage
+from lowtide.sources.shards import read_shards
 from lowtide.sources.workspace import Layer, Workspace, publish
 
 SERVING_FOREST = ForestSettings(n_estimators=50, max_depth=7)
@@ -29,13 +31,14 @@ def train_serving_model(
     spark: SparkSession, source: str, workspace: Workspace, model_name: str = DEFAULT_MODEL_NAME
 ) -> None:
     """Fit a forest on the archive's serving features and save it under a name."""
-    with training_rows(read_archive(spark, source, SERVING_FEATURES)) as rows:
-        ModelRegistry(workspace).save(model_name, fit_forest(rows, SERVING_FOREST))
+    forest = fit_forest(read_archive(spark, source, SERVING_FEATURES), SERVING_FOREST)
+    ModelRegistry(workspace).save(model_name, forest)
 
 
 def _as_predictions(results: DataFrame) -> DataFrame:
+    line_id = F.col("line_id") if "line_id" in results.columns else F.lit(None).cast("long")
     now = F.current_timestamp().alias("scoring_datetime")
-    return results.select("line_id", "batch_name", "account_id", *PROBABILITIES, now)
+    return results.select(line_id.alias("line_id"), "batch_name", "account_id", *PROBABILITIES, now)
 
 
 def score_table(classifier: Classifier, table: DataFrame, workspace: Workspace) -> DataFrame:
@@ -47,9 +50,7 @@ def score_table(classifier: Classifier, table: DataFrame, workspace: Workspace)
     scored = stage(classifier.score(FeatureMatrix.from_columns(table, classifier.feature_names)))
     shards = workspace.artifact_path("scoring", batch_name, "results")
     scoring_lines.format_results(scored).write.json(shards)
-    results = scored.withColumns(
-        {"line_id": F.lit(None).cast("long"), "batch_name": F.lit(batch_name)}
-    )
+    results = scored.withColumn("batch_name", F.lit(batch_name))
     return workspace.table(*PREDICTIONS).append(_as_predictions(results))
 
 
@@ -72,7 +73,7 @@ def score_primary_accounts(
     train_serving_model(spark, source, workspace)
     classifier = ModelRegistry(workspace).load(DEFAULT_MODEL_NAME)
 
-    history = Portfolio(spark, source, reread_history=True).flagged
+    history = Portfolio.load(spark, source, reread_history=True).flagged
     primary = history.account_summary.where("is_primary").select("account_id")
     spans = history.scan.join(history.spans, primary)
     scored = classifier.score(rolling.named_features(spans, classifier.feature_names))
@@ -102,6 +103,25 @@ def load_predictions(
     return predictions.read().where(F.col("line_id").isNotNull()).drop("scoring_datetime")
 
 
+def load_result_shards(
+    spark: SparkSession, source: str, workspace: Workspace | None = None
+) -> DataFrame:
+    """Append the predictions in the service's own JSON-lines files; return all loaded from them.
+
+    ``source`` has one folder per finished batch. Batches that are already in the predictions
+    table are not read again.
+    """
+    predictions = (workspace or Workspace.new(spark)).table(*PREDICTIONS)
+    batches = new_batches = files.list_names(spark, source)
+    if predictions.exists():
+        loaded = {name for (name,) in predictions.read().select("batch_name").distinct().collect()}
+        new_batches = [name for name in batches if name not in loaded]
+    results = scoring_lines.parse_results(read_shards(spark, source, new_batches, "results"))
+    predictions.append(_as_predictions(results.where("is_valid")))
+    from_source = predictions.read().where(F.col("batch_name").isin(batches))
+    return from_source.select("batch_name", "account_id", *PROBABILITIES)
+
+
 def risk_ranking(spark: SparkSession, source: str) -> DataFrame:
     """Accounts ranked by their latest predicted distress, overall and within their district."""
     lines = scoring_lines.result_lines(read_input(spark, source, "scoring_lines"))

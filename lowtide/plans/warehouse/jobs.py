@@ -49,7 +49,7 @@ def profile_tables(warehouse: Warehouse, layers: Mapping[str, Layer]) -> DataFra
 
 def register_layer_tables(spark: SparkSession, source: str) -> DataFrame:
     """Export the main data sets as text into a new workspace, register them and profile them."""
-    workspace, portfolio = Workspace.new(spark), Portfolio(spark, source)
+    workspace, portfolio = Workspace.new(spark), Portfolio.load(spark, source)
     transactions = cleaning.transactions(read_input(spark, source, "bank_trans"))
     past_accounts = portfolio.accounts.where(is_past("account_creation_date", SNAPSHOT_DATE))
     exports = [
@@ -80,7 +80,7 @@ def partitioned_balance_table(
 ) -> DataFrame:
     """Store the whole history by day, and total a range of days from just their partitions."""
     table = daily_balance_table(workspace or Workspace.new(spark))
-    table.replace(Portfolio(spark, source).history.rows())
+    table.replace(Portfolio.load(spark, source).history.rows())
     return (
         table.read(first_day, last_day)
         .groupBy("balance_date")
@@ -94,11 +94,11 @@ def partitioned_balance_table(
 
 
 def raw_purpose_totals(
-    spark: SparkSession, folder: str, workspace: Workspace | None = None
+    spark: SparkSession, source: str, workspace: Workspace | None = None
 ) -> DataFrame:
     """Declare a table over a folder of raw transaction files, and total it by purpose code."""
     warehouse = Warehouse.of(workspace or Workspace.new(spark))
-    raw = warehouse.register_delimited("raw_transactions", folder, EXTRACT_SCHEMAS["bank_trans"])
+    raw = warehouse.register_delimited("raw_transactions", source, EXTRACT_SCHEMAS["bank_trans"])
     return raw.groupBy("k_symbol").agg(
         F.count("*").alias("n_rows"),
         F.count("amount").alias("n_amounts"),

@@ -46,7 +46,7 @@ class TrainingSetBuild:
     ):
         self.workspace = workspace
         self.rules = rules
-        self._portfolio = Portfolio(workspace.spark, source, rules)
+        self._portfolio = Portfolio.load(workspace.spark, source, rules)
         self._reuse_earlier = reuse_earlier
         inputs = input_fingerprint(workspace.spark, source, ["bank_trans", "bank_account"])
         self._made_from = f"{inputs} {rules}"

@@ -18,7 +18,7 @@ from lowtide.sources import files
 # Quoted line breaks make a file unsplittable, so parallel reading needs many moderate files.
 ROWS_PER_FILE = 2_000_000
 
-_DIALECT = {"header": "true", "encoding": "UTF-8", "quote": '"', "escape": '"', "lineSep": "\n"}
+_DIALECT = {"header": "true", "encoding": "UTF-8", "quote": '"', "escape": '"'}
 
 
 def read_options(separator: str = ",") -> dict[str, str]:
@@ -36,7 +36,7 @@ def read_options(separator: str = ",") -> dict[str, str]:
 
 def write_delimited(frame: DataFrame, path: str, separator: str = ",") -> None:
     """Write a new folder of files, each with a header line."""
-    frame.write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(
+    frame.write.options(**_DIALECT, lineSep="\n", maxRecordsPerFile=ROWS_PER_FILE).csv(
         path, sep=separator, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )
 

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lowtide.functions.feature_names import ARCHIVE_FEATURES
 from lowtide.sources import files
@@ -57,9 +58,19 @@ def input_path(source: str, name: str) -> str:
     return files.join(source, f"{name}.parquet")
 
 
-def read_input(spark: SparkSession, source: str, name: str) -> DataFrame:
-    """Read ``<source>/<name>.parquet``, a file or a folder, with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(input_path(source, name))
+def read_input(
+    spark: SparkSession, source: str, name: str, column_names: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Read ``<source>/<name>.parquet``, a file or a folder, with its declared schema.
+
+    ``column_names`` maps declared column names to those in the files, where they differ.
+    """
+    if not column_names:
+        return spark.read.schema(SCHEMAS[name]).parquet(input_path(source, name))
+    declared, stored = StructType.fromDDL(SCHEMAS[name]), StructType()
+    for field in declared:
+        stored.add(column_names.get(field.name, field.name), field.dataType)
+    return spark.read.schema(stored).parquet(input_path(source, name)).toDF(*declared.names)
 
 
 def input_fingerprint(spark: SparkSession, source: str, names: Iterable[str]) -> str:

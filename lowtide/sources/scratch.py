@@ -84,6 +84,11 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def small_copy(frame: DataFrame) -> DataFrame:
+    """Compute a frame whose size does not grow with the data, and keep its rows in the plan."""
+    return frame.sparkSession.createDataFrame(frame.toArrow(), frame.schema)
+
+
 def use_all_cores(frame: DataFrame) -> DataFrame:
     """Spread a scan that has fewer splits than the cluster has cores, ahead of costly row work."""
     cores = frame.sparkSession.sparkContext.defaultParallelism

@@ -23,7 +23,7 @@ PROFILE_FILE = "_profile.json"
 # A keyed table is rewritten as one folder when it has this many; until then only changes are.
 MAX_KEYED_FOLDERS = 16
 
-_VERSION = "_version"
+VERSION = "_version"
 _DELETED = "_deleted"
 
 
@@ -93,10 +93,25 @@ class Table:
         profile = self.profile()
         return profile.notes if profile else {}
 
+    def obsolete_folders(self) -> list[str]:
+        """Folders of replaced and of abandoned writes. Removing them is left to the operator."""
+        profile = self._required_profile()
+        older = (version for version in self._started_versions() if version < profile.version)
+        return [self.folder(version) for version in older if version not in profile.live_versions]
+
     def read(self) -> DataFrame:
         """The table as of its last complete write."""
         return self._read(self._required_profile())
 
+    def read_writes(self) -> DataFrame:
+        """What every live write stored, replaced rows included, with its ``VERSION``.
+
+        Unlike :meth:`read` of a keyed table this needs no shuffle, and filters reach the files.
+        """
+        profile = self._required_profile()
+        schema = StructType.fromJson(profile.schema).add(VERSION, "integer")
+        return self._scan(profile.live_versions, schema).fillna(profile.live_versions[0], VERSION)
+
     def read_appended(self, after_version: int = 0, up_to_version: int | None = None) -> DataFrame:
         """Only the rows that a range of versions appended."""
         profile = self._required_profile()
@@ -150,7 +165,7 @@ class Table:
         elif current.key != list(key) or len(current.live_versions) >= MAX_KEYED_FOLDERS:
             self._write(_overlay(self._read(current), changes, key), schema, [], key, notes)
         else:
-            changes = changes.withColumn(_VERSION, F.lit(current.version + 1))
+            changes = changes.withColumn(VERSION, F.lit(current.version + 1))
             self._write(changes, schema, current.live_versions, key, notes)
 
     def _started_versions(self) -> list[int]:
@@ -201,12 +216,12 @@ class Table:
         base, *later = profile.live_versions
         if not (profile.key and later):
             return self._scan(profile.live_versions, schema)
-        change_schema = StructType(list(schema)).add(_DELETED, "boolean").add(_VERSION, "integer")
+        change_schema = StructType(list(schema)).add(_DELETED, "boolean").add(VERSION, "integer")
         values = [name for name in [*schema.names, _DELETED] if name not in profile.key]
         changes = (
             self._scan(later, change_schema)
             .groupBy(*profile.key)
-            .agg(*[F.max_by(name, _VERSION).alias(name) for name in values])
+            .agg(*[F.max_by(name, VERSION).alias(name) for name in values])
         )
         return _overlay(self._scan([base], schema), changes, profile.key)
 

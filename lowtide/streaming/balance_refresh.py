@@ -16,6 +16,7 @@ from lowtide.functions.dates import date_literal
 from lowtide.operators import balance
 from lowtide.operators.balance import MONEY, BalanceHistory, Calendar
 from lowtide.sources.scratch import scratch_scope, stage
+from lowtide.sources.tables import VERSION
 from lowtide.sources.workspace import Layer, Workspace
 
 LEDGER = (Layer.ELABORATION, "balance_ledger")
@@ -45,7 +46,7 @@ def merge_delivery(
     accounts = balance.dated_accounts(accounts, mapping)
     with scratch_scope(workspace.spark):
         if before.last_day:
-            restarts = stage(_restarts(accounts, history.read(), pending, before, calendar))
+            restarts = stage(_restarts(accounts, history.read_writes(), pending, before, calendar))
             merged = ledger.read_appended(up_to_version=merged_version)
             replayed = stage(_bookings_to_replay(merged, restarts, before))
             openings = stage(_rewind(restarts, replayed, before))
@@ -70,7 +71,7 @@ def _restarts(
         stored.where(F.col("balance_date") == date_literal(before.last_day))
         .groupBy("account_id")
         .agg(
-            F.max_by("end_of_day_balance", "row_no").alias("closing_balance"),
+            F.max_by("end_of_day_balance", F.struct(VERSION, "row_no")).alias("closing_balance"),
             (F.max("row_no") + 1).alias("n_stored"),
         )
     )

@@ -18,7 +18,7 @@ REJECTED_REQUESTS = (Layer.OUTPUT, "rejected_streamed_requests")
 
 
 def track_latest_scores(inbox: Inbox, workspace: Workspace) -> StreamingQuery:
-    """Keep each account's latest prediction; an older line that comes late only adds to the count."""
+    """Keep each account's latest prediction; a late, older line only adds to the count."""
     table = workspace.table(*LATEST_SCORES)
     lines = scoring_lines.result_lines(inbox.read(workspace.spark, "scoring_lines"))
 

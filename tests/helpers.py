@@ -1,18 +1,58 @@
-"""Comparing Spark results with DuckDB's."""
+"""Independent ways to get a result, and comparing them with Spark's."""
 
 from __future__ import annotations
 
+import io
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from lowtide.operators.matrix import FeatureMatrix
 from lowtide.sources.inputs import SCHEMAS, input_path
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def plan_of(frame: DataFrame, mode: str = "simple") -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain(mode)
+    return printed.getvalue()
+
+
+def matrix_of(spark: SparkSession, table: pd.DataFrame) -> FeatureMatrix:
+    """A matrix with the index as ``account_id``, and all columns but ``target`` as features."""
+    frame = spark.createDataFrame(pa.table(table.rename_axis("account_id").reset_index()))
+    names = [name for name in table if name != "target"]
+    return FeatureMatrix.from_columns(frame, names, frame.drop(*names).columns)
+
+
+def pairwise_auc(scores: pd.DataFrame) -> float:
+    """The ROC AUC, by comparing every positive row with every negative one."""
+    values, target = scores.probability_positive.to_numpy(), scores.target.to_numpy(bool)
+    return float(np.sign(values[target, None] - values[~target]).mean() + 1) / 2
+
+
 def run_sql(source: str, sql: str) -> pa.Table:
     """Run SQL over the source tables that a folder has."""
     with duckdb.connect() as connection:
