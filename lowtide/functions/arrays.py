@@ -39,3 +39,9 @@ def to_lists(values: pa.Array | np.ndarray, n_rows: int) -> pa.ListArray:
     """A flat array cut into ``n_rows`` equally long lists."""
     width = len(values) // n_rows if n_rows else 0
     return pa.ListArray.from_arrays(np.arange(n_rows + 1, dtype=np.int32) * width, values)
+
+
+def from_matrix(matrix: np.ndarray) -> pa.ListArray:
+    """The rows of a matrix as lists, with null for what is not finite."""
+    values = matrix.ravel()
+    return to_lists(pa.array(values, mask=~np.isfinite(values)), len(matrix))

@@ -10,20 +10,12 @@ from pyspark.sql import functions as F
 # Added to every denominator of a ratio feature, so that zero gives a huge value and no error.
 RATIO_GUARD = 2.0**-52
 
-# Computed features below this magnitude are rounding noise around zero.
-ZERO_NOISE = 1e-9
-
 
 def finite(value: Column) -> Column:
     """The value, or null if it is NaN or infinite."""
     return F.when(F.abs(value) <= sys.float_info.max, value)
 
 
-def snap_to_zero(value: Column) -> Column:
-    """Zero for rounding noise, which would otherwise decide the sign and size of a ratio."""
-    return F.when(F.abs(value) < ZERO_NOISE, 0.0).otherwise(value)
-
-
 def guarded_ratio(numerator: Column, denominator: Column) -> Column:
     """A ratio feature; null if a part is null or the quotient is not finite."""
     return finite(F.try_divide(numerator, denominator + RATIO_GUARD))
@@ -39,11 +31,6 @@ def exact_product(left: Column, right: Column) -> Column:
     return left.cast("decimal(18,0)") * right.cast("decimal(18,0)")
 
 
-def sample_skewness(n: Column, m2: Column, m3: Column) -> Column:
-    """Bias-adjusted skewness G1 from the sums of squared and cubed deviations."""
-    return F.when(n >= 3, F.try_divide(n * F.sqrt(n - 1) * m3, (n - 2) * F.pow(m2, 1.5)))
-
-
 def sample_kurtosis(n: Column, population_excess: Column) -> Column:
     """Bias-adjusted excess kurtosis G2 from the population figure that Spark computes."""
     n = n.cast("double")

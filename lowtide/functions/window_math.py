@@ -18,6 +18,9 @@ from numpy.lib.stride_tricks import sliding_window_view
 _LONGEST_SORTED_WINDOW = 256
 _WINDOWS_PER_SORT = 1024
 
+# A series counts as constant if its values differ by no more than this share of their size.
+_ROUNDING_NOISE = 1e-12
+
 SUMMARY_FIELDS = ("n", "total", "m2", "m3", "low", "high", "median")
 
 
@@ -126,3 +129,25 @@ def summarise_runs(series: np.ndarray, lengths: np.ndarray, with_median: np.ndar
             medians,
         ]
     )
+
+
+def aggregate(summaries: np.ndarray) -> dict[str, np.ndarray]:
+    """What follows from stacked ``SUMMARY_FIELDS``; NaN where a series has too few values."""
+    n, total, m2, m3, low, high, median = summaries
+    is_flat = high - low <= _ROUNDING_NOISE * np.maximum(np.maximum(high, -low), 1.0)
+    with np.errstate(all="ignore"):
+        skew = n * np.sqrt(n - 1) * m3 / ((n - 2) * m2**1.5)
+        values_and_least_counts = {
+            "count": (n, 0),
+            "sum": (total, 0),
+            "mean": (total / n, 1),
+            "min": (low, 1),
+            "max": (high, 1),
+            "median": (median, 1),
+            "std": (np.where(is_flat, 0.0, np.sqrt(m2 / (n - 1))), 2),
+            "skew": (np.where(is_flat, 0.0, skew), 3),
+        }
+    return {
+        name: np.where(n >= least, values, np.nan)
+        for name, (values, least) in values_and_least_counts.items()
+    }

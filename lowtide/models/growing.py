@@ -38,13 +38,13 @@ _SPLIT = np.dtype([("node", "i4"), ("feature", "i2"), ("bin", "i1"), ("counts",
 # A drawn row is its bins, followed by its class and the number of times that it was drawn.
 _TARGET, _COPIES = -2, -1
 
-# Counting beats shuffling rows if the leaves to come will have more rows than this.
+# If even the leaves will average more rows than this, counting beats shuffling at every node.
 _ROWS_PER_COUNTED_LEAF = 512
 
 # Arrow batches that share one set of counts, (row, tree) pairs that a task places at a time, and
 # the rows of small nodes that are finished together.
 _BATCHES_PER_CHUNK = 64
-_PAIRS_PER_STEP = 131_072
+_PAIRS_PER_STEP = 32_768
 _ROWS_PER_BUCKET = 16_384
 
 
@@ -62,10 +62,11 @@ def grow_forests(
     """
     trees = _roots_only(n_splits * settings.n_estimators, strata, settings.balanced)
     recipe = _Recipe(settings, np.array(columns, "i2"), strata.n_rows / settings.max_leaves)
+    is_shallow = strata.n_rows > _ROWS_PER_COUNTED_LEAF << settings.max_depth
+    most = 0 if is_shallow else small_group_rows(binned.sparkSession)
     frontier, levels_left = trees.roots, np.empty(0, "i1")
     for levels in range(settings.max_depth, 0, -1):
         counts = trees.counts[frontier]
-        most = min(small_group_rows(binned.sparkSession), _ROWS_PER_COUNTED_LEAF << levels)
         is_open = recipe.can_split(counts)
         is_large = is_open & (counts.sum(axis=1) > most)
         levels_left = np.append(levels_left, (is_open & ~is_large) * np.int8(levels))
@@ -102,7 +103,7 @@ def _split_large_nodes(
             yield pa.record_batch({"splits": [splits[splits["feature"] >= 0].tobytes()]})
 
     found = (
-        binned.mapInArrow(count, "node int, counts binary")
+        binned.mapInArrow(count, "node bigint, counts binary")
         .repartition(shuffle_partitions(binned.sparkSession), "node")
         .mapInArrow(choose, "splits binary")
     )
@@ -132,7 +133,7 @@ def _finish_small_nodes(
         return pa.table({"splits": [np.concatenate(list(splits)).tobytes()]})
 
     found = (
-        binned.mapInArrow(deal_out, "bucket bigint, node int, rows binary")
+        binned.mapInArrow(deal_out, "bucket bigint, node bigint, rows binary")
         .repartition(shuffle_partitions(binned.sparkSession), "bucket")
         .groupBy("bucket")
         .applyInArrow(finish, "splits binary")
@@ -196,16 +197,18 @@ class _Recipe(NamedTuple):
             keys = _hash(chunk["key"].to_numpy(), self.settings.seed)
             target = chunk["target"].to_numpy(zero_copy_only=False)
             table = np.column_stack([to_matrix(chunk["features"])[:, self.columns], target, target])
-            table, trains = np.ascontiguousarray(table), ~to_matrix(chunk["is_test"]).T
+            table, trains = map(np.ascontiguousarray, (table, ~to_matrix(chunk["is_test"]).T))
             for group in batched(trees.roots, max(_PAIRS_PER_STEP // len(chunk), 1)):
                 roots = np.array(group)
-                copies = copies_by_draw[(_hash(keys, roots[:, None]) >> 48).astype("u2")]
-                tree, row = np.nonzero(copies * trains[roots // self.settings.n_estimators])
+                copies = copies_by_draw.take((_hash(keys, roots[:, None]) >> 48).view(int))
+                drawn = np.flatnonzero((copies > 0) & trains[roots // self.settings.n_estimators])
+                tree = drawn // len(chunk)
+                row = drawn - tree * len(chunk)
                 nodes = trees.descend(table, row, roots[tree])
-                kept = is_wanted[nodes]
-                if kept.any():
+                kept = np.flatnonzero(is_wanted[nodes])
+                if len(kept):
                     rows = table.take(row[kept], axis=0)
-                    rows[:, _COPIES] = copies[tree[kept], row[kept]]
+                    rows[:, _COPIES] = copies.take(drawn[kept])
                     yield nodes[kept], rows
 
     def best_splits(

@@ -51,17 +51,21 @@ class Trees(NamedTuple):
         limits: ForestSettings = AS_GROWN,
     ) -> np.ndarray:
         """The node that each of the rows reaches from its root, stopping early at the limits."""
-        nodes, moving = roots.copy(), np.arange(len(rows))
+        nodes, moving = roots.astype(int), np.arange(len(rows))
+        cells, row_starts, at = values.ravel(), rows * values.shape[1], nodes
         for _ in range(limits.max_depth):
-            at = nodes[moving]
-            goes_on = self.left[at] >= 0
+            left = self.left.take(at)
+            goes_on = left >= 0
             if limits.min_samples_split > 2:
-                goes_on &= self.counts[at, 0] + self.counts[at, 1] >= limits.min_samples_split
+                goes_on &= np.add(*self.counts.take(at, axis=0).T) >= limits.min_samples_split
             if not goes_on.any():
                 break
-            moving, at = moving[goes_on], at[goes_on]
-            goes_right = values[rows[moving], self.feature[at]] > self.threshold[at]
-            nodes[moving] = self.left[at] + goes_right
+            if not goes_on.all():
+                nodes[moving], rest = at, np.flatnonzero(goes_on)
+                moving, row_starts, at, left = moving[rest], row_starts[rest], at[rest], left[rest]
+            goes_right = cells.take(row_starts + self.feature.take(at)) > self.threshold.take(at)
+            at = np.add(left, goes_right, dtype=int)
+        nodes[moving] = at
         return nodes
 
     def predict(self, values: np.ndarray, limits: ForestSettings = AS_GROWN) -> np.ndarray:

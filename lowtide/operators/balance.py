@@ -195,13 +195,11 @@ def replay_bookings(
     booking it has no history, unless ``keep_idle`` is set; all bookings must then be dated.
     """
     scan = OrderedScan.fit(bookings, ["account_id"], ["booking_date", "trans_id"], n_bookings)
-    if scan.has_heavy_ties:
-        bookings = bookings.distinct()
 
     # An account's own row has no date and no id, so it sorts to the top of each of its slices and
     # reaches the bookings through the window. That saves a join on the skewed account key.
     entries = (
-        scan.split(bookings)
+        scan.split(bookings, merge_copies=True)
         .unionByName(scan.replicate(accounts), allowMissingColumns=True)
         .withColumns(
             {

@@ -9,13 +9,15 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lowtide.config import MISSING_VALUE_FILL
-from lowtide.functions.arrays import constant_array, let, pick
+from lowtide.functions.arrays import constant_array, from_matrix, pick, to_matrix
 from lowtide.functions.feature_names import ratio_name
-from lowtide.functions.numeric import finite, guarded_ratio
+from lowtide.functions.numeric import RATIO_GUARD, finite, guarded_ratio
 from lowtide.sources.scratch import stage
 
 
@@ -89,20 +91,21 @@ class FeatureMatrix:
 
     def ratios(self, pairs: Sequence[tuple[str, str]]) -> FeatureMatrix:
         """One ratio feature per (numerator, denominator), in place of the present features."""
-        values = let(F.col("features"), lambda features: self._ratios(features, pairs))
-        return self._with(values, [ratio_name(*pair) for pair in pairs])
+        return self._append_ratios(0, pairs)
 
-    def with_ratios(
-        self, pairs: Sequence[tuple[str, str]], prepare: Callable[[Column], Column] | None = None
-    ) -> FeatureMatrix:
-        """The present features followed by ratios, whose parts go through ``prepare`` first."""
-
-        def extended(features: Column) -> Column:
-            parts = F.transform(features, prepare) if prepare else features
-            return F.concat(features, let(parts, lambda values: self._ratios(values, pairs)))
+    def with_ratios(self, pairs: Sequence[tuple[str, str]]) -> FeatureMatrix:
+        """The present features followed by ratios."""
+        return self._append_ratios(len(self.names), pairs)
 
-        names = [*self.names, *(ratio_name(*pair) for pair in pairs)]
-        return self._with(let(F.col("features"), extended), names)
+    def long_ratios(self, pairs: Sequence[tuple[str, str]]) -> DataFrame:
+        """:meth:`ratios` in the form of :meth:`to_long`, without building the wide rows first."""
+        position, features = F.col("position"), F.col("features")
+        numerator, denominator = (
+            features[constant_array(self.positions(side), "int")[position]] for side in zip(*pairs)
+        )
+        names = constant_array([ratio_name(*pair) for pair in pairs], "string")
+        rows = self.frame.select("*", F.posexplode(names).alias("position", "feature_name"))
+        return rows.withColumn("value", guarded_ratio(numerator, denominator)).drop("features")
 
     def to_columns(self) -> DataFrame:
         """A wide table with one column per feature."""
@@ -121,12 +124,19 @@ class FeatureMatrix:
     def name_at(self, position: Column) -> Column:
         return constant_array(self.names, "string")[position]
 
-    def _ratios(self, values: Column, pairs: Sequence[tuple[str, str]]) -> Column:
-        return F.zip_with(
-            constant_array(self.positions([pair[0] for pair in pairs]), "int"),
-            constant_array(self.positions([pair[1] for pair in pairs]), "int"),
-            lambda numerator, denominator: guarded_ratio(values[numerator], values[denominator]),
-        )
+    def _append_ratios(self, n_kept: int, pairs: Sequence[tuple[str, str]]) -> FeatureMatrix:
+        above, below = (self.positions([pair[side] for pair in pairs]) for side in (0, 1))
+
+        # Spark interprets lambdas over arrays, which takes four times as long as this round trip.
+        @F.arrow_udf("array<double>")
+        def extended(features: pa.Array) -> pa.Array:
+            values = to_matrix(features)
+            with np.errstate(all="ignore"):
+                quotients = values[:, above] / (values[:, below] + RATIO_GUARD)
+            return from_matrix(np.hstack([values[:, :n_kept], quotients]))
+
+        names = [*self.names[:n_kept], *(ratio_name(*pair) for pair in pairs)]
+        return self._with(extended("features"), names)
 
     def _with(self, features: Column, names: Sequence[str]) -> FeatureMatrix:
         return FeatureMatrix(self.frame.withColumn("features", features), tuple(names))

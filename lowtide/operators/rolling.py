@@ -18,14 +18,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegralType
 
-from lowtide.functions.arrays import constant_array, pick, to_lists
+from lowtide.functions.arrays import constant_array, from_matrix, to_matrix
 from lowtide.functions.feature_names import AGGREGATIONS, STATISTICS, RollingFeature, name_parts
-from lowtide.functions.numeric import sample_skewness, snap_to_zero
-from lowtide.functions.window_math import SUMMARY_FIELDS, SlidingWindows, summarise_runs
+from lowtide.functions.window_math import SUMMARY_FIELDS, SlidingWindows, aggregate, summarise_runs
 from lowtide.operators.balance import FLOW_COLUMNS
 from lowtide.operators.matrix import FeatureMatrix
 from lowtide.operators.scans import running
@@ -35,8 +34,8 @@ from lowtide.sources.scratch import stage
 # A statistic is undefined, and its series empty, in windows shorter than this.
 _SHORTEST_WINDOW = {"std": 2, "skew": 3, "kurt": 4}
 
-# A series counts as constant if its values differ by no more than this share of their size.
-_ROUNDING_NOISE = 1e-12
+# Smaller features are rounding noise, which would otherwise decide the sign and size of a ratio.
+_ZERO_NOISE = 1e-9
 
 # Ranges that a block reports per series. A median read from them alone is off by at most one
 # 256th of the ranks.
@@ -56,9 +55,14 @@ class _Series(NamedTuple):
 
 
 class _Work(NamedTuple):
-    """What tasks are to compute. ``decimals`` is None for a floating-point column."""
+    """What tasks are to compute.
+
+    ``outputs`` pairs the number of a series with an aggregation. ``decimals`` is None for a
+    floating-point column.
+    """
 
     series: list[_Series]
+    outputs: list[tuple[int, str]]
     decimals: dict[str, int | None]
     block_rows: int
     overlap: int
@@ -69,20 +73,17 @@ def rolling_features(history: DataFrame, features: Sequence[RollingFeature]) ->
 
     ``history`` holds rows, or spans if it has ``n_rows``. An account's ``row_no`` values must be
     consecutive and the feature columns not null. Only full windows count, and a feature without
-    enough of them is null, except that the sum of none is 0.
+    enough of them is null, except that the sum of none is 0. Rounding noise around zero is 0.
     """
     names = tuple(feature.name for feature in features)
     if not features:
         accounts = history.select("account_id").distinct()
         return FeatureMatrix(accounts.withColumn("features", constant_array([], "double")), names)
-    series, series_numbers = _distinct_series(features)
-    positions = [
-        number * len(AGGREGATIONS) + AGGREGATIONS.index(feature.aggregation)
-        for number, feature in zip(series_numbers, features)
-    ]
-    values = pick(F.flatten(F.transform("summaries", _aggregations)), positions)
-    summaries = _summaries(history, series, exact_medians=True)
-    return FeatureMatrix(summaries.select("account_id", values.alias("features")), names)
+    for feature in features:
+        known = feature.statistic in STATISTICS and feature.aggregation in AGGREGATIONS
+        if not known or feature.window < 1:
+            raise ValueError(f"no such feature: {feature.name}")
+    return FeatureMatrix(_compute(history, features, exact_medians=True), names)
 
 
 def named_features(history: DataFrame, names: Sequence[str]) -> FeatureMatrix:
@@ -97,7 +98,7 @@ def named_features(history: DataFrame, names: Sequence[str]) -> FeatureMatrix:
         raise ValueError(f"malformed feature names: {malformed}")
     matrix = rolling_features(history, sorted({part for name in parts for part in parts[name]}))
     pairs = [(pair[0].name, pair[1].name) for pair in parts.values() if len(pair) == 2]
-    return (matrix.with_ratios(pairs, snap_to_zero) if pairs else matrix).select(names)
+    return (matrix.with_ratios(pairs) if pairs else matrix).select(names)
 
 
 def approximate_medians(history: DataFrame, features: Sequence[RollingFeature]) -> DataFrame:
@@ -107,72 +108,55 @@ def approximate_medians(history: DataFrame, features: Sequence[RollingFeature])
     """
     if any(feature.aggregation != "median" for feature in features):
         raise ValueError("only median features can be approximated")
-    series, _ = _distinct_series(features)
-    names = constant_array([RollingFeature(*one[:3], "median").name for one in series], "string")
+    counts = [feature._replace(aggregation="count") for feature in features]
+    names = constant_array([feature.name for feature in features], "string")
+    position, values = F.col("position"), F.col("features")
     return (
-        _summaries(history, series, exact_medians=False)
-        .select("account_id", F.posexplode_outer("summaries").alias("series_no", "summary"))
+        _compute(history, [*features, *counts], exact_medians=False)
+        .select("*", F.posexplode(names).alias("position", "feature_name"))
         .select(
             "account_id",
-            names[F.col("series_no")].alias("feature_name"),
-            F.col("summary.n").cast("long").alias("n_windows"),
-            F.when(F.col("summary.n") > 0, F.col("summary.median")).alias("value"),
+            "feature_name",
+            values[position + len(features)].cast("long").alias("n_windows"),
+            values[position].alias("value"),
         )
     )
 
 
-def _distinct_series(features: Sequence[RollingFeature]) -> tuple[list[_Series], list[int]]:
-    """The series behind features, sorted by column and window, and each feature's series."""
-    for feature in features:
-        known = feature.statistic in STATISTICS and feature.aggregation in AGGREGATIONS
-        if not known or feature.window < 1:
-            raise ValueError(f"no such feature: {feature.name}")
+def _work_for(history: DataFrame, features: Sequence[RollingFeature]) -> _Work:
+    """Each series once, sorted by column and window, however many features reduce it."""
     numbers = {key: n for n, key in enumerate(sorted({feature[:3] for feature in features}))}
     with_median = {feature[:3] for feature in features if feature.aggregation == "median"}
-    series = [_Series(*key, key in with_median) for key in numbers]
-    return series, [numbers[feature[:3]] for feature in features]
-
-
-def _aggregations(summary: Column) -> Column:
-    """All ``AGGREGATIONS`` of a series, from its summary."""
-    n, total, m2, m3, low, high, median = (summary[name] for name in SUMMARY_FIELDS)
-    constant = high - low <= _ROUNDING_NOISE * F.greatest(high, -low, F.lit(1.0))
-    values = {
-        "mean": F.try_divide(total, n),
-        "min": F.when(n > 0, low),
-        "max": F.when(n > 0, high),
-        "sum": total,
-        "std": F.when(n < 2, None).when(constant, 0.0).otherwise(F.sqrt(m2 / (n - 1))),
-        "median": F.when(n > 0, median),
-        "skew": F.when(n < 3, None).when(constant, 0.0).otherwise(sample_skewness(n, m2, m3)),
-    }
-    return F.array(*[values[name] for name in AGGREGATIONS])
+    overlap = max(feature.window for feature in features)
+    return _Work(
+        series=[_Series(*key, key in with_median) for key in numbers],
+        outputs=[(numbers[feature[:3]], feature.aggregation) for feature in features],
+        decimals={column: _decimals(history, column) for column, _, _ in numbers},
+        block_rows=max(small_group_rows(history.sparkSession), overlap),
+        overlap=overlap,
+    )
 
 
-def _summaries(history: DataFrame, series: list[_Series], exact_medians: bool) -> DataFrame:
-    """Per account an array ``summaries``, with the ``SUMMARY_FIELDS`` of each series."""
-    spark = history.sparkSession
-    overlap = max(one.window for one in series)
-    decimals = {one.column: _decimals(history, one.column) for one in series}
-    work = _Work(series, decimals, max(small_group_rows(spark), overlap), overlap)
+def _compute(
+    history: DataFrame, features: Sequence[RollingFeature], exact_medians: bool
+) -> DataFrame:
+    """``account_id`` and the array ``features``, stored."""
+    work = _work_for(history, features)
     spans = _assign_blocks(history, work)
-
     # The work per byte is high, so adaptive execution must not merge partitions by their size.
-    summary_type = ", ".join(f"{name} double" for name in SUMMARY_FIELDS)
-    summarised = stage(
-        spans.repartition(shuffle_partitions(spark), "account_id", "block")
+    computed = stage(
+        spans.repartition(shuffle_partitions(history.sparkSession), "account_id", "block")
         .sortWithinPartitions("account_id", "block", "row_no")
         .mapInArrow(
-            partial(_summarise_whole_accounts, work),
-            f"{_fields(spans)}, summaries array<struct<{summary_type}>>",
+            partial(_finish_whole_accounts, work), f"{_fields(spans)}, features array<double>"
         )
-        .withColumn("is_whole", F.col("summaries").isNotNull())
+        .withColumn("is_whole", F.col("features").isNotNull())
     )
-    whole = summarised.where("is_whole").select("account_id", "summaries")
-    unfinished = summarised.where(~F.col("is_whole")).select(*spans.columns)
+    whole = computed.where("is_whole").select("account_id", "features")
+    unfinished = computed.where(~F.col("is_whole")).select(*spans.columns)
     if not unfinished.count():
         return whole
-    return whole.unionByName(_merge_blocks(unfinished, work, exact_medians))
+    return whole.unionByName(stage(_merge_blocks(unfinished, work, exact_medians)))
 
 
 def _decimals(history: DataFrame, column: str) -> int | None:
@@ -227,13 +211,19 @@ def _merge_blocks(spans: DataFrame, work: _Work, exact_medians: bool) -> DataFra
 
     numbers = F.explode(F.sequence(F.lit(0), F.lit(len(work.series) - 1)))
     every_series = blocks.select("account_id").distinct().withColumn("series_no", numbers)
-    summary = F.struct(*[F.coalesce(name, F.lit(0.0)).alias(name) for name in SUMMARY_FIELDS])
+    summary = F.array(*[F.coalesce(name, F.lit(0.0)) for name in SUMMARY_FIELDS])
     in_order = F.sort_array(F.collect_list(F.struct("series_no", summary.alias("summary"))))
+
+    @F.arrow_udf("array<double>")
+    def features(summaries: pa.Array) -> pa.Array:
+        return _outputs(work, to_matrix(summaries).reshape(len(summaries), len(work.series), -1).T)
+
     return (
         every_series.join(_merge_moments(cells), _SERIES_KEYS, "left")
         .join(medians, _SERIES_KEYS, "left")
         .groupBy("account_id")
-        .agg(in_order["summary"].alias("summaries"))
+        .agg(F.flatten(in_order["summary"]).alias("summaries"))
+        .select("account_id", features("summaries").alias("features"))
     )
 
 
@@ -331,10 +321,17 @@ def _roll(work: _Work, spans: pa.Table) -> Iterator[tuple[list[int], np.ndarray,
                 yield list(numbers), rolled, np.add.reduceat(ends_window, block_offsets)
 
 
-def _summarise_whole_accounts(
+def _outputs(work: _Work, summaries: np.ndarray) -> pa.ListArray:
+    """Each account's features, from summaries stacked as (field, series, account)."""
+    aggregated = aggregate(summaries)
+    values = np.column_stack([aggregated[name][number] for number, name in work.outputs])
+    return from_matrix(np.where(np.abs(values) < _ZERO_NOISE, 0.0, values))
+
+
+def _finish_whole_accounts(
     work: _Work, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """One row with summaries per block that is a whole account; other spans pass through."""
+    """One row with features per block that is a whole account; other spans pass through."""
     with_median = np.array([one.with_median for one in work.series])
     for spans in _complete_blocks(batches):
         starts = _block_starts(spans)
@@ -350,15 +347,13 @@ def _summarise_whole_accounts(
                 fields[:, series_at, block_at] = summarise_runs(
                     rolled, counts[counts > 0], with_median[numbers]
                 )
-        structs = pa.StructArray.from_arrays([one.T.ravel() for one in fields], SUMMARY_FIELDS)
-        summaries = to_lists(structs, len(starts))
-        yield from (
-            spans.take(starts).append_column("summaries", summaries).filter(is_whole).to_batches()
-        )
+        features = _outputs(work, fields)
+        finished = spans.take(starts).append_column("features", features)
+        yield from finished.filter(is_whole).to_batches()
         # A block that holds nothing but the overlap with the block before it has no windows.
         passed = spans.filter(np.repeat(~is_whole & (end > 0), sizes))
-        no_summaries = pa.nulls(len(passed), summaries.type)
-        yield from passed.append_column("summaries", no_summaries).to_batches()
+        no_features = pa.nulls(len(passed), features.type)
+        yield from passed.append_column("features", no_features).to_batches()
 
 
 def _series_table(spans: pa.Table, parts: dict[int, np.ndarray], names: Sequence[str]) -> pa.Table:

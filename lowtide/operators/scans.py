@@ -38,8 +38,7 @@ class OrderedScan:
     """Groups by ``keys`` (none: the whole table), ordered ascending by ``order``, nulls first.
 
     ``cuts`` has one row per heavy group, listing where its second and later slices begin; it is
-    None if no group is heavy. Rows that tie in ``order`` share a slice, and ``has_heavy_ties``
-    warns that there are so many of them that they should be merged first.
+    None if no group is heavy. ``has_heavy_ties`` tells that very many rows tie in ``order``.
     """
 
     keys: tuple[str, ...]
@@ -52,10 +51,7 @@ class OrderedScan:
     def fit(
         cls, frame: DataFrame, keys: Sequence[str], order: Sequence[str], n_rows: int | None = None
     ) -> OrderedScan:
-        """Find the heavy groups of ``frame``. Passing its row count saves a pass over it.
-
-        Heavy groups are read once more for every carry, so ``frame`` should be cheap to read.
-        """
+        """Find the heavy groups of ``frame``. Passing its row count saves a pass over it."""
         spark = frame.sparkSession
         scan = cls(tuple(keys), tuple(order))
         n_rows = frame.count() if n_rows is None else n_rows
@@ -99,21 +95,24 @@ class OrderedScan:
     def in_first_slice(self) -> Column:
         return F.col(SLICE) <= 1
 
-    def split(self, frame: DataFrame) -> DataFrame:
-        """Add each row's slice, found by bisecting its group's cut points."""
+    def split(self, frame: DataFrame, merge_copies: bool = False) -> DataFrame:
+        """Add each row's slice, found by bisecting its group's cut points.
+
+        The rows of heavy groups are stored, since every carry reads them again. Copies of a row
+        share a slice however many they are; ``merge_copies`` removes them from heavy groups.
+        """
         frame = frame.withColumn(SLICE, F.lit(0))
         if self.cuts is None:
             return frame
-        frame = self._with_cuts(frame)
-        passed = F.col(SLICE)
+        heavy, passed = self._with_cuts(frame, "inner"), F.col(SLICE)
         for bit in reversed(range(self.max_cuts.bit_length())):
             reached = F.get(_CUTS, passed + (2**bit - 1)) <= F.struct(*self.order)
-            frame = frame.withColumn(SLICE, passed + F.when(reached, 2**bit).otherwise(0))
-        # Behind a generator, a filter on the slice is not pushed down through the bisection,
-        # where it would double in size with every step.
-        number = F.explode(F.array(passed + F.col(_CUTS).isNotNull().cast("int")))
-        frame = frame.withColumn(_NEXT_CUT, F.get(_CUTS, passed))
-        return frame.withColumn(SLICE, number).drop(_CUTS)
+            heavy = heavy.withColumn(SLICE, passed + F.when(reached, 2**bit).otherwise(0))
+        heavy = heavy.withColumns({SLICE: passed + 1, _NEXT_CUT: F.get(_CUTS, passed)}).drop(_CUTS)
+        heavy = stage(heavy.distinct() if merge_copies and self.has_heavy_ties else heavy)
+        if not self.keys:
+            return heavy
+        return self._with_cuts(frame, "left_anti").unionByName(heavy, allowMissingColumns=True)
 
     def replicate(self, frame: DataFrame) -> DataFrame:
         """Repeat rows about groups once for every slice of their group."""
@@ -203,11 +202,11 @@ class OrderedScan:
         """The keys as one value, under which null keys match each other."""
         return F.struct(*self.keys) if self.keys else F.lit(0)
 
-    def _with_cuts(self, frame: DataFrame) -> DataFrame:
+    def _with_cuts(self, frame: DataFrame, how: str = "left") -> DataFrame:
         if not self.keys:
             return frame.select("*", self.cuts.select(_CUTS).scalar().alias(_CUTS))
         keyed = frame.withColumn(_GROUP, self._group())
-        return keyed.join(F.broadcast(self.cuts), _GROUP, "left").drop(_GROUP)
+        return keyed.join(F.broadcast(self.cuts), _GROUP, how).drop(_GROUP)
 
 
 def _fit_and_split(

@@ -8,22 +8,28 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lowtide.functions.json_values import (
     account_number,
+    digits_only,
     elements,
     finite_number,
     member,
     parse_complete,
-    plain_number,
+    parse_object,
 )
 from lowtide.operators.scans import rank_descending
 from lowtide.sources.scratch import stage
 
 PROBABILITIES = ("probability_negative", "probability_positive")
 
+RESULT_SCHEMA = (
+    "instance array<string>, "
+    "prediction struct<probability_negative double, probability_positive double>"
+)
+
 
 def result_lines(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("file_name").contains("results"))
@@ -33,21 +39,21 @@ def request_lines(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("file_name").contains("requests"))
 
 
-def _with_document(lines: DataFrame) -> DataFrame:
+def _with_document(lines: DataFrame, document: Column) -> DataFrame:
     # Behind a generator the payload is parsed once. As a plain column, every filter on a value
     # derived from it would be pushed down with a parse of its own.
-    return lines.withColumn("document", F.explode(F.array(parse_complete(F.col("payload")))))
+    return lines.withColumn("document", F.explode(F.array(document)))
 
 
 def parse_results(lines: DataFrame) -> DataFrame:
     """Add ``account_id``, both probabilities and ``is_valid`` to lines with a ``payload``."""
-    document = F.col("document")
     values = {
-        "account_id": account_number(member(document, "$.instance[0]")),
-        **{name: plain_number(member(document, f"$.prediction.{name}")) for name in PROBABILITIES},
+        "account_id": digits_only(F.get("document.instance", 0)),
+        **{name: F.col("document.prediction")[name] for name in PROBABILITIES},
     }
     account, negative, positive = (F.col(name).isNotNull() for name in values)
-    parsed = _with_document(lines).withColumns(values).drop("document")
+    documents = _with_document(lines, parse_object(F.col("payload"), RESULT_SCHEMA))
+    parsed = documents.withColumns(values).drop("document")
     return parsed.withColumn("is_valid", account & negative & positive)
 
 
@@ -92,7 +98,7 @@ def align_requests(lines: DataFrame, feature_names: Sequence[str]) -> DataFrame:
     keyed by feature name. A line without a list of instances gives one invalid row whose
     ``instance_no`` is null.
     """
-    requests = _with_document(lines).select(
+    requests = _with_document(lines, parse_complete(F.col("payload"))).select(
         "line_id", elements(member(F.col("document"), "$.instances")).alias("instances")
     )
     instances = requests.where(~F.array_size("instances").eqNullSafe(0)).select(

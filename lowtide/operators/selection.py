@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from lowtide.config import SelectionLimits
 from lowtide.functions.feature_names import RollingFeature, feature_grid
-from lowtide.functions.numeric import snap_to_zero
 from lowtide.operators.column_statistics import (
     column_statistics,
     feature_list,
@@ -164,6 +163,5 @@ def engineer_features(
 ) -> FeatureMatrix:
     """From training history to model input: rolling grid, ratios, five filters and imputation."""
     basic = rolling_features(history, feature_grid() if grid is None else grid)
-    basic = basic.map_values(snap_to_zero).staged()
     extended = basic.with_ratios(flattest_pairs(basic, n_ratios))
     return select_statistically(extended, limits).survivors.imputed()

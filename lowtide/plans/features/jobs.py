@@ -109,7 +109,7 @@ def ratio_features_random(
     """Ratios of a repeatable random draw of pairs of archive features."""
     pairs = ratios.random_pairs(ARCHIVE_FEATURES, n_ratios, seed)
     position = F.col("position")
-    values = read_archive(spark, source).ratios(pairs).to_long()
+    values = read_archive(spark, source).long_ratios(pairs)
     return values.select(
         "account_id",
         (position + 1).alias("pair_no"),
@@ -122,7 +122,7 @@ def ratio_features_random(
 def ratio_features_all_pairs(spark: SparkSession, source: str) -> DataFrame:
     """The ratio of every two of the twelve serving features."""
     serving = read_archive(spark, source, SERVING_FEATURES)
-    values = serving.ratios(ratios.all_pairs(SERVING_FEATURES)).to_long()
+    values = serving.long_ratios(ratios.all_pairs(SERVING_FEATURES))
     return values.select("account_id", "feature_name", "value")
 
 

@@ -186,6 +186,8 @@ def _lines(rng: random.Random) -> list[tuple]:
     results += [result(account, 0.5) for account in (3, "007", "-3", " 3", "account_id", 2**63)]
     results += [result(None, 0.5), result(3.5, 0.5), result(3, "0.5"), result(3, None)]
     results += [result(3, 0.5)[:-1], result(3, 0.5) + "}", result(3, 0.5).upper(), None, "", "[]"]
+    results += [result(3, "NaN"), result([3], 0.5), result(3, 0.5).replace('"', "'"), "null"]
+    results += [f"[{result(3, 0.5)}]", result(3, 0.5).replace('"1.5"', '{"a": [1]}, null')]
 
     values = [float(number) for number in range(12)]
     by_name = dict(reversed(list(zip(SERVING_FEATURES, values))))
