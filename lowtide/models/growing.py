@@ -30,7 +30,7 @@ from lowtide.functions.arrays import to_matrix
 from lowtide.models.classifiers import N_BINS, ForestSettings
 from lowtide.models.trees import Trees
 from lowtide.operators.sampling import Strata
-from lowtide.session import shuffle_partitions, small_group_rows
+from lowtide.session import small_group_rows, task_count
 
 # A node's split, with the negative and positive rows of its left and its right child.
 _SPLIT = np.dtype([("node", "i4"), ("feature", "i2"), ("bin", "i1"), ("counts", "f4", (2, 2))])
@@ -47,6 +47,9 @@ _BATCHES_PER_CHUNK = 64
 _PAIRS_PER_STEP = 32_768
 _ROWS_PER_BUCKET = 16_384
 
+# Large nodes, or buckets of small ones, that a task takes on after the shuffle.
+_GROUPS_PER_TASK = 128
+
 
 def grow_forests(
     binned: DataFrame,
@@ -104,7 +107,7 @@ def _split_large_nodes(
 
     found = (
         binned.mapInArrow(count, "node bigint, counts binary")
-        .repartition(shuffle_partitions(binned.sparkSession), "node")
+        .repartition(task_count(binned.sparkSession, len(large) // _GROUPS_PER_TASK), "node")
         .mapInArrow(choose, "splits binary")
     )
     splits = _collect_splits(found, trees)
@@ -116,6 +119,7 @@ def _finish_small_nodes(
 ) -> Trees:
     is_wanted = levels_left > 0
     bucket_of = np.cumsum(trees.counts.sum(axis=1).astype("i8") * is_wanted) // _ROWS_PER_BUCKET
+    n_buckets = int(bucket_of[-1]) + 1
 
     def deal_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for node_of_row, rows in recipe.draw_rows(batches, trees, is_wanted):
@@ -134,7 +138,7 @@ def _finish_small_nodes(
 
     found = (
         binned.mapInArrow(deal_out, "bucket bigint, node bigint, rows binary")
-        .repartition(shuffle_partitions(binned.sparkSession), "bucket")
+        .repartition(task_count(binned.sparkSession, n_buckets // _GROUPS_PER_TASK), "bucket")
         .groupBy("bucket")
         .applyInArrow(finish, "splits binary")
     )

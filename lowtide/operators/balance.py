@@ -243,6 +243,37 @@ def replay_bookings(
     )
 
 
+def reconcile(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
+    """How many :func:`signed_transactions` a history counts, and why it leaves out the others.
+
+    The counted flows add up to the closing balances of all accounts.
+    """
+    # Summing per day first leaves the join at most one row per account and calendar day.
+    days = (
+        transactions.groupBy(*transactions.columns)
+        .agg((F.count("*") - 1).alias("n_copies"))
+        .groupBy("account_id", "booking_date")
+        .agg(F.count("*").alias("n"), *[F.sum(name).alias(name) for name in ("n_copies", "flow")])
+    )
+    day, opened = F.col("booking_date"), F.col("account_creation_date")
+    treatment = (
+        F.when(day.isNull(), "undated")
+        .when(F.col("is_listed").isNull(), "unlisted_account")
+        .when(opened.isNull(), "undated_account")
+        .when(day < opened, "before_opening")
+        .otherwise("counted")
+    )
+    return (
+        days.join(accounts.withColumn("is_listed", F.lit(True)), "account_id", "left")
+        .groupBy(treatment.alias("treatment"))
+        .agg(
+            F.sum("n").alias("n_transactions"),
+            F.sum("n_copies").alias("n_copies"),
+            F.sum("flow").cast("decimal(28,2)").alias("net_flow"),
+        )
+    )
+
+
 def daily_closings(history: BalanceHistory) -> DataFrame:
     """One row per account and day, with the day's last balance and its summed flows."""
     days = history.spans.groupBy("account_id", "balance_date").agg(

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lowtide.config import DistressRules
+from lowtide.functions.dates import date_literal
 from lowtide.operators.balance import clip, expand
 from lowtide.operators.distress import FlaggedHistory
 from lowtide.operators.scans import running
@@ -135,6 +138,36 @@ def training_labels(windows: DataFrame, summary: DataFrame) -> DataFrame:
     )
 
 
+def split_by_time(
+    labels: DataFrame, windows: DataFrame, split_date: date, dark_days: int, rules: DistressRules
+) -> DataFrame:
+    """Train on the outcomes before a date, and test on those from ``dark_days`` after it.
+
+    A control goes with the incident that lent it its window. Unlike a random holdout, this shows
+    how a model does on months that it has not seen.
+    """
+    outcome_date = F.date_add("t1", rules.duration_rows)
+    days = F.datediff(outcome_date, date_literal(split_date))
+    fold = F.when(days < 0, "train").when(days < dark_days, "dark").otherwise("test")
+    return labels.join(windows, "account_id").select(
+        *labels.columns, outcome_date.alias("outcome_date"), fold.alias("fold")
+    )
+
+
+def past_incident_features(spans: DataFrame, rules: DistressRules = DistressRules()) -> DataFrame:
+    """Per account: how often, how long and how recently its spans were below the floor."""
+    streak, n_rows = F.col("low_balance_streak"), F.col("n_rows")
+    is_low, last_row = streak > 0, F.col("row_no") + n_rows - 1
+    last_streak = F.when(is_low, streak + n_rows - 1).otherwise(0)
+    return spans.groupBy("account_id").agg(
+        (F.sum(is_low.cast("int") * n_rows) / F.sum(n_rows)).alias("low_balance_share"),
+        F.count_if(streak == 1).alias("n_falls"),
+        F.count_if(F.lit(rules.duration_rows).between(streak, last_streak)).alias("n_full_streaks"),
+        F.max(last_streak).alias("longest_streak"),
+        (F.max(last_row) - F.max(F.when(is_low, last_row))).alias("rows_since_low"),
+    )
+
+
 def label_stored_rows(sample_rows: DataFrame, incidents: DataFrame) -> DataFrame:
     """Label the accounts that appear in the stored rows of the training sample."""
     accounts = sample_rows.select("account_id").distinct()

@@ -32,6 +32,13 @@ def eod_balance(
     return publish(rows, workspace, Layer.ELABORATION, "eod_balance")
 
 
+def booking_reconciliation(spark: SparkSession, source: str) -> DataFrame:
+    """Account for every delivered transaction: counted in a balance, or left out and why."""
+    portfolio = Portfolio.load(spark, source)
+    transactions = balance.signed_transactions(portfolio.transactions)
+    return balance.reconcile(transactions, portfolio.accounts)
+
+
 def daily_closing_balance(spark: SparkSession, source: str) -> DataFrame:
     """Each account's closing balance and flows, at one row per day."""
     return balance.daily_closings(Portfolio.load(spark, source).history)
@@ -131,6 +138,20 @@ def training_history(
     return publish(rows, workspace, Layer.PROCESSING, "eod_balance_training")
 
 
+def out_of_time_split(
+    spark: SparkSession,
+    source: str,
+    split_date: date = SNAPSHOT_DATE,
+    dark_days: int = 90,
+    rules: DistressRules = DistressRules(),
+) -> DataFrame:
+    """The training sample divided by time, with a dark period between train and test."""
+    portfolio = Portfolio.load(spark, source, rules)
+    return incidents.split_by_time(
+        portfolio.labels, portfolio.windows, split_date, dark_days, rules
+    )
+
+
 def incident_events(
     spark: SparkSession, source: str, rules: DistressRules = DistressRules()
 ) -> DataFrame:

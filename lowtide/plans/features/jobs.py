@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lowtide.config import SEED, SelectionLimits
+from lowtide.config import SEED, DistressRules, SelectionLimits
 from lowtide.functions.arrays import constant_array
 from lowtide.functions.feature_names import (
     ARCHIVE_FEATURES,
@@ -16,7 +16,7 @@ from lowtide.functions.feature_names import (
     feature_grid,
     name_parts,
 )
-from lowtide.operators import model_log, ratios, rolling, selection
+from lowtide.operators import incidents, model_log, ratios, rolling, selection
 from lowtide.operators.column_statistics import column_statistics, pairwise_correlations
 from lowtide.operators.matrix import FeatureMatrix
 from lowtide.plans.portfolio import Portfolio
@@ -53,6 +53,14 @@ def training_features(
     return values.select("account_id", "feature_name", "value")
 
 
+def past_incident_features(
+    spark: SparkSession, source: str, rules: DistressRules = DistressRules()
+) -> DataFrame:
+    """Each training account's record of low balances inside its window, as model features."""
+    history = Portfolio.load(spark, source, rules, reread_history=True).training_spans
+    return incidents.past_incident_features(history, rules)
+
+
 def approx_median_features(spark: SparkSession, source: str) -> DataFrame:
     """Medians of rolling means over whole histories, in one pass however long a history is."""
     features = feature_grid(statistics=["mean"], aggregations=["median"])

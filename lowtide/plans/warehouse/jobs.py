@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import date
 from functools import reduce
 from importlib.resources import files as package_files
@@ -33,8 +33,11 @@ def _total(amount: str) -> Column:
     return F.coalesce(F.sum(amount), F.lit(0)).cast(MONEY)
 
 
-def profile_tables(warehouse: Warehouse, layers: Mapping[str, Layer]) -> DataFrame:
-    """The size and columns of registered tables, found by querying them."""
+def register_workspace(spark: SparkSession, source: str, namespace: str = "") -> DataFrame:
+    """Make every data set of the workspace at ``source`` a catalog table, and profile it."""
+    workspace = Workspace(spark, source)
+    warehouse = Warehouse.of(workspace, namespace)
+    layers = warehouse.register_layers(workspace)
 
     def profile(name: str) -> tuple:
         table = warehouse.table(name)
@@ -44,24 +47,25 @@ def profile_tables(warehouse: Warehouse, layers: Mapping[str, Layer]) -> DataFra
         "table_name string, layer string, num_rows bigint, num_columns int, "
         "column_names array<string>"
     )
-    return small_table(warehouse.spark, side_by_side(warehouse.spark, profile, layers), schema)
+    return small_table(spark, side_by_side(spark, profile, layers), schema)
 
 
-def register_layer_tables(spark: SparkSession, source: str) -> DataFrame:
+def register_layer_tables(
+    spark: SparkSession, source: str, workspace: Workspace | None = None
+) -> DataFrame:
     """Export the main data sets as text into a new workspace, register them and profile them."""
-    workspace, portfolio = Workspace.new(spark), Portfolio.load(spark, source)
+    workspace, portfolio = workspace or Workspace.new(spark), Portfolio.load(spark, source)
     transactions = cleaning.transactions(read_input(spark, source, "bank_trans"))
     past_accounts = portfolio.accounts.where(is_past("account_creation_date", SNAPSHOT_DATE))
-    exports = [
-        (portfolio.accounts, workspace.path(Layer.RAW, "accounts.csv")),
-        (transactions, workspace.path(Layer.RAW, "transactions.csv")),
-        (portfolio.history.rows(), workspace.path(Layer.ELABORATION, "eod_balance.csv")),
-        (portfolio.incidents, workspace.path(Layer.PRIMARY, "incidents.csv")),
-        (past_accounts, workspace.path(Layer.PRIMARY, "accounts.csv")),
-    ]
-    side_by_side(spark, lambda export: write_delimited(*export), exports)
-    warehouse = Warehouse.of(workspace)
-    return profile_tables(warehouse, warehouse.register_layers(workspace))
+    exports = {
+        workspace.path(Layer.RAW, "accounts.csv"): portfolio.accounts,
+        workspace.path(Layer.RAW, "transactions.csv"): transactions,
+        workspace.path(Layer.ELABORATION, "eod_balance.csv"): portfolio.history.rows(),
+        workspace.path(Layer.PRIMARY, "incidents.csv"): portfolio.incidents,
+        workspace.path(Layer.PRIMARY, "accounts.csv"): past_accounts,
+    }
+    side_by_side(spark, lambda path: write_delimited(exports[path], path), exports)
+    return register_workspace(spark, workspace.root)
 
 
 def daily_balance_table(workspace: Workspace) -> DailyTable:

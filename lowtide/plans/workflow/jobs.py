@@ -138,3 +138,13 @@ def continuous_training_run(
         "scored_accounts bigint"
     )
     return small_table(spark, outcomes, schema)
+
+
+def training_cycle(
+    spark: SparkSession,
+    source: str,
+    workspace: Workspace,
+    settings: CycleSettings = CycleSettings(),
+) -> DataFrame:
+    """The scheduled run: rebuild balances, retrain if needed, promote a good model, and score."""
+    return continuous_training_run(spark, source, workspace, settings, n_runs=1).drop("run_no")

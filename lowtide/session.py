@@ -39,5 +39,10 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def task_count(spark: SparkSession, wanted: int) -> int:
+    """About as many tasks as the work calls for, and enough to keep every core busy."""
+    return min(max(wanted, spark.sparkContext.defaultParallelism), shuffle_partitions(spark))
+
+
 def small_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(SMALL_GROUP_ROWS_SETTING, str(SMALL_GROUP_ROWS)))

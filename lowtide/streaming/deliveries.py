@@ -10,6 +10,8 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -49,6 +51,20 @@ class Inbox:
         )
 
 
+def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
+    """Each row only on the first arrival of its integer key.
+
+    Spark's stateful deduplication has no step before the shuffle. Tasks therefore thin out their
+    own copies, or a row that was sent a million times would load a single state store.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[key], return_index=True)[1])
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
+
+
 @dataclass(frozen=True)
 class MicroBatch:
     """The output of one trigger.

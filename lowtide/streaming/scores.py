@@ -9,7 +9,7 @@ from lowtide.models.registry import DEFAULT_MODEL_NAME, ModelRegistry
 from lowtide.operators import scoring_lines
 from lowtide.operators.matrix import FeatureMatrix
 from lowtide.sources.workspace import Layer, Workspace
-from lowtide.streaming.deliveries import Inbox, MicroBatch, start_stream
+from lowtide.streaming.deliveries import Inbox, MicroBatch, first_arrivals, start_stream
 
 LATEST_SCORES = (Layer.OUTPUT, "latest_scores")
 REJECTED_RESULTS = (Layer.OUTPUT, "rejected_streamed_results")
@@ -31,7 +31,7 @@ def track_latest_scores(inbox: Inbox, workspace: Workspace) -> StreamingQuery:
             latest = scoring_lines.latest_scores(latest.unionByName(so_far))
         batch.upsert(table, latest, ["account_id"])
 
-    results = scoring_lines.parse_results(lines.dropDuplicates(["line_id"]))
+    results = scoring_lines.parse_results(first_arrivals(lines, "line_id"))
     return start_stream(results, inbox, workspace, "latest_scores", handle)
 
 
@@ -54,6 +54,6 @@ def answer_requests(
 
     lines = scoring_lines.request_lines(inbox.read(workspace.spark, "scoring_lines"))
     instances = scoring_lines.align_requests(
-        lines.dropDuplicates(["line_id"]), classifier.feature_names
+        first_arrivals(lines, "line_id"), classifier.feature_names
     )
     return start_stream(instances, inbox, workspace, "responses", handle)

@@ -11,7 +11,7 @@ from lowtide.config import DistressRules
 from lowtide.functions.dates import parse_date_code
 from lowtide.operators import balance, cleaning, distress
 from lowtide.sources.workspace import Layer, Workspace
-from lowtide.streaming.deliveries import Inbox, MicroBatch, start_stream
+from lowtide.streaming.deliveries import Inbox, MicroBatch, first_arrivals, start_stream
 
 CLEANED = (Layer.ELABORATION, "streamed_transactions")
 QUARANTINE = (Layer.RAW, "quarantined_transactions")
@@ -22,7 +22,7 @@ ACCOUNT_STATE = (Layer.PRIMARY, "account_state")
 def new_bookings(inbox: Inbox, workspace: Workspace) -> DataFrame:
     """The stream of signed, dated bookings, each on its first arrival only."""
     transactions = cleaning.decode_transactions(inbox.read(workspace.spark, "bank_trans"))
-    return balance.signed_bookings(transactions).dropDuplicates(["trans_id"])
+    return first_arrivals(balance.signed_bookings(transactions), "trans_id")
 
 
 def clean_transactions(inbox: Inbox, workspace: Workspace) -> StreamingQuery:
@@ -34,7 +34,7 @@ def clean_transactions(inbox: Inbox, workspace: Workspace) -> StreamingQuery:
         batch.append(workspace.table(*CLEANED), cleaned)
         batch.append(workspace.table(*QUARANTINE), batch.rows.where(~is_dated))
 
-    arrivals = inbox.read(workspace.spark, "bank_trans").dropDuplicates(["trans_id"])
+    arrivals = first_arrivals(inbox.read(workspace.spark, "bank_trans"), "trans_id")
     return start_stream(arrivals, inbox, workspace, "clean_transactions", handle)
 
 
