@@ -210,19 +210,20 @@ def replay_bookings(
         )
     )
 
-    start_date = F.greatest("account_creation_date", date_literal(calendar.first_day))
-    end_date = F.coalesce("next_date", F.date_add(date_literal(calendar.last_day), 1))
-    counts = F.col("booking_date") >= F.col("account_creation_date")
-    is_active = F.col("next_date").isNotNull() | keep_idle
-    opens_account = is_active & (scan.in_first_slice | F.col("trans_id").isNotNull())
-    leads_quiet_days = F.col("booking_date").isNotNull() | opens_account
-    first_date = F.greatest("booking_date", start_date)
-    days = F.datediff(end_date, first_date)
+    # Every entry leads the days up to the next one, as far as the account was open on them. Of
+    # the undated entries at the top, only the one right before the first booking does.
+    is_counted = F.col("booking_date") >= F.col("account_creation_date")
+    is_replica = F.col("trans_id").isNull() & ~scan.in_first_slice
+    opens_history = (F.col("next_date").isNotNull() | keep_idle) & ~is_replica
+    first_day, last_day = map(date_literal, calendar)
+    first_date = F.greatest("booking_date", "account_creation_date", first_day)
+    days = F.datediff(F.coalesce("next_date", F.date_add(last_day, 1)), first_date)
+    quiet_days = F.when(F.col("booking_date").isNotNull() | opens_history, days)
     spans = entries.withColumns(
         {
             "balance_date": first_date,
-            "daily_amount_flow": F.when(counts, F.col("flow")).otherwise(no_money()),
-            "n_rows": F.when(counts, F.greatest(days, F.lit(1))).when(leads_quiet_days, days),
+            "daily_amount_flow": F.when(is_counted, F.col("flow")).otherwise(no_money()),
+            "n_rows": F.when(is_counted, F.greatest(days, F.lit(1))).otherwise(quiet_days),
         }
     ).where("account_creation_date IS NOT NULL AND is_copy IS NOT TRUE AND n_rows > 0")
 
@@ -232,7 +233,7 @@ def replay_bookings(
             "row_no": F.col("rows_so_far") - F.col("n_rows"),
             "end_of_day_balance": F.col("balance").cast(MONEY),
             "booking_id": F.col("trans_id"),
-            "trans_id": F.when(counts, F.col("trans_id")),
+            "trans_id": F.when(is_counted, F.col("trans_id")),
             **split_flow(),
         }
     )

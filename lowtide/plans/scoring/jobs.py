@@ -17,7 +17,7 @@ from lowtide.operators.scoring_lines import PROBABILITIES
 from lowtide.plans.features.jobs import read_archive
 from lowtide.plans.portfolio import Portfolio
 from lowtide.sources import files
-from lowtide.sources.inputs import read_input
+from lowtide.sources.inputs import input_path, read_input
 from lowtide.sources.scratch import stage
 from lowtide.sources.shards import read_shards
 from lowtide.sources.workspace import Layer, Workspace, publish
@@ -61,8 +61,9 @@ def batch_scoring(
     workspace = workspace or Workspace.new(spark)
     train_serving_model(spark, source, workspace)
     classifier = ModelRegistry(workspace).load(DEFAULT_MODEL_NAME)
-    appended = score_table(classifier, read_input(spark, source, "feature_archive"), workspace)
-    return appended.select("account_id", *PROBABILITIES)
+    # Under a declared schema, a feature that the files lack would pass for missing values.
+    table = spark.read.parquet(input_path(source, "feature_archive"))
+    return score_table(classifier, table, workspace).select("account_id", *PROBABILITIES)
 
 
 def score_primary_accounts(

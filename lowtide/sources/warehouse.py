@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lowtide.functions.dates import date_literal
+from lowtide.session import shuffle_partitions
 from lowtide.sources import delimited, files
 from lowtide.sources.tables import Table, conform
 from lowtide.sources.workspace import Layer, Workspace
@@ -126,8 +127,11 @@ class DailyTable:
     day_column: str
 
     def replace(self, frame: DataFrame) -> None:
-        # Rebalancing gives a quiet day one file and spreads a very busy one over several tasks.
-        rows = conform(frame, StructType.fromDDL(self.schema)).hint("rebalance", self.day_column)
+        rows = conform(frame, StructType.fromDDL(self.schema))
+        # Ranges give a quiet day one file and spread a very busy one over several tasks. Their
+        # number is fixed, since opening a file per day is slow however little goes into it.
+        order = [self.day_column, *rows.drop(self.day_column).columns]
+        rows = rows.repartitionByRange(shuffle_partitions(frame.sparkSession), *order)
         self.storage.replace(rows, partition_by=[self.day_column])
         self.warehouse.register_stored(self.name, self.storage)
 

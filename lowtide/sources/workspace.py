@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
 from dataclasses import dataclass
 from enum import StrEnum
@@ -13,6 +14,8 @@ from lowtide.sources import files
 from lowtide.sources.scratch import shared_folder
 from lowtide.sources.tables import Table
 
+log = logging.getLogger(__name__)
+
 
 class Layer(StrEnum):
     """Folders of a workspace, from raw data to reports."""
@@ -37,7 +40,9 @@ class Workspace:
     @classmethod
     def new(cls, spark: SparkSession) -> Workspace:
         """An empty workspace in the session's shared folder."""
-        return cls(spark, files.join(shared_folder(spark), f"workspace-{uuid.uuid4().hex}"))
+        root = files.join(shared_folder(spark), f"workspace-{uuid.uuid4().hex}")
+        log.info("publishing in the new workspace %s", root)
+        return cls(spark, root)
 
     def path(self, *names: str) -> str:
         return files.join(self.root, *names)

@@ -7,9 +7,12 @@ from decimal import Decimal
 import numpy as np
 import pandas as pd
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from numpy.lib.stride_tricks import sliding_window_view
 
-from lowtide.functions.feature_names import RollingFeature, feature_grid, name_parts
+from lowtide.functions.feature_names import STATISTICS, RollingFeature, feature_grid, name_parts
+from lowtide.functions.window_math import SlidingWindows
 from lowtide.operators import rolling
 from lowtide.plans.features import jobs
 from lowtide.sources.scratch import small_table
@@ -92,6 +95,17 @@ def test_approximate_medians_stay_within_a_hundredth_of_the_ranks(history, small
             assert (means < value - 1e-6).mean() <= 0.51 and (means > value + 1e-6).mean() <= 0.51
 
 
+@given(st.lists(st.integers(-(10**6), 10**6), min_size=4, max_size=40), st.data())
+@settings(deadline=None, database=None, derandomize=True)
+def test_merged_windows_equal_windows_taken_whole(cents, data):
+    amounts = np.array(cents) / 100
+    merged = SlidingWindows(amounts, decimals=2)
+    for n in data.draw(st.lists(st.integers(4, len(cents)), max_size=3)):
+        whole = pd.DataFrame(sliding_window_view(amounts, n).copy())
+        for name in STATISTICS:
+            np.testing.assert_allclose(merged.statistic(name, n), statistic(name, whole), atol=1e-7)
+
+
 def test_every_name_of_the_grid_parses_back_to_its_feature():
     grid = feature_grid()
     assert len({feature.name for feature in grid}) == 1344

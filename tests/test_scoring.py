@@ -10,11 +10,11 @@ from lowtide.functions.feature_names import SERVING_FEATURES
 from lowtide.models.classifiers import ForestSettings, fit_forest
 from lowtide.models.registry import DEFAULT_MODEL_NAME, ModelNotFoundError, ModelRegistry
 from lowtide.operators import model_log
-from lowtide.operators.matrix import FeatureMatrix
+from lowtide.operators.matrix import FeatureMatrix, MissingFeatureError
 from lowtide.plans.definitions import definition
 from lowtide.plans.features.jobs import read_archive
 from lowtide.plans.scoring import jobs
-from lowtide.sources.inputs import read_input
+from lowtide.sources.inputs import input_path, read_input
 from lowtide.sources.workspace import Layer, Workspace
 from tests.helpers import assert_same_rows, pairwise_auc, run_sql
 
@@ -48,6 +48,13 @@ def test_a_batch_is_appended_and_its_shards_load_back(spark, source, workspace):
     assert_same_rows(loaded, predictions.select(*loaded.columns))
 
 
+def test_a_table_without_one_of_the_features_is_not_scored(spark, odd_source, tmp_path):
+    archive = read_input(spark, odd_source, "feature_archive").drop(SERVING_FEATURES[2])
+    archive.write.parquet(input_path(str(tmp_path), "feature_archive"))
+    with pytest.raises(MissingFeatureError, match=SERVING_FEATURES[2]):
+        jobs.batch_scoring(spark, str(tmp_path))
+
+
 def test_result_lines_are_loaded_or_set_aside_exactly_once(spark, odd_source, workspace):
     jobs.load_predictions(spark, odd_source, workspace)
     loaded = jobs.load_predictions(spark, odd_source, workspace).select("line_id")
