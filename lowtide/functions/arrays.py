@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -45,3 +45,23 @@ def from_matrix(matrix: np.ndarray) -> pa.ListArray:
     """The rows of a matrix as lists, with null for what is not finite."""
     values = matrix.ravel()
     return to_lists(pa.array(values, mask=~np.isfinite(values)), len(matrix))
+
+
+def with_computed_column(
+    frame: DataFrame,
+    name: str,
+    data_type: str,
+    compute: Callable[[np.ndarray], np.ndarray | pa.Array],
+) -> DataFrame:
+    """Add or replace a column that NumPy computes from batches of ``features``.
+
+    A scalar UDF would not do: Spark 4.1 fails on one whose argument contains nested lambdas.
+    """
+    schema = frame.withColumn(name, F.lit(None).cast(data_type)).schema
+
+    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = dict(zip(batch.column_names, batch.columns))
+            yield pa.record_batch(columns | {name: compute(to_matrix(batch["features"]))})
+
+    return frame.mapInArrow(extend, schema)

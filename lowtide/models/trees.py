@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from lowtide.functions.arrays import to_matrix
+from lowtide.functions.arrays import with_computed_column
 from lowtide.models.classifiers import Classifier, ForestSettings
 
 # Limits that leave every forest as it was grown.
@@ -113,11 +112,4 @@ class ArrayForest(Classifier):
         return cls(tuple(feature_names), trees)
 
     def _with_probability(self, rows: DataFrame) -> DataFrame:
-        trees = self.trees
-
-        @F.arrow_udf("double")
-        def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for features in batches:
-                yield pa.array(trees.predict(to_matrix(features)))
-
-        return rows.withColumn("probability_positive", predict("features"))
+        return with_computed_column(rows, "probability_positive", "double", self.trees.predict)

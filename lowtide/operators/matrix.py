@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lowtide.config import MISSING_VALUE_FILL
-from lowtide.functions.arrays import constant_array, from_matrix, pick, to_matrix
+from lowtide.functions.arrays import constant_array, from_matrix, pick, with_computed_column
 from lowtide.functions.feature_names import ratio_name
 from lowtide.functions.numeric import RATIO_GUARD, finite, guarded_ratio
 from lowtide.sources.scratch import stage
@@ -128,15 +128,13 @@ class FeatureMatrix:
         above, below = (self.positions([pair[side] for pair in pairs]) for side in (0, 1))
 
         # Spark interprets lambdas over arrays, which takes four times as long as this round trip.
-        @F.arrow_udf("array<double>")
-        def extended(features: pa.Array) -> pa.Array:
-            values = to_matrix(features)
+        def extended(values: np.ndarray) -> pa.ListArray:
             with np.errstate(all="ignore"):
                 quotients = values[:, above] / (values[:, below] + RATIO_GUARD)
             return from_matrix(np.hstack([values[:, :n_kept], quotients]))
 
-        names = [*self.names[:n_kept], *(ratio_name(*pair) for pair in pairs)]
-        return self._with(extended("features"), names)
+        frame = with_computed_column(self.frame, "features", "array<double>", extended)
+        return FeatureMatrix(frame, (*self.names[:n_kept], *(ratio_name(*pair) for pair in pairs)))
 
     def _with(self, features: Column, names: Sequence[str]) -> FeatureMatrix:
         return FeatureMatrix(self.frame.withColumn("features", features), tuple(names))

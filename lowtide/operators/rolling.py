@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegralType
 
-from lowtide.functions.arrays import constant_array, from_matrix, to_matrix
+from lowtide.functions.arrays import constant_array, from_matrix, with_computed_column
 from lowtide.functions.feature_names import AGGREGATIONS, STATISTICS, RollingFeature, name_parts
 from lowtide.functions.window_math import SUMMARY_FIELDS, SlidingWindows, aggregate, summarise_runs
 from lowtide.operators.balance import FLOW_COLUMNS
@@ -185,7 +185,7 @@ def _assign_blocks(history: DataFrame, work: _Work) -> DataFrame:
 
 
 def _merge_blocks(spans: DataFrame, work: _Work, exact_medians: bool) -> DataFrame:
-    """Summaries of the accounts that fill several blocks."""
+    """The features of the accounts that fill several blocks."""
     partitions = shuffle_partitions(spans.sparkSession)
     by_block = spans.repartition(partitions, "account_id", "block").groupBy("account_id", "block")
     blocks = stage(spans.select("account_id", "block").distinct())
@@ -213,19 +213,18 @@ def _merge_blocks(spans: DataFrame, work: _Work, exact_medians: bool) -> DataFra
     every_series = blocks.select("account_id").distinct().withColumn("series_no", numbers)
     summary = F.array(*[F.coalesce(name, F.lit(0.0)) for name in SUMMARY_FIELDS])
     in_order = F.sort_array(F.collect_list(F.struct("series_no", summary.alias("summary"))))
-
-    @F.arrow_udf("array<double>")
-    def features(summaries: pa.Array) -> pa.Array:
-        return _outputs(work, to_matrix(summaries).reshape(len(summaries), len(work.series), -1).T)
-
-    return (
+    summaries = (
         every_series.join(_merge_moments(cells), _SERIES_KEYS, "left")
         .join(medians, _SERIES_KEYS, "left")
         .groupBy("account_id")
-        .agg(F.flatten(in_order["summary"]).alias("summaries"))
-        .select("account_id", features("summaries").alias("features"))
+        .agg(F.flatten(in_order["summary"]).alias("features"))
     )
 
+    def finish(flat: np.ndarray) -> pa.ListArray:
+        return _outputs(work, flat.reshape(len(flat), len(work.series), -1).T)
+
+    return with_computed_column(summaries, "features", "array<double>", finish)
+
 
 def _merge_moments(cells: DataFrame) -> DataFrame:
     means = cells.groupBy(*_SERIES_KEYS).agg((F.sum("total") / F.sum("n")).alias("mean"))

@@ -16,7 +16,7 @@ from lowtide.models.validation import grow_forest, validation
 from lowtide.operators.matrix import MissingFeatureError
 from lowtide.operators.sampling import Strata
 from lowtide.session import SMALL_GROUP_ROWS_SETTING
-from tests.helpers import matrix_of, pairwise_auc, settings
+from tests.helpers import assert_same_rows, matrix_of, pairwise_auc, settings
 
 SMALL_FOREST = ForestSettings(n_estimators=20, max_depth=5)
 
@@ -122,6 +122,13 @@ def test_features_are_matched_by_name(forest, unseen):
         forest.score(unseen.select(["x", "y", "z"]))
 
 
+def test_a_selection_of_stored_features_can_be_scored_and_divided(forest, unseen):
+    wider = unseen.with_ratios([("x", "y")]).staged()
+    assert_same_rows(*(forest.score(matrix).drop("features") for matrix in (wider, unseen)))
+    selected = wider.select(["y", "x"]).imputed().ratios([("x", "y")])
+    assert_same_rows(selected.frame, unseen.ratios([("x", "y")]).frame)
+
+
 def expectation(trees: Trees, node: int, row: np.ndarray, known: tuple[int, ...]) -> float:
     """A tree's score if only some features are known."""
     if trees.left[node] < 0:
