@@ -57,6 +57,7 @@ def column_statistics(matrix: FeatureMatrix) -> DataFrame:
             F.when(constant & (n >= 4), 0.0).otherwise(kurtosis).alias("excess_kurtosis"),
         )
     )
+    # One row per feature is broadcast, however many accounts there are.
     listed = feature_list(matrix).join(F.broadcast(measured), "position", "left")
     return listed.fillna(0, ["n_values", "n_missing"])
 

@@ -90,14 +90,16 @@ def confusion_counts(cutoff: Column, inclusive: bool = False) -> list[Column]:
     ]
 
 
-def confusion(scores: DataFrame, cutoffs: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each group's confusion counts at its own cut-off."""
+def confusion(
+    scores: DataFrame, cutoffs: DataFrame, keys: Sequence[str], inclusive: bool = False
+) -> DataFrame:
+    """Each group's confusion counts at its own cut-off; if ``inclusive``, a tie is positive."""
     # Once stored, the cut-offs have a known size, and Spark broadcasts them if that is small.
     known = stage(cutoffs.select(*keys, "cutoff"))
     return (
         scores.join(known, list(keys), "left")
         .groupBy(*keys, "cutoff")
-        .agg(*confusion_counts(F.col("cutoff")))
+        .agg(*confusion_counts(F.col("cutoff"), inclusive))
     )
 
 

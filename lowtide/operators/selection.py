@@ -79,6 +79,7 @@ def by_correlation(matrix: FeatureMatrix, limit: float) -> DataFrame:
             F.count_if(strength > limit).cast("int").alias("n_conflicts"),
         )
     )
+    # One row per feature is broadcast, however many accounts there are.
     listed = feature_list(matrix).join(F.broadcast(conflicts), "position", "left")
     return listed.fillna(0, ["n_conflicts"]).select(
         "feature_name", "max_abs_correlation", "n_conflicts", _kept(F.col("n_conflicts") == 0)

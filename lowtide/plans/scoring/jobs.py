@@ -110,14 +110,17 @@ def load_result_shards(
     """Append the predictions in the service's own JSON-lines files; return all loaded from them.
 
     ``source`` has one folder per finished batch. Batches that are already in the predictions
-    table are not read again.
+    table are not read again. Invalid lines are set aside.
     """
-    predictions = (workspace or Workspace.new(spark)).table(*PREDICTIONS)
+    workspace = workspace or Workspace.new(spark)
+    predictions = workspace.table(*PREDICTIONS)
     batches = new_batches = files.list_names(spark, source)
     if predictions.exists():
         loaded = {name for (name,) in predictions.read().select("batch_name").distinct().collect()}
         new_batches = [name for name in batches if name not in loaded]
-    results = scoring_lines.parse_results(read_shards(spark, source, new_batches, "results"))
+    results = stage(scoring_lines.parse_results(read_shards(spark, source, new_batches, "results")))
+    rejected = results.where(~F.col("is_valid")).select("batch_name", "payload")
+    workspace.table(Layer.OUTPUT, "rejected_shard_lines").append_new(rejected, ["batch_name"])
     predictions.append(_as_predictions(results.where("is_valid")))
     from_source = predictions.read().where(F.col("batch_name").isin(batches))
     return from_source.select("batch_name", "account_id", *PROBABILITIES)

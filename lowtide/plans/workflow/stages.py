@@ -62,12 +62,20 @@ class TrainingSetBuild:
 
     def run(self, last_stage: str = "training_history") -> None:
         """Build what is missing, up to and including a stage."""
+        builders = {
+            "eod_balance": self._eod_balance,
+            "balance_preprocessing": self._balance_preprocessing,
+            "first_incidents": self._first_incidents,
+            "fair_window": self._fair_window,
+            "training_core": self._training_core,
+            "training_history": self._training_history,
+        }
         names = list(STAGE_TABLES)
         for name in names[: names.index(last_stage) + 1]:
             if self.is_done(name):
                 log.info("stage %s is up to date", name)
             else:
-                self.store(name, getattr(self, f"_{name}")())
+                self.store(name, builders[name]())
 
     def store(self, name: str, rows: DataFrame) -> None:
         notes = {"made_from": self._made_from, "attempt_no": self.attempt_no}

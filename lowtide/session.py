@@ -18,6 +18,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column costs several JVM round trips each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Python workers keep 64 MB of freed memory, so NumPy's temporaries cause no page faults.
+    "spark.executorEnv.MALLOC_TOP_PAD_": str(64 << 20),
 }
 
 # Groups up to this many rows are never cut; a task sorts them in a fraction of a second.

@@ -20,6 +20,9 @@ def test_a_tie_goes_to_the_highest_cutoff_and_rows_on_it_are_negative(spark):
     assert (found.cutoff, found.roc_auc) == (0.9, 0.75)
     assert (found.tp, found.fp, found.tn, found.fn, found.f1) == (0, 0, 2, 2, 0.0)
 
+    cutoffs = small_table(spark, [(1, found.cutoff)], "run_id int, cutoff double")
+    assert metrics.confusion(scores, cutoffs, ["run_id"], inclusive=True).first().tp == 1
+
 
 def test_estimated_auc_of_every_run(spark, source, odd_source):
     for folder in (source, odd_source):

@@ -48,6 +48,20 @@ def test_a_batch_is_appended_and_its_shards_load_back(spark, source, workspace):
     assert_same_rows(loaded, predictions.select(*loaded.columns))
 
 
+def test_only_result_files_are_loaded_and_bad_lines_set_aside(spark, tmp_path, workspace):
+    # Both lines are made up for the test; the second is cut off on purpose.
+    line = '{"instance":["7"],"prediction":{"probability_negative":1,"probability_positive":0}}'
+    batch = tmp_path / "service" / "march"
+    batch.mkdir(parents=True)
+    for name in ("a.results-0.jsonl", "a.preview-0.jsonl"):
+        (batch / name).write_text(f"{line}\n{line[:-1]}\n")
+    for _ in range(2):
+        loaded = jobs.load_result_shards(spark, str(batch.parent), workspace)
+    assert loaded.collect() == [("march", 7, 1.0, 0.0)]
+    rejected = workspace.table(Layer.OUTPUT, "rejected_shard_lines").read()
+    assert rejected.collect() == [("march", line[:-1])]
+
+
 def test_a_table_without_one_of_the_features_is_not_scored(spark, odd_source, tmp_path):
     archive = read_input(spark, odd_source, "feature_archive").drop(SERVING_FEATURES[2])
     archive.write.parquet(input_path(str(tmp_path), "feature_archive"))

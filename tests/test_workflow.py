@@ -14,7 +14,7 @@ from lowtide.models.elimination import EliminationSettings
 from lowtide.models.registry import ModelRegistry
 from lowtide.models.training import SearchSettings
 from lowtide.plans.definitions import definition
-from lowtide.plans.workflow.jobs import CycleSettings, build_training_set, run_cycle
+from lowtide.plans.workflow.jobs import CycleSettings, build_training_set, run_cycle, training_cycle
 from lowtide.plans.workflow.stages import STAGE_TABLES, TrainingSetBuild
 from lowtide.sources.warehouse import Warehouse
 from lowtide.sources.workspace import Layer
@@ -64,8 +64,8 @@ def test_a_good_model_is_promoted_and_then_only_scores(source, workspace):
     assert warehouse.table("model_registry").count() == 1
 
 
-def test_too_small_a_bank_trains_no_model(small_source, workspace):
-    outcome = run_cycle(small_source, workspace)
+def test_too_small_a_bank_trains_no_model(spark, small_source, workspace):
+    (outcome,) = training_cycle(spark, small_source, workspace).collect()
     assert outcome.trained and outcome.roc_auc_validation is None
     assert not outcome.promoted and outcome.scored_accounts == 0
     assert not ModelRegistry(workspace).versions.exists()
