@@ -76,6 +76,13 @@ def test_counting_and_shuffling_grow_the_same_trees(spark, train):
     assert np.mean(np.abs(differences) > 1e-12) < 0.02
 
 
+def test_a_shallow_forest_grown_by_counting_alone_is_the_top_of_a_deep_one(train):
+    two, shallow = train.select(["x", "y"]), replace(SMALL_FOREST, max_depth=2)
+    values = accounts(500, 5)[["x", "y"]].to_numpy()
+    top = grow_forest(two, SMALL_FOREST).trees.predict(values, shallow)
+    np.testing.assert_allclose(grow_forest(two, shallow).trees.predict(values), top)
+
+
 def test_a_forest_does_not_depend_on_the_partitioning(spark, train, forest):
     with settings(spark, {"spark.sql.shuffle.partitions": "3"}):
         again = grow_forest(train, SMALL_FOREST)
