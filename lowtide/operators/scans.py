@@ -129,10 +129,8 @@ class OrderedScan:
 
     def lead(self, order_column: str) -> Column:
         """An ordering column's value in the group's next row, among all the fitted rows."""
-        in_slice = F.lead(order_column).over(self.window)
-        if self.cuts is None:
-            return in_slice
-        return F.coalesce(in_slice, F.col(_NEXT_CUT)[order_column])
+        after_slice = F.lit(None) if self.cuts is None else F.col(_NEXT_CUT)[order_column]
+        return F.call_function("lead", F.col(order_column), F.lit(1), after_slice).over(self.window)
 
     def accumulate(
         self,

@@ -128,6 +128,14 @@ def test_one_booking_copied_into_a_third_of_all_rows(spark, tmp_path, small_grou
     assert_same_rows(history.rows(), run_sql(source, definition("eod_balance")))
 
 
+def test_undated_bookings_of_a_busy_account_add_no_rows(spark, tmp_path, small_groups):
+    open_from_the_start = [(odd_bank.BUSY_ACCOUNT, 1, None, odd_bank.code(0))]
+    tables = odd_bank.tables() | {"bank_account": open_from_the_start}
+    source = odd_bank.write_tables(tmp_path, tables)
+    rows = Portfolio.load(spark, source).history.rows()
+    assert_same_rows(rows, run_sql(source, definition("eod_balance")))
+
+
 def test_the_busy_account_is_shared_among_tasks(spark, odd_source, small_groups):
     spans = Portfolio.load(spark, odd_source).history.spans
     busy = spans.where(F.col("account_id") == odd_bank.BUSY_ACCOUNT)

@@ -62,6 +62,13 @@ def test_lead_looks_into_the_next_slice(rows, small_groups):
     assert_same_rows(found, rows.select("id", lead.alias("next")))
 
 
+def test_lead_tells_a_null_value_from_the_end_of_a_slice(rows, small_groups):
+    scan = OrderedScan.fit(rows, ["key"], ["day", "id"])
+    found = scan.split(rows).select("id", scan.lead("day").alias("next"))
+    lead = F.lead("day").over(Window.partitionBy("key").orderBy("day", "id"))
+    assert_same_rows(found, rows.select("id", lead.alias("next")))
+
+
 def test_a_thousand_slices(spark, small_groups):
     with settings(spark, {"spark.sql.shuffle.partitions": "300"}):
         numbered = running(spark.range(100_000), [], ["id"], sums={"number": F.lit(1)})
