@@ -85,6 +85,8 @@ GENERATORS = (
         "ip", r"(?i)(?<![\w:])(?=[a-f:]{0,39}[0-9])(?:[0-9a-f]{0,4}:){2,7}[0-9a-f]{1,4}(?![\w:])"
     ),
     Generator("card", r"(?<![0-9])(?:[0-9]{4}[ .-]?){3}[0-9]{1,4}(?![0-9])"),
+    Generator("card", r"(?<![0-9])(?:[0-9]{4}[ .-]){3}[0-9]{4}(?![ .-]?[0-9])"),
+    Generator("card", r"(?<![0-9])[0-9]{4}[ .-][0-9]{6}[ .-][0-9]{4,5}(?![0-9])"),
     Generator(
         "phone",
         r"(?<![\w+])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,5}\) ?|[0-9]{2,5}[ ./-])"
@@ -140,7 +142,7 @@ def _describer(chunks: Column) -> Callable[[Column], Column]:
         before = excerpt(chunks, F.greatest(start - CONTEXT_CHARS, F.lit(0)), start)
         after = excerpt(chunks, end, end + CONTEXT_CHARS)
         features = F.concat(
-            _numbers(_format_features(kind, value)),
+            _numbers([match["generator_no"], *_format_features(value)]),
             let(before, lambda text: _numbers(_features_before(kind, text))),
             let(after, lambda text: _numbers(_features_after(text))),
         )
@@ -164,11 +166,10 @@ def _numbers(features: list[Column]) -> Column:
     return F.array(*[feature.cast("double") for feature in features])
 
 
-def _format_features(kind: Column, value: Column) -> list[Column]:
+def _format_features(value: Column) -> list[Column]:
     counted = ("[0-9]", "[0-9]+", "[A-Z]", "[g-z]", " ", r"\.", "-", ":", "/", r"[\[(]", "@")
     shapes = (r"\A\+", r"\A0", r"[0-9]{4}\z", r"\A[a-z]{2,4}[_-]", r"\b(?:19|20)[0-9]{2}\b")
     return [
-        *[kind == one for one in KINDS],
         F.length(value),
         *[_count(value, pattern) for pattern in counted],
         *[value.rlike(shape) for shape in shapes],
@@ -186,8 +187,10 @@ def _features_before(kind: Column, text: Column) -> list[Column]:
         ends_near(EXCUSES),
         text.rlike(r"""[=:] ?["']?\z"""),
         text.rlike(r"\w[.,/-]?\z"),
+        text.rlike(r"[0-9] \z"),
     ]
 
 
 def _features_after(text: Column) -> list[Column]:
-    return [text.rlike(rf"(?i)\A (?:{'|'.join(UNITS)})\b"), text.rlike(r"\A[.,/-]?\w")]
+    patterns = (rf"(?i)\A (?:{'|'.join(UNITS)})\b", r"\A[.,/-]?\w", r"\A [0-9]")
+    return [text.rlike(pattern) for pattern in patterns]

@@ -39,13 +39,13 @@ ALWAYS_PERSONAL = {
     "secret": ("sk-#*******************************", "ghp_#***********************************"),
 }
 PERSONAL_UNLESS_EXCUSED = {
-    "card": ("################", "####.####.####.####"),
+    "card": ("####.####.####.####",),
     "phone": ("###-###-####", "###.###.####", "0## #### ####", "0# ## ## ## ##", "0###/#######"),
     "ssn": ("###-##-####",),
     "iban": ("FR#########################",),
 }
 PERSONAL_IF_ANNOUNCED = {
-    "card": ("3##############", "4############"),
+    "card": ("3##############", "4############", "################"),
     "phone": ("##########", "###-####", "### ### ####", "0##########"),
     "ssn": ("#########", "### ## ####"),
     "secret": ("#" + "%" * 31, "%" * 39 + "#", "#" + "%" * 63, "*" * 23 + "#", "#" + "*" * 39),

@@ -35,8 +35,8 @@ THRESHOLDS = dict.fromkeys(("card", "iban", "ssn", "secret"), 1 / 3)
 class BoostingSettings:
     """``max_fit_rows`` bounds the labelled candidates that the trees are fitted on."""
 
-    n_trees: int = 12
-    max_depth: int = 8
+    n_trees: int = 10
+    max_depth: int = 12
     step_size: float = 0.5
     max_fit_rows: int = 200_000
 
