@@ -44,6 +44,9 @@ _CELLS_PER_BLOCK = 256
 # Rows that a task works on at a time; few enough to stay in the processor's cache.
 _ROWS_PER_CHUNK = 16_384
 
+# Estimates depend on where blocks end, so their blocks do not follow the session's settings.
+ESTIMATE_BLOCK_ROWS = 100_000
+
 _SERIES_KEYS = ["account_id", "series_no"]
 
 
@@ -83,7 +86,8 @@ def rolling_features(history: DataFrame, features: Sequence[RollingFeature]) ->
         known = feature.statistic in STATISTICS and feature.aggregation in AGGREGATIONS
         if not known or feature.window < 1:
             raise ValueError(f"no such feature: {feature.name}")
-    return FeatureMatrix(_compute(history, features, exact_medians=True), names)
+    block_rows = small_group_rows(history.sparkSession)
+    return FeatureMatrix(_compute(history, features, block_rows, exact_medians=True), names)
 
 
 def named_features(history: DataFrame, names: Sequence[str]) -> FeatureMatrix:
@@ -101,7 +105,9 @@ def named_features(history: DataFrame, names: Sequence[str]) -> FeatureMatrix:
     return (matrix.with_ratios(pairs) if pairs else matrix).select(names)
 
 
-def approximate_medians(history: DataFrame, features: Sequence[RollingFeature]) -> DataFrame:
+def approximate_medians(
+    history: DataFrame, features: Sequence[RollingFeature], block_rows: int = ESTIMATE_BLOCK_ROWS
+) -> DataFrame:
     """Median features in a single pass, as ``account_id, feature_name, n_windows, value``.
 
     Values are exact for accounts that fit in a block, and within 0.4% of the ranks for others.
@@ -112,7 +118,7 @@ def approximate_medians(history: DataFrame, features: Sequence[RollingFeature])
     names = constant_array([feature.name for feature in features], "string")
     position, values = F.col("position"), F.col("features")
     return (
-        _compute(history, [*features, *counts], exact_medians=False)
+        _compute(history, [*features, *counts], block_rows, exact_medians=False)
         .select("*", F.posexplode(names).alias("position", "feature_name"))
         .select(
             "account_id",
@@ -123,7 +129,7 @@ def approximate_medians(history: DataFrame, features: Sequence[RollingFeature])
     )
 
 
-def _work_for(history: DataFrame, features: Sequence[RollingFeature]) -> _Work:
+def _work_for(history: DataFrame, features: Sequence[RollingFeature], block_rows: int) -> _Work:
     """Each series once, sorted by column and window, however many features reduce it."""
     numbers = {key: n for n, key in enumerate(sorted({feature[:3] for feature in features}))}
     with_median = {feature[:3] for feature in features if feature.aggregation == "median"}
@@ -132,16 +138,16 @@ def _work_for(history: DataFrame, features: Sequence[RollingFeature]) -> _Work:
         series=[_Series(*key, key in with_median) for key in numbers],
         outputs=[(numbers[feature[:3]], feature.aggregation) for feature in features],
         decimals={column: _decimals(history, column) for column, _, _ in numbers},
-        block_rows=max(small_group_rows(history.sparkSession), overlap),
+        block_rows=max(block_rows, overlap),
         overlap=overlap,
     )
 
 
 def _compute(
-    history: DataFrame, features: Sequence[RollingFeature], exact_medians: bool
+    history: DataFrame, features: Sequence[RollingFeature], block_rows: int, exact_medians: bool
 ) -> DataFrame:
     """``account_id`` and the array ``features``, stored."""
-    work = _work_for(history, features)
+    work = _work_for(history, features, block_rows)
     spans = _assign_blocks(history, work)
     # The work per byte is high, so adaptive execution must not merge partitions by their size.
     computed = stage(

@@ -15,7 +15,9 @@ from lowtide.functions.feature_names import STATISTICS, RollingFeature, feature_
 from lowtide.functions.window_math import SlidingWindows
 from lowtide.operators import rolling
 from lowtide.plans.features import jobs
+from lowtide.session import SMALL_GROUP_ROWS_SETTING
 from lowtide.sources.scratch import small_table
+from tests import helpers
 
 COLUMN = "end_of_day_balance"
 FEATURES = feature_grid([COLUMN], windows=(1, 2, 3, 4, 10, 37, 260))
@@ -84,9 +86,9 @@ def test_accounts_that_fill_several_blocks(history, small_groups):
     check_features(history)
 
 
-def test_approximate_medians_stay_within_a_hundredth_of_the_ranks(history, small_groups):
+def test_approximate_medians_stay_within_a_hundredth_of_the_ranks(history):
     features = feature_grid([COLUMN], (10, 600), ["mean"], ["median"])
-    found = rolling.approximate_medians(history, features).collect()
+    found = rolling.approximate_medians(history, features, block_rows=200).collect()
     assert len(found) == len(features) * len(HISTORIES)
     for account, name, n_windows, value in found:
         means = series(account, *name_parts(name))
@@ -95,6 +97,13 @@ def test_approximate_medians_stay_within_a_hundredth_of_the_ranks(history, small
             assert (means < value - 1e-6).mean() <= 0.51 and (means > value + 1e-6).mean() <= 0.51
 
 
+def test_estimated_medians_do_not_depend_on_the_size_of_small_groups(spark, odd_source):
+    usual = jobs.approx_median_features(spark, odd_source).toArrow()
+    with helpers.settings(spark, {SMALL_GROUP_ROWS_SETTING: "300"}):
+        helpers.assert_same_rows(jobs.approx_median_features(spark, odd_source), usual)
+    assert usual.num_rows == 24 * len(usual["account_id"].unique())
+
+
 @given(st.lists(st.integers(-(10**6), 10**6), min_size=4, max_size=40), st.data())
 @settings(deadline=None, database=None, derandomize=True)
 def test_merged_windows_equal_windows_taken_whole(cents, data):
