@@ -1,12 +1,11 @@
-"""What a classifier is, and fitting MLlib's tree ensembles on feature matrices."""
+"""Fitting MLlib's tree ensembles on feature matrices, and scoring with them."""
 
 from __future__ import annotations
 
 import math
-from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import (
@@ -15,36 +14,35 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lowtide.config import SEED
 from lowtide.operators.matrix import FeatureMatrix
 from lowtide.operators.sampling import InsufficientDataError, Strata
-from lowtide.session import shuffle_partitions
 from lowtide.sources.scratch import enable_checkpoints
 
-# Trees split each feature at one of this many quantiles.
-N_BINS = 32
+# The labelled rows that a model is fitted on at most, unless its settings say otherwise.
+MAX_FIT_ROWS = 50_000
 
-# Every partition sends statistics for every open tree node, so small data wants few partitions.
-_MIN_ROWS_PER_PARTITION = 2500
+# Every partition sends statistics for every open tree node, so a fit wants few partitions.
+_ROWS_PER_PARTITION = 10_000
 
 
 @dataclass(frozen=True)
 class ForestSettings:
     """How a random forest is grown.
 
-    ``balanced`` gives both classes the same total weight. ``max_leaves`` bounds the size of a
-    tree, which every executor must hold, however many rows there are; it has no effect on data
-    with fewer rows than that.
+    A leaf has half of ``min_samples_split`` rows at least. ``balanced`` gives both classes the
+    same total weight. Of more than ``max_fit_rows`` labelled rows, a stratified sample of that
+    size is fitted on, which bounds the model that every executor must hold. All rows are scored.
     """
 
     n_estimators: int = 100
     max_depth: int = 10
     min_samples_split: int = 2
     balanced: bool = False
-    max_leaves: int = 20_000
+    max_fit_rows: int = MAX_FIT_ROWS
     seed: int = SEED
 
     @property
@@ -54,20 +52,22 @@ class ForestSettings:
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """How gradient-boosted trees are grown."""
+    """How gradient-boosted trees are grown; ``max_fit_rows`` is as for a forest."""
 
     n_estimators: int = 30
     max_depth: int = 3
     min_rows_per_leaf: int = 10
     learning_rate: float = 0.1
+    max_fit_rows: int = 20 * MAX_FIT_ROWS
     seed: int = SEED
 
 
 @dataclass(frozen=True)
-class Classifier(ABC):
-    """A fitted model and the features that it expects."""
+class Classifier:
+    """A fitted MLlib model, which scores inside the JVM, and the features that it expects."""
 
     feature_names: tuple[str, ...]
+    model: PipelineModel
 
     def score(self, matrix: FeatureMatrix) -> DataFrame:
         """Add both probabilities; ``features`` becomes the values the model saw.
@@ -75,39 +75,13 @@ class Classifier(ABC):
         Features are matched by name, and one that the matrix lacks is an error.
         """
         rows = matrix.select(self.feature_names).imputed().frame
-        negative = (1 - F.col("probability_positive")).alias("probability_negative")
-        return self._with_probability(rows).select(*rows.columns, negative, "probability_positive")
-
-    @abstractmethod
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Write the model, without its feature names, to a new folder."""
-
-    @classmethod
-    @abstractmethod
-    def load(cls, spark: SparkSession, path: str, feature_names: Sequence[str]) -> Classifier:
-        """The model that :meth:`save` wrote."""
-
-    @abstractmethod
-    def _with_probability(self, rows: DataFrame) -> DataFrame:
-        """Add ``probability_positive`` to rows whose ``features`` are complete and in order."""
-
-
-@dataclass(frozen=True)
-class MllibClassifier(Classifier):
-    """An MLlib model, which scores inside the JVM."""
-
-    model: PipelineModel
-
-    def save(self, spark: SparkSession, path: str) -> None:
-        self.model.save(path)
-
-    @classmethod
-    def load(cls, spark: SparkSession, path: str, feature_names: Sequence[str]) -> MllibClassifier:
-        return cls(tuple(feature_names), PipelineModel.load(path))
-
-    def _with_probability(self, rows: DataFrame) -> DataFrame:
         scored = self.model.transform(rows.withColumn("vector", array_to_vector(F.col("features"))))
-        return scored.withColumn("probability_positive", vector_to_array(F.col("probability"))[1])
+        positive = vector_to_array(F.col("probability"))[1]
+        return scored.select(
+            *rows.columns,
+            (1 - positive).alias("probability_negative"),
+            positive.alias("probability_positive"),
+        )
 
 
 class _ForestModel(RandomForestClassificationModel):
@@ -126,55 +100,66 @@ class _Forest(RandomForestClassifier):
         return _ForestModel(java_model)
 
 
-@contextmanager
-def _examples(matrix: FeatureMatrix, balanced: bool = False) -> Iterator[DataFrame]:
-    """The labelled rows as MLlib's input, cached for the many passes of fitting.
+class Examples:
+    """A bounded sample of a matrix's labelled rows, cached inside a ``with`` block for many fits.
 
     Their placement and order follow from the account ids alone. A partition that is lost with
     its executor comes back identical, and so do its bootstrap samples.
     """
-    spark, strata = matrix.frame.sparkSession, Strata(matrix.frame)
-    if not (strata.n_rows and matrix.names):
-        raise InsufficientDataError(f"{strata.n_rows} labelled rows, {len(matrix.names)} features")
-    enable_checkpoints(spark)
-    partitions = min(math.ceil(strata.n_rows / _MIN_ROWS_PER_PARTITION), shuffle_partitions(spark))
-    negative, positive = strata.class_weights(balanced)
-    # The metadata spares MLlib a pass each to count classes and features.
-    two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-    width = {"ml_attr": {"num_attrs": len(matrix.names)}}
-    examples = (
-        matrix.imputed()
-        .frame.where(F.col("target").isNotNull())
-        .repartition(partitions, "account_id")
-        .sortWithinPartitions("account_id")
-        .select(
-            F.col("target").cast("double").alias("label", metadata=two_classes),
-            array_to_vector(F.col("features")).alias("vector", metadata=width),
-            F.when(F.col("target"), positive).otherwise(negative).alias("weight"),
+
+    def __init__(self, matrix: FeatureMatrix, max_rows: int):
+        strata = Strata(matrix.frame)
+        if not (strata.n_rows and matrix.names):
+            shortage = f"{strata.n_rows} labelled rows, {len(matrix.names)} features"
+            raise InsufficientDataError(shortage)
+        enable_checkpoints(matrix.frame.sparkSession)
+        partitions = math.ceil(min(strata.n_rows, max_rows) / _ROWS_PER_PARTITION)
+        negative, positive = strata.balancing_weights()
+        # Metadata spares MLlib a pass each to count classes and features.
+        two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+        rows = (
+            matrix.imputed()
+            .frame.where(strata.at_most(max_rows))
+            .repartition(partitions, "account_id")
+            .sortWithinPartitions("account_id")
+            .select(
+                F.col("target").cast("double").alias("label", metadata=two_classes),
+                F.when(F.col("target"), positive).otherwise(negative).alias("weight"),
+                "features",
+            )
         )
-        .persist()
-    )
-    try:
-        yield examples
-    finally:
-        examples.unpersist()
+        self._matrix = FeatureMatrix(rows, matrix.names)
+
+    def __enter__(self) -> Self:
+        self._matrix.frame.persist()
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._matrix.frame.unpersist()
+
+    def vectors(self, names: Sequence[str]) -> DataFrame:
+        width = {"ml_attr": {"num_attrs": len(names)}}
+        vector = array_to_vector(F.col("features")).alias("vector", metadata=width)
+        return self._matrix.select(names).frame.select("label", "weight", vector)
+
+    def fit_forest(self, names: Sequence[str], settings: ForestSettings) -> Classifier:
+        forest = _Forest(
+            featuresCol="vector",
+            numTrees=settings.n_estimators,
+            maxDepth=settings.max_depth,
+            minInstancesPerNode=max(settings.min_samples_split // 2, 1),
+            featureSubsetStrategy="sqrt",
+            seed=settings.seed,
+        )
+        if settings.balanced:
+            forest.setWeightCol("weight")
+        return Classifier(tuple(names), PipelineModel([forest.fit(self.vectors(names))]))
 
 
 def fit_forest(matrix: FeatureMatrix, settings: ForestSettings = ForestSettings()) -> Classifier:
-    """Fit MLlib's random forest on the labelled rows. It suits trees of up to about ten levels."""
-    forest = _Forest(
-        featuresCol="vector",
-        weightCol="weight",
-        numTrees=settings.n_estimators,
-        maxDepth=settings.max_depth,
-        minInstancesPerNode=max(settings.min_samples_split // 2, 1),
-        minWeightFractionPerNode=1 / settings.max_leaves,
-        maxBins=N_BINS,
-        featureSubsetStrategy="sqrt",
-        seed=settings.seed,
-    )
-    with _examples(matrix, settings.balanced) as examples:
-        return MllibClassifier(matrix.names, PipelineModel([forest.fit(examples)]))
+    """Fit a random forest on the labelled rows."""
+    with Examples(matrix, settings.max_fit_rows) as examples:
+        return examples.fit_forest(matrix.names, settings)
 
 
 def fit_boosted_trees(
@@ -189,5 +174,6 @@ def fit_boosted_trees(
         stepSize=settings.learning_rate,
         seed=settings.seed,
     )
-    with _examples(matrix) as examples:
-        return MllibClassifier(matrix.names, PipelineModel([boosting.fit(examples)]))
+    with Examples(matrix, settings.max_fit_rows) as examples:
+        fitted = boosting.fit(examples.vectors(matrix.names))
+        return Classifier(matrix.names, PipelineModel([fitted]))

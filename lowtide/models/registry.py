@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import time
 from dataclasses import dataclass
+from urllib.parse import quote
 
-from pyspark.sql import DataFrame
+from pyspark.ml import PipelineModel
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from lowtide.config import AUC_GOAL
-from lowtide.models.classifiers import Classifier, MllibClassifier
+from lowtide.models.classifiers import Classifier
 from lowtide.models.training import TrainedModel
-from lowtide.models.trees import ArrayForest
 from lowtide.operators import model_log
 from lowtide.sources import files
 from lowtide.sources.tables import Table
@@ -19,7 +20,6 @@ from lowtide.sources.workspace import Layer, Workspace
 
 DEFAULT_MODEL_NAME = "balance_distress"
 
-_MODEL_CLASSES = {"mllib": MllibClassifier, "array_forest": ArrayForest}
 _DESCRIPTION_FILE = "model.json"
 
 
@@ -42,38 +42,62 @@ class ModelRegistry:
     def versions(self) -> Table:
         return self.workspace.table(Layer.REPORTING, "model_registry")
 
-    def save(self, name: str, classifier: Classifier) -> int:
-        """Save a model with its feature names. Its run id is the time in microseconds."""
-        spark, run_id = self.workspace.spark, time.time_ns() // 1000
-        folder = self.workspace.artifact_path("model", name, str(run_id))
-        classifier.save(spark, files.join(folder, "trees"))
-        (kind,) = (key for key, cls in _MODEL_CLASSES.items() if isinstance(classifier, cls))
-        description = {"kind": kind, "feature_names": classifier.feature_names}
-        files.write_json(spark, files.join(folder, _DESCRIPTION_FILE), description)
+    @property
+    def scores(self) -> Table:
+        """What every run predicted. The evaluation jobs take its layer as their source."""
+        return self.workspace.table(Layer.OUTPUT, "model_scores")
+
+    def save(self, name: str, classifier: Classifier, run_id: int | None = None) -> int:
+        """Save a model with its feature names. A new run's id is the time in microseconds."""
+        spark, run_id = self.workspace.spark, time.time_ns() // 1000 if run_id is None else run_id
+        # A stopped save may have left trees behind, so every attempt takes a folder of its own.
+        description = {"trees": f"trees-{time.time_ns()}", "feature_names": classifier.feature_names}
+        classifier.model.save(self._path(name, run_id, description["trees"]))
+        files.write_json(spark, self._path(name, run_id, _DESCRIPTION_FILE), description)
         return run_id
 
+    def saved_runs(self, name: str) -> list[int]:
+        """The ids of the runs whose model was saved in full under the name, highest first."""
+        spark = self.workspace.spark
+        begun = sorted(map(int, files.list_names(spark, self._path(name))), reverse=True)
+        return [run for run in begun if files.exists(spark, self._path(name, run, _DESCRIPTION_FILE))]
+
     def load(self, name: str, run_id: int | None = None) -> Classifier:
-        """A saved model: that of a run, or else the one last saved in full under the name."""
-        spark, parent = self.workspace.spark, self.workspace.artifact_path("model", name)
-        saved = files.list_names(spark, parent) if run_id is None else [str(run_id)]
-        for folder in (files.join(parent, entry) for entry in reversed(saved)):
-            if files.exists(spark, files.join(folder, _DESCRIPTION_FILE)):
-                description = files.read_json(spark, files.join(folder, _DESCRIPTION_FILE))
-                kind, names = _MODEL_CLASSES[description["kind"]], description["feature_names"]
-                return kind.load(spark, files.join(folder, "trees"), names)
+        """A saved model: that of a run, or else the one last saved under the name."""
+        for run in self.saved_runs(name):
+            if run_id in (None, run):
+                saved = files.read_json(self.workspace.spark, self._path(name, run, _DESCRIPTION_FILE))
+                model = PipelineModel.load(self._path(name, run, saved["trees"]))
+                return Classifier(tuple(saved["feature_names"]), model)
         raise ModelNotFoundError(f"no saved model '{name}' in {self.workspace.root}")
 
+    def champions(self) -> dict[str, Row]:
+        """Each model's last promoted run, by model name."""
+        rows = self.versions.read().where("is_champion").collect() if self.versions.exists() else []
+        return {row.model_name: row for row in rows}
+
     def load_champion(self, name: str) -> Classifier:
         """The model of the last promoted run."""
-        is_wanted = (F.col("model_name") == name) & F.col("is_champion")
-        champion = self.versions.exists() and self.versions.read().where(is_wanted).first()
-        if not champion:
+        if not (champion := self.champions().get(name)):
             raise ModelNotFoundError(f"no promoted model '{name}' in {self.workspace.root}")
         return self.load(name, champion.run_id)
 
+    def load_for_serving(self, name: str) -> Classifier:
+        """The champion. Only a name without any reported run is served by its last saved model."""
+        is_named = F.col("model_name") == name
+        is_judged = self.report.exists() and not self.report.read().where(is_named).isEmpty()
+        return self.load_champion(name) if is_judged or name in self.champions() else self.load(name)
+
+    def store_scores(self, run_id: int, scores: DataFrame) -> DataFrame:
+        """Add a run's scores to those of earlier runs, and return them as stored."""
+        run = F.lit(run_id).cast("bigint").alias("run_id")
+        columns = ("account_id", run, "fold", "probability_positive", "target")
+        return self.scores.append(scores.select(*columns))
+
     def record(self, name: str, trained: TrainedModel) -> int:
-        """Save a model, publish its search report and report its run; return the run id."""
+        """Save a model, its scores and its search report, and report its run; return its id."""
         run_id = self.save(name, trained.classifier)
+        self.store_scores(run_id, trained.scores)
         self.workspace.table(Layer.REPORTING, "search_report").replace(trained.search_report)
         run = self.workspace.spark.range(1, numPartitions=1).select(
             F.lit(run_id).alias("run_id"),
@@ -110,3 +134,7 @@ class ModelRegistry:
             siblings = self.versions.read().join(promoted, "model_name", "left_semi")
             promoted = promoted.unionByName(siblings.select(*columns)).dropDuplicates(["run_id"])
         self.versions.upsert(model_log.number_versions(promoted), ["run_id"])
+
+    def _path(self, name: str, *below: int | str) -> str:
+        folder = quote(name, safe="").replace(".", "%2E")
+        return self.workspace.artifact_path("model", folder, *map(str, below))

@@ -38,11 +38,11 @@ def track_latest_scores(inbox: Inbox, workspace: Workspace) -> StreamingQuery:
 def answer_requests(
     inbox: Inbox, workspace: Workspace, model_name: str = DEFAULT_MODEL_NAME
 ) -> StreamingQuery:
-    """Score every valid instance of every request exactly once with a saved model.
+    """Score every valid instance of every request exactly once with the model's champion.
 
     Invalid instances, and unreadable lines with a null ``instance_no``, are set aside.
     """
-    classifier = ModelRegistry(workspace).load(model_name)
+    classifier = ModelRegistry(workspace).load_for_serving(model_name)
     keys = ("line_id", "instance_no")
 
     def handle(batch: MicroBatch) -> None:

@@ -1,4 +1,4 @@
-"""Growing forests, scoring with them and explaining their scores."""
+"""Fitting forests, scoring with them and explaining their scores."""
 
 from __future__ import annotations
 
@@ -8,11 +8,13 @@ from itertools import permutations
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from lowtide.models.classifiers import ForestSettings, fit_forest
-from lowtide.models.shapley import LeafPaths, explain_scores
-from lowtide.models.trees import Trees
-from lowtide.models.validation import grow_forest, validation
+from lowtide.concurrency import side_by_side
+from lowtide.models.classifiers import Examples, ForestSettings, fit_forest
+from lowtide.models.shapley import Nodes, attributions, explain_scores, read_nodes
+from lowtide.models.training import SearchSettings, compare_forests, search_settings
+from lowtide.models.validation import validation
 from lowtide.operators.matrix import MissingFeatureError
 from lowtide.operators.sampling import Strata
 from lowtide.session import SMALL_GROUP_ROWS_SETTING
@@ -41,85 +43,74 @@ def unseen(spark):
 
 @pytest.fixture(scope="module")
 def forest(train):
-    return grow_forest(train, SMALL_FOREST)
+    return fit_forest(train, SMALL_FOREST)
 
 
-def assert_consistent(trees: Trees) -> None:
-    inner = np.flatnonzero(trees.left >= 0)
-    children = np.r_[trees.left[inner], trees.left[inner] + 1]
-    assert sorted([*trees.roots, *children]) == list(range(len(trees.left)))
-    assert (trees.counts[children].reshape(2, -1, 2).sum(axis=0) == trees.counts[inner]).all()
-    assert (trees.counts.sum(axis=1) > 0).all()
+def test_a_forest_predicts_unseen_accounts(train, unseen):
+    deep = fit_forest(train, ForestSettings(n_estimators=40, max_depth=8))
+    assert pairwise_auc(deep.score(unseen).toPandas()) > 0.9
 
 
-def test_a_grown_forest_predicts_as_well_as_mllibs(train, unseen):
-    deep = ForestSettings(n_estimators=40, max_depth=8)
-    grown, mllib = (
-        fit(train, deep).score(unseen).toPandas().sort_values("account_id")
-        for fit in (grow_forest, fit_forest)
-    )
-    assert pairwise_auc(grown) > max(pairwise_auc(mllib) - 0.01, 0.9)
-    assert np.corrcoef(grown.probability_positive, mllib.probability_positive)[0, 1] > 0.97
+def test_performance_settings_do_not_change_a_forest(spark, train, unseen, forest):
+    with settings(spark, {"spark.sql.shuffle.partitions": "3", SMALL_GROUP_ROWS_SETTING: "300"}):
+        again = fit_forest(train.transform(lambda rows: rows.repartition(5)), SMALL_FOREST)
+    assert_same_rows(again.score(unseen), forest.score(unseen), tolerance=0)
 
 
-def test_counting_and_shuffling_grow_the_same_trees(spark, train):
-    # With two features both are candidates at every node, so chance plays no part in a split.
-    two = train.select(["x", "y"])
-    shuffled = grow_forest(two, SMALL_FOREST)
-    with settings(spark, {SMALL_GROUP_ROWS_SETTING: "900"}):
-        counted = grow_forest(two, SMALL_FOREST)
-    assert_consistent(shuffled.trees)
-    assert_consistent(counted.trees)
-    values = accounts(3000, 1)[["x", "y"]].to_numpy()
-    differences = counted.trees.predict(values) - shuffled.trees.predict(values)
-    # Only splits with exactly equal gains may fall differently.
-    assert np.mean(np.abs(differences) > 1e-12) < 0.02
+def test_limits_bound_the_trees(spark, train):
+    limited = ForestSettings(n_estimators=3, max_depth=30, min_samples_split=90, max_fit_rows=2000)
+    nodes = read_nodes(spark, fit_forest(train, limited))
+    assert nodes.weight.min() >= 45
+    assert nodes.weight[nodes.roots] == pytest.approx(2000, rel=0.08)
 
 
-def test_a_shallow_forest_grown_by_counting_alone_is_the_top_of_a_deep_one(train):
-    two, shallow = train.select(["x", "y"]), replace(SMALL_FOREST, max_depth=2)
-    values = accounts(500, 5)[["x", "y"]].to_numpy()
-    top = grow_forest(two, SMALL_FOREST).trees.predict(values, shallow)
-    np.testing.assert_allclose(grow_forest(two, shallow).trees.predict(values), top)
+def test_the_rows_of_a_fit_are_a_stratified_sample(train):
+    with Examples(train, 500) as examples:
+        labels = examples.vectors(train.names).select("label").toPandas().label
+    assert (len(labels), labels.sum()) == (500, round(accounts(3000, 1).target.mean() * 500))
 
 
-def test_a_forest_does_not_depend_on_the_partitioning(spark, train, forest):
-    with settings(spark, {"spark.sql.shuffle.partitions": "3"}):
-        again = grow_forest(train, SMALL_FOREST)
-    values = np.random.default_rng(0).normal(size=(200, 4))
-    assert (again.trees.predict(values) == forest.trees.predict(values)).all()
+def test_the_least_rows_of_a_split_matter_however_many_accounts_there_are(spark):
+    search = SearchSettings((3,), (30,), (2, 5, 10), n_splits=1)
+    report = search_settings(matrix_of(spark, accounts(100_000, 6)).staged(), search=search).report
+    assert sorted(row.rank_test_score for row in report.collect()) == [1, 2, 3]
 
 
-def test_limits_bound_the_trees(train):
-    limited = ForestSettings(n_estimators=3, max_depth=30, min_samples_split=90, max_leaves=100)
-    trees = grow_forest(train, limited).trees
-    assert_consistent(trees)
-    assert trees.counts.sum(axis=1).min() >= 30
-    assert trees.counts[trees.left >= 0].sum(axis=1).min() >= 90
-    assert trees.counts[trees.roots].sum(axis=1) == pytest.approx(3000, rel=0.06)
-
-
-def test_a_balanced_forest_weighs_both_classes_alike(train):
-    trees = grow_forest(train, replace(SMALL_FOREST, balanced=True)).trees
-    assert trees.probability(trees.roots).mean() == pytest.approx(0.5, abs=0.01)
+def test_a_balanced_forest_weighs_both_classes_alike(spark, train):
+    balanced = fit_forest(train, replace(SMALL_FOREST, balanced=True))
+    assert read_nodes(spark, balanced).base_value == pytest.approx(0.5, abs=0.01)
 
 
 def test_a_single_class_gives_a_constant_score(train, unseen):
-    scores = grow_forest(train.where("target"), SMALL_FOREST).score(unseen).toPandas()
+    scores = fit_forest(train.where("target"), SMALL_FOREST).score(unseen).toPandas()
     assert set(scores.probability_positive) == {1.0}
 
 
 def test_held_out_rows_do_not_reach_their_forest(spark):
     table = accounts(1200, 3)
     matrix = matrix_of(spark, table.assign(target=np.random.default_rng(4).random(1200) < 0.5))
-    strata = Strata(matrix.frame)
-    with validation(matrix, strata, strata.folds(3)) as validate:
-        trial = validate.fit(matrix.names, ForestSettings(n_estimators=20, max_depth=30))
-        scores, (aucs,) = validate.scores([trial], True).toPandas(), validate.aucs([trial])
-    assert pairwise_auc(scores[~scores.is_test]) > 0.99
+    deep = ForestSettings(n_estimators=20, max_depth=30)
+    splits = Strata(matrix.frame).folds(3)
+    with validation(matrix, splits, deep.max_fit_rows) as validate:
+        forests = side_by_side(spark, lambda no: validate.run(0, no, matrix.names, deep), range(3))
+        (aucs,) = validate.aucs(1)
     assert aucs == pytest.approx([0.5] * 3, abs=0.1)
-    by_split = scores[scores.is_test].groupby("split_no")
-    assert aucs == pytest.approx([pairwise_auc(split) for _, split in by_split])
+    for fitted, is_test, auc in zip(forests, splits, aucs):
+        scores = fitted.score(matrix).withColumn("is_test", is_test).toPandas()
+        assert pairwise_auc(scores[~scores.is_test]) > 0.99
+        assert auc == pytest.approx(pairwise_auc(scores[scores.is_test]))
+
+
+def test_altered_test_rows_leave_the_train_scores_alone(spark):
+    table, is_test = accounts(400, 7), F.col("account_id") >= 300
+    altered = table.copy()
+    altered.loc[300:, ["x", "y"]] += 100
+    altered.loc[300:, "target"] = True
+    comparisons = [
+        compare_forests(matrix, Strata(matrix.frame), is_test)
+        for matrix in (matrix_of(spark, table), matrix_of(spark, altered))
+    ]
+    assert_same_rows(*(one.scores.where("NOT is_test") for one in comparisons), tolerance=0)
 
 
 def test_features_are_matched_by_name(forest, unseen):
@@ -136,20 +127,20 @@ def test_a_selection_of_stored_features_can_be_scored_and_divided(forest, unseen
     assert_same_rows(selected.frame, unseen.ratios([("x", "y")]).frame)
 
 
-def expectation(trees: Trees, node: int, row: np.ndarray, known: tuple[int, ...]) -> float:
+def expectation(trees: Nodes, node: int, row: np.ndarray, known: tuple[int, ...]) -> float:
     """A tree's score if only some features are known."""
-    if trees.left[node] < 0:
-        return trees.probability(node)
-    left, feature = trees.left[node], trees.feature[node]
+    sides, feature = trees.children[node], trees.feature[node]
+    if feature < 0:
+        return trees.probability[node]
     if feature in known:
-        return expectation(trees, left + (row[feature] > trees.threshold[node]), row, known)
-    parts = [trees.weight(side) * expectation(trees, side, row, known) for side in (left, left + 1)]
-    return sum(parts) / trees.weight(node)
+        return expectation(trees, sides[int(row[feature] > trees.threshold[node])], row, known)
+    parts = [trees.weight[side] * expectation(trees, side, row, known) for side in sides]
+    return sum(parts) / trees.weight[node]
 
 
 @pytest.mark.parametrize("n_rows", [2, 100])
-def test_attributions_are_mean_gains_over_all_feature_orders(forest, n_rows):
-    trees = forest.trees._replace(roots=forest.trees.roots[:4])
+def test_attributions_are_mean_gains_over_all_feature_orders(spark, forest, n_rows):
+    trees = read_nodes(spark, forest)
     rows = np.random.default_rng(n_rows).normal(size=(n_rows, 4))
     expected = np.zeros(4)
     for order in permutations(range(4)):
@@ -158,7 +149,7 @@ def test_attributions_are_mean_gains_over_all_feature_orders(forest, n_rows):
             for n in range(5)
         ]
         expected[list(order)] += np.diff(scores) / 24
-    np.testing.assert_allclose(LeafPaths.of(trees).attributions(rows)[-1], expected, atol=1e-12)
+    np.testing.assert_allclose(attributions(trees, rows)[-1], expected, atol=1e-12)
 
 
 def test_attributions_add_up_to_the_score_and_find_the_noise(forest, unseen):

@@ -8,9 +8,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from lowtide.functions.feature_names import SERVING_FEATURES
-from lowtide.models.classifiers import ForestSettings
+from lowtide.models.classifiers import ForestSettings, fit_forest
 from lowtide.models.registry import DEFAULT_MODEL_NAME, ModelRegistry
-from lowtide.models.validation import grow_forest
 from lowtide.operators.matrix import FeatureMatrix
 from lowtide.plans.definitions import definition
 from lowtide.plans.features.jobs import read_archive
@@ -110,7 +109,7 @@ def test_the_history_is_restated_and_survives_a_stopped_merge(
 
 
 def test_scores_and_answers_follow_the_service(spark, odd_source, tmp_path, workspace):
-    model = grow_forest(read_archive(spark, odd_source, SERVING_FEATURES), ForestSettings(10, 4))
+    model = fit_forest(read_archive(spark, odd_source, SERVING_FEATURES), ForestSettings(10, 4))
     ModelRegistry(workspace).save(DEFAULT_MODEL_NAME, model)
     lines = odd_bank.tables()["scoring_lines"]
     for number, delivery in enumerate([lines[60:], lines[:120]]):
