@@ -107,11 +107,9 @@ def _pair_list(matrix: FeatureMatrix) -> DataFrame:
 
 def _typical_values(matrix: FeatureMatrix) -> np.ndarray:
     """A rough median of each feature. Sums about it keep their digits in spite of outliers."""
-    medians = ", ".join(
-        f"coalesce(percentile_approx(features[{at}], 0.5, 20), 0d)"
-        for at in range(len(matrix.names))
-    )
-    return np.array(matrix.frame.agg(F.count("*"), F.expr(f"array({medians})")).first()[1], float)
+    medians = matrix.to_long().groupBy("position").agg(F.percentile_approx("value", 0.5, 20))
+    found = dict(medians.collect())
+    return np.array([found.get(position) or 0.0 for position in range(len(matrix.names))])
 
 
 def _pair_sums(typical: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

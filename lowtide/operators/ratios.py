@@ -6,11 +6,10 @@ import random
 from collections.abc import Sequence
 from itertools import islice, permutations
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lowtide.config import SEED
-from lowtide.operators.column_statistics import column_statistics
-from lowtide.operators.matrix import FeatureMatrix
 
 # Kurtoses that agree to this many decimals rank as equal, so rounding noise cannot reorder them.
 _KURTOSIS_DECIMALS = 6
@@ -29,13 +28,13 @@ def random_pairs(names: Sequence[str], n_pairs: int, seed: int = SEED) -> list[t
     return [(names[first], names[second + (second >= first)]) for first, second in places]
 
 
-def flattest_pairs(matrix: FeatureMatrix, n_pairs: int) -> list[tuple[str, str]]:
-    """The first ordered pairs when features are ranked by ascending kurtosis.
+def flattest_pairs(statistics: DataFrame, n_pairs: int) -> list[tuple[str, str]]:
+    """The first ordered pairs when features are ranked by the kurtosis in their ``statistics``.
 
     Flat distributions have few outliers to blow a ratio up. With more features than pairs, all
     pairs share the flattest feature as their numerator.
     """
     kurtosis = F.round("excess_kurtosis", _KURTOSIS_DECIMALS)
-    by_name = dict(column_statistics(matrix).select("feature_name", kurtosis).collect())
-    ranked = sorted(matrix.names, key=lambda name: (by_name[name] is None, by_name[name] or 0.0))
+    rows = statistics.select(F.isnull(kurtosis), F.zeroifnull(kurtosis), "position", "feature_name")
+    ranked = [row.feature_name for row in sorted(rows.collect())]
     return list(islice(permutations(ranked, 2), n_pairs))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lowtide.config import SelectionLimits
-from lowtide.functions.feature_names import RollingFeature, feature_grid
+from lowtide.functions.feature_names import RollingFeature, feature_grid, ratio_name
 from lowtide.operators.column_statistics import (
     column_statistics,
     feature_list,
@@ -117,9 +117,8 @@ def by_stepwise_vif(matrix: FeatureMatrix, limit: float) -> DataFrame:
     return small_table(matrix.frame.sparkSession, report, schema)
 
 
-def single_feature_filters(matrix: FeatureMatrix, limits: SelectionLimits) -> dict[str, Filter]:
-    """The three filters that judge a feature by itself. They share one pass over the matrix."""
-    statistics = small_copy(column_statistics(matrix))
+def single_feature_filters(statistics: DataFrame, limits: SelectionLimits) -> dict[str, Filter]:
+    """The three filters that judge a feature by its own column statistics."""
     return {
         "missing_rate": lambda _: by_missing_rate(statistics, limits.max_missing_rate),
         "cov": lambda _: by_variation(statistics, limits.min_variation),
@@ -151,7 +150,8 @@ def select_statistically(
     matrix: FeatureMatrix, limits: SelectionLimits = SelectionLimits()
 ) -> Selection:
     """Run all five filters. The cheap ones go first, and what they leave is stored."""
-    cheap = apply_filters(matrix, single_feature_filters(matrix, limits))
+    statistics = small_copy(column_statistics(matrix))
+    cheap = apply_filters(matrix, single_feature_filters(statistics, limits))
     costly = apply_filters(cheap.survivors.staged(), redundancy_filters(limits))
     return Selection(costly.survivors, cheap.dropped_by | costly.dropped_by)
 
@@ -162,7 +162,15 @@ def engineer_features(
     n_ratios: int = 1000,
     limits: SelectionLimits = SelectionLimits(),
 ) -> FeatureMatrix:
-    """From training history to model input: rolling grid, ratios, five filters and imputation."""
+    """From training history to model input: rolling grid, ratios, five filters and imputation.
+
+    Every feature is measured once, and only the ratios that pass the cheap filters are stored.
+    """
     basic = rolling_features(history, feature_grid() if grid is None else grid)
-    extended = basic.with_ratios(flattest_pairs(basic, n_ratios))
-    return select_statistically(extended, limits).survivors.imputed()
+    statistics = small_copy(column_statistics(basic))
+    pairs = flattest_pairs(statistics, n_ratios)
+    statistics = statistics.unionByName(small_copy(column_statistics(basic.ratios(pairs))))
+    cheap = apply_filters(basic.with_ratios(pairs), single_feature_filters(statistics, limits))
+    kept_pairs = [pair for pair in pairs if ratio_name(*pair) not in cheap.dropped_by]
+    candidates = basic.with_ratios(kept_pairs).select(cheap.survivors.names).staged()
+    return apply_filters(candidates, redundancy_filters(limits)).survivors.imputed()

@@ -106,7 +106,8 @@ def ratio_features_kurtosis(
 ) -> DataFrame:
     """Ratios of the archive's flattest features; their names go to the ``ratio_names`` document."""
     archive = read_archive(spark, source)
-    derived = archive.transform(use_all_cores).ratios(ratios.flattest_pairs(archive, n_ratios))
+    pairs = ratios.flattest_pairs(column_statistics(archive), n_ratios)
+    derived = archive.transform(use_all_cores).ratios(pairs)
     (workspace or Workspace.new(spark)).write_document("ratio_names", derived.names)
     return derived.frame.select("account_id", F.col("features").alias("ratios"))
 
