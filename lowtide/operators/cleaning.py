@@ -107,17 +107,21 @@ def clients(raw: DataFrame) -> DataFrame:
 
 
 class Extract(NamedTuple):
-    """How an extract is cleaned, what its cleaned table is called and which column dates it."""
+    """How an extract is cleaned, what its cleaned table is called and which column dates it.
+
+    The values of ``private_columns`` must not be written anywhere.
+    """
 
     table: str
     clean: Callable[[DataFrame], DataFrame]
     date_column: str | None = None
+    private_columns: tuple[str, ...] = ()
 
 
 EXTRACTS = {
     "bank_account": Extract("accounts", accounts, "account_creation_date"),
     "bank_card": Extract("cards", cards, "card_issued_date"),
-    "bank_client": Extract("clients", clients),
+    "bank_client": Extract("clients", clients, private_columns=("birth_number",)),
     "bank_disp": Extract("dispositions", dispositions),
     "bank_district": Extract("districts", districts),
     "bank_loan": Extract("loans", loans, "loan_date"),

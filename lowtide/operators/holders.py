@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lowtide.functions.dates import is_past, period
-from lowtide.sources.scratch import stage
+from lowtide.operators.salting import Salting
 
 # Statuses of loans that have run their course.
 FINAL_LOAN_STATUSES = ("defaulted", "paid_no_arrears")
@@ -44,26 +44,24 @@ def dispositions_by_period(
 def holder_transactions(
     transactions: DataFrame, dispositions: DataFrame, accounts: DataFrame, snapshot_date: date
 ) -> DataFrame:
-    """Each past transaction of a past account, once for every client who may use the account."""
-    holders = dispositions_by_period(dispositions, accounts, snapshot_date)
-    # Adaptive execution splits a very large account only in a join whose two sides both come
-    # straight from a shuffle, so the join that makes the holders is finished first.
-    holders = stage(holders.where(F.col("period") == "past"))
-    return (
-        transactions.where(is_past("transaction_date", snapshot_date))
-        .join(holders, "account_id")
-        .select(
-            "trans_id",
-            "disp_id",
-            "account_id",
-            "client_id",
-            "disp_type",
-            "transaction_date",
-            "transaction_type",
-            "transaction_amount",
-            "district_id",
-            "account_creation_date",
-        )
+    """Each past transaction of a past account, once for every client who may use the account.
+
+    Copies of a transaction count once.
+    """
+    holders = dispositions_by_period(dispositions, accounts, snapshot_date).where("period = 'past'")
+    details = ("transaction_date", "transaction_type", "transaction_amount")
+    past = transactions.where(is_past("transaction_date", snapshot_date))
+    distinct = past.select("trans_id", "account_id", *details).distinct()
+    joined = Salting.fit(transactions, "account_id").join(distinct, holders, "trans_id")
+    return joined.select(
+        "trans_id",
+        "disp_id",
+        "account_id",
+        "client_id",
+        "disp_type",
+        *details,
+        "district_id",
+        "account_creation_date",
     )
 
 

@@ -11,6 +11,7 @@ from lowtide.config import DistressRules
 from lowtide.functions.dates import date_literal
 from lowtide.operators.balance import clip, expand
 from lowtide.operators.distress import FlaggedHistory
+from lowtide.operators.salting import Salting
 from lowtide.operators.scans import running
 
 # The history that features may be computed from. The other columns would give the label away.
@@ -117,13 +118,10 @@ def training_windows(accounts: DataFrame, incidents: DataFrame) -> DataFrame:
 
 
 def rows_in_windows(flagged_rows: DataFrame, windows: DataFrame) -> DataFrame:
-    """The stored flagged rows that lie in their account's window, with its district.
-
-    Hand in stored windows: both sides then come straight from a shuffle, which lets adaptive
-    execution split the partition of a very large account.
-    """
+    """The stored flagged rows that lie in their account's window, with its district."""
     return (
-        flagged_rows.join(windows, "account_id")
+        Salting.fit(flagged_rows, "account_id")
+        .join(flagged_rows, windows, "row_no")
         .where(F.col("balance_date").between(F.col("t0"), F.col("t1")))
         .select(*flagged_rows.columns, "district_id")
     )

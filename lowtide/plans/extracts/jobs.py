@@ -16,7 +16,7 @@ from lowtide.operators import cleaning, holders
 from lowtide.operators.cleaning import EXTRACTS
 from lowtide.sources import delimited, files
 from lowtide.sources.inputs import EXTRACT_SCHEMAS, read_input
-from lowtide.sources.scratch import scratch_path, small_table
+from lowtide.sources.scratch import scratch_path, small_table, stage
 from lowtide.sources.workspace import Layer, Workspace, publish
 
 log = logging.getLogger(__name__)
@@ -99,13 +99,13 @@ def ingest_extracts(
         extract, path = EXTRACTS[name], delimited.dataset_path(spark, source, name)
         raw = delimited.read_delimited(spark, path, EXTRACT_SCHEMAS[name], separator=";")
         # Landing the extract as Parquet parses each file once, with every header field checked.
-        landed = workspace.table(Layer.RAW, name)
-        rows_read = landed.replace(raw).num_rows
+        # A dropped column would escape that check, so private ones are reduced to a flag.
+        landed = stage(raw.withColumns({one: F.isnull(one) for one in extract.private_columns}))
         is_undated = F.isnull(extract.date_column) if extract.date_column else F.lit(False)
         dates = Observation()
-        cleaned = extract.clean(landed.read()).observe(dates, F.count_if(is_undated).alias("bad"))
+        cleaned = extract.clean(landed).observe(dates, F.count_if(is_undated).alias("bad"))
         written = workspace.table(Layer.ELABORATION, extract.table).replace(cleaned)
-        return name, rows_read, written.num_rows, dates.get["bad"]
+        return name, landed.count(), written.num_rows, dates.get["bad"]
 
     schema = "table_name string, rows_read bigint, rows_written bigint, bad_dates bigint"
     return small_table(spark, side_by_side(spark, ingest, EXTRACTS), schema)
@@ -189,9 +189,8 @@ def holder_transactions(
     spark: SparkSession, source: str, snapshot_date: date = SNAPSHOT_DATE
 ) -> DataFrame:
     """Past transactions, once for every client who may use the account."""
-    columns = ("account_id", "transaction_date", "transaction_type", "transaction_amount")
     return holders.holder_transactions(
-        cleaning.transactions(read_input(spark, source, "bank_trans"), *columns),
+        cleaning.decode_transactions(read_input(spark, source, "bank_trans")),
         _cleaned(spark, source, "bank_disp"),
         _cleaned(spark, source, "bank_account"),
         snapshot_date,

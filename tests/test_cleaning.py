@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import logging
 from datetime import date, datetime, timedelta
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
@@ -44,12 +46,16 @@ def test_ingestion_keeps_every_value_and_can_be_repeated(spark, odd_source, work
     for name, n_read, n_written, n_undated in first:
         rows, extract = odd_bank.tables()[name], EXTRACTS[name]
         assert (n_read, n_written) == (len(rows), len(set(rows)))
-        landed = workspace.table(Layer.RAW, name).read()
-        assert_same_rows(landed, read_input(spark, odd_source, name))
+        loaded = read_delimited(spark, str(folder / f"{name}.asc"), EXTRACT_SCHEMAS[name], ";")
+        assert_same_rows(loaded, read_input(spark, odd_source, name))
         cleaned = run_sql(odd_source, definition(f"clean_{extract.table}"))
         assert_same_rows(workspace.table(Layer.ELABORATION, extract.table).read(), cleaned)
         assert n_undated == (cleaned[extract.date_column].null_count if extract.date_column else 0)
 
+    written = Path(workspace.root).rglob("*.parquet")
+    columns = {name for path in written for name in pq.read_schema(path).names}
+    assert "client_id" in columns and "birth_number" not in columns
+
 
 def test_a_header_that_does_not_match_the_schema_fails_the_read(spark, tmp_path):
     (tmp_path / "clients.csv").write_text("district_id;birth_number;client_id\n1;;2\n")
