@@ -24,7 +24,8 @@ PROFILE_FILE = "_profile.json"
 MAX_KEYED_FOLDERS = 16
 
 VERSION = "_version"
-_DELETED = "_deleted"
+DELETED = "_deleted"
+_MONTH = "_month"
 
 
 class SchemaMismatchError(ValueError):
@@ -70,6 +71,11 @@ class Table:
 
     spark: SparkSession
     path: str
+    month_column: str | None = None
+
+    def filed_by_month(self, date_column: str) -> Table:
+        """The same table, written with separate files per month, which a date filter then skips."""
+        return Table(self.spark, self.path, date_column)
 
     def folder(self, version: int) -> str:
         return files.join(self.path, f"v{version:08d}")
@@ -129,19 +135,30 @@ class Table:
         return self._write(frame, frame.schema, [], [], notes, partition_by)
 
     def append(self, frame: DataFrame, notes: Mapping[str, Any] | None = None) -> DataFrame:
-        """Add rows by column name, creating the table if absent; return the added rows."""
+        """Add rows by column name, creating the table if absent; return the added rows.
+
+        Earlier notes stay, as the rows do that they describe.
+        """
         current = self.profile()
         if current and current.key:
             raise ValueError(f"{self.path} is keyed by {current.key}; upsert into it instead")
         if current:
             frame = conform(frame, StructType.fromJson(current.schema))
+            notes = current.notes | dict(notes or {})
         kept = current.live_versions if current else []
         return self._scan([self._write(frame, frame.schema, kept, [], notes).version], frame.schema)
 
     def append_new(self, frame: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Append the rows whose key the table lacks, so that a retry adds nothing."""
+        """Append the rows whose key the table lacks, so that a retry adds nothing.
+
+        Only stored keys within the new rows' range are read, which are none if keys rise.
+        """
         if self.exists():
-            frame = frame.join(self.read().select(*key), list(key), "left_anti")
+            known = self.read().select(*key)
+            ranges = frame.agg(*[F.array(F.min(name), F.max(name)) for name in key]).first()
+            for name, (low, high) in zip(key, ranges):
+                known = known.where(F.col(name).between(low, high))
+            frame = frame.join(known, list(key), "left_anti")
         return self.append(frame)
 
     def upsert(
@@ -159,9 +176,9 @@ class Table:
         current = self.profile()
         schema = StructType.fromJson(current.schema) if current else changes.schema
         deleted = F.lit(False) if delete is None else F.coalesce(delete, F.lit(False))
-        changes = conform(changes, schema).withColumn(_DELETED, deleted)
+        changes = conform(changes, schema).withColumn(DELETED, deleted)
         if current is None:
-            self._write(changes.where(~F.col(_DELETED)).drop(_DELETED), schema, [], key, notes)
+            self._write(changes.where(~F.col(DELETED)).drop(DELETED), schema, [], key, notes)
         elif current.key != list(key) or len(current.live_versions) >= MAX_KEYED_FOLDERS:
             self._write(_overlay(self._read(current), changes, key), schema, [], key, notes)
         else:
@@ -190,7 +207,11 @@ class Table:
         version = max(self._started_versions(), default=0) + 1
         written = Observation()
         counted = frame.observe(written, F.count("*").alias("rows"))
-        counted.write.parquet(self.folder(version), partitionBy=list(partition_by) or None)
+        subfolders = list(partition_by)
+        if self.month_column:
+            counted = counted.withColumn(_MONTH, F.trunc(self.month_column, "month"))
+            subfolders.append(_MONTH)
+        counted.write.parquet(self.folder(version), partitionBy=subfolders or None)
         profile = Profile(
             version=version,
             num_rows=written.get["rows"],
@@ -207,25 +228,32 @@ class Table:
         )
         return profile
 
-    def _scan(self, versions: Sequence[int], schema: StructType) -> DataFrame:
-        rows = self.spark.read.schema(schema).parquet(*map(self.folder, versions))
+    def _scan(
+        self, versions: Sequence[int], schema: StructType, is_partitioned: bool = False
+    ) -> DataFrame:
+        reader = self.spark.read.schema(schema).option("recursiveFileLookup", not is_partitioned)
+        rows = reader.parquet(*map(self.folder, versions))
         return rows if rows.columns == schema.names else rows.select(*schema.names)
 
     def _read(self, profile: Profile) -> DataFrame:
         schema = StructType.fromJson(profile.schema)
         base, *later = profile.live_versions
         if not (profile.key and later):
-            return self._scan(profile.live_versions, schema)
-        change_schema = StructType(list(schema)).add(_DELETED, "boolean").add(VERSION, "integer")
-        values = [name for name in [*schema.names, _DELETED] if name not in profile.key]
+            return self._scan(profile.live_versions, schema, bool(profile.partition_by))
+        values = [name for name in [*schema.names, DELETED] if name not in profile.key]
         changes = (
-            self._scan(later, change_schema)
+            self._scan(later, change_schema(schema))
             .groupBy(*profile.key)
             .agg(*[F.max_by(name, VERSION).alias(name) for name in values])
         )
         return _overlay(self._scan([base], schema), changes, profile.key)
 
 
+def change_schema(schema: StructType) -> StructType:
+    """The columns in which a keyed table stores changes. Its first write lacks the last two."""
+    return StructType(list(schema)).add(DELETED, "boolean").add(VERSION, "integer")
+
+
 def _overlay(base: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
     untouched = base.join(changes.select(*key), list(key), "left_anti").select(*base.columns)
-    return untouched.unionByName(changes.where(~F.col(_DELETED)).drop(_DELETED))
+    return untouched.unionByName(changes.where(~F.col(DELETED)).drop(DELETED))

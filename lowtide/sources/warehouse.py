@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from typing import Any
@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from lowtide.functions.dates import date_literal
 from lowtide.session import shuffle_partitions
 from lowtide.sources import delimited, files
-from lowtide.sources.tables import Table, conform
+from lowtide.sources.tables import DELETED, VERSION, Table, change_schema, conform
 from lowtide.sources.workspace import Layer, Workspace
 
 
@@ -46,7 +46,8 @@ class Warehouse:
 
     def table_names(self) -> list[str]:
         listed = self.spark.sql(f"SHOW TABLES IN {_name(self.namespace)}").collect()
-        return sorted(row.tableName for row in listed if not row.isTemporary)
+        names = {row.tableName for row in listed if not row.isTemporary}
+        return sorted(names - set(map(_changes_of, names)))
 
     def register_delimited(
         self, name: str, path: str, schema: str | None = None, separator: str = ","
@@ -63,22 +64,28 @@ class Warehouse:
         )
 
     def register_stored(self, name: str, table: Table) -> None:
-        """Declare or replace a table over the current files of a layer table."""
+        """Declare or replace a table over the current files of a layer table, which stay as they are.
+
+        A keyed table with changes becomes a view that shows the latest write of each key.
+        """
         profile = table.profile()
-        if profile.key and len(profile.live_versions) > 1:
-            profile = table.replace(table.read(), profile.notes)
+        schema, wanted = StructType.fromJson(profile.schema).toNullable(), self.qualified(name)
         folders = [table.folder(version) for version in profile.live_versions]
         versions = ",".join(folder.rpartition("/")[2] for folder in folders)
         location = folders[0] if len(folders) == 1 else files.join(table.path, f"{{{versions}}}")
-        partitioned_by = ", ".join(map(_name, profile.partition_by))
         self.drop_table(name)
+        if not profile.key or len(folders) == 1:
+            self._declare(wanted, schema, location, profile.partition_by)
+            return
+        changes = self.qualified(_changes_of(name))
+        self._declare(changes, change_schema(schema), location)
         self.spark.sql(
-            f"CREATE TABLE {self.qualified(name)} ({StructType.fromJson(profile.schema).toDDL()}) "
-            f"USING parquet {partitioned_by and f'PARTITIONED BY ({partitioned_by})'} "
-            f"LOCATION {_text(location)}"
+            f"""CREATE VIEW {wanted} AS SELECT {_names(schema.names)} FROM (
+                SELECT *, row_number() OVER (
+                    PARTITION BY {_names(profile.key)} ORDER BY {VERSION} DESC NULLS LAST
+                ) AS _age FROM {changes}
+            ) WHERE _age = 1 AND {DELETED} IS NOT TRUE"""
         )
-        if partitioned_by:
-            self.spark.catalog.recoverPartitions(self.qualified(name))
 
     def register_layers(self, workspace: Workspace) -> dict[str, Layer]:
         """Register every data set in the layer folders under its name; return where each lies.
@@ -102,9 +109,14 @@ class Warehouse:
         catalog = self.spark.catalog
         if not catalog.tableExists(self.qualified(name)):
             return
-        if catalog.getTable(self.qualified(name)).tableType != "EXTERNAL":
+        kind = catalog.getTable(self.qualified(name)).tableType
+        if kind == "VIEW":
+            self.spark.sql(f"DROP VIEW {self.qualified(name)}")
+            self.drop_table(_changes_of(name))
+        elif kind == "EXTERNAL":
+            self.spark.sql(f"DROP TABLE {self.qualified(name)}")
+        else:
             raise ValueError(f"{self.qualified(name)} is not external; dropping it would lose data")
-        self.spark.sql(f"DROP TABLE {self.qualified(name)}")
 
     def drop_tables(self) -> None:
         for name in self.table_names():
@@ -115,6 +127,18 @@ class Warehouse:
         self.drop_tables()
         self.spark.sql(f"DROP DATABASE {_name(self.namespace)} RESTRICT")
 
+    def _declare(
+        self, table: str, schema: StructType, location: str, partition_by: Sequence[str] = ()
+    ) -> None:
+        partitioned = f"PARTITIONED BY ({_names(partition_by)})"
+        layout = partitioned if partition_by else "OPTIONS (recursiveFileLookup true)"
+        self.spark.sql(
+            f"CREATE TABLE {table} ({schema.toDDL()}) USING parquet {layout} "
+            f"LOCATION {_text(location)}"
+        )
+        if partition_by:
+            self.spark.catalog.recoverPartitions(table)
+
 
 @dataclass(frozen=True)
 class DailyTable:
@@ -161,5 +185,14 @@ def _name(identifier: str) -> str:
     return "`" + identifier.replace("`", "``") + "`"
 
 
+def _names(identifiers: Sequence[str]) -> str:
+    return ", ".join(map(_name, identifiers))
+
+
+def _changes_of(name: str) -> str:
+    """The table of all writes that lies under the view of a keyed table."""
+    return f"{name}__changes"
+
+
 def _text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -9,10 +9,12 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from lowtide.operators import cleaning
 from lowtide.plans.definitions import definition
 from lowtide.plans.warehouse import jobs
 from lowtide.sources import files, scratch, tables
 from lowtide.sources.delimited import write_delimited
+from lowtide.sources.inputs import read_input
 from lowtide.sources.scratch import small_table
 from lowtide.sources.tables import SchemaMismatchError
 from lowtide.sources.warehouse import (
@@ -22,7 +24,7 @@ from lowtide.sources.warehouse import (
     run_stored_query,
 )
 from lowtide.sources.workspace import Layer
-from tests.helpers import plan_of, run_sql
+from tests.helpers import assert_same_rows, plan_of, run_sql
 
 
 @pytest.fixture
@@ -106,14 +108,39 @@ def test_layers_are_registered_in_place_and_dropping_leaves_the_files(workspace,
     assert sorted(Path(workspace.root).glob("0*/**/*")) == before
 
 
-def test_a_registered_keyed_table_shows_its_latest_rows(workspace, table, rows):
-    table.upsert(rows((1, "a"), (2, "b")), ["id"])
-    table.upsert(rows((2, "c")), ["id"])
-    warehouse = Warehouse.of(workspace)
-    warehouse.register_layers(workspace)
+def test_registering_a_keyed_table_shows_its_latest_rows_and_writes_nothing(workspace, table, rows):
+    table.upsert(rows((1, "a"), (2, "b"), (3, "gone")), ["id"])
+    table.upsert(rows((2, "c"), (3, None)), ["id"], delete=F.isnull("note"))
+    warehouse, before = Warehouse.of(workspace), sorted(Path(table.path).rglob("*"))
+    for _ in range(2):
+        warehouse.register_layers(workspace)
     assert content(warehouse.table("notes")) == [(1, "a"), (2, "c")]
+    assert warehouse.table_names() == ["notes"]
+    assert sorted(Path(table.path).rglob("*")) == before and table.profile().key == ["id"]
+
     table.upsert(rows((1, "d")), ["id"])
-    assert content(table.read()) == [(1, "d"), (2, "c")]
+    assert content(table.read()) == [(1, "d"), (2, "c")] and table.profile().num_rows == 1
+    warehouse.drop()
+
+
+def test_raw_files_and_an_extended_table_are_totalled(spark, odd_source, tmp_path):
+    raw = read_input(spark, odd_source, "bank_trans")
+    write_delimited(raw, str(tmp_path / "raw"))
+    by_purpose = """
+        SELECT k_symbol, count(*) AS n_rows, count(amount) AS n_amounts,
+            coalesce(sum(amount), 0)::DECIMAL(18, 2) AS total_amount
+        FROM bank_trans GROUP BY ALL"""
+    totals = jobs.raw_purpose_totals(spark, str(tmp_path / "raw"))
+    assert_same_rows(totals, run_sql(odd_source, by_purpose))
+
+    by_type = """
+        SELECT transaction_type, count(*) AS n_rows,
+            count(*) FILTER ((transaction_date < '1997-01-01') IS NOT TRUE) AS n_appended,
+            coalesce(sum(transaction_amount), 0)::DECIMAL(18, 2) AS total_amount,
+            min(transaction_date) AS first_date, max(transaction_date) AS last_date
+        FROM clean_transactions GROUP BY ALL"""
+    totals = jobs.transaction_type_totals(cleaning.transactions(raw))
+    assert_same_rows(totals, run_sql(odd_source, definition("clean_transactions", by_type)))
 
 
 def test_exported_layers_are_profiled_from_their_files(spark, small_source):
