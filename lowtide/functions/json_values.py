@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+import uuid
+
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from lowtide.functions.arrays import let
@@ -11,7 +13,21 @@ from lowtide.functions.numeric import finite
 # The grammar of a number in JSON (RFC 8259).
 _NUMBER_PATTERN = r"\A-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
-_END_MARK = "end of payload"
+# No payload can guess the mark, and so none can pass for complete by ending in it.
+_END_MARK = f"end{uuid.uuid4().hex}"
+
+# Spark reads the number -0 as the integer 0, which would pass for an account id.
+_NEGATIVE_ZERO = r"-0(?<![eE]-0)(?=[\s,\]}])"
+
+
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Let :func:`parse_complete` read objects that repeat a key, as JSON permits."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", True)
+
+
+def _in_list_before(text: Column, last_item: str) -> Column:
+    signed = F.regexp_replace(text, _NEGATIVE_ZERO, "-0.0")
+    return F.concat(F.lit("["), signed, F.lit(f",{last_item}]"))
 
 
 def parse_complete(text: Column) -> Column:
@@ -20,7 +36,7 @@ def parse_complete(text: Column) -> Column:
     Spark's parser stops after the first value. Putting the text in a list before a mark makes
     it fail on whatever trails that value.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+    wrapped = F.try_parse_json(_in_list_before(text, f'"{_END_MARK}"'))
 
     def unwrap(items: Column) -> Column:
         is_complete = F.try_variant_get(items, "$[1]", "string") == _END_MARK
@@ -34,7 +50,7 @@ def parse_object(text: Column, schema: str) -> Column:
 
     A member that does not have its declared type is null.
     """
-    wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":true}}]'))
+    wrapped = _in_list_before(text, f'{{"{_END_MARK}":true}}')
     strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
     items = F.from_json(wrapped, f"array<struct<{schema}, `{_END_MARK}` boolean>>", strict)
     return let(items, lambda both: F.when(F.get(both, 1)[_END_MARK], F.get(both, 0)))

@@ -92,6 +92,10 @@ class BalanceHistory:
         spans = scan.split(heads.select(*BALANCE_COLUMNS))
         return cls(spans.select(*BALANCE_COLUMNS, n_rows.alias("n_rows"), SLICE), scan)
 
+    def staged(self) -> BalanceHistory:
+        """The same history, computed once for several readers."""
+        return replace(self, spans=stage(self.spans.drop(*split_flow())).withColumns(split_flow()))
+
     def rows(self) -> DataFrame:
         """One row per booking and per quiet day."""
         return expand(self.spans).select(*BALANCE_COLUMNS)
@@ -244,6 +248,16 @@ def replay_bookings(
     )
 
 
+def replay_from(openings: DataFrame, bookings: DataFrame, calendar: Calendar) -> BalanceHistory:
+    """Replay accounts as if they began at zero on the ``start_date`` in ``openings``.
+
+    Every span gets the columns of its opening, which must include the true creation date.
+    """
+    reopened = openings.select("account_id", F.col("start_date").alias("account_creation_date"))
+    tail = replay_bookings(bookings, reopened, calendar, keep_idle=True)
+    return replace(tail, spans=tail.scan.join(tail.spans.drop("account_creation_date"), openings))
+
+
 def reconcile(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
     """How many :func:`signed_transactions` a history counts, and why it leaves out the others.
 

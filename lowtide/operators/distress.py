@@ -98,6 +98,17 @@ def _advance_flags(spans: DataFrame) -> DataFrame:
     ).drop("step")
 
 
+def first_distress() -> list[Column]:
+    """Aggregates over flagged spans: the date, balance and streak of the first distressed row."""
+    step = F.col("distress_step")
+    distressed_row = F.col("row_no") + step
+    return [
+        F.min(F.date_add("balance_date", step)).alias("distress_date"),
+        F.min_by("end_of_day_balance", distressed_row).alias("distress_balance"),
+        F.min_by(F.col("low_balance_streak") + step, distressed_row).alias("distress_streak"),
+    ]
+
+
 @dataclass(frozen=True)
 class FlaggedHistory:
     """Spans with the usage, seniority and streak of their first row.
@@ -118,17 +129,13 @@ class FlaggedHistory:
 
     def summarise_accounts(self) -> DataFrame:
         """Per account: its first day, streak count, whether it became primary, first distress."""
-        step = F.col("distress_step")
-        distressed_row = F.col("row_no") + step
         last_seniority = F.col("days_since_account_creation") + F.col("n_rows") - 1
         became_primary = is_primary(F.col("n_transactions"), last_seniority, self.rules)
         return self.spans.groupBy("account_id").agg(
             F.min("balance_date").alias("first_date"),
             F.max("streak_no").alias("n_streaks"),
             F.bool_or(became_primary).alias("is_primary"),
-            F.min(F.date_add("balance_date", step)).alias("distress_date"),
-            F.min_by("end_of_day_balance", distressed_row).alias("distress_balance"),
-            F.min_by(F.col("low_balance_streak") + step, distressed_row).alias("distress_streak"),
+            *first_distress(),
         )
 
     @cached_property
@@ -167,11 +174,19 @@ class FlaggedHistory:
 
 
 def flag_distress(
-    history: BalanceHistory, rules: DistressRules = DistressRules()
+    history: BalanceHistory,
+    rules: DistressRules = DistressRules(),
+    moves_before: Column | int = 0,
+    streak_before: Column | int = 0,
 ) -> FlaggedHistory:
-    """Follow usage and streaks through a history, without a further shuffle or sort."""
+    """Follow usage and streaks through a history, without a further shuffle or sort.
+
+    For a history that continues an earlier one, pass the bookings that moved money and the low
+    rows that came before its first row.
+    """
     floor = rules.balance_floor
-    starts = _starts_streak(floor)
+    starts, start = _starts_streak(floor), F.col("streak_start")
+    start = F.when(start == 0, -streak_before).otherwise(start)
     spans = history.scan.accumulate(
         history.spans,
         sums={
@@ -182,8 +197,8 @@ def flag_distress(
         maxima={"streak_start": F.when(starts, F.col("row_no"))},
     ).withColumns(
         {
-            "n_transactions": usage(F.col("n_moving")),
-            "low_balance_streak": _low_streak(F.col("streak_start"), floor),
+            "n_transactions": usage(F.col("n_moving") + moves_before),
+            "low_balance_streak": _low_streak(start, floor),
         }
     )
     spans = spans.drop("n_moving", "streak_start", "booking_date", "booking_id")
@@ -248,30 +263,13 @@ def stress_test(
     return portfolio.agg(F.array(*scenarios).alias("scenarios")).select(F.inline("scenarios"))
 
 
-def account_totals(bookings: DataFrame, accounts: DataFrame) -> DataFrame:
-    """What distinct bookings since its creation add to each account's state."""
-    # Summing per day first leaves the join at most one row per account and calendar day.
-    days = bookings.groupBy("account_id", "booking_date").agg(
-        F.sum("flow").alias("flow"), F.count_if(F.col("flow") != 0).alias("n_moving")
-    )
-    return (
-        days.join(accounts, "account_id")
-        .where(F.col("booking_date") >= F.col("account_creation_date"))
-        .groupBy("account_id", "account_creation_date")
-        .agg(
-            F.sum("flow").cast(MONEY).alias("current_balance"),
-            F.max("booking_date").alias("last_booking_date"),
-            F.sum("n_moving").alias("n_moving_bookings"),
-        )
-    )
-
-
-def account_states(totals: DataFrame, rules: DistressRules = DistressRules()) -> DataFrame:
-    """Each account's balance and status from any number of its :func:`account_totals` rows."""
-    merged = totals.groupBy("account_id", "account_creation_date").agg(
-        F.sum("current_balance").cast(MONEY).alias("current_balance"),
-        F.max("last_booking_date").alias("last_booking_date"),
-        F.sum("n_moving_bookings").alias("n_moving_bookings"),
+def account_states(bookings: DataFrame, rules: DistressRules = DistressRules()) -> DataFrame:
+    """Balance and status from distinct bookings with their account's creation; works on streams."""
+    counted = bookings.where(F.col("booking_date") >= F.col("account_creation_date"))
+    merged = counted.groupBy("account_id", "account_creation_date").agg(
+        F.sum("flow").cast(MONEY).alias("current_balance"),
+        F.max("booking_date").alias("last_booking_date"),
+        F.count_if(F.col("flow") != 0).alias("n_moving_bookings"),
     )
     n_transactions = usage(F.col("n_moving_bookings"))
     seniority = F.datediff("last_booking_date", "account_creation_date")

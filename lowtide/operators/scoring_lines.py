@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from lowtide.functions.json_values import (
     account_number,
+    allow_repeated_keys,
     digits_only,
     elements,
     finite_number,
@@ -65,16 +66,12 @@ def format_results(scored: DataFrame) -> DataFrame:
 
 
 def latest_scores(results: DataFrame) -> DataFrame:
-    """Each account's latest valid result and its number of results.
-
-    Rows that already have ``n_scores`` count that often, so outputs can be merged again.
-    """
-    weight = F.col("n_scores") if "n_scores" in results.columns else F.lit(1)
+    """Each account's latest valid result and its number of results."""
     columns = ("line_id", "batch_name", "written_at", *PROBABILITIES)
     latest = F.max_by(F.struct(*columns), F.struct("written_at", "line_id"))
     return (
         results.groupBy("account_id")
-        .agg(latest.alias("latest"), F.sum(weight).alias("n_scores"))
+        .agg(latest.alias("latest"), F.count("*").alias("n_scores"))
         .select("account_id", "latest.*", "n_scores")
     )
 
@@ -91,18 +88,21 @@ def rank_accounts(latest: DataFrame, accounts: DataFrame) -> DataFrame:
     return ranked.withColumn("district_rank", F.when(has_district, F.col("district_rank")))
 
 
-def align_requests(lines: DataFrame, feature_names: Sequence[str]) -> DataFrame:
+def align_requests(
+    lines: DataFrame, feature_names: Sequence[str], keep: Sequence[str] = ("line_id",)
+) -> DataFrame:
     """One row per instance, with its values in the order of ``feature_names``.
 
     An instance lists the features, with or without an account id before them, or is an object
     keyed by feature name. A line without a list of instances gives one invalid row whose
-    ``instance_no`` is null.
+    ``instance_no`` is null. Of a repeated key, the last value counts.
     """
+    allow_repeated_keys(lines.sparkSession)
     requests = _with_document(lines, parse_complete(F.col("payload"))).select(
-        "line_id", elements(member(F.col("document"), "$.instances")).alias("instances")
+        *keep, elements(member(F.col("document"), "$.instances")).alias("instances")
     )
     instances = requests.where(~F.array_size("instances").eqNullSafe(0)).select(
-        "line_id", F.posexplode_outer("instances").alias("position", "instance")
+        *keep, F.posexplode_outer("instances").alias("position", "instance")
     )
 
     width, instance, listed = len(feature_names), F.col("instance"), F.col("listed")
@@ -124,7 +124,7 @@ def align_requests(lines: DataFrame, feature_names: Sequence[str]) -> DataFrame:
         "values", "features", lambda raw, number: number.isNotNull() | F.is_variant_null(raw)
     )
     return instances.withColumn("is_valid", F.forall(readable, lambda ok: ok)).select(
-        "line_id",
+        *keep,
         (F.col("position") + 1).alias("instance_no"),
         "is_valid",
         F.when(F.col("is_valid"), account_number(F.col("identifier"))).alias("account_id"),

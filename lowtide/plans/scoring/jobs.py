@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,9 +19,10 @@ from lowtide.plans.features.jobs import read_archive
 from lowtide.plans.portfolio import Portfolio
 from lowtide.sources import files
 from lowtide.sources.inputs import input_path, read_input
-from lowtide.sources.scratch import stage
-from lowtide.sources.shards import read_shards
+from lowtide.sources.scratch import small_table, stage
+from lowtide.sources.shards import stream_shards
 from lowtide.sources.workspace import Layer, Workspace, publish
+from lowtide.streaming.deliveries import Inbox, MicroBatch, start_stream
 
 SERVING_FOREST = ForestSettings(n_estimators=50, max_depth=7)
 
@@ -109,20 +111,24 @@ def load_result_shards(
 ) -> DataFrame:
     """Append the predictions in the service's own JSON-lines files; return all loaded from them.
 
-    ``source`` has one folder per finished batch. Batches that are already in the predictions
-    table are not read again. Invalid lines are set aside.
+    ``source`` has one folder per batch, in which shards must appear whole. Each file is loaded
+    exactly once, however late it comes. Invalid lines are set aside.
     """
     workspace = workspace or Workspace.new(spark)
     predictions = workspace.table(*PREDICTIONS)
-    batches = new_batches = files.list_names(spark, source)
-    if predictions.exists():
-        loaded = {name for (name,) in predictions.read().select("batch_name").distinct().collect()}
-        new_batches = [name for name in batches if name not in loaded]
-    results = stage(scoring_lines.parse_results(read_shards(spark, source, new_batches, "results")))
-    rejected = results.where(~F.col("is_valid")).select("batch_name", "payload")
-    workspace.table(Layer.OUTPUT, "rejected_shard_lines").append_new(rejected, ["batch_name"])
-    predictions.append(_as_predictions(results.where("is_valid")))
-    from_source = predictions.read().where(F.col("batch_name").isin(batches))
+    results = scoring_lines.parse_results(stream_shards(spark, source, "results"))
+
+    def handle(batch: MicroBatch) -> None:
+        rejected = batch.rows.where(~F.col("is_valid")).select("batch_name", "payload")
+        batch.append(workspace.table(Layer.OUTPUT, "rejected_shard_lines"), rejected)
+        batch.append(predictions, _as_predictions(batch.rows.where("is_valid")))
+
+    name = f"shards_{hashlib.sha1(files.join(source).encode()).hexdigest()[:12]}"
+    start_stream(results, Inbox(source), workspace, name, handle).awaitTermination()
+    if not predictions.exists():
+        predictions.append(_as_predictions(small_table(spark, [], results.schema.toDDL())))
+    batches = small_table(spark, zip(files.list_names(spark, source)), "batch_name string")
+    from_source = predictions.read().join(batches, "batch_name", "left_semi")
     return from_source.select("batch_name", "account_id", *PROBABILITIES)
 
 

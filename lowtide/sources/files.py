@@ -26,6 +26,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(target)
 
 
+def depth(spark: SparkSession, path: str) -> int:
+    """How many names lie between the root of its file system and the end of a path."""
+    file_system, target = _resolve(spark, path)
+    return file_system.makeQualified(target).depth()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless it is there."""
     file_system, target = _resolve(spark, path)

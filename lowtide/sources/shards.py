@@ -2,23 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lowtide.sources import files
-from lowtide.sources.scratch import small_table
 
 
-def read_shards(spark: SparkSession, folder: str, batches: Iterable[str], kind: str) -> DataFrame:
+def stream_shards(spark: SparkSession, folder: str, kind: str) -> DataFrame:
     """``batch_name, payload`` for each line of the files or subfolders with ``kind`` in their name.
 
+    A stream remembers each file that it has read, so a late one is read too, and none twice.
     Lines stay text, so that one which is cut off can be told from one with missing values.
     """
-    lines = small_table(spark, [], "batch_name string, payload string")
-    for batch in batches:
-        names = files.list_names(spark, files.join(folder, batch))
-        if paths := [files.join(folder, batch, name) for name in names if kind in name]:
-            lines = lines.union(spark.read.text(paths).select(F.lit(batch), "value"))
-    return lines
+    shards = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d").text(
+        files.join(folder, "*", f"*{kind}*")
+    )
+    names = F.split(F.regexp_replace("_metadata.file_path", r"^[^/]*(//[^/]*)?/", ""), "/")
+    escaped = F.replace(names[files.depth(spark, folder)], F.lit("+"), F.lit("%2B"))
+    return shards.select(F.url_decode(escaped).alias("batch_name"), F.col("value").alias("payload"))

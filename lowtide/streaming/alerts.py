@@ -4,6 +4,9 @@ An account can fall into distress by doing nothing, as quiet days lengthen its s
 revisiting every account whenever the calendar moves on, each has an *outlook*: the first day of
 distress if it never books again. A delivery recomputes the outlook of the accounts that it
 touches, and an alert is an outlook whose day the calendar has reached.
+
+The outlook also holds the balance, usage and streak at the account's last booking, from which
+later bookings go on. Only a back-dated booking sends an account back to the ledger.
 """
 
 from __future__ import annotations
@@ -16,9 +19,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lowtide.config import DistressRules
 from lowtide.functions.dates import date_literal
-from lowtide.operators.balance import Calendar, dated_accounts, replay_bookings
-from lowtide.operators.distress import flag_distress
-from lowtide.sources.scratch import stage
+from lowtide.operators.balance import MONEY, Calendar, dated_accounts, replay_from
+from lowtide.operators.distress import first_distress, flag_distress
+from lowtide.operators.salting import Salting
+from lowtide.sources.scratch import small_table, stage
 from lowtide.sources.tables import Table
 from lowtide.sources.workspace import Layer, Workspace
 from lowtide.streaming.deliveries import Inbox, MicroBatch, start_stream
@@ -28,6 +32,13 @@ LEDGER = (Layer.ELABORATION, "alert_ledger")
 OUTLOOK = (Layer.PROCESSING, "distress_outlook")
 ALERTS = (Layer.OUTPUT, "distress_alerts")
 
+# ``latest`` is null until the account has a booking that counts, ``alert`` while none is in sight.
+OUTLOOK_SCHEMA = f"""
+    account_id bigint,
+    n_moving bigint,
+    latest struct<booking_date date, trans_id bigint, balance {MONEY}, streak bigint>,
+    alert struct<alert_date date, end_of_day_balance {MONEY}, low_balance_streak bigint>"""
+
 _FAR_FUTURE = date(9999, 1, 1)
 
 
@@ -43,45 +54,93 @@ def raise_alerts(
         before = Calendar.from_notes(outlook.notes())
         calendar = before.extended_by(batch.rows)
         if not batch.is_in(outlook):
-            touched = _touched_accounts(accounts, batch.rows, before, calendar)
+            known = outlook.read() if outlook.exists() else _nobody(workspace)
+            openings = stage(_openings(accounts, known, batch.rows, before, calendar))
+            bookings = batch.rows.unionByName(_earlier_bookings(openings, ledger))
             outlook.upsert(
-                _outlook(touched, ledger.read(), calendar, rules),
+                _outlook(openings, bookings, calendar, rules),
                 ["account_id"],
-                delete=F.col("alert_date").isNull(),
-                notes={"batch_no": batch.number, **calendar.to_notes()},
+                notes=batch.notes | calendar.to_notes(),
             )
         is_due = F.col("alert_date") <= date_literal(calendar.last_day)
-        _publish_differences(outlook.read().where(is_due), alerts)
+        _publish_differences(outlook.read().select("account_id", "alert.*").where(is_due), alerts)
 
     return start_stream(new_bookings(inbox, workspace), inbox, workspace, "alerts", handle)
 
 
-def _touched_accounts(
-    accounts: DataFrame, bookings: DataFrame, before: Calendar, now: Calendar
-) -> DataFrame:
-    """Accounts with a new booking, and those that gain days as the calendar starts earlier."""
-    touched = bookings.select("account_id")
-    if before.first_day and now.first_day < before.first_day:
-        older = accounts.where(F.col("account_creation_date") < date_literal(before.first_day))
-        touched = touched.union(older.select("account_id"))
-    return stage(accounts.join(touched.distinct(), "account_id"))
+def _nobody(workspace: Workspace) -> DataFrame:
+    return small_table(workspace.spark, [], OUTLOOK_SCHEMA)
 
 
-def _outlook(
-    accounts: DataFrame, ledger: DataFrame, calendar: Calendar, rules: DistressRules
+def _openings(
+    accounts: DataFrame, known: DataFrame, bookings: DataFrame, before: Calendar, now: Calendar
 ) -> DataFrame:
-    """One row per account; ``alert_date`` is null if no distress has come or is coming."""
-    bookings = stage(ledger.join(accounts, "account_id", "left_semi"))
-    history = replay_bookings(bookings, accounts, calendar._replace(last_day=_FAR_FUTURE))
+    """Where each touched account goes on from, and whether it ``rewinds`` to its first day.
+
+    Touched are the accounts with a new booking, and those that gain days as the calendar starts
+    earlier.
+    """
+    earliest = F.min(F.struct("booking_date", "trans_id")).alias("earliest")
+    news = bookings.groupBy("account_id").agg(earliest)
+    starts_earlier = bool(before.first_day and now.first_day < before.first_day)
+    gains_days = (F.col("account_creation_date") < date_literal(before.first_day)) & starts_earlier
+    is_in_order = F.col("earliest") > F.struct("latest.booking_date", "latest.trans_id")
+    resumes = F.col("latest").isNotNull() & ~gains_days & is_in_order
+    # The booking to go on from is replayed as one that moves the whole balance.
+    moves_before = F.col("n_moving") - (F.col("latest.balance") != 0).cast("int")
+    is_settled = F.col("alert.alert_date") <= F.col("latest.booking_date")
     return (
-        flag_distress(history, rules)
-        .summarise_accounts()
+        accounts.join(news, "account_id", "left")
+        .join(known, "account_id", "left")
+        .where(F.col("earliest").isNotNull() | (gains_days & F.col("n_moving").isNotNull()))
         .select(
             "account_id",
-            F.col("distress_date").alias("alert_date"),
-            F.col("distress_balance").alias("end_of_day_balance"),
-            F.col("distress_streak").alias("low_balance_streak"),
+            "account_creation_date",
+            "n_moving",
+            (F.col("latest").isNotNull() & ~resumes).alias("rewinds"),
+            F.when(resumes, F.col("latest")).alias("resumed"),
+            F.when(resumes, moves_before).otherwise(0).alias("moves_before"),
+            F.when(resumes & is_settled, F.col("alert")).alias("settled_alert"),
         )
+        .withColumn("start_date", F.coalesce("resumed.booking_date", "account_creation_date"))
+    )
+
+
+def _earlier_bookings(openings: DataFrame, ledger: Table) -> DataFrame:
+    """One stand-in for the past of each resumed account, and all of that of the rewound ones."""
+    stand_ins = openings.where(F.col("resumed").isNotNull()).selectExpr(
+        "account_id", "resumed.booking_date", "resumed.trans_id", "resumed.balance AS flow"
+    )
+    rewound = openings.where("rewinds")
+    if rewound.isEmpty():
+        return stand_ins
+    earlier = ledger.read_appended(up_to_version=ledger.profile().version - 1)
+    salting = Salting.from_counts(rewound, "account_id", "n_moving")
+    return stand_ins.unionByName(stage(salting.join(earlier, rewound, "trans_id", "left_semi")))
+
+
+def _outlook(
+    openings: DataFrame, bookings: DataFrame, calendar: Calendar, rules: DistressRules
+) -> DataFrame:
+    history = replay_from(openings, bookings, calendar._replace(last_day=_FAR_FUTURE))
+    streak_before = F.greatest(F.col("resumed.streak") - 1, F.lit(0))
+    spans = flag_distress(history, rules, F.col("moves_before"), streak_before).spans
+    position = F.struct(
+        F.col("balance_date").alias("booking_date"),
+        "trans_id",
+        F.col("end_of_day_balance").alias("balance"),
+        F.col("low_balance_streak").alias("streak"),
+    )
+    day, balance, streak = first_distress()
+    alert = F.struct(
+        day.alias("alert_date"),
+        balance.alias("end_of_day_balance"),
+        streak.alias("low_balance_streak"),
+    )
+    return spans.groupBy("account_id").agg(
+        (F.max("moves_before") + F.count_if(F.col("daily_amount_flow") != 0)).alias("n_moving"),
+        F.max(F.when(F.col("trans_id").isNotNull(), position)).alias("latest"),
+        F.coalesce(F.max("settled_alert"), F.when(day.isNotNull(), alert)).alias("alert"),
     )
 
 

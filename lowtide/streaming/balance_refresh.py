@@ -4,6 +4,9 @@ Each account is restated from the first day that the delivery affects: its earli
 or else the day after the old end of the calendar. Earlier rows are neither computed nor written
 again. An account never loses rows, so replacing them by ``(account_id, row_no)`` also removes
 the quiet-day row that a late booking takes the place of.
+
+Ledger and history are filed by month and read through bounds on ids and dates, so a delivery
+opens only the months that it reaches back to.
 """
 
 from __future__ import annotations
@@ -15,12 +18,15 @@ from lowtide.config import ColumnMapping
 from lowtide.functions.dates import date_literal
 from lowtide.operators import balance
 from lowtide.operators.balance import MONEY, BalanceHistory, Calendar
+from lowtide.operators.salting import Salting
 from lowtide.sources.scratch import scratch_scope, stage
 from lowtide.sources.tables import VERSION
 from lowtide.sources.workspace import Layer, Workspace
 
 LEDGER = (Layer.ELABORATION, "balance_ledger")
 HISTORY = (Layer.ELABORATION, "eod_balance_incremental")
+# Accounts that booked before the calendar reached their opening, and get a history once it does.
+EARLY_BOOKERS = (Layer.ELABORATION, "balance_early_bookers")
 
 
 def merge_delivery(
@@ -34,8 +40,10 @@ def merge_delivery(
     New bookings first enter a ledger. The history notes how much of the ledger it reflects, so
     a repeated delivery changes nothing, and the next call completes a merge that was stopped.
     """
-    ledger, history = workspace.table(*LEDGER), workspace.table(*HISTORY)
-    ledger.append_new(balance.signed_bookings(transactions, mapping).distinct(), ["trans_id"])
+    ledger = workspace.table(*LEDGER).filed_by_month("booking_date")
+    history = workspace.table(*HISTORY).filed_by_month("balance_date")
+    delivered = balance.signed_bookings(transactions, mapping).distinct()
+    ledger.append_new(delivered, ["trans_id", "booking_date"])
     merged_version = history.notes().get("ledger_version", 0)
     pending = ledger.read_appended(after_version=merged_version)
     if history.exists() and pending.isEmpty():
@@ -44,9 +52,14 @@ def merge_delivery(
     before = Calendar.from_notes(history.notes())
     calendar = before.extended_by(pending)
     accounts = balance.dated_accounts(accounts, mapping)
+    unopened = accounts.where(F.col("account_creation_date") > date_literal(calendar.last_day))
+    early_bookers = workspace.table(*EARLY_BOOKERS)
+    booked = pending.select("account_id").distinct()
+    early_bookers.append_new(booked.join(unopened, "account_id", "left_semi"), ["account_id"])
     with scratch_scope(workspace.spark):
         if before.last_day:
-            restarts = stage(_restarts(accounts, history.read_writes(), pending, before, calendar))
+            news = pending.unionByName(early_bookers.read(), allowMissingColumns=True)
+            restarts = stage(_restarts(accounts, history.read_writes(), news, before, calendar))
             merged = ledger.read_appended(up_to_version=merged_version)
             replayed = stage(_bookings_to_replay(merged, restarts, before))
             openings = stage(_rewind(restarts, replayed, before))
@@ -61,11 +74,12 @@ def merge_delivery(
 
 
 def _restarts(
-    accounts: DataFrame, stored: DataFrame, pending: DataFrame, before: Calendar, now: Calendar
+    accounts: DataFrame, stored: DataFrame, news: DataFrame, before: Calendar, now: Calendar
 ) -> DataFrame:
     """Per account the ``start_date`` to restate from, and its closing figures if it ``resumes``.
 
-    An account starts afresh if it has no rows yet or gains days at the front of the calendar.
+    Only accounts with stored rows or with a line in ``news`` have a history. One starts afresh if
+    it has no rows yet or gains days at the front of the calendar.
     """
     closing = (
         stored.where(F.col("balance_date") == date_literal(before.last_day))
@@ -75,19 +89,21 @@ def _restarts(
             (F.max("row_no") + 1).alias("n_stored"),
         )
     )
-    earliest = pending.groupBy("account_id").agg(F.min("booking_date").alias("earliest"))
+    earliest = news.groupBy("account_id").agg(
+        F.min("booking_date").alias("earliest"), F.lit(True).alias("has_news")
+    )
     start = F.greatest("account_creation_date", date_literal(now.first_day))
     resumes = F.col("n_stored").isNotNull() & (start >= date_literal(before.first_day))
     first_affected = F.least("earliest", F.date_add(date_literal(before.last_day), 1))
     return (
         accounts.join(closing, "account_id", "left")
         .join(earliest, "account_id", "left")
+        .where("has_news OR n_stored IS NOT NULL")
         .select(
             "account_id",
             "account_creation_date",
             F.greatest(start, F.when(resumes, first_affected)).alias("start_date"),
             resumes.alias("resumes"),
-            F.col("earliest").isNotNull().alias("has_news"),
             "closing_balance",
             "n_stored",
         )
@@ -96,11 +112,13 @@ def _restarts(
 
 def _bookings_to_replay(merged: DataFrame, restarts: DataFrame, before: Calendar) -> DataFrame:
     """Earlier deliveries' bookings that fall into the restated part of their account."""
-    afresh = ~F.col("resumes")
-    rewound = restarts.where(afresh | (F.col("start_date") <= date_literal(before.last_day)))
+    goes_back = F.col("start_date") <= date_literal(before.last_day)
+    rewound = restarts.where(goes_back & F.col("n_stored").isNotNull())
+    (first_day,) = rewound.agg(F.min("start_date")).first()
     return (
-        merged.join(rewound, "account_id")
-        .where(afresh | (F.col("booking_date") >= F.col("start_date")))
+        Salting.from_counts(rewound, "account_id", "n_stored")
+        .join(merged.where(F.col("booking_date") >= date_literal(first_day)), rewound, "trans_id")
+        .where(F.col("booking_date") >= F.col("start_date"))
         .select(*merged.columns)
     )
 
@@ -114,26 +132,20 @@ def _rewind(restarts: DataFrame, replayed: DataFrame, before: Calendar) -> DataF
     undone_days = F.datediff(date_literal(before.last_day), "start_date") + 1
     row_no = F.col("n_stored") - undone_days - F.coalesce("extra_rows", F.lit(0))
     money = F.col("closing_balance") - F.coalesce("undone_flow", F.lit(0))
-    has_booked = F.col("resumes") | F.col("has_news") | F.col("undone_flow").isNotNull()
-    return (
-        restarts.join(undone, "account_id", "left")
-        .where(has_booked)
-        .select(
-            "account_id",
-            "account_creation_date",
-            "start_date",
-            F.when(F.col("resumes"), money).otherwise(0).alias("opening_balance"),
-            F.when(F.col("resumes"), row_no).otherwise(0).alias("first_row_no"),
-        )
+    return restarts.join(undone, "account_id", "left").select(
+        "account_id",
+        "account_creation_date",
+        "start_date",
+        F.when(F.col("resumes"), money).otherwise(0).alias("opening_balance"),
+        F.when(F.col("resumes"), row_no).otherwise(0).alias("first_row_no"),
     )
 
 
 def _continue_from(openings: DataFrame, bookings: DataFrame, calendar: Calendar) -> BalanceHistory:
     """Replay accounts as if they were created on their restart day, and add what came before."""
-    reopened = openings.select("account_id", F.col("start_date").alias("account_creation_date"))
-    tail = balance.replay_bookings(bookings, reopened, calendar, keep_idle=True)
+    tail = balance.replay_from(openings, bookings, calendar)
     closing = F.col("opening_balance") + F.col("end_of_day_balance")
-    spans = tail.scan.join(tail.spans.drop("account_creation_date"), openings).withColumns(
+    spans = tail.spans.withColumns(
         {
             "row_no": F.col("first_row_no") + F.col("row_no"),
             "end_of_day_balance": closing.cast(MONEY),

@@ -10,8 +10,6 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -50,19 +48,9 @@ class Inbox:
             .parquet(self.path)
         )
 
-
-def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
-    """Each row only on the first arrival of its integer key.
-
-    Spark's stateful deduplication has no step before the shuffle. Tasks therefore thin out their
-    own copies, or a row that was sent a million times would load a single state store.
-    """
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch[key], return_index=True)[1])
-
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
+    def read_all(self, spark: SparkSession, table_name: str) -> DataFrame:
+        """All rows that have arrived so far, as a plain table."""
+        return spark.read.schema(SCHEMAS[table_name]).parquet(self.path, recursiveFileLookup=True)
 
 
 @dataclass(frozen=True)
@@ -74,18 +62,23 @@ class MicroBatch:
     """
 
     rows: DataFrame
+    stream_name: str
     number: int
 
+    @property
+    def notes(self) -> dict[str, int]:
+        return {f"{self.stream_name}_batch_no": self.number}
+
     def is_in(self, table: Table) -> bool:
-        return table.notes().get("batch_no") == self.number
+        return self.notes.items() <= table.notes().items()
 
     def append(self, table: Table, rows: DataFrame) -> None:
         if not self.is_in(table):
-            table.append(rows, {"batch_no": self.number})
+            table.append(rows, self.notes)
 
     def upsert(self, table: Table, rows: DataFrame, key: Sequence[str]) -> None:
         if not self.is_in(table):
-            table.upsert(rows, key, notes={"batch_no": self.number})
+            table.upsert(rows, key, notes=self.notes)
 
 
 @contextmanager
@@ -116,7 +109,7 @@ def start_stream(
         # Staging runs the stateful part once, however often the handler reads the rows, and
         # gives them to a session in which adaptive execution is on.
         with scratch_scope(spark):
-            handle(MicroBatch(stage(rows, reader=spark), number))
+            handle(MicroBatch(stage(rows, reader=spark), name, number))
 
     trigger = {"processingTime": inbox.interval} if inbox.interval else {"availableNow": True}
     with _state_on_disk(spark):

@@ -9,7 +9,7 @@ from lowtide.models.registry import DEFAULT_MODEL_NAME, ModelRegistry
 from lowtide.operators import scoring_lines
 from lowtide.operators.matrix import FeatureMatrix
 from lowtide.sources.workspace import Layer, Workspace
-from lowtide.streaming.deliveries import Inbox, MicroBatch, first_arrivals, start_stream
+from lowtide.streaming.deliveries import Inbox, MicroBatch, start_stream
 
 LATEST_SCORES = (Layer.OUTPUT, "latest_scores")
 REJECTED_RESULTS = (Layer.OUTPUT, "rejected_streamed_results")
@@ -18,21 +18,24 @@ REJECTED_REQUESTS = (Layer.OUTPUT, "rejected_streamed_requests")
 
 
 def track_latest_scores(inbox: Inbox, workspace: Workspace) -> StreamingQuery:
-    """Keep each account's latest prediction; a late, older line only adds to the count."""
-    table = workspace.table(*LATEST_SCORES)
+    """Keep each account's latest prediction; a late, older line only adds to the count.
+
+    The scores so far are Spark's own state, so a delivery reads and writes only its accounts'.
+    """
     lines = scoring_lines.result_lines(inbox.read(workspace.spark, "scoring_lines"))
+    results = scoring_lines.parse_results(lines)
+    valid = results.where("is_valid").drop("payload", "file_name").dropDuplicates(["line_id"])
+    invalid = results.where("NOT is_valid").select(*lines.columns).dropDuplicates(["line_id"])
+    latest = scoring_lines.latest_scores(valid)
 
     def handle(batch: MicroBatch) -> None:
-        invalid = batch.rows.where(~F.col("is_valid")).select(*lines.columns)
-        batch.append(workspace.table(*REJECTED_RESULTS), invalid)
-        latest = scoring_lines.latest_scores(batch.rows.where("is_valid"))
-        if table.exists():
-            so_far = table.read().join(latest, "account_id", "left_semi")
-            latest = scoring_lines.latest_scores(latest.unionByName(so_far))
-        batch.upsert(table, latest, ["account_id"])
+        is_line = F.isnull("account_id")
+        rejected, changed = batch.rows.where(is_line), batch.rows.where(~is_line)
+        batch.append(workspace.table(*REJECTED_RESULTS), rejected.select(*lines.columns))
+        batch.upsert(workspace.table(*LATEST_SCORES), changed.select(*latest.columns), ["account_id"])
 
-    results = scoring_lines.parse_results(first_arrivals(lines, "line_id"))
-    return start_stream(results, inbox, workspace, "latest_scores", handle)
+    news = latest.unionByName(invalid, allowMissingColumns=True)
+    return start_stream(news, inbox, workspace, "latest_scores", handle, "update")
 
 
 def answer_requests(
@@ -54,6 +57,6 @@ def answer_requests(
 
     lines = scoring_lines.request_lines(inbox.read(workspace.spark, "scoring_lines"))
     instances = scoring_lines.align_requests(
-        first_arrivals(lines, "line_id"), classifier.feature_names
+        lines.dropDuplicates(["line_id"]), classifier.feature_names
     )
     return start_stream(instances, inbox, workspace, "responses", handle)

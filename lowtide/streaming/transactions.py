@@ -10,8 +10,11 @@ from pyspark.sql.streaming import StreamingQuery
 from lowtide.config import DistressRules
 from lowtide.functions.dates import parse_date_code
 from lowtide.operators import balance, cleaning, distress
+from lowtide.operators.salting import Salting
+from lowtide.session import small_group_rows
+from lowtide.sources.tables import Table
 from lowtide.sources.workspace import Layer, Workspace
-from lowtide.streaming.deliveries import Inbox, MicroBatch, first_arrivals, start_stream
+from lowtide.streaming.deliveries import Inbox, MicroBatch, start_stream
 
 CLEANED = (Layer.ELABORATION, "streamed_transactions")
 QUARANTINE = (Layer.RAW, "quarantined_transactions")
@@ -22,7 +25,7 @@ ACCOUNT_STATE = (Layer.PRIMARY, "account_state")
 def new_bookings(inbox: Inbox, workspace: Workspace) -> DataFrame:
     """The stream of signed, dated bookings, each on its first arrival only."""
     transactions = cleaning.decode_transactions(inbox.read(workspace.spark, "bank_trans"))
-    return first_arrivals(balance.signed_bookings(transactions), "trans_id")
+    return balance.signed_bookings(transactions).dropDuplicates(["trans_id"])
 
 
 def clean_transactions(inbox: Inbox, workspace: Workspace) -> StreamingQuery:
@@ -34,7 +37,7 @@ def clean_transactions(inbox: Inbox, workspace: Workspace) -> StreamingQuery:
         batch.append(workspace.table(*CLEANED), cleaned)
         batch.append(workspace.table(*QUARANTINE), batch.rows.where(~is_dated))
 
-    arrivals = first_arrivals(inbox.read(workspace.spark, "bank_trans"), "trans_id")
+    arrivals = inbox.read(workspace.spark, "bank_trans").dropDuplicates(["trans_id"])
     return start_stream(arrivals, inbox, workspace, "clean_transactions", handle)
 
 
@@ -51,15 +54,27 @@ def track_daily_flows(inbox: Inbox, workspace: Workspace) -> StreamingQuery:
 def track_account_state(
     inbox: Inbox, accounts: DataFrame, workspace: Workspace, rules: DistressRules = DistressRules()
 ) -> StreamingQuery:
-    """Keep each cleaned account's balance, usage and primary status."""
+    """Keep each cleaned account's balance, usage and primary status.
+
+    The running totals are Spark's own state, so a delivery reads and writes only its accounts'.
+    """
     table = workspace.table(*ACCOUNT_STATE)
 
     def handle(batch: MicroBatch) -> None:
-        totals = distress.account_totals(batch.rows, balance.dated_accounts(accounts))
-        if table.exists():
-            touched = batch.rows.select("account_id").distinct()
-            so_far = table.read().join(touched, "account_id", "left_semi")
-            totals = totals.unionByName(so_far.select(*totals.columns))
-        batch.upsert(table, distress.account_states(totals, rules), ["account_id"])
-
-    return start_stream(new_bookings(inbox, workspace), inbox, workspace, "account_state", handle)
+        batch.upsert(table, batch.rows, ["account_id"])
+
+    bookings = _busy_accounts(inbox, table).join(
+        new_bookings(inbox, workspace), balance.dated_accounts(accounts), "trans_id"
+    )
+    changed = distress.account_states(bookings, rules)
+    return start_stream(changed, inbox, workspace, "account_state", handle, "update")
+
+
+def _busy_accounts(inbox: Inbox, states: Table) -> Salting:
+    """Going by the stored states, whose files' statistics rule most of them out, or else the inbox."""
+    if not states.exists():
+        return Salting.fit(inbox.read_all(states.spark, "bank_trans"), "account_id")
+    n_moving = F.col("n_moving_bookings")
+    large = states.read_writes().where(n_moving > small_group_rows(states.spark))
+    counts = large.groupBy("account_id").agg(F.max(n_moving).alias("n"))
+    return Salting.from_counts(counts, "account_id", "n")

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from lowtide.functions.feature_names import SERVING_FEATURES
 from lowtide.models.classifiers import ForestSettings, fit_forest
 from lowtide.models.registry import DEFAULT_MODEL_NAME, ModelNotFoundError, ModelRegistry
-from lowtide.operators import model_log
+from lowtide.operators import model_log, scoring_lines
 from lowtide.operators.matrix import FeatureMatrix, MissingFeatureError
 from lowtide.plans.definitions import definition
 from lowtide.plans.features.jobs import read_archive
 from lowtide.plans.scoring import jobs
 from lowtide.sources.inputs import input_path, read_input
+from lowtide.sources.scratch import small_table
 from lowtide.sources.workspace import Layer, Workspace
 from tests.helpers import assert_same_rows, pairwise_auc, run_sql
 
@@ -62,6 +63,44 @@ def test_only_result_files_are_loaded_and_bad_lines_set_aside(spark, tmp_path, w
     assert rejected.collect() == [("march", line[:-1])]
 
 
+def result_line(account: str) -> str:
+    """A line made up for the tests."""
+    prediction = '{"probability_negative":1,"probability_positive":-0}'
+    return f'{{"instance":[{account}],"prediction":{prediction}}}'
+
+
+def test_a_late_shard_is_loaded_exactly_once(spark, tmp_path, workspace):
+    batch = tmp_path / "service" / "1+2 März"
+    batch.mkdir(parents=True)
+    assert jobs.load_result_shards(spark, str(batch.parent), workspace).isEmpty()
+    for account in "12":
+        (batch / f"results-{account}.jsonl").write_text(result_line(account))
+        jobs.load_result_shards(spark, str(batch.parent), workspace)
+    loaded = jobs.load_result_shards(spark, str(batch.parent), workspace)
+    assert sorted(loaded.collect()) == [(batch.name, 1, 1.0, 0.0), (batch.name, 2, 1.0, 0.0)]
+
+
+def test_a_signed_id_or_a_trailing_value_makes_a_result_invalid(spark):
+    payloads = [result_line("0"), result_line("-0"), result_line("1") + ',{"end of payload":true}']
+    parsed = scoring_lines.parse_results(small_table(spark, zip(payloads), "payload string"))
+    assert [row.is_valid for row in parsed.collect()] == [True, False, False]
+
+
+def test_an_instance_with_a_repeated_key_leaves_its_neighbours_answered(spark):
+    # The requests are made up for the test.
+    payloads = [
+        '{"instances": [{"a": 1, "b": 2, "note": 1, "note": 2}, [7, 3, 4e-0], [-0, -0, 6]]}',
+        '{"instances": [[1, 2]]},"end of payload"',
+    ]
+    lines = small_table(spark, enumerate(payloads), "line_id bigint, payload string")
+    assert scoring_lines.align_requests(lines, ["a", "b"]).collect() == [
+        (0, 1, True, None, [1, 2]),
+        (0, 2, True, 7, [3, 4]),
+        (0, 3, True, None, [0, 6]),
+        (1, None, False, None, None),
+    ]
+
+
 def test_a_table_without_one_of_the_features_is_not_scored(spark, odd_source, tmp_path):
     archive = read_input(spark, odd_source, "feature_archive").drop(SERVING_FEATURES[2])
     archive.write.parquet(input_path(str(tmp_path), "feature_archive"))

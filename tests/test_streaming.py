@@ -2,18 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from datetime import date, timedelta
 from decimal import Decimal
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from lowtide.functions.feature_names import SERVING_FEATURES
 from lowtide.models.classifiers import ForestSettings, fit_forest
 from lowtide.models.registry import DEFAULT_MODEL_NAME, ModelRegistry
+from lowtide.operators import cleaning
 from lowtide.operators.matrix import FeatureMatrix
 from lowtide.plans.definitions import definition
 from lowtide.plans.features.jobs import read_archive
 from lowtide.plans.scoring.jobs import align_scoring_requests
+from lowtide.sources.inputs import read_input
 from lowtide.sources.tables import Table
 from lowtide.streaming import alerts, balance_refresh, jobs, scores, transactions
 from lowtide.streaming.deliveries import Inbox
@@ -40,6 +47,69 @@ def deliveries() -> list[list[tuple]]:
     return [first, second, rows[-30:] + first[:5] + gifts]
 
 
+def in_order(*last_days: int) -> list[list[tuple]]:
+    """The dated rows of the odd bank, cut after each of the given days and delivered in turn."""
+    days = {odd_bank.code(day): day for day in range(odd_bank.N_DAYS)}
+    rows = [row for row in odd_bank.tables()["bank_trans"] if row[2] in days]
+    return [
+        [row for row in rows if start < days[row[2]] <= end]
+        for start, end in zip((-1, *last_days), (*last_days, odd_bank.N_DAYS))
+    ]
+
+
+@contextmanager
+def unreadable(paths: Iterable[Path]) -> Iterator[None]:
+    """Corrupt the rows of Parquet files on purpose for the length of a block; footers stay whole."""
+    contents = {path: path.read_bytes() for path in paths}
+    assert contents
+    for path, content in contents.items():
+        footer_start = len(content) - pq.read_metadata(path).serialized_size - 8
+        path.write_bytes(content[:4] + bytes(footer_start - 4) + content[footer_start:])
+    yield
+    for path, content in contents.items():
+        path.write_bytes(content)
+
+
+def test_an_in_order_delivery_does_not_read_the_ledger_or_old_states(
+    spark, odd_source, tmp_path, workspace
+):
+    inbox, expected = Inbox(str(tmp_path / "inbox")), run_sql(odd_source, definition("account_state"))
+    accounts = cleaning.accounts(read_input(spark, odd_source, "bank_account"))
+    ledger, states = workspace.table(*alerts.LEDGER), workspace.table(*transactions.ACCOUNT_STATE)
+
+    def deliver(rows: list[tuple]) -> None:
+        odd_bank.write_rows(f"{inbox.path}/{rows[0][0]}.parquet", "bank_trans", rows)
+        starters = (alerts.raise_alerts, transactions.track_account_state)
+        for stream in [start(inbox, accounts, workspace) for start in starters]:
+            stream.awaitTermination()
+
+    first, *later = in_order(300, 480, 500)
+    deliver(first)
+    with unreadable(path for one in (ledger, states) for path in Path(one.path).rglob("*.parquet")):
+        for rows in later:
+            deliver(rows)
+    raised = workspace.table(*alerts.ALERTS).read()
+    assert_same_rows(raised, run_sql(odd_source, definition("distress_alerts")))
+    assert_same_rows(states.read().select(expected.column_names), expected)
+
+
+def test_an_in_order_delivery_reads_no_earlier_month_of_the_history(
+    spark, odd_source, tmp_path, workspace
+):
+    accounts = {"bank_account": odd_bank.tables()["bank_account"]}
+    first, second = (
+        odd_bank.write_tables(tmp_path / str(number), accounts | {"bank_trans": rows})
+        for number, rows in enumerate(in_order(890))
+    )
+    jobs.refresh_balances(spark, first, workspace)
+    last_month = (odd_bank.FIRST_DAY + timedelta(890)).replace(day=1)
+    by_month = Path(workspace.root).rglob("_month=*/*.parquet")
+    with unreadable(one for one in by_month if date.fromisoformat(one.parent.name[-10:]) < last_month):
+        jobs.refresh_balances(spark, second, workspace)
+    history = workspace.table(*balance_refresh.HISTORY).read()
+    assert_same_rows(history, run_sql(odd_source, definition("eod_balance")))
+
+
 def test_tables_follow_the_transactions(spark, tmp_path, workspace):
     accounts = {"bank_account": odd_bank.tables()["bank_account"]}
     inbox, so_far, alerted = odd_bank.write_tables(tmp_path / "inbox", accounts), [], []
@@ -119,6 +189,9 @@ def test_scores_and_answers_follow_the_service(spark, odd_source, tmp_path, work
 
     latest = workspace.table(*scores.LATEST_SCORES).read()
     assert_same_rows(latest, run_sql(odd_source, definition("latest_scores")))
+    n_results = len({line for line in lines if "results" in line[2]})
+    n_invalid = workspace.table(*scores.REJECTED_RESULTS).read().count()
+    assert 0 < n_invalid == n_results - sum(row.n_scores for row in latest.collect())
     instances = align_scoring_requests(spark, odd_source)
     in_batch = model.score(FeatureMatrix(instances.where("is_valid"), SERVING_FEATURES))
     answers = workspace.table(*scores.RESPONSES).read()
