@@ -121,7 +121,7 @@ def publish_primary_snapshot(
     workspace = workspace or Workspace.new(spark)
 
     def split(name: str) -> list[tuple]:
-        table, _, day = EXTRACTS[name]
+        table, day = EXTRACTS[name].table, EXTRACTS[name].date_column
         cleaned = _publish_cleaned(spark, source, name, workspace)
         in_past = is_past(day, snapshot_date)
         past = publish(cleaned.where(in_past), workspace, Layer.PRIMARY, table)
