@@ -10,11 +10,13 @@ from collections.abc import Callable, Sequence
 from dataclasses import fields, is_dataclass, replace
 from datetime import date
 from fractions import Fraction
+from types import ModuleType
 from typing import Any
 
 from pyspark.sql import DataFrame
 
 from lowtide.plans.balances import jobs as balances
+from lowtide.plans.deployment import jobs as deployment
 from lowtide.plans.evaluation import jobs as evaluation
 from lowtide.plans.extracts import jobs as extracts
 from lowtide.plans.features import jobs as features
@@ -35,17 +37,18 @@ AREAS = (
     modelling,
     evaluation,
     scoring,
+    deployment,
     warehouse,
     workflow,
     streaming,
 )
 
 
-def available_jobs() -> dict[str, Job]:
+def available_jobs(areas: Sequence[ModuleType] = AREAS) -> dict[str, Job]:
     """The public functions that turn a session and a source folder into a DataFrame."""
     return {
         name: function
-        for area in AREAS
+        for area in areas
         for name, function in vars(area).items()
         if inspect.isfunction(function)
         and function.__module__ == area.__name__
@@ -67,8 +70,8 @@ def job_arguments(job: Job, assignments: Sequence[str]) -> dict[str, Any]:
     return arguments
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    parser = _parser()
+def main(argv: Sequence[str] | None = None, areas: Sequence[ModuleType] = AREAS) -> None:
+    parser = _parser(available_jobs(areas))
     options = parser.parse_args(argv)
     try:
         arguments = job_arguments(options.job, options.assignments)
@@ -87,10 +90,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(truncate=60)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("lowtide", description="Balance-distress jobs on Spark.")
+def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser("lowtide", description="Run a job on Spark.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in available_jobs().items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job).replace("``", "")
         defaults = "; ".join(f"{key}={value}" for key, value in _settable(job).items())
         command = commands.add_parser(

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from dataclasses import astuple, dataclass
 from itertools import product
 from typing import NamedTuple
 
@@ -50,6 +51,20 @@ def feature_grid(
     return [RollingFeature(*parts) for parts in product(columns, windows, statistics, aggregations)]
 
 
+@dataclass(frozen=True)
+class FeatureGrid:
+    """The arguments of :func:`feature_grid`, as a setting of jobs."""
+
+    columns: Sequence[str] = GRID_COLUMNS
+    windows: Sequence[int] = GRID_WINDOWS
+    statistics: Sequence[str] = STATISTICS
+    aggregations: Sequence[str] = AGGREGATIONS
+
+    @property
+    def features(self) -> list[RollingFeature]:
+        return feature_grid(*astuple(self))
+
+
 def ratio_name(numerator: str, denominator: str) -> str:
     return f"{numerator}{RATIO_SEPARATOR}{denominator}"
 

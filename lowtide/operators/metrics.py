@@ -196,6 +196,16 @@ def risk_buckets(
     )
 
 
+def in_buckets(scores: DataFrame, buckets: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Scores with the ``bucket_no`` and ``high_risk`` of their row in :func:`risk_buckets`."""
+    is_above_left = (F.col(SCORE) > F.col("left_edge")) | (F.col("bucket_no") == 1)
+    return (
+        scores.join(buckets, list(keys))
+        .where(is_above_left & (F.col(SCORE) <= F.col("right_edge")))
+        .select(*scores.columns, "bucket_no", "high_risk")
+    )
+
+
 def approximate_edges(scores: DataFrame, keys: Sequence[str], n_buckets: int) -> DataFrame:
     """The inner quantile edges from a mergeable sketch: one pass and no sort."""
     quantiles = constant_array([edge / n_buckets for edge in range(1, n_buckets)], "double")

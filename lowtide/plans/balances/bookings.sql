@@ -1,8 +1,9 @@
--- uses: clean_transactions
+-- uses: clean_transactions, rules
 SELECT
     account_id,
     trans_id,
     transaction_date AS balance_date,
-    coalesce(if(transaction_type = 'outflow', -transaction_amount, transaction_amount), 0) AS flow
-FROM clean_transactions
+    coalesce(if(transaction_type IN outflow_types, -transaction_amount, transaction_amount), 0)
+        AS flow
+FROM clean_transactions, rules
 WHERE transaction_date IS NOT NULL

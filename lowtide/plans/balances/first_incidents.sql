@@ -3,10 +3,10 @@ SELECT
     account_id,
     min(balance_date) AS incident_date,
     district_id,
-    incident_date - 385 AS t0,
-    incident_date - 20 AS t1
-FROM balance_preprocessing
+    incident_date - duration_rows - history_days AS t0,
+    incident_date - duration_rows AS t1
+FROM rules, balance_preprocessing
 JOIN bank_account USING (account_id)
 WHERE target
-GROUP BY account_id, district_id
+GROUP BY account_id, district_id, duration_rows, history_days
 HAVING t0 > (SELECT min(balance_date) FROM eod_balance)

@@ -8,11 +8,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lowtide.config import SEED, DistressRules, SelectionLimits
+from lowtide.config import SEED, ColumnMapping, DistressRules, SelectionLimits
 from lowtide.functions.arrays import constant_array
 from lowtide.functions.feature_names import (
     ARCHIVE_FEATURES,
     SERVING_FEATURES,
+    FeatureGrid,
     feature_grid,
     name_parts,
 )
@@ -35,39 +36,58 @@ def read_archive(
     return FeatureMatrix.from_columns(archive, names, keep=("account_id", "target"))
 
 
-def rolling_feature_grid(spark: SparkSession, source: str) -> DataFrame:
-    """All 1,344 rolling-window features of every training account, one per row."""
-    history = Portfolio.load(spark, source, reread_history=True).training_spans
-    grid = rolling.rolling_features(history, feature_grid())
-    return grid.to_long().select("account_id", "feature_name", "value")
+def rolling_feature_grid(
+    spark: SparkSession,
+    source: str,
+    rules: DistressRules = DistressRules(),
+    mapping: ColumnMapping = ColumnMapping(),
+    grid: FeatureGrid = FeatureGrid(),
+) -> DataFrame:
+    """The rolling-window features of every training account, 1,344 by default, one per row."""
+    portfolio = Portfolio.load(spark, source, rules, reread_history=True, mapping=mapping)
+    matrix = rolling.rolling_features(portfolio.training_spans, grid.features)
+    return matrix.to_long().select("account_id", "feature_name", "value")
 
 
 def training_features(
-    spark: SparkSession, source: str, workspace: Workspace | None = None
+    spark: SparkSession,
+    source: str,
+    workspace: Workspace | None = None,
+    rules: DistressRules = DistressRules(),
+    mapping: ColumnMapping = ColumnMapping(),
+    grid: FeatureGrid = FeatureGrid(),
+    n_ratios: int = 1000,
+    limits: SelectionLimits = SelectionLimits(),
 ) -> DataFrame:
     """Publish the grid and ratio features that pass the filters; return them one per row."""
-    history = Portfolio.load(spark, source, reread_history=True).training_spans
-    survivors = selection.engineer_features(history)
+    portfolio = Portfolio.load(spark, source, rules, reread_history=True, mapping=mapping)
+    survivors = selection.engineer_features(portfolio.training_spans, grid.features, n_ratios, limits)
     stored = publish(survivors.to_columns(), workspace, Layer.FEATURES, "training_features")
     values = FeatureMatrix.from_columns(stored, survivors.names).to_long()
     return values.select("account_id", "feature_name", "value")
 
 
 def past_incident_features(
-    spark: SparkSession, source: str, rules: DistressRules = DistressRules()
+    spark: SparkSession,
+    source: str,
+    rules: DistressRules = DistressRules(),
+    mapping: ColumnMapping = ColumnMapping(),
 ) -> DataFrame:
     """Each training account's record of low balances inside its window, as model features."""
-    history = Portfolio.load(spark, source, rules, reread_history=True).training_spans
-    return incidents.past_incident_features(history, rules)
+    portfolio = Portfolio.load(spark, source, rules, reread_history=True, mapping=mapping)
+    return incidents.past_incident_features(portfolio.training_spans, rules)
 
 
-def approx_median_features(spark: SparkSession, source: str) -> DataFrame:
+def approx_median_features(
+    spark: SparkSession, source: str, mapping: ColumnMapping = ColumnMapping()
+) -> DataFrame:
     """Medians of rolling means over whole histories, in one pass however long a history is."""
     features = feature_grid(statistics=["mean"], aggregations=["median"])
-    return rolling.approximate_medians(Portfolio.load(spark, source).history.spans, features)
+    history = Portfolio.load(spark, source, mapping=mapping).history
+    return rolling.approximate_medians(history.spans, features)
 
 
-def _usable_drivers(logged: Sequence[str | None]) -> dict[str, int]:
+def usable_drivers(logged: Sequence[str | None]) -> dict[str, int]:
     """The well-formed names of a driver list, each with its first position from 1."""
     skipped = [name for name in logged if not name_parts(name)]
     if skipped:
@@ -76,14 +96,18 @@ def _usable_drivers(logged: Sequence[str | None]) -> dict[str, int]:
 
 
 def model_drivers(
-    spark: SparkSession, source: str, workspace: Workspace | None = None
+    spark: SparkSession,
+    source: str,
+    workspace: Workspace | None = None,
+    mapping: ColumnMapping = ColumnMapping(),
 ) -> DataFrame:
     """Just the features that the latest model names, over the whole history of every account."""
     workspace = workspace or Workspace.new(spark)
     logged = model_log.latest_drivers(read_input(spark, source, "model_runs"))
     workspace.write_document("latest_drivers", logged)
-    drivers = _usable_drivers(workspace.read_document("latest_drivers"))
-    matrix = rolling.named_features(Portfolio.load(spark, source).flagged.spans, list(drivers))
+    drivers = usable_drivers(workspace.read_document("latest_drivers"))
+    history = Portfolio.load(spark, source, mapping=mapping).flagged
+    matrix = rolling.named_features(history.spans, list(drivers))
     numbers = constant_array(drivers.values(), "int")
     return matrix.to_long().select(
         "account_id",
@@ -93,12 +117,16 @@ def model_drivers(
     )
 
 
-def labelled_driver_matrix(spark: SparkSession, source: str) -> DataFrame:
+def labelled_driver_matrix(
+    spark: SparkSession,
+    source: str,
+    rules: DistressRules = DistressRules(),
+    mapping: ColumnMapping = ColumnMapping(),
+) -> DataFrame:
     """The latest model's drivers on today's training sample, imputed and labelled."""
-    drivers = _usable_drivers(model_log.latest_drivers(read_input(spark, source, "model_runs")))
-    portfolio = Portfolio.load(spark, source, reread_history=True)
-    matrix = rolling.named_features(portfolio.training_spans, list(drivers))
-    return matrix.imputed().labelled(portfolio.labels).frame
+    drivers = usable_drivers(model_log.latest_drivers(read_input(spark, source, "model_runs")))
+    portfolio = Portfolio.load(spark, source, rules, reread_history=True, mapping=mapping)
+    return portfolio.training_matrix(list(drivers)).imputed().frame
 
 
 def ratio_features_kurtosis(

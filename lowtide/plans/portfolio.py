@@ -2,16 +2,33 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lowtide.config import ColumnMapping, DistressRules
-from lowtide.operators import balance, cleaning, distress, incidents
-from lowtide.sources.inputs import read_input
+from lowtide.operators import balance, cleaning, distress, incidents, rolling
+from lowtide.operators.matrix import FeatureMatrix
+from lowtide.sources.inputs import input_fingerprint, published_table, read_input
 from lowtide.sources.scratch import stage
+from lowtide.sources.tables import Table
+
+BALANCE_EXTRACTS = ("bank_trans", "bank_account")
+
+
+def cleaned_tables(spark: SparkSession, source: str) -> list[Table]:
+    """The cleaned transactions and accounts if ``source`` is a layer with both, else nothing."""
+    names = (cleaning.EXTRACTS[extract].table for extract in BALANCE_EXTRACTS)
+    tables = [published_table(spark, source, name) for name in names]
+    return tables if all(table.exists() for table in tables) else []
+
+
+def source_fingerprint(spark: SparkSession, source: str) -> str:
+    """A text that changes when the transactions or accounts of a source do."""
+    latest = [table.folder(table.profile().version) for table in cleaned_tables(spark, source)]
+    return " ".join(latest) or input_fingerprint(spark, source, BALANCE_EXTRACTS)
 
 
 @dataclass(frozen=True)
@@ -36,14 +53,18 @@ class Portfolio:
         rules: DistressRules = DistressRules(),
         reread_history: bool = False,
         column_names: Mapping[str, str] | None = None,
+        mapping: ColumnMapping = ColumnMapping(),
     ) -> Portfolio:
-        """The portfolio in a folder of raw extracts; see ``read_input`` for ``column_names``."""
-        return cls(
-            cleaning.decode_transactions(read_input(spark, source, "bank_trans", column_names)),
-            cleaning.accounts(read_input(spark, source, "bank_account", column_names)),
-            rules,
-            reread_history=reread_history,
-        )
+        """The portfolio in a workspace's layer of cleaned tables, or in a folder of raw extracts.
+
+        See ``read_input`` for the extracts' ``column_names``.
+        """
+        if cleaned := cleaned_tables(spark, source):
+            transactions, accounts = (table.read() for table in cleaned)
+        else:
+            raw = [read_input(spark, source, name, column_names) for name in BALANCE_EXTRACTS]
+            transactions, accounts = cleaning.decode_transactions(raw[0]), cleaning.accounts(raw[1])
+        return cls(transactions, accounts, rules, mapping, reread_history)
 
     @cached_property
     def accounts(self) -> DataFrame:
@@ -82,3 +103,12 @@ class Portfolio:
     def training_history(self) -> DataFrame:
         rows = self.flagged.rows(self.windows, number_streaks=False)
         return rows.select(*incidents.TRAINING_COLUMNS)
+
+    def training_matrix(self, names: Sequence[str]) -> FeatureMatrix:
+        """The named features over each training account's window, with its label."""
+        return rolling.named_features(self.training_spans, names).labelled(self.labels)
+
+    def current_matrix(self, names: Sequence[str]) -> FeatureMatrix:
+        """The named features over the whole history of each account that is primary today."""
+        primary = self.flagged.account_summary.where("is_primary").select("account_id")
+        return rolling.named_features(self.flagged.scan.join(self.flagged.spans, primary), names)

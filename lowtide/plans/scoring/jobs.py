@@ -8,10 +8,11 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lowtide.config import ColumnMapping, DistressRules
 from lowtide.functions.feature_names import SERVING_FEATURES
 from lowtide.models.classifiers import Classifier, ForestSettings, fit_forest
 from lowtide.models.registry import DEFAULT_MODEL_NAME, ModelRegistry
-from lowtide.operators import rolling, scoring_lines
+from lowtide.operators import scoring_lines
 from lowtide.operators.matrix import FeatureMatrix
 from lowtide.operators.scans import rank_descending
 from lowtide.operators.scoring_lines import PROBABILITIES
@@ -37,7 +38,8 @@ def train_serving_model(
     ModelRegistry(workspace).save(model_name, forest)
 
 
-def _as_predictions(results: DataFrame) -> DataFrame:
+def as_predictions(results: DataFrame) -> DataFrame:
+    """Scores with a ``batch_name`` as rows of the predictions table, all stamped with one time."""
     line_id = F.col("line_id") if "line_id" in results.columns else F.lit(None).cast("long")
     now = F.current_timestamp().alias("scoring_datetime")
     return results.select(line_id.alias("line_id"), "batch_name", "account_id", *PROBABILITIES, now)
@@ -53,7 +55,7 @@ def score_table(classifier: Classifier, table: DataFrame, workspace: Workspace)
     shards = workspace.artifact_path("scoring", batch_name, "results")
     scoring_lines.format_results(scored).write.json(shards)
     results = scored.withColumn("batch_name", F.lit(batch_name))
-    return workspace.table(*PREDICTIONS).append(_as_predictions(results))
+    return workspace.table(*PREDICTIONS).append(as_predictions(results))
 
 
 def batch_scoring(
@@ -69,17 +71,19 @@ def batch_scoring(
 
 
 def score_primary_accounts(
-    spark: SparkSession, source: str, workspace: Workspace | None = None
+    spark: SparkSession,
+    source: str,
+    workspace: Workspace | None = None,
+    rules: DistressRules = DistressRules(),
+    mapping: ColumnMapping = ColumnMapping(),
 ) -> DataFrame:
     """Publish today's primary accounts, ranked by their probability of distress."""
     workspace = workspace or Workspace.new(spark)
     train_serving_model(spark, source, workspace)
     classifier = ModelRegistry(workspace).load(DEFAULT_MODEL_NAME)
 
-    history = Portfolio.load(spark, source, reread_history=True).flagged
-    primary = history.account_summary.where("is_primary").select("account_id")
-    spans = history.scan.join(history.spans, primary)
-    scored = classifier.score(rolling.named_features(spans, classifier.feature_names))
+    portfolio = Portfolio.load(spark, source, rules, reread_history=True, mapping=mapping)
+    scored = classifier.score(portfolio.current_matrix(classifier.feature_names))
     scored = stage(scored.drop("probability_negative"))
     ranked = rank_descending(scored, [], "probability_positive", "account_id", "risk_rank")
     return publish(ranked, workspace, Layer.SCORING, "primary_account_ranking")
@@ -102,7 +106,7 @@ def load_predictions(
     rejected = results.where(~F.col("is_valid")).select(*lines.columns)
     workspace.table(Layer.OUTPUT, "rejected_results").append_new(rejected, ["line_id"])
     predictions = workspace.table(*PREDICTIONS)
-    predictions.append_new(_as_predictions(results.where("is_valid")), ["line_id"])
+    predictions.append_new(as_predictions(results.where("is_valid")), ["line_id"])
     return predictions.read().where(F.col("line_id").isNotNull()).drop("scoring_datetime")
 
 
@@ -121,12 +125,12 @@ def load_result_shards(
     def handle(batch: MicroBatch) -> None:
         rejected = batch.rows.where(~F.col("is_valid")).select("batch_name", "payload")
         batch.append(workspace.table(Layer.OUTPUT, "rejected_shard_lines"), rejected)
-        batch.append(predictions, _as_predictions(batch.rows.where("is_valid")))
+        batch.append(predictions, as_predictions(batch.rows.where("is_valid")))
 
     name = f"shards_{hashlib.sha1(files.join(source).encode()).hexdigest()[:12]}"
     start_stream(results, Inbox(source), workspace, name, handle).awaitTermination()
     if not predictions.exists():
-        predictions.append(_as_predictions(small_table(spark, [], results.schema.toDDL())))
+        predictions.append(as_predictions(small_table(spark, [], results.schema.toDDL())))
     batches = small_table(spark, zip(files.list_names(spark, source)), "batch_name string")
     from_source = predictions.read().join(batches, "batch_name", "left_semi")
     return from_source.select("batch_name", "account_id", *PROBABILITIES)

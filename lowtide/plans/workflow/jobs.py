@@ -10,14 +10,18 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lowtide.config import AUC_GOAL, DistressRules, SelectionLimits
+from lowtide.config import AUC_GOAL, ColumnMapping, DistressRules, SelectionLimits
+from lowtide.functions.feature_names import FeatureGrid
 from lowtide.models.elimination import EliminationSettings, eliminate_features
 from lowtide.models.registry import DEFAULT_MODEL_NAME, ModelRegistry
 from lowtide.models.training import SearchSettings, TrainedModel, train_and_tune
 from lowtide.operators.matrix import FeatureMatrix
+from lowtide.operators.rolling import rolling_features
 from lowtide.operators.sampling import InsufficientDataError, Strata
 from lowtide.operators.selection import engineer_features
+from lowtide.plans.extracts.jobs import clean_accounts, clean_transactions
 from lowtide.plans.modelling.jobs import publish_drivers
+from lowtide.plans.portfolio import cleaned_tables
 from lowtide.plans.scoring.jobs import score_table
 from lowtide.plans.workflow.stages import STAGE_TABLES, TrainingSetBuild
 from lowtide.sources.scratch import scratch_scope, small_table
@@ -26,6 +30,22 @@ from lowtide.sources.workspace import Layer, Workspace, publish
 
 log = logging.getLogger(__name__)
 
+# A second configuration: distress is deeper and longer, and cash withdrawals lower the balance.
+STRICT_RULES = DistressRules(
+    min_transactions=20,
+    min_seniority_days=120,
+    balance_floor=15000,
+    duration_rows=30,
+    history_days=180,
+)
+WITH_WITHDRAWALS = ColumnMapping(outflow_types=("outflow", "withdrawal"))
+COMPACT_GRID = FeatureGrid(
+    columns=("end_of_day_balance", "daily_amount_flow", "n_transactions"),
+    windows=(7, 30, 90),
+    statistics=("mean", "std", "min", "max", "sum"),
+    aggregations=("mean", "std", "min", "max", "sum"),
+)
+
 
 @dataclass(frozen=True)
 class CycleSettings:
@@ -38,6 +58,8 @@ class CycleSettings:
     auc_goal: float = AUC_GOAL
     model_name: str = DEFAULT_MODEL_NAME
     namespace: str | None = None
+    mapping: ColumnMapping = ColumnMapping()
+    grid: FeatureGrid = FeatureGrid()
 
 
 class CycleOutcome(NamedTuple):
@@ -57,9 +79,10 @@ def build_training_set(
     source: str,
     workspace: Workspace | None = None,
     rules: DistressRules = DistressRules(),
+    mapping: ColumnMapping = ColumnMapping(),
 ) -> DataFrame:
     """Build the stages that a workspace lacks; report each stage's size and who wrote it."""
-    build = TrainingSetBuild(source, workspace or Workspace.new(spark), rules)
+    build = TrainingSetBuild(source, workspace or Workspace.new(spark), rules, mapping=mapping)
     with scratch_scope(spark):
         build.run()
     sizes = [
@@ -74,13 +97,43 @@ def build_training_set(
     return reduce(DataFrame.union, sizes)
 
 
+def configured_training_matrix(
+    spark: SparkSession,
+    source: str,
+    workspace: Workspace | None = None,
+    rules: DistressRules = STRICT_RULES,
+    mapping: ColumnMapping = WITH_WITHDRAWALS,
+    grid: FeatureGrid = COMPACT_GRID,
+) -> DataFrame:
+    """Publish every stage from the cleaned tables to labelled features, under one configuration.
+
+    ``source`` is a layer with cleaned tables, such as a primary snapshot, or holds raw extracts,
+    which are first cleaned into the elaboration layer.
+    """
+    workspace = workspace or Workspace.new(spark)
+    if not cleaned_tables(spark, source):
+        clean_transactions(spark, source, workspace)
+        clean_accounts(spark, source, workspace)
+        source = workspace.path(Layer.ELABORATION)
+    build = TrainingSetBuild(source, workspace, rules, reuse_earlier=False, mapping=mapping)
+    with scratch_scope(spark):
+        build.run()
+        sample = build.table("training_core").read().join(build.windows, "account_id")
+        matrix = rolling_features(build.table("training_history").read(), grid.features)
+        columns = ("account_id", "feature_name", "target", "t0", "t1", "value")
+        values = matrix.labelled(sample).to_long().select(*columns)
+        return publish(values, workspace, Layer.FEATURES, "training_matrix")
+
+
 def run_cycle(
     source: str, workspace: Workspace, settings: CycleSettings = CycleSettings()
 ) -> CycleOutcome:
     """Rebuild balances, retrain if the last model fell short, promote a good one, and score."""
     workspace.create_layers()
     registry = ModelRegistry(workspace, settings.auc_goal)
-    build = TrainingSetBuild(source, workspace, settings.rules, reuse_earlier=False)
+    build = TrainingSetBuild(
+        source, workspace, settings.rules, reuse_earlier=False, mapping=settings.mapping
+    )
     auc, n_scored = None, 0
 
     with scratch_scope(workspace.spark):
@@ -113,7 +166,8 @@ def run_cycle(
 
 
 def _train(build: TrainingSetBuild, settings: CycleSettings) -> TrainedModel:
-    features = engineer_features(build.table("training_history").read(), limits=settings.limits)
+    history = build.table("training_history").read()
+    features = engineer_features(history, settings.grid.features, limits=settings.limits)
     stored = publish(features.to_columns(), build.workspace, Layer.FEATURES, "training_features")
     labels = build.table("training_core").read()
     matrix = FeatureMatrix.from_columns(stored, features.names).labelled(labels).staged()

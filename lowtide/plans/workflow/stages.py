@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 import logging
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from lowtide.config import DistressRules
+from lowtide.config import ColumnMapping, DistressRules
 from lowtide.operators import incidents
 from lowtide.operators.balance import BalanceHistory
 from lowtide.operators.distress import flag_distress
-from lowtide.plans.portfolio import Portfolio
-from lowtide.sources.inputs import input_fingerprint
+from lowtide.plans.portfolio import Portfolio, source_fingerprint
 from lowtide.sources.scratch import stage
 from lowtide.sources.tables import Table
 from lowtide.sources.workspace import Layer, Workspace
@@ -43,13 +43,13 @@ class TrainingSetBuild:
         workspace: Workspace,
         rules: DistressRules = DistressRules(),
         reuse_earlier: bool = True,
+        mapping: ColumnMapping = ColumnMapping(),
     ):
         self.workspace = workspace
         self.rules = rules
-        self._portfolio = Portfolio.load(workspace.spark, source, rules)
+        self._portfolio = Portfolio.load(workspace.spark, source, rules, mapping=mapping)
         self._reuse_earlier = reuse_earlier
-        inputs = input_fingerprint(workspace.spark, source, ["bank_trans", "bank_account"])
-        self._made_from = f"{inputs} {rules}"
+        self._made_from = f"{source_fingerprint(workspace.spark, source)} {rules} {mapping}"
         self.attempt_no = workspace.write_document("attempts", {"made_from": self._made_from})
 
     def table(self, name: str) -> Table:
@@ -82,6 +82,12 @@ class TrainingSetBuild:
         profile = self.table(name).replace(rows, notes)
         log.info("stage %s: %d rows, %d columns", name, profile.num_rows, profile.num_columns)
 
+    @cached_property
+    def windows(self) -> DataFrame:
+        """The window of every training account, by the stored incidents."""
+        known = self._read("first_incidents")
+        return stage(incidents.training_windows(self._portfolio.accounts, known))
+
     def _read(self, name: str) -> DataFrame:
         return self.table(name).read()
 
@@ -97,10 +103,8 @@ class TrainingSetBuild:
         return incidents.first_incidents(summary, self._portfolio.accounts, self.rules)
 
     def _fair_window(self) -> DataFrame:
-        accounts = self._portfolio.accounts
-        windows = stage(incidents.training_windows(accounts, self._read("first_incidents")))
         flagged = self._read("balance_preprocessing").drop("trans_id")
-        return incidents.rows_in_windows(flagged, windows)
+        return incidents.rows_in_windows(flagged, self.windows)
 
     def _training_core(self) -> DataFrame:
         return incidents.label_stored_rows(self._read("fair_window"), self._read("first_incidents"))

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from lowtide.functions.feature_names import ARCHIVE_FEATURES
 from lowtide.sources import files
+from lowtide.sources.tables import Table
 
 EXTRACT_SCHEMAS = {
     "bank_account": "account_id bigint, district_id bigint, frequency string, date_code string",
@@ -58,13 +59,20 @@ def input_path(source: str, name: str) -> str:
     return files.join(source, f"{name}.parquet")
 
 
+def published_table(spark: SparkSession, layer_folder: str, name: str) -> Table:
+    return Table(spark, files.join(layer_folder, name))
+
+
 def read_input(
     spark: SparkSession, source: str, name: str, column_names: Mapping[str, str] | None = None
 ) -> DataFrame:
     """Read ``<source>/<name>.parquet``, a file or a folder, with its declared schema.
 
     ``column_names`` maps declared column names to those in the files, where they differ.
+    ``source`` may also be a workspace's layer in which a job has published the table.
     """
+    if (published := published_table(spark, source, name)).exists():
+        return published.read()
     if not column_names:
         return spark.read.schema(SCHEMAS[name]).parquet(input_path(source, name))
     declared, stored = StructType.fromDDL(SCHEMAS[name]), StructType()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import replace
 from datetime import date
 from fractions import Fraction
@@ -9,13 +10,19 @@ from fractions import Fraction
 import pytest
 
 from lowtide import cli
-from lowtide.config import DistressRules
+from lowtide.config import AUC_GOAL, DistressRules
+from lowtide.functions.feature_names import FeatureGrid
 from lowtide.models.elimination import EliminationSettings
 from lowtide.models.registry import ModelRegistry
 from lowtide.models.training import SearchSettings
+from lowtide.plans.balances.jobs import training_core
 from lowtide.plans.definitions import definition
+from lowtide.plans.evaluation.jobs import risk_buckets
+from lowtide.plans.extracts.jobs import ingest_extracts
 from lowtide.plans.workflow.jobs import CycleSettings, build_training_set, run_cycle, training_cycle
 from lowtide.plans.workflow.stages import STAGE_TABLES, TrainingSetBuild
+from lowtide.sources.delimited import write_delimited
+from lowtide.sources.inputs import EXTRACT_SCHEMAS, read_input
 from lowtide.sources.warehouse import Warehouse
 from lowtide.sources.workspace import Layer
 from tests import odd_bank
@@ -64,6 +71,22 @@ def test_a_good_model_is_promoted_and_then_only_scores(source, workspace):
     assert warehouse.table("model_registry").count() == 1
 
 
+def test_from_text_extracts_to_risk_buckets_under_another_floor(spark, source, tmp_path, workspace):
+    for name in EXTRACT_SCHEMAS:
+        write_delimited(read_input(spark, source, name), str(tmp_path / "in" / f"{name}.csv"), ";")
+    ingest_extracts(spark, str(tmp_path / "in"), workspace)
+    rules, grid = DistressRules(balance_floor=15000), FeatureGrid(windows=(10, 40))
+    settings = replace(LENIENT, rules=rules, grid=grid, auc_goal=AUC_GOAL)
+    outcome = run_cycle(workspace.path(Layer.ELABORATION), workspace, settings)
+
+    labels = training_core(spark, source, rules=rules).toPandas().target
+    assert (outcome.training_accounts, outcome.positive_accounts) == (len(labels), labels.sum())
+    assert outcome.promoted == (outcome.roc_auc_validation >= 0.7)
+    assert ModelRegistry(workspace).versions.exists() == outcome.promoted
+    buckets = risk_buckets(spark, workspace.path(Layer.OUTPUT)).toPandas()
+    assert buckets.n_rows.sum() == math.ceil(len(labels) / 20)
+
+
 def test_too_small_a_bank_trains_no_model(spark, small_source, workspace):
     (outcome,) = training_cycle(spark, small_source, workspace).collect()
     assert outcome.trained and outcome.roc_auc_validation is None
