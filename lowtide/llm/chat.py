@@ -132,13 +132,12 @@ def step_costs(costs: RepairCosts) -> np.ndarray:
     The role ``END`` stands for closing the conversation.
     """
     steps = np.full((NO_ROLE + 1, len(STATES), len(STATES)), np.inf)
-    for (before, after), missing in MISSING_TURNS.items():
-        joining = costs.insert * len(missing)
+    insertions = {states: costs.insert * len(missing) for states, missing in MISSING_TURNS.items()}
+    merges = {(role, role): costs.merge for role in ROLE_NAMES}
+    for (before, after), joining in (insertions | merges).items():
         if after == END:
             steps[END, before, END] = joining
             continue
-        if before == after:
-            joining = costs.merge
         for role in (*ROLE_NAMES, NO_ROLE):
             naming = costs.label if role == NO_ROLE else costs.relabel * (role != after)
             steps[role, before, after] = joining + naming
