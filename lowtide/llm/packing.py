@@ -2,7 +2,7 @@
 
 No sequence holds two pieces of the same source or of the same duplicate cluster. Pieces are dealt
 by hash into shards of a fixed size, which spreads a dominant source or cluster evenly, and each
-shard is packed by best-fit decreasing. Only lengths and keys are shuffled, never texts.
+shard is packed by best fit, hardest pieces first. Only lengths and keys are shuffled, never texts.
 """
 
 from __future__ import annotations
@@ -22,6 +22,9 @@ from lowtide.sources.scratch import stage
 
 SEQUENCES_PER_SHARD = 1 << 32
 TIE_ORDER = ("doc_id", "token_start", "source", "cluster_id")
+# A piece whose source or cluster could be in every sequence counts as this much of a sequence
+# longer (Fernandes Muritiba et al., 2010). Left for last, such pieces would each open a new one.
+CONFLICT_WEIGHT = 0.5
 
 
 @dataclass(frozen=True)
@@ -37,7 +40,7 @@ def pack_documents(documents: DataFrame, settings: PackingSettings = PackingSett
 
     The result has one row per piece: ``n_tokens`` tokens from ``token_start`` of the document go
     to ``sequence_id`` at ``sequence_offset``. Only documents longer than a sequence are cut, into
-    full pieces and a rest. Equal lengths go by id, and equally tight sequences by age.
+    full pieces and a rest. Equally hard pieces go by id, and equally tight sequences by age.
 
     A null source or cluster conflicts with nothing. A document without tokens (null, 0 or less)
     gets one row with 0 tokens and no sequence. Rows equal in all four columns count once, a null
@@ -57,8 +60,7 @@ def pack_documents(documents: DataFrame, settings: PackingSettings = PackingSett
     unplaced = pieces.where("n_tokens = 0").withColumns(nowhere)
 
     def pack_shard(shard: pa.Table) -> pa.Table:
-        order = [("n_tokens", "descending"), *((name, "ascending") for name in TIE_ORDER)]
-        shard = shard.sort_by(order)
+        shard = _hardest_first(shard, capacity)
         items = zip(shard["n_tokens"].to_pylist(), _bits(shard["source"]), _bits(shard["cluster_id"]))
         numbers, offsets = np.array(list(best_fit(items, capacity)), np.int64).T
         return (
@@ -99,6 +101,18 @@ def best_fit(items: Iterable[tuple[int, int, int]], capacity: int) -> Iterator[t
             insort(open_bins, (room - size, number, sources | source, clusters | cluster))
 
 
+def _hardest_first(shard: pa.Table, capacity: int) -> pa.Table:
+    shard = shard.sort_by([(name, "ascending") for name in TIE_ORDER])
+    fills = shard["n_tokens"].to_numpy() / capacity
+    rivals = np.maximum(_n_rivals(shard["source"]), _n_rivals(shard["cluster_id"]))
+    return shard.take(np.argsort(-fills - CONFLICT_WEIGHT * rivals / fills.sum(), kind="stable"))
+
+
+def _n_rivals(keys: pa.ChunkedArray) -> np.ndarray:
+    codes = dense_codes(keys.combine_chunks()) + 1
+    return (np.bincount(codes)[codes] - 1) * (codes > 0)
+
+
 def _bits(keys: pa.ChunkedArray) -> Iterator[int]:
     """A bit of its own for each distinct key of a shard, and none for null."""
     return (0 if code < 0 else 1 << code for code in dense_codes(keys.combine_chunks()).tolist())
