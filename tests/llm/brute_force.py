@@ -39,7 +39,9 @@ def base_counts(text: str | None) -> dict[str, int | bool]:
 def fingerprint(text: str | None, length: int = 3) -> int:
     found = lower_words(text)
     starts = range(max(len(found) - length + 1, 1) if found else 0)
-    hashes = [xxhash.xxh64_intdigest(" ".join(found[at : at + length]).encode(), 42) for at in starts]
+    hashes = [
+        xxhash.xxh64_intdigest(" ".join(found[at : at + length]).encode(), 42) for at in starts
+    ]
     return sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
 
 
