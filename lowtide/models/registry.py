@@ -49,9 +49,10 @@ class ModelRegistry:
 
     def save(self, name: str, classifier: Classifier, run_id: int | None = None) -> int:
         """Save a model with its feature names. A new run's id is the time in microseconds."""
-        spark, run_id = self.workspace.spark, time.time_ns() // 1000 if run_id is None else run_id
+        spark, now = self.workspace.spark, time.time_ns() // 1000
+        run_id = now if run_id is None else run_id
         # A stopped save may have left trees behind, so every attempt takes a folder of its own.
-        description = {"trees": f"trees-{time.time_ns()}", "feature_names": classifier.feature_names}
+        description = {"trees": f"trees-{now}", "feature_names": classifier.feature_names}
         classifier.model.save(self._path(name, run_id, description["trees"]))
         files.write_json(spark, self._path(name, run_id, _DESCRIPTION_FILE), description)
         return run_id
@@ -60,13 +61,17 @@ class ModelRegistry:
         """The ids of the runs whose model was saved in full under the name, highest first."""
         spark = self.workspace.spark
         begun = sorted(map(int, files.list_names(spark, self._path(name))), reverse=True)
-        return [run for run in begun if files.exists(spark, self._path(name, run, _DESCRIPTION_FILE))]
+        return [
+            run for run in begun if files.exists(spark, self._path(name, run, _DESCRIPTION_FILE))
+        ]
 
     def load(self, name: str, run_id: int | None = None) -> Classifier:
         """A saved model: that of a run, or else the one last saved under the name."""
         for run in self.saved_runs(name):
             if run_id in (None, run):
-                saved = files.read_json(self.workspace.spark, self._path(name, run, _DESCRIPTION_FILE))
+                saved = files.read_json(
+                    self.workspace.spark, self._path(name, run, _DESCRIPTION_FILE)
+                )
                 model = PipelineModel.load(self._path(name, run, saved["trees"]))
                 return Classifier(tuple(saved["feature_names"]), model)
         raise ModelNotFoundError(f"no saved model '{name}' in {self.workspace.root}")
@@ -86,7 +91,9 @@ class ModelRegistry:
         """The champion. Only a name without any reported run is served by its last saved model."""
         is_named = F.col("model_name") == name
         is_judged = self.report.exists() and not self.report.read().where(is_named).isEmpty()
-        return self.load_champion(name) if is_judged or name in self.champions() else self.load(name)
+        if is_judged or name in self.champions():
+            return self.load_champion(name)
+        return self.load(name)
 
     def store_scores(self, run_id: int, scores: DataFrame) -> DataFrame:
         """Add a run's scores to those of earlier runs, and return them as stored."""

@@ -39,7 +39,9 @@ def month_end_states(history: FlaggedHistory) -> DataFrame:
         .where(F.col("last_day") >= month_end)
     )
     next_month = F.lead("any_distress").over(Window.partitionBy("account_id").orderBy(month_end))
-    return months.select("account_id", "month_end", *closing, next_month.alias("distress_next_month"))
+    return months.select(
+        "account_id", "month_end", *closing, next_month.alias("distress_next_month")
+    )
 
 
 def features_at_month_ends(

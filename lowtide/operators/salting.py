@@ -58,7 +58,9 @@ class Salting:
         n_salts = F.coalesce(_N_SALTS, F.lit(1))
         salts = (F.pmod(F.hash(spread_by), n_salts), F.explode(F.sequence(F.lit(0), n_salts - 1)))
         rows, details = (
-            side.join(F.broadcast(self.busy), self.key, "left").withColumn(_SALT, salt).drop(_N_SALTS)
+            side.join(F.broadcast(self.busy), self.key, "left")
+            .withColumn(_SALT, salt)
+            .drop(_N_SALTS)
             for side, salt in zip((rows, details), salts)
         )
         return rows.join(details, [self.key, _SALT], how).drop(_SALT)

@@ -61,7 +61,9 @@ def training_features(
 ) -> DataFrame:
     """Publish the grid and ratio features that pass the filters; return them one per row."""
     portfolio = Portfolio.load(spark, source, rules, reread_history=True, mapping=mapping)
-    survivors = selection.engineer_features(portfolio.training_spans, grid.features, n_ratios, limits)
+    survivors = selection.engineer_features(
+        portfolio.training_spans, grid.features, n_ratios, limits
+    )
     stored = publish(survivors.to_columns(), workspace, Layer.FEATURES, "training_features")
     values = FeatureMatrix.from_columns(stored, survivors.names).to_long()
     return values.select("account_id", "feature_name", "value")

@@ -64,7 +64,7 @@ class Warehouse:
         )
 
     def register_stored(self, name: str, table: Table) -> None:
-        """Declare or replace a table over the current files of a layer table, which stay as they are.
+        """Declare or replace a table over the current files of a layer table, writing none.
 
         A keyed table with changes becomes a view that shows the latest write of each key.
         """

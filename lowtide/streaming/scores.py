@@ -32,7 +32,9 @@ def track_latest_scores(inbox: Inbox, workspace: Workspace) -> StreamingQuery:
         is_line = F.isnull("account_id")
         rejected, changed = batch.rows.where(is_line), batch.rows.where(~is_line)
         batch.append(workspace.table(*REJECTED_RESULTS), rejected.select(*lines.columns))
-        batch.upsert(workspace.table(*LATEST_SCORES), changed.select(*latest.columns), ["account_id"])
+        batch.upsert(
+            workspace.table(*LATEST_SCORES), changed.select(*latest.columns), ["account_id"]
+        )
 
     news = latest.unionByName(invalid, allowMissingColumns=True)
     return start_stream(news, inbox, workspace, "latest_scores", handle, "update")

@@ -71,7 +71,7 @@ def track_account_state(
 
 
 def _busy_accounts(inbox: Inbox, states: Table) -> Salting:
-    """Going by the stored states, whose files' statistics rule most of them out, or else the inbox."""
+    """Going by the stored states, most of which file statistics rule out, or else by the inbox."""
     if not states.exists():
         return Salting.fit(inbox.read_all(states.spark, "bank_trans"), "account_id")
     n_moving = F.col("n_moving_bookings")

@@ -60,8 +60,12 @@ def test_only_champions_score_and_a_failed_run_changes_nothing(spark, tmp_path,
     assert [row["count"] for row in stamps.collect()] == [len(found)] * 2
 
     serving = registry.load_for_serving("a/b")
-    answers = serving.score(FeatureMatrix(ranking.select("account_id", "features"), serving.feature_names))
-    assert_same_rows(*(one.select("account_id", "probability_positive") for one in (answers, ranking)))
+    answers = serving.score(
+        FeatureMatrix(ranking.select("account_id", "features"), serving.feature_names)
+    )
+    assert_same_rows(
+        *(one.select("account_id", "probability_positive") for one in (answers, ranking))
+    )
     assert registry.saved_runs("weak") == [2]
     with pytest.raises(ModelNotFoundError, match="no promoted model 'weak'"):
         registry.load_for_serving("weak")
@@ -100,7 +104,9 @@ def test_running_a_month_again_replaces_only_its_batch(spark, odd_source, tmp_pa
     is_gone = in_month & (F.col("account_id") == odd_bank.BUSY_ACCOUNT)
     assert before.where(is_gone).count() == 1
     assert_same_rows(after, before.where(~is_gone))
-    assert workspace.table(*jobs.MONTHLY_BATCHES).profile().num_rows == before.where(in_month).count()
+    assert workspace.table(
+        *jobs.MONTHLY_BATCHES
+    ).profile().num_rows == before.where(in_month).count()
 
 
 def test_a_training_matrix_can_be_built_from_the_primary_snapshot(spark, odd_source, workspace):

@@ -59,7 +59,7 @@ def in_order(*last_days: int) -> list[list[tuple]]:
 
 @contextmanager
 def unreadable(paths: Iterable[Path]) -> Iterator[None]:
-    """Corrupt the rows of Parquet files on purpose for the length of a block; footers stay whole."""
+    """Corrupt the rows of Parquet files on purpose during a block; their footers stay whole."""
     contents = {path: path.read_bytes() for path in paths}
     assert contents
     for path, content in contents.items():
@@ -73,7 +73,9 @@ def unreadable(paths: Iterable[Path]) -> Iterator[None]:
 def test_an_in_order_delivery_does_not_read_the_ledger_or_old_states(
     spark, odd_source, tmp_path, workspace
 ):
-    inbox, expected = Inbox(str(tmp_path / "inbox")), run_sql(odd_source, definition("account_state"))
+    inbox, expected = Inbox(str(tmp_path / "inbox")), run_sql(
+        odd_source, definition("account_state")
+    )
     accounts = cleaning.accounts(read_input(spark, odd_source, "bank_account"))
     ledger, states = workspace.table(*alerts.LEDGER), workspace.table(*transactions.ACCOUNT_STATE)
 
@@ -104,7 +106,9 @@ def test_an_in_order_delivery_reads_no_earlier_month_of_the_history(
     jobs.refresh_balances(spark, first, workspace)
     last_month = (odd_bank.FIRST_DAY + timedelta(890)).replace(day=1)
     by_month = Path(workspace.root).rglob("_month=*/*.parquet")
-    with unreadable(one for one in by_month if date.fromisoformat(one.parent.name[-10:]) < last_month):
+    with unreadable(
+        one for one in by_month if date.fromisoformat(one.parent.name[-10:]) < last_month
+    ):
         jobs.refresh_balances(spark, second, workspace)
     history = workspace.table(*balance_refresh.HISTORY).read()
     assert_same_rows(history, run_sql(odd_source, definition("eod_balance")))
