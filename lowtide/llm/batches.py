@@ -9,7 +9,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -18,8 +18,9 @@ from lowtide.llm.corpus import whole_text
 
 # Kernels hold a few dozen bytes per byte of text. Blocks of this size stay in the CPU's caches.
 BLOCK_BYTES = 1 << 19
-# For kernels that add up counts or look words up, whose cost per block has to be spread.
-LARGE_BLOCK_BYTES = 1 << 22
+# Kernels that add up counts or look words up spread their cost per call over a whole batch.
+BATCH_BYTES = 1 << 23
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Kernel = Callable[[pa.Array], Mapping[str, np.ndarray | pa.Array]]
 
@@ -71,15 +72,23 @@ def as_lists(values: pa.Array | np.ndarray, lengths: np.ndarray) -> pa.ListArray
     return pa.ListArray.from_arrays(np.r_[0, np.cumsum(lengths)].astype(np.int32), values)
 
 
-def blocks(values: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[slice]:
-    """Ranges of strings or binaries that exceed ``block_bytes`` by their last one at most."""
-    block_no = run_starts(pc.binary_length(values).to_numpy()) // block_bytes
+def blocks(values: pa.Array, size: int, measure: Callable = pc.binary_length) -> Iterator[slice]:
+    """Ranges of values whose lengths exceed ``size`` by that of their last one at most."""
+    block_no = run_starts(measure(values).fill_null(0).to_numpy()) // size
     borders = [0, *(np.flatnonzero(np.diff(block_no)) + 1).tolist(), len(values)]
     return (slice(start, end) for start, end in pairwise(borders))
 
 
+def limit_batches() -> None:
+    """Have Spark send ``BATCH_BYTES`` at a time, unless the session has a limit of its own."""
+    settings = SparkSession.active().conf
+    if settings.get(BATCH_BYTES_SETTING, None) is None:
+        settings.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def per_text(kernel: Kernel, fields: str, block_bytes: int = BLOCK_BYTES) -> Column:
     """A struct that ``kernel`` computes from each row's ``text``. Only texts travel to Python."""
+    limit_batches()
     struct = StructType.fromDDL(fields)
     schema = to_arrow_schema(struct)
 
@@ -91,13 +100,12 @@ def per_text(kernel: Kernel, fields: str, block_bytes: int = BLOCK_BYTES) -> Col
     return F.arrow_udf(compute, struct).asNondeterministic()(whole_text())
 
 
-def per_block(documents: DataFrame, kernel: Kernel, columns: str) -> DataFrame:
-    """The rows that ``kernel`` gives for large blocks of texts, such as partial counts."""
+def per_batch(documents: DataFrame, kernel: Kernel, columns: str) -> DataFrame:
+    """The rows that ``kernel`` gives for each batch of texts, such as partial counts."""
+    limit_batches()
     schema = to_arrow_schema(StructType.fromDDL(columns))
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block in blocks(batch["text"], LARGE_BLOCK_BYTES):
-                yield pa.record_batch(kernel(batch["text"][block]), schema)
+        return (pa.record_batch(kernel(batch["text"]), schema) for batch in batches)
 
     return documents.select(whole_text().alias("text")).mapInArrow(compute, columns)

@@ -1,10 +1,10 @@
 """Byte-level BPE through a table of distinct words.
 
-Spark splits the texts into words and counts them, and the tokenizer sees each distinct word once.
+Tasks split the texts into words, Spark counts them, and the tokenizer sees each distinct word once.
 The ids then return to the positions of their words. Those of common words are broadcast, so that
 no word is a hot key. Rare words are joined with the table and gathered by document, where they
-meet the document's outline: the compressed numbers of its common words, a third of its size.
-Decoding joins every id with its piece of text.
+meet the document's outline: the numbers of its common words, a third of its size. Decoding joins
+every id with a broadcast table of pieces.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 import os
 import re
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 from pathlib import Path
@@ -19,23 +20,24 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from lowtide.llm.batches import blocks, run_starts
-from lowtide.llm.corpus import unpack, whole_text
+from lowtide.llm.batches import as_lists, blocks, limit_batches, per_batch, run_starts, run_sums
+from lowtide.llm.corpus import stage_and_release, whole_text
 from lowtide.operators.lookups import is_frequent
-from lowtide.sources.scratch import small_table, stage
 
-# Words end only where the byte-level pre-tokenizer ends a token whatever follows: before white
-# space, between a letter and a stop or comma, and after a single line break. The tokenizer still
-# splits each word further, so its own tables of letters and digits decide.
-WORD = r"(?U) ?\p{L}++(?![^\s.,])|\n(?=\S)|\s*+\S++|\s++"
-
-COMMON_WORDS = 600_000
+COMMON_WORDS = 800_000
 MAX_COMMON_BYTES = 32
+OUTLINE_BLOCK_BYTES = DECODE_BLOCK_IDS = 1 << 20
+
+# Unicode's white space, and the last one, two or three bytes by which each is known in UTF-8.
+WHITE_SPACE = (
+    *range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B),
+    0x2028, 0x2029, 0x202F, 0x205F, 0x3000,
+)
+SPACE_ENDINGS = [int.from_bytes(chr(code).encode()) for code in WHITE_SPACE]
 
 # The bytes that stand for themselves in a vocabulary. The others are numbered on from U+0100.
 VISIBLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
@@ -81,6 +83,37 @@ class Vocabulary:
         } | {token["id"]: token["content"].encode() for token in settings["added_tokens"]}
 
 
+def split_for_tokenizer(texts: pa.Array) -> pa.ListArray:
+    """Each text as words that the tokenizer treats alike alone and in their place.
+
+    They end only where the byte-level pre-tokenizer always ends a token: before a blank or line
+    break that follows no white space, between a letter and a stop or comma, and between such a
+    line break and a letter. The tokenizer splits them further by its own tables of characters.
+    """
+    encoded = texts.cast(pa.binary())
+    data = np.frombuffer(b"".join(encoded.to_pylist()) + bytes(3), np.uint8)
+    is_letter = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+    is_cut = np.zeros(len(data), bool)
+
+    gaps = np.flatnonzero((data == ord(" ")) | (data == ord("\n")))
+    is_cut[gaps], ending = True, np.zeros(len(gaps), np.int32)
+    for back in range(3):
+        ending |= data[gaps - back - 1].astype(np.int32) << 8 * back
+        is_cut[gaps[np.isin(ending, SPACE_ENDINGS)]] = False
+        is_unfinished = ending >> 8 * back + 6 == 0b10
+        gaps, ending = gaps[is_unfinished], ending[is_unfinished]
+    after_breaks = np.flatnonzero(is_cut & (data == ord("\n"))) + 1
+    is_cut[after_breaks] = is_letter[data[after_breaks]]
+    stops = np.flatnonzero((data == ord(".")) | (data == ord(",")))
+    is_cut[stops] = is_letter[data[stops - 1]]
+
+    text_borders = np.r_[0, np.cumsum(pc.binary_length(encoded))]
+    is_cut[text_borders] = True
+    cuts = np.flatnonzero(is_cut).astype(np.int32)
+    words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+    return as_lists(words, np.diff(cuts.searchsorted(text_borders)))
+
+
 def word_table(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Every distinct ``word`` of the texts, with its count ``n`` and its ``ids``."""
     definition = vocabulary.definition
@@ -91,53 +124,63 @@ def word_table(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             ids = [encode(word, add_special_tokens=False).ids for word in batch["word"].to_pylist()]
             yield batch.append_column("ids", pa.array(ids, pa.list_(pa.int32())))
 
-    words = documents.select(F.explode(_words()).alias("word"))
-    counted = words.groupBy("word").agg(F.count("*").alias("n"))
+    def count_words(texts: pa.Array):
+        return dict(zip(("word", "n"), pc.value_counts(split_for_tokenizer(texts).values).flatten()))
+
+    counted = per_batch(documents, count_words, "word string, n bigint")
+    counted = counted.groupBy("word").agg(F.sum("n").alias("n"))
     return counted.mapInArrow(encode_words, "word string, n bigint, ids array<int>")
 
 
 def encode_texts(
     documents: DataFrame, vocabulary: Vocabulary, common_words: int = COMMON_WORDS
 ) -> DataFrame:
-    """``doc_id``, the ``ids`` of its whole ``text``, and those as little-endian ``packed_ids``.
+    """``doc_id`` and the token ``ids`` of its whole ``text``.
 
     Ids equal the tokenizer's own without added specials; a special token's text gives its id.
     There is one row for each input row, also if ids repeat or are null. A null text has no ids,
     and further columns are ignored. ``common_words`` bounds the broadcast and changes no result.
     """
     context = documents.sparkSession.sparkContext
-    table = stage(word_table(documents, vocabulary))
+    table = stage_and_release(word_table(documents, vocabulary))
     is_short = F.octet_length("word") <= MAX_COMMON_BYTES
     is_common = is_short & is_frequent(table.where(is_short), "n", common_words)
     common = table.where(is_common).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
     words, ids = (context.broadcast(common[name].combine_chunks()) for name in ("word", "ids"))
 
-    key = F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("key")
-    texts = documents.select(key, "text")
-    rare = (
-        texts.select("key", F.posexplode(_words()).alias("position", "word"))
-        .join(F.broadcast(table.where(is_common).select("word")), "word", "left_anti")
-        .join(table.where(~is_common), "word")
-        .groupBy("key")
-        .agg(F.collect_set(F.struct("position", "ids")).alias("rare"))
-    )
+    keys = {"id_hash": F.hash("doc_id"), "text_hash": F.xxhash64("text")}
+    texts = documents.select("doc_id", whole_text().alias("text")).withColumns(keys)
 
-    def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            outlines = _outlines(batch["words"], words.value)
-            yield pa.record_batch({"key": batch["key"], "outline": outlines})
+    def numbered(texts: pa.Array) -> tuple[pa.ListArray, pa.Array]:
+        by_text = split_for_tokenizer(texts)
+        return by_text, pc.index_in(by_text.values, words.value)
 
-    def fill_in(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from (_filled_in(batch[block], ids.value) for block in blocks(batch["outline"]))
+    def rare_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_rare_words(one.drop_columns("text"), *numbered(one["text"])) for one in batches)
+
+    @F.arrow_udf("binary")
+    def outline(texts: pa.Array) -> pa.Array:
+        return _outlines(*numbered(texts))
 
-    key_type = texts.schema["key"].dataType.simpleString()
+    @F.arrow_udf("array<int>")
+    def fill_in(outlines: pa.Array, rare: pa.Array) -> pa.Array:
+        parts = blocks(outlines, OUTLINE_BLOCK_BYTES)
+        return pa.concat_arrays([_filled_in(outlines[one], rare[one], ids.value) for one in parts])
+
+    gathered = (
+        texts.drop("doc_id")
+        .mapInArrow(rare_words, "id_hash int, text_hash bigint, position int, word string")
+        .join(table.where(~is_common), "word")
+        .select(*keys, "position", "ids")
+        # A task holds few words of any one document, so lists begun there would only add bulk.
+        .repartition(*keys)
+        .groupBy(*keys)
+        .agg(F.collect_set(F.struct("position", "ids")).alias("rare"))
+    )
     return (
-        texts.select("key", _words().alias("words"))
-        .mapInArrow(outline, f"key {key_type}, outline binary")
-        .join(rare, "key", "left")
-        .mapInArrow(fill_in, f"key {key_type}, ids array<int>, packed_ids binary")
-        .select("key.doc_id", "ids", "packed_ids")
+        texts.select("doc_id", *keys, outline("text").alias("outline"))
+        .join(gathered, list(keys), "left")
+        .select("doc_id", fill_in("outline", "rare").alias("ids"))
     )
 
 
@@ -145,85 +188,62 @@ def decode_ids(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Replace the ``ids`` of each row by their ``text``, special tokens included.
 
     Null and unknown ids are skipped, a null list gives the empty text, and bytes that are not
-    UTF-8 become U+FFFD. Other columns are kept. The pieces are broadcast, so a row's ids stay
-    together and in order, and nothing is shuffled.
+    UTF-8 become U+FFFD. Other columns are kept. Tasks join their ids with the broadcast pieces,
+    so a row's ids stay together and in order, and nothing is shuffled.
     """
-    pieces = small_table(encoded.sparkSession, vocabulary.pieces().items(), "id int, piece binary")
-    # A row's other columns ride on its first piece, which also marks where the row begins.
-    others = F.struct("*").withField("text", F.lit("")).dropFields("ids")
-    joined = (
-        encoded.select(others.alias("row"), "ids")
-        .select("row", F.posexplode_outer("ids").alias("position", "id"))
-        .join(F.broadcast(pieces), "id", "left")
-        .select(
-            F.when(F.zeroifnull("position") == 0, F.col("row")).alias("row"),
-            F.coalesce("piece", F.lit(b"")).alias("piece"),
-        )
+    limit_batches()
+    known = vocabulary.pieces()
+    table = pa.record_batch({"id": pa.array(known.keys(), pa.int32()), "piece": [*known.values()]})
+    pieces = encoded.sparkSession.sparkContext.broadcast(table)
+
+    @F.arrow_udf("string")
+    def decode(id_lists: pa.Array) -> pa.Array:
+        parts = blocks(id_lists, DECODE_BLOCK_IDS, pc.list_value_length)
+        return pa.concat_arrays([_decoded(id_lists[part], pieces.value) for part in parts])
+
+    return encoded.withColumn("text", decode("ids")).drop("ids")
+
+
+def _rare_words(keys: pa.RecordBatch, by_text: pa.ListArray, numbers: pa.Array) -> pa.RecordBatch:
+    places, starts = np.flatnonzero(numbers.is_null()), by_text.offsets.to_numpy()
+    owners = starts.searchsorted(places, side="right") - 1
+    return (
+        keys.take(owners)
+        .append_column("position", pa.array(places - starts[owners], pa.int32()))
+        .append_column("word", by_text.values.take(places))
     )
-    texts = joined.mapInArrow(_glue, joined.select("row", F.lit("").alias("text")).schema)
-    return unpack(texts.select("row", F.struct("text").alias("result")))
 
 
-def _words() -> Column:
-    return F.regexp_extract_all(whole_text(), F.lit(WORD), 0)
+def _outlines(by_text: pa.ListArray, numbers: pa.Array) -> pa.Array:
+    """Each text's word numbers as LEB128 varints, with 0 in the place of a rare word."""
+    numbers = numbers.fill_null(0).to_numpy()
+    widths = 1 + sum((numbers >> shift > 0).view(np.int8) for shift in (7, 14, 21, 28))
+    rest = np.repeat(numbers, widths) >> _shifts(widths)
+    data = rest.astype(np.uint8) | (rest > 127).view(np.uint8) << 7
+    ends = np.cumsum(run_sums(widths, by_text.value_lengths().to_numpy()))
+    return pa.array([one.tobytes() for one in np.split(data, ends)[:-1]], pa.binary())
 
 
-def _outlines(word_lists: pa.ListArray, common_words: pa.Array) -> pa.Array:
-    """Each text's word numbers, 0 for rare words, compressed with like bytes side by side."""
-    numbers = pc.index_in(word_lists.flatten(), common_words).fill_null(0).to_numpy()
-    ends = np.cumsum(word_lists.value_lengths())
-    by_text = np.split(numbers.view(np.uint8).reshape(-1, 4), ends)[:-1]
-    compress = zstandard.ZstdCompressor(level=1).compress
-    return pa.array([compress(one.T.tobytes()) for one in by_text], pa.binary())
+def _shifts(widths: np.ndarray) -> np.ndarray:
+    """For every byte of some varints, the bits of its number that the bytes before it hold."""
+    return (7 * (np.arange(widths.sum()) - np.repeat(run_starts(widths), widths))).astype(np.int32)
 
 
-def _filled_in(rows: pa.RecordBatch, common_ids: pa.ListArray) -> pa.RecordBatch:
+def _filled_in(outlines: pa.Array, rare: pa.ListArray, common_ids: pa.ListArray) -> pa.ListArray:
     """Put the rare words in their positions, and then every word's ids in its place."""
-    decompress = zstandard.ZstdDecompressor().decompress
-    planes = [
-        np.frombuffer(decompress(outline), np.uint8).reshape(4, -1)
-        for outline in rows["outline"].to_pylist()
-    ]
-    numbers = np.hstack(planes).T.copy().view(np.int32).ravel()
-    starts = run_starts(np.array([one.shape[1] for one in planes]))
-
-    positions, rare_ids = rows["rare"].flatten().flatten()
-    places = np.repeat(starts, rows["rare"].value_lengths().fill_null(0)) + positions.to_numpy()
+    data = np.frombuffer(b"".join(outlines.to_pylist()), np.uint8)
+    widths = np.diff(np.flatnonzero(data < 128), prepend=-1)
+    numbers = run_sums((data & 127) << _shifts(widths), widths, np.int32)
+    n_words = run_sums(data < 128, pc.binary_length(outlines).to_numpy())
+
+    positions, rare_ids = rare.flatten().flatten()
+    places = np.repeat(run_starts(n_words), rare.value_lengths().fill_null(0)) + positions.to_numpy()
     numbers[places] = len(common_ids) + np.arange(len(places))
     by_word = pa.concat_arrays([common_ids, rare_ids.cast(common_ids.type)]).take(numbers)
-
-    ids, offsets = by_word.values, by_word.offsets.to_numpy()[np.append(starts, len(numbers))]
-    packed = [one.astype("<u4").tobytes() for one in np.split(ids.to_numpy(), offsets[1:-1])]
-    return pa.record_batch(
-        {
-            "key": rows["key"],
-            "ids": pa.ListArray.from_arrays(offsets, ids),
-            "packed_ids": pa.array(packed, pa.binary()),
-        }
-    )
+    return as_lists(by_word.values, run_sums(by_word.value_lengths().to_numpy(), n_words))
 
 
-def _glue(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join the pieces of each row. The last row of a batch waits for its rest in the next."""
-    rows, contents = [], []
-
-    def finished(n_rows: int) -> pa.RecordBatch:
-        texts = [content.decode("utf-8", "replace") for content in contents[:n_rows]]
-        done = pa.record_batch({"row": pa.concat_arrays(rows)[:n_rows], "text": texts})
-        rows[:], contents[:] = [rows[-1][-1:]], contents[n_rows:]
-        return done
-
-    for batch in batches:
-        firsts = pc.indices_nonzero(batch["row"].is_valid())
-        borders = np.r_[0, firsts, len(batch)].astype(np.int32)
-        runs = pa.ListArray.from_arrays(borders, batch["piece"].cast(pa.binary()))
-        rest, *begun = pc.binary_join(runs, b"").to_pylist()
-        if rest:
-            contents[-1] += rest
-        if begun:
-            rows.append(batch["row"].take(firsts))
-            contents += map(bytearray, begun)
-        if len(contents) > 1:
-            yield finished(len(contents) - 1)
-    if contents:
-        yield finished(1)
+def _decoded(id_lists: pa.ListArray, pieces: pa.RecordBatch) -> pa.Array:
+    matched = pieces["piece"].take(pc.index_in(id_lists.flatten(), pieces["id"])).fill_null(b"")
+    contents = pc.binary_join(as_lists(matched, id_lists.value_lengths().fill_null(0)), b"")
+    return pa.array([one.decode("utf-8", "replace") for one in contents.to_pylist()], pa.string())

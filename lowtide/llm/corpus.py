@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lowtide.config import SEED
 from lowtide.sources.inputs import input_path
+from lowtide.sources.scratch import stage
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -20,12 +21,25 @@ SCHEMAS = {
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     """Read ``<source>/<name>.parquet``, a file or a folder with the columns in ``SCHEMAS``."""
     return spark.read.parquet(input_path(source, name))
 
 
+def stage_and_release(frame: DataFrame) -> DataFrame:
+    """Stage the result of a large shuffle, and have Spark free that shuffle's disk at once."""
+    settings = frame.sparkSession.conf
+    before = settings.get(SHUFFLE_CLEANUP_SETTING)
+    settings.set(SHUFFLE_CLEANUP_SETTING, True)
+    try:
+        return stage(frame)
+    finally:
+        settings.set(SHUFFLE_CLEANUP_SETTING, before)
+
+
 def whole_text(column: str = "text") -> Column:
     """A text column with null as the empty text and U+FFFD for bytes that are not UTF-8."""
     return F.coalesce(F.make_valid_utf8(column), F.lit(""))

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Mapping
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -85,14 +87,10 @@ def bpe_round_trip(
 ) -> DataFrame:
     """Encode and decode all documents, and report digests of the ids and of the decoded texts."""
     vocabulary = Vocabulary.load(tokenizer)
-    encoded = encode_texts(_texts(spark, source), vocabulary).select(
-        "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2("packed_ids", 256).alias("ids_sha256"),
-        "ids",
-    )
+    digest = F.arrow_udf(_digest_ids, "n_tokens bigint, ids_sha256 string")("ids")
+    encoded = encode_texts(_texts(spark, source), vocabulary).withColumn("digest", digest)
     decoded = decode_ids(encoded, vocabulary)
-    return decoded.withColumn("decoded_sha256", F.sha2("text", 256)).drop("text")
+    return decoded.select("doc_id", "digest.*", F.sha2("text", 256).alias("decoded_sha256"))
 
 
 def exact_top_k(
@@ -173,3 +171,9 @@ def simhash_near_dedup(
 
 def _texts(spark: SparkSession, source: str) -> DataFrame:
     return use_all_cores(read_table(spark, source, "documents").select("doc_id", "text"))
+
+
+def _digest_ids(id_lists: pa.Array) -> pa.Array:
+    digests = [hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in id_lists]
+    fields = [id_lists.value_lengths().cast(pa.int64()), pa.array(digests)]
+    return pa.StructArray.from_arrays(fields, ["n_tokens", "ids_sha256"])

@@ -22,10 +22,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lowtide.llm.batches import (
-    LARGE_BLOCK_BYTES,
+    BATCH_BYTES,
     Pieces,
     as_lists,
-    per_block,
+    per_batch,
     per_text,
     run_sums,
     split_words,
@@ -105,7 +105,7 @@ def fit_class_model(
     empty text has. With no rows at all, every token is unknown.
     """
     vocabulary = stage(
-        per_block(documents, _word_counts, "word string, n bigint")
+        per_batch(documents, _word_counts, "word string, n bigint")
         .groupBy("word")
         .agg(F.sum("n").alias("n"))
     )
@@ -153,13 +153,14 @@ def score_texts(documents: DataFrame, model: ClassModel) -> DataFrame:
             "classes": model.classes,
             "unigrams": np.log10(unigrams),
             "emissions": np.log10(model.emissions),
-            "transitions": np.log10(model.transitions),
+            # No token leads into a class without words.
+            "transitions": np.log10(np.where(model.class_mass > 0, model.transitions, 1)),
         }
     )
     first_pass = per_text(
         lambda texts: _scores(texts, **tables.value),
         "n_tokens bigint, n_known bigint, base_score double, score double, unlisted array<string>",
-        LARGE_BLOCK_BYTES,
+        BATCH_BYTES,
     )
     scored = stage(
         documents.select("doc_id", first_pass.alias("scores")).select(
@@ -213,7 +214,7 @@ def _bigrams(documents: DataFrame, clustered_words: pa.Array) -> DataFrame:
         return {"pair": pairs, "n": counts}
 
     return (
-        per_block(documents, count, "pair bigint, n bigint")
+        per_batch(documents, count, "pair bigint, n bigint")
         .groupBy("pair")
         .agg(F.sum("n").alias("n"))
         .selectExpr("int(pair >> 32) AS first", f"int(pair % {1 << 32}) AS second", "n")
