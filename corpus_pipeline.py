@@ -31,7 +31,8 @@ def filter_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     Repeated rows stay or go together.
     """
     corpus, labels = (read_table(spark, sf_dir, name) for name in ("documents", "labels"))
-    judged = apply_quality_rules(docs.select(DOCUMENT_COLUMNS), fit_ngram_classifier(corpus, labels))
+    classifier = fit_ngram_classifier(corpus, labels)
+    judged = apply_quality_rules(docs.select(DOCUMENT_COLUMNS), classifier)
     return judged.where("kept").select(DOCUMENT_COLUMNS)
 
 
@@ -56,7 +57,8 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     model = fit_span_model(seed_examples(spark))
     found = redact_personal_data(docs.select(DOCUMENT_COLUMNS), model)
     n_chars = F.when(F.size("spans") > 0, F.length("redacted")).otherwise(F.col("n_chars"))
-    return found.withColumns({"text": F.col("redacted"), "n_chars": n_chars}).select(DOCUMENT_COLUMNS)
+    changed = found.withColumns({"text": F.col("redacted"), "n_chars": n_chars})
+    return changed.select(DOCUMENT_COLUMNS)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,7 +68,8 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     clusters. Repeated rows are packed once.
     """
     cluster_id = F.xxhash64(whole_text()).alias("cluster_id")
-    return pack_documents(docs.select("doc_id", "source", cluster_id, token_count().alias("n_tokens")))
+    n_tokens = token_count().alias("n_tokens")
+    return pack_documents(docs.select("doc_id", "source", cluster_id, n_tokens))
 
 
 STAGES = [

@@ -125,7 +125,8 @@ def word_table(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             yield batch.append_column("ids", pa.array(ids, pa.list_(pa.int32())))
 
     def count_words(texts: pa.Array):
-        return dict(zip(("word", "n"), pc.value_counts(split_for_tokenizer(texts).values).flatten()))
+        words, counts = pc.value_counts(split_for_tokenizer(texts).values).flatten()
+        return {"word": words, "n": counts}
 
     counted = per_batch(documents, count_words, "word string, n bigint")
     counted = counted.groupBy("word").agg(F.sum("n").alias("n"))
@@ -237,7 +238,8 @@ def _filled_in(outlines: pa.Array, rare: pa.ListArray, common_ids: pa.ListArray)
     n_words = run_sums(data < 128, pc.binary_length(outlines).to_numpy())
 
     positions, rare_ids = rare.flatten().flatten()
-    places = np.repeat(run_starts(n_words), rare.value_lengths().fill_null(0)) + positions.to_numpy()
+    n_rare = rare.value_lengths().fill_null(0)
+    places = np.repeat(run_starts(n_words), n_rare) + positions.to_numpy()
     numbers[places] = len(common_ids) + np.arange(len(places))
     by_word = pa.concat_arrays([common_ids, rare_ids.cast(common_ids.type)]).take(numbers)
     return as_lists(by_word.values, run_sums(by_word.value_lengths().to_numpy(), n_words))

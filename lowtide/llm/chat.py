@@ -185,7 +185,8 @@ def _in_parts(messages: DataFrame, part_bytes: int) -> DataFrame:
     )
     scan, weight = OrderedScan.fit(rows, ["conv"], ["place"]), F.col("weight")
     is_copy = F.lag("place").over(scan.window).eqNullSafe(F.col("place"))
-    distinct = scan.split(rows, merge_copies=True).withColumn("is_copy", is_copy).where("NOT is_copy")
+    flagged = scan.split(rows, merge_copies=True).withColumn("is_copy", is_copy)
+    distinct = flagged.where("NOT is_copy")
     weighed = scan.accumulate(distinct, sums={"reached": weight}, totals={"total": weight})
     return weighed.withColumn("part_no", F.expr(f"(reached - weight) div {part_bytes}"))
 
@@ -214,7 +215,7 @@ def _borders(parts: DataFrame, last_part_no: int) -> DataFrame:
 
 
 def _each(compute, data_type: str):
-    """A column function that applies ``compute`` to the few values about very long conversations."""
+    """A function that applies ``compute`` to each of a few values about long conversations."""
     arrow_type = to_arrow_type(DataType.fromDDL(data_type))
 
     def apply(values: pa.Array) -> pa.Array:

@@ -15,7 +15,12 @@ from lowtide.llm.corpus import fold, read_table, token_count
 from lowtide.llm.language_model import ClassModelSettings, fit_class_model, score_texts
 from lowtide.llm.packing import PackingSettings, pack_documents
 from lowtide.llm.pii.examples import seed_examples
-from lowtide.llm.pii.redaction import BoostingSettings, fit_span_model, listing, redact_personal_data
+from lowtide.llm.pii.redaction import (
+    BoostingSettings,
+    fit_span_model,
+    listing,
+    redact_personal_data,
+)
 from lowtide.llm.quality_ranking import RankerSettings, describe, learn_from_labels
 from lowtide.llm.quality_rules import (
     NgramSettings,

@@ -114,7 +114,8 @@ def fit_class_model(
     ).first()
     is_short = F.octet_length("word") <= MAX_LISTED_BYTES
     is_listed = is_short & is_frequent(vocabulary.where(is_short), "n", settings.broadcast_words)
-    listed = vocabulary.where(is_listed).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
+    listed = vocabulary.where(is_listed).toArrow()
+    listed = listed.sort_by([("n", "descending"), ("word", "ascending")])
     words, counts = listed["word"].combine_chunks(), listed["n"].to_numpy()
 
     n_clustered = min(np.count_nonzero(counts >= settings.min_count), settings.class_words)

@@ -35,7 +35,9 @@ class PackingSettings:
     shard_pieces: int = 4096
 
 
-def pack_documents(documents: DataFrame, settings: PackingSettings = PackingSettings()) -> DataFrame:
+def pack_documents(
+    documents: DataFrame, settings: PackingSettings = PackingSettings()
+) -> DataFrame:
     """Plan sequences for rows of ``doc_id``, ``source``, ``cluster_id`` and ``n_tokens``.
 
     The result has one row per piece: ``n_tokens`` tokens from ``token_start`` of the document go
@@ -61,7 +63,8 @@ def pack_documents(documents: DataFrame, settings: PackingSettings = PackingSett
 
     def pack_shard(shard: pa.Table) -> pa.Table:
         shard = _hardest_first(shard, capacity)
-        items = zip(shard["n_tokens"].to_pylist(), _bits(shard["source"]), _bits(shard["cluster_id"]))
+        sizes = shard["n_tokens"].to_pylist()
+        items = zip(sizes, _bits(shard["source"]), _bits(shard["cluster_id"]))
         numbers, offsets = np.array(list(best_fit(items, capacity)), np.int64).T
         return (
             shard.append_column("sequence_id", [shard["first_id"].to_numpy() + numbers])

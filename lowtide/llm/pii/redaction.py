@@ -59,7 +59,8 @@ def fit_span_model(
     """
 
     def is_annotated(span: Column) -> Column:
-        kind, start, end = (span[one] == F.col("candidate")[one] for one in ("kind", "start", "end"))
+        candidate = F.col("candidate")
+        kind, start, end = (span[one] == candidate[one] for one in ("kind", "start", "end"))
         return kind & start & end
 
     texts = stage(examples.select(whole_text().alias("text"), "spans"))
@@ -174,7 +175,8 @@ def _redacted(text: Column, spans: Column) -> Column:
 
         def up_to(span: Column, at: Column) -> Column:
             done, tag = value_at(reach, at - 1), F.format_string("[%S]", span["kind"])
-            return F.when(span["start"] >= done, F.concat(excerpt(chunks, done, span["start"]), tag))
+            between = excerpt(chunks, done, span["start"])
+            return F.when(span["start"] >= done, F.concat(between, tag))
 
         rest = F.substr(text, F.array_max(reach) + 1)
         return F.concat(F.array_join(F.transform(spans, up_to), ""), rest)

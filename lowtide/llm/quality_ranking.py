@@ -115,7 +115,8 @@ def preference_pairs(labels: DataFrame, settings: RankerSettings = RankerSetting
     sides = []
     for quality in (1, 0):
         ids = labels.where(F.col("quality") == quality).select("doc_id")
-        sides.append(sorted(row.doc_id for row in bounded_sample(ids, per_class, "doc_id").collect()))
+        sample = bounded_sample(ids, per_class, "doc_id")
+        sides.append(sorted(row.doc_id for row in sample.collect()))
     random, pairs = np.random.default_rng(SEED), set()
     for _ in range(settings.pairs_per_document if all(sides) else 0):
         dealt = (np.resize(random.permutation(ids), max(map(len, sides))) for ids in sides)
@@ -139,7 +140,9 @@ def fit_ranker(
     def feature(at: int, side: str) -> Column:
         return F.avg(F.when(F.col("doc_id") == F.col(side), F.col("features")[at]))
 
-    lead = F.array(*[feature(at, "winner_id") - feature(at, "loser_id") for at in range(N_FEATURES)])
+    lead = F.array(
+        *[feature(at, "winner_id") - feature(at, "loser_id") for at in range(N_FEATURES)]
+    )
     differences = stage(
         described.select("doc_id", "features")
         .join(F.broadcast(members), "doc_id")

@@ -49,6 +49,10 @@ class Postings(NamedTuple):
     lowest: int
     highest: int
 
+    def bound(self, query_weight: int) -> int:
+        """The most that the term adds to a score; to that of a row without it, it adds 0."""
+        return max(query_weight * self.lowest, query_weight * self.highest, 0)
+
 
 def quantize(embeddings: DataFrame, scale: int = 256) -> DataFrame:
     """``vec_id`` and ``terms``, which maps each dimension of ``embedding`` to floor(scale * x).
@@ -104,10 +108,8 @@ def max_score(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The rows of an index that score above the threshold, and their exact scores."""
     matched = ((weight, index[term]) for term, weight in query.items() if term in index)
-    terms = sorted(
-        ((max(weight * one.lowest, weight * one.highest, 0), weight, one) for weight, one in matched),
-        key=itemgetter(0),
-    )
+    bounded = ((postings.bound(weight), weight, postings) for weight, postings in matched)
+    terms = sorted(bounded, key=itemgetter(0))
     reach = list(accumulate(bound for bound, _, _ in terms))
     n_optional = bisect_right(reach, threshold)
 
