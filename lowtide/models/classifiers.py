@@ -28,6 +28,8 @@ MAX_FIT_ROWS = 50_000
 # Every partition sends statistics for every open tree node, so a fit wants few partitions.
 _ROWS_PER_PARTITION = 10_000
 
+_LEVELS_PER_CHECKPOINT = 12
+
 
 @dataclass(frozen=True)
 class ForestSettings:
@@ -150,6 +152,9 @@ class Examples:
             minInstancesPerNode=max(settings.min_samples_split // 2, 1),
             featureSubsetStrategy="sqrt",
             seed=settings.seed,
+            # Rows remember their nodes, so the trees so far need not travel with every task.
+            cacheNodeIds=True,
+            checkpointInterval=_LEVELS_PER_CHECKPOINT,
         )
         if settings.balanced:
             forest.setWeightCol("weight")
