@@ -32,6 +32,7 @@ from lowtide.llm.batches import (
 )
 from lowtide.llm.word_classes import exchange_classes
 from lowtide.operators.lookups import is_frequent
+from lowtide.operators.salting import Salting
 from lowtide.sources.scratch import stage
 
 # The two tokens that are numbered ahead of the listed words. Each is also its class's number.
@@ -170,9 +171,10 @@ def score_texts(documents: DataFrame, model: ClassModel) -> DataFrame:
     )
     # In both models, a word's count multiplies the unknown word's probability by this much.
     worth = F.log10(F.col("n") + model.added_count) - math.log10(model.added_count)
+    unlisted = scored.select("row_no", F.explode("unlisted").alias("word"))
     found = (
-        scored.select("row_no", F.explode("unlisted").alias("word"))
-        .join(model.other_words, "word")
+        Salting.from_counts(model.other_words, "word", "n")
+        .join(unlisted, model.other_words, "row_no")
         .groupBy("row_no")
         .agg(F.count("*").alias("n_found"), F.sum(worth).alias("worth"))
     )

@@ -6,7 +6,7 @@ distance. Points are posted to the grid cells within half the allowed distance,
 the cell finds all that are near enough, and their bits are then compared exactly.
 
 Copies collapse into one fingerprint first. A fingerprint has a bounded number of neighbours, so
-links grow with the corpus and not with the square of a group.
+links grow with the corpus and not with the square of a group. Crowded cells are salted.
 """
 
 from __future__ import annotations
@@ -27,12 +27,15 @@ from lowtide.llm.batches import as_lists, per_text, run_sums, split_words
 from lowtide.llm.components import connected_components
 from lowtide.llm.corpus import unpack, with_fields
 from lowtide.operators.lookups import look_up
+from lowtide.operators.salting import Salting
 from lowtide.sources.scratch import stage
 
 # Two unrelated fingerprints have the same counts in all 16 segments once in 2^30 times.
 SEGMENT_BITS = 4
 N_SEGMENTS = 64 // SEGMENT_BITS
 LOWEST_BITS = sum(1 << SEGMENT_BITS * segment for segment in range(N_SEGMENTS))
+# About this many pairs are compared in the time that one row takes to be shuffled.
+COMPARISONS_PER_ROW = 100
 
 
 @dataclass(frozen=True)
@@ -106,8 +109,13 @@ def near_pairs(points: DataFrame, max_distance: int) -> DataFrame:
     halves, the second to the starts of all second halves.
     """
     outward = [walk for walk in _walks(-(-max_distance // 2)) if not walk or walk[0][1] < 0]
-    left = _posted(points, outward, 1).alias("a")
-    right = _posted(points, _walks(max_distance // 2), -1).alias("b")
+    inward, point = _walks(max_distance // 2), segment_counts(F.col("fingerprint"))
+    points = points.select("fingerprint", point.alias("point"))
+    # The optimizer does not know that posting multiplies rows, and might broadcast them.
+    left, right = (
+        _posted(points, walks, sign).withColumnRenamed("visitor", name).hint("merge")
+        for name, walks, sign in (("a", outward, 1), ("b", inward, -1))
+    )
     is_that_walk = F.expr(
         """CASE WHEN a.n_steps = 0 THEN b.n_steps = 0 AND a.fingerprint < b.fingerprint
                 ELSE a.n_steps - b.n_steps IN (0, 1) AND (
@@ -117,8 +125,8 @@ def near_pairs(points: DataFrame, max_distance: int) -> DataFrame:
     )
     first, second = F.col("a.fingerprint"), F.col("b.fingerprint")
     is_near = F.bit_count(first.bitwiseXOR(second)) <= max_distance
-    pairs = left.join(right, (F.col("a.cell") == F.col("b.cell")) & is_that_walk & is_near)
-    return pairs.select(first.alias("first"), second.alias("second"))
+    met = _crowded_cells(points, inward).join(left, right, "a.fingerprint")
+    return met.where(is_that_walk & is_near).select(first.alias("first"), second.alias("second"))
 
 
 def segment_counts(fingerprint: Column) -> Column:
@@ -140,27 +148,29 @@ def _walks(max_steps: int) -> list[tuple[tuple[int, int], ...]]:
     ]
 
 
+def _crowded_cells(points: DataFrame, walks: list) -> Salting:
+    """Salts for the cells that many fingerprints with the same counts are posted to."""
+    crowds = points.groupBy("point").count().where(F.col("count") > COMPARISONS_PER_ROW)
+    work = F.ceil(F.pow(F.sum("visitor.count"), 2) / COMPARISONS_PER_ROW).alias("work")
+    return Salting.from_counts(_posted(crowds, walks, -1).groupBy("cell").agg(work), "cell", "work")
+
+
 def _posted(points: DataFrame, walks: list, sign: int) -> DataFrame:
-    """Each point once for every walk, in the cell it reaches forward (1) or backward (-1)."""
+    """Each point as a ``visitor`` of the ``cell`` that each walk leads to (1) or from (-1)."""
     packed = [[direction << SEGMENT_BITS * axis for axis, direction in walk] for walk in walks]
 
     def of_walk(values) -> Column:
         return constant_array(values, "bigint")[F.col("walk")]
 
     shifts = constant_array([sign * sum(steps) for steps in packed], "bigint")
-    return (
-        points.select("fingerprint", segment_counts(F.col("fingerprint")).alias("point"))
-        .select("*", F.posexplode(shifts).alias("walk", "shift"))
-        .select(
-            "fingerprint",
-            (F.col("point") + F.col("shift")).alias("cell"),
-            of_walk(map(len, packed)).alias("n_steps"),
-            of_walk(sum(steps[:1]) for steps in packed).alias("first_step"),
-            of_walk(sum(steps[-1:]) for steps in packed).alias("last_step"),
-        )
-        # The optimizer does not know that posting multiplies rows, and might broadcast them.
-        .hint("merge")
+    visitor = F.struct(
+        *points.drop("point").columns,
+        of_walk(map(len, packed)).alias("n_steps"),
+        of_walk(sum(steps[:1]) for steps in packed).alias("first_step"),
+        of_walk(sum(steps[-1:]) for steps in packed).alias("last_step"),
     )
+    walked = points.select("*", F.posexplode(shifts).alias("walk", "shift"))
+    return walked.select((F.col("point") + F.col("shift")).alias("cell"), visitor.alias("visitor"))
 
 
 def _fingerprints(shingle_words: int, texts: pa.Array) -> dict[str, np.ndarray]:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import random
-from itertools import combinations, pairwise
+from itertools import combinations, pairwise, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ from lowtide.llm.simhash import (
     with_fingerprints,
 )
 from lowtide.operators.lookups import BROADCAST_KEYS_SETTING
-from tests.helpers import settings
+from tests.helpers import plan_of, settings
 from tests.llm import brute_force
 from tests.llm.odd_rows import odd_documents, prose, table, texts
 
@@ -60,6 +60,15 @@ def test_the_range_join_finds_every_near_pair_once(spark, max_distance):
     assert sorted(tuple(sorted(pair)) for pair in found) == expected
 
 
+def test_a_cell_that_holds_most_fingerprints_is_salted(spark, small_groups):
+    same_counts = [int("".join(digits), 16) for digits in product("3569ac", repeat=4)]
+    points = sorted({*same_counts, *crowded_fingerprints(), 0x3331, 0x3377})
+    found = near_pairs(table(spark, zip(points), "fingerprint bigint"), 2)
+    expected = [pair for pair in combinations(points, 2) if distance(*pair) <= 2]
+    assert "_salt" in plan_of(found)
+    assert sorted(tuple(sorted(pair)) for pair in found.collect()) == expected
+
+
 def test_components_of_a_chain_a_hub_and_loose_links(spark):
     rng = random.Random(1)
     chain, hub = pairwise(rng.sample(range(60), 60)), [(500, spoke) for spoke in range(100, 400)]
