@@ -18,15 +18,15 @@ ADDED_COUNT = 0.5
 
 
 def population_stability(
-    reference: FeatureMatrix, observed: FeatureMatrix, group: str, n_bins: int = 10
+    baseline: FeatureMatrix, observed: FeatureMatrix, group: str, n_bins: int = 10
 ) -> DataFrame:
     """Per group of ``observed`` and feature: ``n_instances``, ``n_missing`` and the ``psi``.
 
-    Bins lie between exact quantiles of the reference and are closed on the right. Missing values
+    Bins lie between exact quantiles of the baseline and are closed on the right. Missing values
     have a bin of their own. Below 0.1, the index is usually read as no shift.
     """
     # One row per feature is broadcast, however many accounts there are.
-    edges = F.broadcast(stage(_quantile_edges(reference, n_bins)))
+    edges = F.broadcast(stage(_quantile_edges(baseline, n_bins)))
 
     def histograms(matrix: FeatureMatrix, name: str, *keys: str) -> DataFrame:
         value = F.col("value")
@@ -40,7 +40,7 @@ def population_stability(
             .agg(F.array(*counts).alias(name))
         )
 
-    expected = F.broadcast(histograms(reference, "expected"))
+    expected = F.broadcast(histograms(baseline, "expected"))
     both = histograms(observed, "found", group).join(expected, "position", "left")
     before, now = (
         [F.zeroifnull(F.col(name)[number]) for number in range(n_bins + 1)]

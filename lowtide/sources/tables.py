@@ -139,7 +139,7 @@ class Table:
 
         Earlier notes stay, as the rows do that they describe.
         """
-        current = self.profile()
+        current = self._profile_to_extend()
         if current and current.key:
             raise ValueError(f"{self.path} is keyed by {current.key}; upsert into it instead")
         if current:
@@ -173,7 +173,7 @@ class Table:
         The cost follows the size of the change: only changed rows are written, and readers
         lay them over the older ones.
         """
-        current = self.profile()
+        current = self._profile_to_extend()
         schema = StructType.fromJson(current.schema) if current else changes.schema
         deleted = F.lit(False) if delete is None else F.coalesce(delete, F.lit(False))
         changes = conform(changes, schema).withColumn(DELETED, deleted)
@@ -189,6 +189,12 @@ class Table:
         names = files.list_names(self.spark, self.path)
         return [int(name[1:]) for name in names if name[0] == "v" and name[1:].isdigit()]
 
+    def _profile_to_extend(self) -> Profile | None:
+        profile = self.profile()
+        if profile and profile.partition_by:
+            raise ValueError(f"{self.path} is partitioned and can only be replaced")
+        return profile
+
     def _required_profile(self) -> Profile:
         profile = self.profile()
         if profile is None:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from datetime import date, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -189,7 +189,9 @@ def test_scores_and_answers_follow_the_service(spark, odd_source, tmp_path, work
     for number, delivery in enumerate([lines[60:], lines[:120]]):
         path = tmp_path / "scoring_lines.parquet" / f"{number}.parquet"
         odd_bank.write_rows(path, "scoring_lines", delivery)
-        jobs.follow_scoring_lines(spark, str(tmp_path), workspace)
+        stored = Path(workspace.table(*scores.LATEST_SCORES).path).rglob("*.parquet")
+        with unreadable(stored) if number else nullcontext():
+            jobs.follow_scoring_lines(spark, str(tmp_path), workspace)
 
     latest = workspace.table(*scores.LATEST_SCORES).read()
     assert_same_rows(latest, run_sql(odd_source, definition("latest_scores")))

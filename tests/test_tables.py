@@ -164,6 +164,8 @@ def test_a_daily_table_is_read_only_by_date(spark, workspace, table):
         daily.replace(small_table(spark, days, schema))
     with pytest.raises(PartitionFilterRequiredError):
         daily.read()
+    with pytest.raises(ValueError, match="only be replaced"):
+        table.append(small_table(spark, days, schema))
     wanted = daily.read(first_day=date(2021, 3, 2))
     assert content(wanted.select("day", "id")) == days[1:]
     assert "2021-03-02" in plan_of(wanted).partition("PartitionFilters")[2]
