@@ -12,7 +12,7 @@ from lowtide.sources.scratch import stage
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``root``, the smallest node it reaches, for every node linked to another.
 
-    ``links`` has two columns of nodes. The number of links never grows and the number of rounds
+    ``links`` has two columns of nodes. The number of links never grows and the number of passes
     is logarithmic in practice. Neighbours are reduced to their minimum before any shuffle, and
     the minima of hubs are broadcast, so a huge component crowds no task.
     """

@@ -52,7 +52,7 @@ class ClassModelSettings:
     n_classes: int = 64
     class_words: int = 20_000
     min_count: int = 10
-    rounds: int = 10
+    sweeps: int = 10
     added_count: float = 0.1
     broadcast_words: int = 300_000
 
@@ -126,7 +126,7 @@ def fit_class_model(
         N_SPECIAL + n_clustered,
         N_SPECIAL + settings.n_classes,
         N_SPECIAL,
-        settings.rounds,
+        settings.sweeps,
     )
     return ClassModel(
         listed_words=words,

@@ -82,6 +82,31 @@ def pack_documents(
     )
 
 
+def fill_sequences(plan: DataFrame, encoded: DataFrame) -> DataFrame:
+    """Carry out a plan on one row of ``doc_id`` and token ``ids`` per document.
+
+    Each sequence gets its ``ids``, and the ``doc_ids`` and ``offsets`` that attention masks need.
+    Pieces whose document is not in ``encoded``, or has a null id, are an error.
+    """
+    tokens = F.slice("ids", F.col("token_start").cast("int") + 1, F.col("n_tokens").cast("int"))
+    tokens = F.coalesce(tokens, F.raise_error("the plan has a document without ids"))
+    pieces = F.array_sort(
+        F.collect_list(F.struct("sequence_offset", "doc_id", tokens.alias("ids")))
+    )
+    return (
+        plan.where(F.isnotnull("sequence_id"))
+        .join(encoded.select("doc_id", "ids"), "doc_id", "left")
+        .groupBy("sequence_id")
+        .agg(pieces.alias("pieces"))
+        .select(
+            "sequence_id",
+            F.flatten("pieces.ids").alias("ids"),
+            F.col("pieces.doc_id").alias("doc_ids"),
+            F.col("pieces.sequence_offset").alias("offsets"),
+        )
+    )
+
+
 def best_fit(items: Iterable[tuple[int, int, int]], capacity: int) -> Iterator[tuple[int, int]]:
     """The bin and offset of each item, given as its size, source bit and cluster bit.
 

@@ -1,8 +1,8 @@
 """Exchange clustering: the word classes under which a class bigram model is most likely.
 
 The method is that of Martin, Liermann and Ney (1998), shared out as by Uszkoreit and Brants (2008).
-In each round, tasks move a random part of the words to their best class, and the class counts are
-then added up again. A round that lowers the likelihood is undone, and later ones move fewer words.
+In each sweep, tasks move a random part of the words to their best class, and the class counts are
+then added up again. A sweep that lowers the likelihood is undone, and later ones move fewer words.
 Only class numbers and a matrix of class counts leave the executors.
 """
 
@@ -24,7 +24,7 @@ MIN_GAIN = 1e-6
 
 
 def exchange_classes(
-    bigrams: DataFrame, n_words: int, n_classes: int, n_fixed: int, rounds: int
+    bigrams: DataFrame, n_words: int, n_classes: int, n_fixed: int, sweeps: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The class of every word, and how often each class follows each other.
 
@@ -36,7 +36,7 @@ def exchange_classes(
     classes = np.where(words < n_fixed, words, n_fixed + (words - n_fixed) % (n_classes - n_fixed))
     pairs = _class_pairs(contexts, classes, n_classes)
     random, share = np.random.default_rng(SEED), FIRST_MOVING_SHARE
-    for _ in range(rounds if n_words > n_classes else 0):
+    for _ in range(sweeps if n_words > n_classes else 0):
         may_move = (random.random(n_words) < share) & (words >= n_fixed)
         moved = _after_moves(contexts, classes, pairs, may_move, n_fixed)
         moved_pairs = _class_pairs(contexts, moved, n_classes)

@@ -27,7 +27,7 @@ from tests.helpers import assert_same_rows
 from tests.llm.brute_force import lower_words
 from tests.llm.odd_rows import odd_documents, texts
 
-SMALL = ClassModelSettings(n_classes=4, class_words=30, min_count=2, rounds=2, broadcast_words=200)
+SMALL = ClassModelSettings(n_classes=4, class_words=30, min_count=2, sweeps=2, broadcast_words=200)
 
 
 def tokens(text: str | None) -> list[str | None]:

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from lowtide.llm import jobs
 from lowtide.llm.corpus import read_table
-from lowtide.llm.packing import PackingSettings, best_fit, pack_documents
+from lowtide.llm.packing import PackingSettings, best_fit, fill_sequences, pack_documents
 from tests.helpers import assert_same_rows
 from tests.llm.brute_force import words
 from tests.llm.odd_rows import table, with_columns_in_the_way
@@ -80,6 +80,19 @@ def test_odd_rows(spark):
     assert pack_documents(documents.limit(0)).isEmpty()
 
 
+def test_a_plan_is_carried_out_on_token_ids(spark):
+    encoded = table(
+        spark, [(1, [1, 2, 3, 4, 5]), (2, [6, 7]), (3, [])], "doc_id int, ids array<int>"
+    )
+    sized = encoded.selectExpr(
+        "*", "doc_id AS source", "doc_id AS cluster_id", "size(ids) n_tokens"
+    )
+    sequences = fill_sequences(pack_documents(sized, PackingSettings(capacity=4)), encoded)
+    assert sorted(sequences.collect()) == [
+        (0, [1, 2, 3, 4], [1], [0]), (1, [6, 7, 5], [2, 1], [0, 2])
+    ]
+
+
 def test_the_job_places_every_token_and_wastes_little(spark, source):
     documents = read_table(spark, source, "documents").collect()
     plan = jobs.best_fit_packing(spark, source).toPandas()
