@@ -89,7 +89,7 @@ def test_a_plan_is_carried_out_on_token_ids(spark):
     )
     sequences = fill_sequences(pack_documents(sized, PackingSettings(capacity=4)), encoded)
     assert sorted(sequences.collect()) == [
-        (0, [1, 2, 3, 4], [1], [0]), (1, [6, 7, 5], [2, 1], [0, 2])
+        (0, [1, 2, 3, 4], [1], [0]), (1, [5, 6, 7], [1, 2], [0, 1])
     ]
 
 
