@@ -1,14 +1,15 @@
 """Boosted trees that choose among candidate spans, and the redaction of the chosen ones.
 
-MLlib fits the trees. They are then written out as one SQL expression, which scores a text's
-candidates inside its row, so no text has to be shuffled back to its spans.
+MLlib fits the trees. Their nodes then become an array literal that SQL functions descend, which
+scores a text's candidates inside its row, so no text has to be shuffled back to its spans.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lowtide.config import SEED
-from lowtide.functions.arrays import let
+from lowtide.functions.arrays import constant_array, let
 from lowtide.llm.calibration import Calibration, calibrate
 from lowtide.llm.corpus import bounded_sample, unpack, whole_text
 from lowtide.llm.pii.candidates import KINDS, candidates
@@ -24,6 +25,8 @@ from lowtide.llm.pii.offsets import chunked, excerpt, running, value_at
 from lowtide.sources.scratch import stage
 
 CALIBRATION_FOLDS = 5
+# A leaf has only a value; any other node has only the rest.
+NODE = "struct<feature: int, threshold: double, low: int, high: int, value: double>"
 
 # The calibrated probability from which a span is redacted. A missed card or credential costs
 # about twice as much as a needless redaction, so those kinds need only one chance in three.
@@ -43,11 +46,29 @@ class BoostingSettings:
 
 @dataclass(frozen=True)
 class SpanModel:
-    """``margin`` is SQL over ``candidate.features``. The default adds no span to certain ones."""
+    """The nodes of all trees, and where each tree begins. Without any, no span is ever added."""
 
-    margin: str = "double('-inf')"
+    nodes: tuple[dict, ...] = ()
+    roots: tuple[int, ...] = ()
     calibration: Calibration = Calibration()
 
+    def margin(self, features: Column) -> Column:
+        """The sum of the leaves that an array of features reaches."""
+        if not self.roots:
+            return F.lit(-math.inf)
+        nodes = constant_array(self.nodes, NODE)
+        levels = F.sequence(F.lit(0), F.lit(max(node["depth"] for node in self.nodes)))
+
+        def descend(at: Column, _: Column) -> Column:
+            node = nodes[at]
+            is_low = features[node["feature"]] <= node["threshold"]
+            return F.when(is_low, node["low"]).otherwise(F.coalesce(node["high"], at))
+
+        def add_tree(total: Column, root: Column) -> Column:
+            return total + nodes[F.aggregate(levels, root, descend)]["value"]
+
+        return F.aggregate(constant_array(self.roots, "int"), F.lit(0.0), add_tree)
+
 
 def fit_span_model(
     examples: DataFrame, settings: BoostingSettings = BoostingSettings()
@@ -82,25 +103,33 @@ def fit_span_model(
         minInstancesPerNode=5,
         seed=SEED,
     ).fit(sample.select("label", array_to_vector(F.col("candidate.features")).alias("features")))
-    margin = margin_sql(trees)
-    calibration = calibrate(labelled.where(set_aside), F.expr(margin), F.col("label") == 1)
-    return SpanModel(margin, calibration)
+    model = read_trees(trees)
+    margin = model.margin(F.col("candidate.features"))
+    calibration = calibrate(labelled.where(set_aside), margin, F.col("label") == 1)
+    return replace(model, calibration=calibration)
 
 
-def margin_sql(model: GBTClassificationModel) -> str:
-    """The weighted sum of a fitted model's trees, as SQL over ``candidate.features``."""
+def read_trees(fitted: GBTClassificationModel) -> SpanModel:
+    """The trees of a fitted model, as MLlib prints them, with their weights in their leaves."""
+    nodes = []
 
-    def branch(lines: Iterator[str]) -> str:
+    def read(lines: Iterator[str], weight: float, depth: int = 0) -> int:
         line = next(lines)
         if split := re.search(r"If \(feature (\d+) <= (\S+)\)", line):
-            low, _, high = branch(lines), next(lines), branch(lines)
-            return f"if(candidate.features[{split[1]}] <= {split[2]}D, {low}, {high})"
-        return f"{line.split()[-1]}D"
-
-    return " + ".join(
-        f"{weight}D * {branch(iter(tree.toDebugString.splitlines()[1:]))}"
-        for weight, tree in zip(model.treeWeights, model.trees)
-    )
+            low, high = (read(lines, weight, depth + 1) for _ in range(2))
+            node = {
+                "feature": int(split[1]), "threshold": float(split[2]), "low": low, "high": high
+            }
+        else:
+            node = {"value": weight * float(line.split()[-1])}
+        nodes.append(node | {"depth": depth})
+        return len(nodes) - 1
+
+    roots = [
+        read(iter(re.findall("(?:If|Predict:) .*", tree.toDebugString)), weight)
+        for tree, weight in zip(fitted.trees, fitted.treeWeights)
+    ]
+    return SpanModel(tuple(nodes), tuple(roots))
 
 
 def redact_personal_data(
@@ -121,7 +150,6 @@ def redact_personal_data(
     found = (
         documents.select(F.struct("*").alias("row"), whole_text().alias("text"))
         .withColumn("candidates", candidates(text))
-        .withColumn("margins", F.expr(f"transform(candidates, candidate -> {model.margin})"))
         .select("row", "text", _outermost(_selected(model, thresholds)).alias("spans"))
     )
     redacted = F.when(F.size("spans") > 0, _redacted(text, F.col("spans")))
@@ -143,7 +171,8 @@ def listing(spans: Column) -> Column:
 def _selected(model: SpanModel, thresholds: Mapping[str, float]) -> Column:
     """The candidates to redact, by start; of those that start together the longest comes first."""
 
-    def ranked(candidate: Column, margin: Column) -> Column:
+    def ranked(candidate: Column) -> Column:
+        margin = model.margin(candidate["features"])
         start, end, is_certain = candidate["start"], candidate["end"], candidate["is_certain"]
         probability = F.when(is_certain, 1.0).otherwise(model.calibration.probability(margin))
         span = candidate.dropFields("features").withField("probability", probability)
@@ -154,7 +183,7 @@ def _selected(model: SpanModel, thresholds: Mapping[str, float]) -> Column:
         threshold = F.coalesce(*by_kind, F.lit(DEFAULT_THRESHOLD))
         return span["is_certain"] | (span["probability"] >= threshold)
 
-    return F.filter(F.sort_array(F.zip_with("candidates", "margins", ranked))["span"], is_selected)
+    return F.filter(F.sort_array(F.transform("candidates", ranked))["span"], is_selected)
 
 
 def _outermost(selected: Column) -> Column:

@@ -17,7 +17,7 @@ from lowtide.llm.pii.redaction import (
     SpanModel,
     fit_span_model,
     listing,
-    margin_sql,
+    read_trees,
     redact_personal_data,
 )
 from lowtide.sources.scratch import stage
@@ -128,10 +128,10 @@ def test_the_sql_of_the_trees_scores_as_mllib_does(spark):
     rows = rows.select(
         (F.col("x")[0] * F.col("x")[1] > 1e-5).cast("int").alias("label"),
         array_to_vector(F.col("x")).alias("features"),
-        F.struct(F.col("x").alias("features")).alias("candidate"),
+        "x",
     )
     trees = GBTClassifier(maxIter=3, maxDepth=3).fit(rows)
-    error = F.abs(F.expr(margin_sql(trees)) - vector_to_array(F.col("rawPrediction"))[1])
+    error = F.abs(read_trees(trees).margin(F.col("x")) - vector_to_array(F.col("rawPrediction"))[1])
     assert trees.transform(rows).agg(F.max(error)).first()[0] < 1e-12
 
 
