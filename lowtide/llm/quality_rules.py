@@ -7,6 +7,7 @@ so judging a corpus takes one pass in Arrow batches and no shuffle.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -16,6 +17,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorSlicer
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,11 +28,11 @@ from lowtide.llm.batches import as_lists, per_text, run_starts, run_sums, split_
 from lowtide.llm.calibration import Calibration, calibrate
 from lowtide.llm.corpus import bounded_sample, quality_labels, with_fields
 from lowtide.llm.text_statistics import COUNT_FIELDS, count_texts
-from lowtide.session import task_count
 from lowtide.sources.scratch import scratch_path, stage
 
 CALIBRATION_FOLDS = 5
 FIT_ROWS_PER_TASK = 2_000
+BUCKETS_PER_STEP = 16_384
 # The odd number nearest to 2^32 divided by the golden ratio, for multiplicative hashing.
 HASH_MULTIPLIER = np.uint32(0x9E3779B9)
 # The columns of an MLlib vector in a Parquet file; type 0 is sparse.
@@ -72,28 +75,23 @@ def fit_ngram_classifier(
     A fifth of all labelled documents is set aside to calibrate the probabilities. Null and
     contradictory labels are ignored. Without both classes, every text gets probability 0.5.
     """
-    spark, texts = documents.sparkSession, documents.select("doc_id", "text")
+    texts = documents.select("doc_id", "text")
     known = stage(quality_labels(labels).join(texts, "doc_id", "left_semi"))
     set_aside = F.pmod(F.xxhash64("doc_id"), F.lit(CALIBRATION_FOLDS)) == 0
     sample = bounded_sample(known.where(~set_aside), settings.max_fit_rows, "doc_id")
     if sample.select("quality").distinct().count() < 2:
         return NgramClassifier(settings, np.zeros(1 << settings.hash_bits))
 
-    n_tasks = task_count(spark, settings.max_fit_rows // FIT_ROWS_PER_TASK)
+    n_tasks = math.ceil(settings.max_fit_rows / FIT_ROWS_PER_TASK)
     examples = (
         texts.join(F.broadcast(sample), "doc_id")
         .groupBy("doc_id", "quality")
         .agg(F.max("text").alias("text"))
         .repartition(n_tasks)
     )
-    fitted = LogisticRegression(
-        labelCol="quality",
-        regParam=settings.penalty,
-        elasticNetParam=settings.l1_share,
-        maxIter=settings.iterations,
-    ).fit(_with_vectors(examples, settings).coalesce(n_tasks))
+    vectors = _with_vectors(examples, settings).coalesce(n_tasks)
+    weights, intercept = _fit_weights(vectors, settings)
 
-    weights, intercept = fitted.coefficients.toArray(), fitted.intercept
     # Scored ahead of the join, so that only numbers are shuffled.
     margin = per_text(partial(_margins, settings, weights, intercept), "margin double")["margin"]
     held_out = texts.where(set_aside).select("doc_id", margin.alias("margin")).join(known, "doc_id")
@@ -132,6 +130,44 @@ def _breaks_base_rules(limits: QualityLimits) -> Column:
     return (n_words < limits.min_words) | is_repetitive
 
 
+def _fit_weights(examples: DataFrame, settings: NgramSettings) -> tuple[np.ndarray, float]:
+    """Fit on a growing working set of buckets, until no other one could leave weight 0.
+
+    That is the optimum over all buckets (Friedman et al., 2010), but MLlib's dense vectors, of
+    which every iteration copies and sends many, stay as small as the model is sparse.
+    """
+    regression = LogisticRegression(
+        featuresCol="working",
+        labelCol="quality",
+        regParam=settings.penalty,
+        elasticNetParam=settings.l1_share,
+        maxIter=settings.iterations,
+    )
+    n_rows, good_share = examples.agg(F.count("*"), F.avg("quality")).first()
+    weights, intercept = np.zeros(1 << settings.hash_bits), math.log(good_share / (1 - good_share))
+    working, scored = [], examples.withColumn("expected", F.lit(good_share))
+    while len(wanted := np.setdiff1d(_pulling_buckets(scored, n_rows, settings), working, True)):
+        working = sorted([*working, *wanted[:BUCKETS_PER_STEP].tolist()])
+        slicer = VectorSlicer(inputCol="features", outputCol="working", indices=working)
+        sliced = slicer.transform(examples)
+        fitted = regression.fit(sliced)
+        weights[working], intercept = fitted.coefficients.toArray(), fitted.intercept
+        expected = vector_to_array(F.col("probability"))[1]
+        scored = fitted.transform(sliced).withColumn("expected", expected)
+    return weights, intercept
+
+
+def _pulling_buckets(scored: DataFrame, n_rows: int, settings: NgramSettings) -> np.ndarray:
+    """The buckets whose standardised gradient outweighs the L1 penalty, strongest first."""
+    vector, value = F.unwrap_udt("features"), F.col("values")
+    entries = F.inline(F.arrays_zip(*(vector[name].alias(name) for name in ("indices", "values"))))
+    spread = F.sqrt(F.sum(value * value) * n_rows - F.sum(value) ** 2)
+    pull = F.abs(F.try_divide(F.sum(value * (F.col("quality") - F.col("expected"))), spread))
+    pulls = scored.select("quality", "expected", entries).groupBy("indices").agg(pull.alias("pull"))
+    strong = pulls.where(F.col("pull") > settings.penalty * settings.l1_share).toArrow()
+    return strong.sort_by([("pull", "descending"), ("indices", "ascending")])["indices"].to_numpy()
+
+
 def _with_vectors(examples: DataFrame, settings: NgramSettings) -> DataFrame:
     """Store each example's n-gram frequencies, and read them back as MLlib vectors."""
     spark = examples.sparkSession

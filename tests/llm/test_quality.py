@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lowtide.llm import jobs
+from lowtide.llm import jobs, quality_rules
 from lowtide.llm.calibration import Calibration, calibrate
 from lowtide.llm.corpus import read_table
 from lowtide.llm.quality_ranking import (
@@ -55,6 +55,15 @@ def test_the_rules_keep_unseen_prose_and_reject_unseen_junk_in_one_pass(corpus,
     assert plan_of(kept).count("ArrowEvalPython") == 1 and "Exchange" not in plan_of(kept)
 
 
+def test_the_size_of_the_working_set_does_not_change_the_optimum(corpus, monkeypatch):
+    few_buckets, margins = NgramSettings(hash_bits=7, penalty=0.05, iterations=100), []
+    for n_buckets in (128, 48):
+        monkeypatch.setattr(quality_rules, "BUCKETS_PER_STEP", n_buckets)
+        judged = apply_quality_rules(corpus[0], fit_ngram_classifier(*corpus, few_buckets))
+        margins.append(judged.orderBy("doc_id").toPandas().margin)
+    np.testing.assert_allclose(*margins, atol=0.02)
+
+
 def test_without_both_classes_only_the_base_rules_reject(spark, corpus):
     documents, labels = corpus
     for rows, known in ((documents, labels.where("quality = 1")), (documents.limit(0), labels)):
