@@ -72,6 +72,11 @@ def as_lists(values: pa.Array | np.ndarray, lengths: np.ndarray) -> pa.ListArray
     return pa.ListArray.from_arrays(np.r_[0, np.cumsum(lengths)].astype(np.int32), values)
 
 
+def joined_bytes(values: pa.Array) -> bytes:
+    """All strings or binaries, end to end."""
+    return pc.binary_join(as_lists(values.cast(pa.binary()), [len(values)]), b"")[0].as_py()
+
+
 def blocks(values: pa.Array, size: int, measure: Callable = pc.binary_length) -> Iterator[slice]:
     """Ranges of values whose lengths exceed ``size`` by that of their last one at most."""
     block_no = run_starts(measure(values).fill_null(0).to_numpy()) // size

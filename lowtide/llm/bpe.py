@@ -24,7 +24,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from lowtide.llm.batches import as_lists, blocks, limit_batches, per_batch, run_starts, run_sums
+from lowtide.llm.batches import (
+    as_lists,
+    blocks,
+    joined_bytes,
+    limit_batches,
+    per_batch,
+    run_starts,
+    run_sums,
+)
 from lowtide.llm.corpus import stage_and_release, whole_text
 from lowtide.operators.lookups import is_frequent
 
@@ -90,8 +98,7 @@ def split_for_tokenizer(texts: pa.Array) -> pa.ListArray:
     break that follows no white space, between a letter and a stop or comma, and between such a
     line break and a letter. The tokenizer splits them further by its own tables of characters.
     """
-    encoded = texts.cast(pa.binary())
-    data = np.frombuffer(b"".join(encoded.to_pylist()) + bytes(3), np.uint8)
+    data = np.frombuffer(joined_bytes(texts) + bytes(3), np.uint8)
     is_letter = np.isin(np.arange(256), list(string.ascii_letters.encode()))
     is_cut = np.zeros(len(data), bool)
 
@@ -107,7 +114,7 @@ def split_for_tokenizer(texts: pa.Array) -> pa.ListArray:
     stops = np.flatnonzero((data == ord(".")) | (data == ord(",")))
     is_cut[stops] = is_letter[data[stops - 1]]
 
-    text_borders = np.r_[0, np.cumsum(pc.binary_length(encoded))]
+    text_borders = np.r_[0, np.cumsum(pc.binary_length(texts))]
     is_cut[text_borders] = True
     cuts = np.flatnonzero(is_cut).astype(np.int32)
     words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
@@ -115,14 +122,14 @@ def split_for_tokenizer(texts: pa.Array) -> pa.ListArray:
 
 
 def word_table(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Every distinct ``word`` of the texts, with its count ``n`` and its ``ids``."""
+    """Every distinct ``word`` of the texts, with its count ``n`` and its ``ids`` as varints."""
     definition = vocabulary.definition
 
     def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = Tokenizer.from_str(definition).encode
         for batch in batches:
             ids = [encode(word, add_special_tokens=False).ids for word in batch["word"].to_pylist()]
-            yield batch.append_column("ids", pa.array(ids, pa.list_(pa.int32())))
+            yield batch.append_column("ids", _as_varints(pa.array(ids, pa.list_(pa.int32()))))
 
     def count_words(texts: pa.Array):
         words, counts = pc.value_counts(split_for_tokenizer(texts).values).flatten()
@@ -130,7 +137,7 @@ def word_table(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     counted = per_batch(documents, count_words, "word string, n bigint")
     counted = counted.groupBy("word").agg(F.sum("n").alias("n"))
-    return counted.mapInArrow(encode_words, "word string, n bigint, ids array<int>")
+    return counted.mapInArrow(encode_words, "word string, n bigint, ids binary")
 
 
 def encode_texts(
@@ -161,12 +168,13 @@ def encode_texts(
 
     @F.arrow_udf("binary")
     def outline(texts: pa.Array) -> pa.Array:
-        return _outlines(*numbered(texts))
+        by_text, numbers = numbered(texts)
+        return _as_varints(as_lists(numbers.fill_null(0), by_text.value_lengths()))
 
     @F.arrow_udf("array<int>")
     def fill_in(outlines: pa.Array, rare: pa.Array) -> pa.Array:
-        parts = blocks(outlines, OUTLINE_BLOCK_BYTES)
-        return pa.concat_arrays([_filled_in(outlines[one], rare[one], ids.value) for one in parts])
+        common_ids, parts = _from_varints(ids.value), blocks(outlines, OUTLINE_BLOCK_BYTES)
+        return pa.concat_arrays([_filled_in(outlines[one], rare[one], common_ids) for one in parts])
 
     gathered = (
         texts.drop("doc_id")
@@ -215,33 +223,38 @@ def _rare_words(keys: pa.RecordBatch, by_text: pa.ListArray, numbers: pa.Array)
     )
 
 
-def _outlines(by_text: pa.ListArray, numbers: pa.Array) -> pa.Array:
-    """Each text's word numbers as LEB128 varints, with 0 in the place of a rare word."""
-    numbers = numbers.fill_null(0).to_numpy()
+def _as_varints(lists: pa.ListArray) -> pa.Array:
+    """Each list of numbers as LEB128 bytes."""
+    numbers = lists.flatten().to_numpy()
     widths = 1 + sum((numbers >> shift > 0).view(np.int8) for shift in (7, 14, 21, 28))
     rest = np.repeat(numbers, widths) >> _shifts(widths)
     data = rest.astype(np.uint8) | (rest > 127).view(np.uint8) << 7
-    ends = np.cumsum(run_sums(widths, by_text.value_lengths().to_numpy()))
+    ends = np.cumsum(run_sums(widths, lists.value_lengths().to_numpy()))
     return pa.array([one.tobytes() for one in np.split(data, ends)[:-1]], pa.binary())
 
 
+def _from_varints(packed: pa.Array) -> pa.ListArray:
+    data = np.frombuffer(joined_bytes(packed), np.uint8)
+    widths = np.diff(np.flatnonzero(data < 128), prepend=-1)
+    numbers = run_sums((data & 127) << _shifts(widths), widths, np.int32)
+    return as_lists(numbers, run_sums(data < 128, pc.binary_length(packed).to_numpy()))
+
+
 def _shifts(widths: np.ndarray) -> np.ndarray:
     """For every byte of some varints, the bits of its number that the bytes before it hold."""
-    return (7 * (np.arange(widths.sum()) - np.repeat(run_starts(widths), widths))).astype(np.int32)
+    firsts = np.repeat(run_starts(widths).astype(np.int32), widths)
+    return 7 * (np.arange(len(firsts), dtype=np.int32) - firsts)
 
 
 def _filled_in(outlines: pa.Array, rare: pa.ListArray, common_ids: pa.ListArray) -> pa.ListArray:
     """Put the rare words in their positions, and then every word's ids in its place."""
-    data = np.frombuffer(b"".join(outlines.to_pylist()), np.uint8)
-    widths = np.diff(np.flatnonzero(data < 128), prepend=-1)
-    numbers = run_sums((data & 127) << _shifts(widths), widths, np.int32)
-    n_words = run_sums(data < 128, pc.binary_length(outlines).to_numpy())
-
+    by_text = _from_varints(outlines)
+    numbers, n_words = np.array(by_text.values), by_text.value_lengths().to_numpy()
     positions, rare_ids = rare.flatten().flatten()
     n_rare = rare.value_lengths().fill_null(0)
     places = np.repeat(run_starts(n_words), n_rare) + positions.to_numpy()
     numbers[places] = len(common_ids) + np.arange(len(places))
-    by_word = pa.concat_arrays([common_ids, rare_ids.cast(common_ids.type)]).take(numbers)
+    by_word = pa.concat_arrays([common_ids, _from_varints(rare_ids)]).take(numbers)
     return as_lists(by_word.values, run_sums(by_word.value_lengths().to_numpy(), n_words))
 
 
