@@ -42,13 +42,24 @@ class SearchSettings:
 
 
 class Postings(NamedTuple):
-    """The ascending rows that have a term, their weights for it, and the extremes of those."""
+    """The ascending rows that have a term, their weights for it, and the extremes of those.
 
-    rows: np.ndarray
+    A term that most rows have lists them all, the others with weight 0. That takes less room,
+    and a probe then needs no search.
+    """
+
+    rows: np.ndarray | slice
     weights: np.ndarray
     lowest: int
     highest: int
 
+    def probe(self, rows: np.ndarray) -> np.ndarray:
+        """The weights of some rows."""
+        if isinstance(self.rows, slice):
+            return self.weights[rows]
+        places = np.minimum(self.rows.searchsorted(rows), len(self.rows) - 1)
+        return self.weights[places] * (self.rows[places] == rows)
+
     def bound(self, query_weight: int) -> int:
         """The most that the term adds to a score; to that of a row without it, it adds 0."""
         return max(query_weight * self.lowest, query_weight * self.highest, 0)
@@ -116,7 +127,7 @@ def max_score(
     # Below 0, even a row without any of the terms is good enough.
     scores, is_candidate = np.zeros(n_rows, np.int64), np.full(n_rows, threshold < 0)
     for _, weight, postings in terms[n_optional:]:
-        np.add.at(scores, postings.rows, weight * postings.weights)
+        scores[postings.rows] += weight * postings.weights
         is_candidate[postings.rows] = True
     rows, scores = np.flatnonzero(is_candidate), scores[is_candidate]
 
@@ -126,8 +137,7 @@ def max_score(
         if not len(rows):
             break
         _, weight, postings = terms[at]
-        probes = np.minimum(postings.rows.searchsorted(rows), len(postings.rows) - 1)
-        scores += weight * postings.weights[probes] * (postings.rows[probes] == rows)
+        scores += weight * postings.probe(rows)
     return rows[scores > threshold], scores[scores > threshold]
 
 
@@ -140,11 +150,20 @@ def invert(vectors: pa.ListArray) -> dict[object, Postings]:
     rows = np.split(vectors.value_parent_indices().to_numpy()[order], ends)
     weights = np.split(weights.to_numpy()[order], ends)
     return {
-        term: Postings(its_rows, its_weights, int(its_weights.min()), int(its_weights.max()))
+        term: _postings(its_rows, its_weights, len(vectors))
         for term, its_rows, its_weights in zip(terms.dictionary.to_pylist(), rows, weights)
     }
 
 
+def _postings(rows: np.ndarray, weights: np.ndarray, n_rows: int) -> Postings:
+    extremes = int(weights.min()), int(weights.max())
+    if 2 * len(rows) <= n_rows:
+        return Postings(rows, weights, *extremes)
+    of_all = np.zeros(n_rows, np.int64)
+    of_all[rows] = weights
+    return Postings(slice(None), of_all, *extremes)
+
+
 def _search_shard(block: pa.Table, shard: pa.Table, k: int) -> Iterator[tuple[int, int, int]]:
     ranges = list(_indexed_ranges(shard))
     for query_id, entries in zip(block["vec_id"].to_pylist(), block["entries"]):
