@@ -14,6 +14,7 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.wrapper import JavaModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -86,6 +87,16 @@ class Classifier:
         )
 
 
+def without_summary(model: JavaModel) -> JavaModel:
+    """Detach a model's training summary.
+
+    It refers to the session and would travel with every scoring task, which Spark 4.1 cannot
+    serialise once the session has observed a metric.
+    """
+    model._java_obj.setSummary(model._new_java_obj("scala.Option.empty"))
+    return model
+
+
 class _ForestModel(RandomForestClassificationModel):
     """Wraps its trees in Python objects only on request; doing so takes longer than a small fit."""
 
@@ -96,10 +107,7 @@ class _ForestModel(RandomForestClassificationModel):
 
 class _Forest(RandomForestClassifier):
     def _create_model(self, java_model):
-        # The training summary refers to the session and would travel with every scoring task,
-        # which Spark 4.1 cannot serialise once the session has observed a metric.
-        java_model.setSummary(self._new_java_obj("scala.Option.empty"))
-        return _ForestModel(java_model)
+        return without_summary(_ForestModel(java_model))
 
 
 class Examples:
