@@ -28,6 +28,7 @@ from lowtide.llm.batches import as_lists, per_text, run_starts, run_sums, split_
 from lowtide.llm.calibration import Calibration, calibrate
 from lowtide.llm.corpus import bounded_sample, quality_labels, with_fields
 from lowtide.llm.text_statistics import COUNT_FIELDS, count_texts
+from lowtide.models.classifiers import without_summary
 from lowtide.sources.scratch import scratch_path, stage
 
 CALIBRATION_FOLDS = 5
@@ -150,7 +151,7 @@ def _fit_weights(examples: DataFrame, settings: NgramSettings) -> tuple[np.ndarr
         working = sorted([*working, *wanted[:BUCKETS_PER_STEP].tolist()])
         slicer = VectorSlicer(inputCol="features", outputCol="working", indices=working)
         sliced = slicer.transform(examples)
-        fitted = regression.fit(sliced)
+        fitted = without_summary(regression.fit(sliced))
         weights[working], intercept = fitted.coefficients.toArray(), fitted.intercept
         expected = vector_to_array(F.col("probability"))[1]
         scored = fitted.transform(sliced).withColumn("expected", expected)

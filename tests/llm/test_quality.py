@@ -6,6 +6,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from lowtide.llm import jobs, quality_rules
@@ -35,6 +36,8 @@ def corpus(spark):
 
 @pytest.fixture(scope="module")
 def classifier(corpus):
+    """Fitted in a session that has observed a metric, as one that publishes tables has."""
+    corpus[0].observe(Observation(), F.count("*")).collect()
     return fit_ngram_classifier(*corpus, NgramSettings(hash_bits=14, max_fit_rows=120))
 
 
