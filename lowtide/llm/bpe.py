@@ -154,7 +154,8 @@ def encode_texts(
     is_short = F.octet_length("word") <= MAX_COMMON_BYTES
     is_common = is_short & is_frequent(table.where(is_short), "n", common_words)
     common = table.where(is_common).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
-    words, ids = (context.broadcast(common[name].combine_chunks()) for name in ("word", "ids"))
+    words = context.broadcast(common["word"].combine_chunks())
+    ids = context.broadcast(_from_varints(common["ids"].combine_chunks()))
 
     keys = {"id_hash": F.hash("doc_id"), "text_hash": F.xxhash64("text")}
     texts = documents.select("doc_id", whole_text().alias("text")).withColumns(keys)
@@ -173,10 +174,10 @@ def encode_texts(
 
     @F.arrow_udf("array<int>")
     def fill_in(outlines: pa.Array, rare: pa.Array) -> pa.Array:
-        common_ids, parts = _from_varints(ids.value), blocks(outlines, OUTLINE_BLOCK_BYTES)
-        return pa.concat_arrays([_filled_in(outlines[one], rare[one], common_ids) for one in parts])
+        parts = blocks(outlines, OUTLINE_BLOCK_BYTES)
+        return pa.concat_arrays([_filled_in(outlines[one], rare[one], ids.value) for one in parts])
 
-    gathered = (
+    gathered = stage_and_release(
         texts.drop("doc_id")
         .mapInArrow(rare_words, "id_hash int, text_hash bigint, position int, word string")
         .join(table.where(~is_common), "word")
@@ -188,7 +189,8 @@ def encode_texts(
     )
     return (
         texts.select("doc_id", *keys, outline("text").alias("outline"))
-        .join(gathered, list(keys), "left")
+        # A broadcast would put both Python steps in one task, and double the workers for good.
+        .join(gathered.hint("merge"), list(keys), "left")
         .select("doc_id", fill_in("outline", "rare").alias("ids"))
     )
 
@@ -229,8 +231,9 @@ def _as_varints(lists: pa.ListArray) -> pa.Array:
     widths = 1 + sum((numbers >> shift > 0).view(np.int8) for shift in (7, 14, 21, 28))
     rest = np.repeat(numbers, widths) >> _shifts(widths)
     data = rest.astype(np.uint8) | (rest > 127).view(np.uint8) << 7
-    ends = np.cumsum(run_sums(widths, lists.value_lengths().to_numpy()))
-    return pa.array([one.tobytes() for one in np.split(data, ends)[:-1]], pa.binary())
+    borders = np.r_[0, np.cumsum(run_sums(widths, lists.value_lengths().to_numpy()))]
+    buffers = [None, pa.py_buffer(borders.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(lists), buffers)
 
 
 def _from_varints(packed: pa.Array) -> pa.ListArray:
