@@ -35,6 +35,7 @@ from lowtide.llm.batches import (
 )
 from lowtide.llm.corpus import stage_and_release, whole_text
 from lowtide.operators.lookups import is_frequent
+from lowtide.operators.salting import Salting
 
 COMMON_WORDS = 800_000
 MAX_COMMON_BYTES = 32
@@ -177,10 +178,13 @@ def encode_texts(
         parts = blocks(outlines, OUTLINE_BLOCK_BYTES)
         return pa.concat_arrays([_filled_in(outlines[one], rare[one], ids.value) for one in parts])
 
+    uses = texts.drop("doc_id").mapInArrow(
+        rare_words, "id_hash int, text_hash bigint, position int, word string"
+    )
+    others = table.where(~is_common)
     gathered = stage_and_release(
-        texts.drop("doc_id")
-        .mapInArrow(rare_words, "id_hash int, text_hash bigint, position int, word string")
-        .join(table.where(~is_common), "word")
+        Salting.from_counts(others, "word", "n")
+        .join(uses, others, "id_hash")
         .select(*keys, "position", "ids")
         # A task holds few words of any one document, so lists begun there would only add bulk.
         .repartition(*keys)
