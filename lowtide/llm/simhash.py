@@ -89,16 +89,18 @@ def drop_near_duplicates(
     Null ids come last, and null and blank texts form one group. Of rows that share both id and
     text, any one stays.
     """
-    identity = F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("identity")
-    fingerprints = with_fingerprints(documents.select("doc_id", "text", identity), settings)
+    keys = ["id_hash", "text_hash"]
+    hashes = [F.xxhash64(name).alias(key) for name, key in zip(("doc_id", "text"), keys)]
+    fingerprints = with_fingerprints(documents.select("doc_id", "text", *hashes), settings)
     keepers = (
         group_fingerprints(fingerprints.drop("text"), settings)
         .where(F.col("doc_id").eqNullSafe(F.col("component_id")))
         .groupBy("root")
-        .agg(F.min("identity").alias("identity"))
+        .agg(*[F.min(key).alias(key) for key in keys])
     )
-    rows = documents.select(F.struct("*").alias("row"), identity)
-    return rows.join(keepers, "identity", "left_semi").dropDuplicates(["identity"]).select("row.*")
+    rows = documents.select(F.struct("*").alias("row"), *hashes)
+    # After an inner join on plain columns, Spark knows that repeated rows are already together.
+    return rows.join(keepers, keys).dropDuplicates(keys).select("row.*")
 
 
 def near_pairs(points: DataFrame, max_distance: int) -> DataFrame:

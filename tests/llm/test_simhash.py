@@ -103,6 +103,12 @@ def test_one_whole_row_of_each_group_stays(spark):
     assert drop_near_duplicates(documents.limit(0)).isEmpty()
 
 
+def test_texts_are_shuffled_only_once(spark):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(drop_near_duplicates(texts(spark, ["a", "b"])))
+    assert "Exchange" not in plan.partition("SortMergeJoin")[0]
+
+
 def test_the_job_equals_comparing_all_pairs(spark, source):
     documents = read_table(spark, source, "documents").collect()
     bits = {row.doc_id: brute_force.fingerprint(row.text) for row in documents}
