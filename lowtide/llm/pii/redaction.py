@@ -56,18 +56,20 @@ class SpanModel:
         """The sum of the leaves that an array of features reaches."""
         if not self.roots:
             return F.lit(-math.inf)
-        nodes = constant_array(self.nodes, NODE)
         levels = F.sequence(F.lit(0), F.lit(max(node["depth"] for node in self.nodes)))
 
-        def descend(at: Column, _: Column) -> Column:
-            node = nodes[at]
-            is_low = features[node["feature"]] <= node["threshold"]
-            return F.when(is_low, node["low"]).otherwise(F.coalesce(node["high"], at))
+        def sum_of_leaves(nodes: Column) -> Column:
+            def descend(at: Column, _: Column) -> Column:
+                node = nodes[at]
+                is_low = features[node["feature"]] <= node["threshold"]
+                return F.when(is_low, node["low"]).otherwise(F.coalesce(node["high"], at))
 
-        def add_tree(total: Column, root: Column) -> Column:
-            return total + nodes[F.aggregate(levels, root, descend)]["value"]
+            def add_tree(total: Column, root: Column) -> Column:
+                return total + nodes[F.aggregate(levels, root, descend)]["value"]
 
-        return F.aggregate(constant_array(self.roots, "int"), F.lit(0.0), add_tree)
+            return F.aggregate(constant_array(self.roots, "int"), F.lit(0.0), add_tree)
+
+        return let(constant_array(self.nodes, NODE), sum_of_leaves)
 
 
 def fit_span_model(
