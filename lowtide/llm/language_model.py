@@ -3,22 +3,23 @@
     P(word | previous word) = P(class | previous class) * P(word | class)
 
 Every word of the training texts has its own exact count, in a table that grows with the corpus.
-Exchange clustering gives the frequent words their classes. The others share one class with the
-unknown word, and the end of a text, which also starts the next, has a class to itself.
+Exchange clustering gives a class to every word that occurs ``min_count`` times. Rarer ones share a
+class with the unknown word, and the end of a text, which also starts the next, has one to itself.
 
 Scoring looks frequent words up in a broadcast of bounded size. It first takes every other word for
-unknown, and a join with the table then adds what those words' own counts are worth.
+unknown, and a join with the table then adds what those words' own counts and classes are worth.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lowtide.llm.batches import (
@@ -30,9 +31,16 @@ from lowtide.llm.batches import (
     run_sums,
     split_words,
 )
-from lowtide.llm.word_classes import exchange_classes
+from lowtide.llm.corpus import stage_and_release
+from lowtide.llm.word_classes import (
+    NEIGHBOURS_SCHEMA,
+    WordShards,
+    count_neighbours,
+    exchange_classes,
+)
 from lowtide.operators.lookups import is_frequent
 from lowtide.operators.salting import Salting
+from lowtide.operators.scans import number_rows
 from lowtide.sources.scratch import stage
 
 # The two tokens that are numbered ahead of the listed words. Each is also its class's number.
@@ -43,14 +51,13 @@ MAX_LISTED_BYTES = 64
 
 @dataclass(frozen=True)
 class ClassModelSettings:
-    """Up to ``class_words`` words that occur ``min_count`` times are put in ``n_classes`` classes.
+    """All words that occur ``min_count`` times or more are put in ``n_classes`` classes.
 
     ``added_count`` smooths the emissions. ``broadcast_words`` bounds the words that executors
-    hold; as long as it is well above ``class_words``, it changes no score.
+    hold, and changes no class and no score.
     """
 
     n_classes: int = 64
-    class_words: int = 20_000
     min_count: int = 10
     sweeps: int = 10
     added_count: float = 0.1
@@ -61,7 +68,8 @@ class ClassModelSettings:
 class ClassModel:
     """``counts`` and ``classes`` are by token number: the special tokens, then ``listed_words``.
 
-    ``other_words`` has ``word`` and its count ``n`` for the rest of the vocabulary.
+    ``other_words`` has ``word``, its count ``n`` and its ``class`` for the rest of the vocabulary.
+    ``other_mass`` adds up their smoothed counts by class.
     """
 
     listed_words: pa.Array
@@ -69,6 +77,7 @@ class ClassModel:
     classes: np.ndarray
     class_pairs: np.ndarray
     other_words: DataFrame
+    other_mass: np.ndarray
     n_tokens: int
     n_distinct: int
     added_count: float
@@ -81,8 +90,7 @@ class ClassModel:
     @property
     def class_mass(self) -> np.ndarray:
         mass = np.bincount(self.classes, self.counts + self.added_count, len(self.class_pairs))
-        mass[UNLISTED] += max(self.total_mass - mass.sum(), 0)
-        return mass
+        return mass + self.other_mass
 
     @property
     def emissions(self) -> np.ndarray:
@@ -105,7 +113,7 @@ def fit_class_model(
     Tokens are the words between ASCII white space and then one end, which is all that a null or
     empty text has. With no rows at all, every token is unknown.
     """
-    vocabulary = stage(
+    vocabulary = stage_and_release(
         per_batch(documents, _word_counts, "word string, n bigint")
         .groupBy("word")
         .agg(F.sum("n").alias("n"))
@@ -115,25 +123,31 @@ def fit_class_model(
     ).first()
     is_short = F.octet_length("word") <= MAX_LISTED_BYTES
     is_listed = is_short & is_frequent(vocabulary.where(is_short), "n", settings.broadcast_words)
-    listed = vocabulary.where(is_listed).toArrow()
-    listed = listed.sort_by([("n", "descending"), ("word", "ascending")])
-    words, counts = listed["word"].combine_chunks(), listed["n"].to_numpy()
-
-    n_clustered = min(np.count_nonzero(counts >= settings.min_count), settings.class_words)
-    classes = np.full(N_SPECIAL + len(words), UNLISTED)
-    classes[: N_SPECIAL + n_clustered], class_pairs = exchange_classes(
-        _bigrams(documents, words.take(np.arange(n_clustered))),
-        N_SPECIAL + n_clustered,
-        N_SPECIAL + settings.n_classes,
-        N_SPECIAL,
-        settings.sweeps,
+    words, n_classes = vocabulary.where(F.isnotnull("word")), N_SPECIAL + settings.n_classes
+    is_clustered = F.col("n") >= settings.min_count
+
+    numbered, n_numbers = _numbered(words.where(is_clustered))
+    shards = WordShards.fit(
+        documents.sparkSession, n_numbers, n_tokens or 0, N_SPECIAL + settings.broadcast_words
     )
+    neighbours = _neighbours(documents, numbered, is_listed, shards)
+    classes, pairs = exchange_classes(neighbours, shards, n_classes, N_SPECIAL, settings.sweeps)
+    classed = stage(numbered.join(classes, "number").drop("number")).unionByName(
+        words.where(~is_clustered).withColumn("class", F.lit(UNLISTED))
+    )
+
+    listed = classed.where(is_listed).toArrow()
+    listed = listed.sort_by([("n", "descending"), ("word", "ascending")])
+    others, other_mass = classed.where(~is_listed), np.zeros(n_classes)
+    for number, n_uses, n_words in others.groupBy("class").agg(F.sum("n"), F.count("*")).collect():
+        other_mass[number] = n_uses + settings.added_count * n_words
     return ClassModel(
-        listed_words=words,
-        counts=np.r_[n_ends or 0, 0, counts],
-        classes=classes,
-        class_pairs=class_pairs,
-        other_words=vocabulary.where(F.isnotnull("word") & ~is_listed),
+        listed_words=listed["word"].combine_chunks(),
+        counts=np.r_[n_ends or 0, 0, listed["n"].to_numpy()],
+        classes=np.r_[END, UNLISTED, listed["class"].to_numpy()],
+        class_pairs=pairs,
+        other_words=others,
+        other_mass=other_mass,
         n_tokens=n_tokens or 0,
         n_distinct=n_distinct,
         added_count=settings.added_count,
@@ -148,6 +162,8 @@ def score_texts(documents: DataFrame, model: ClassModel) -> DataFrame:
     occurred in training. A null text is empty, and further columns are ignored.
     """
     unigrams = (model.counts + model.added_count) / model.total_mass
+    # No token leads into a class without words.
+    transitions = np.log10(np.where(model.class_mass > 0, model.transitions, 1))
     tables = documents.sparkSession.sparkContext.broadcast(
         {
             "listed_words": model.listed_words,
@@ -155,13 +171,13 @@ def score_texts(documents: DataFrame, model: ClassModel) -> DataFrame:
             "classes": model.classes,
             "unigrams": np.log10(unigrams),
             "emissions": np.log10(model.emissions),
-            # No token leads into a class without words.
-            "transitions": np.log10(np.where(model.class_mass > 0, model.transitions, 1)),
+            "transitions": transitions,
         }
     )
     first_pass = per_text(
         lambda texts: _scores(texts, **tables.value),
-        "n_tokens bigint, n_known bigint, base_score double, score double, unlisted array<string>",
+        "n_tokens bigint, n_known bigint, base_score double, score double, "
+        "unlisted array<struct<word string, place int, before int, after int>>",
         BATCH_BYTES,
     )
     scored = stage(
@@ -171,14 +187,20 @@ def score_texts(documents: DataFrame, model: ClassModel) -> DataFrame:
     )
     # In both models, a word's count multiplies the unknown word's probability by this much.
     worth = F.log10(F.col("n") + model.added_count) - math.log10(model.added_count)
-    unlisted = scored.select("row_no", F.explode("unlisted").alias("word"))
+    unlisted = scored.select("row_no", F.inline("unlisted"))
+    classed = F.when(F.col("class") != UNLISTED, F.struct("place", "before", "class", "after"))
     found = (
         Salting.from_counts(model.other_words, "word", "n")
         .join(unlisted, model.other_words, "row_no")
         .groupBy("row_no")
-        .agg(F.count("*").alias("n_found"), F.sum(worth).alias("worth"))
+        .agg(
+            F.count("*").alias("n_found"),
+            F.sum(worth).alias("worth"),
+            F.sort_array(F.collect_list(classed)).alias("classed"),
+        )
+        .withColumn("class_worth", _class_worth("classed", transitions, model.class_mass))
     )
-    score = F.col("score") + F.zeroifnull("worth")
+    score = F.col("score") + F.zeroifnull("worth") + F.zeroifnull("class_worth")
     return scored.join(found, "row_no", "left").select(
         "doc_id",
         "n_tokens",
@@ -208,20 +230,62 @@ def _tokens(words: Pieces, listed_words: pa.Array) -> np.ndarray:
     return np.insert(numbers + N_SPECIAL, np.cumsum(words.counts), END)
 
 
-def _bigrams(documents: DataFrame, clustered_words: pa.Array) -> DataFrame:
-    """How often each pair of token numbers occurs in all texts."""
+def _numbered(words: DataFrame) -> tuple[DataFrame, int]:
+    """The words with a ``number`` that rises as they get rarer, and the first unused number."""
+    n_words, keyed = words.count(), words.withColumn("rarity", -F.col("n"))
+    ranked = number_rows(keyed, [], ["rarity", "word"], "rank", n_words)
+    number = (F.col("rank") - 1 + N_SPECIAL).alias("number")
+    return stage(ranked.select("word", "n", number)), N_SPECIAL + n_words
 
-    def count(texts: pa.Array):
-        tokens = _tokens(_words(texts), clustered_words).astype(np.int64)
-        pairs, counts = np.unique((np.roll(tokens, 1) << 32) + tokens, return_counts=True)
-        return {"pair": pairs, "n": counts}
 
-    return (
-        per_batch(documents, count, "pair bigint, n bigint")
-        .groupBy("pair")
-        .agg(F.sum("n").alias("n"))
-        .selectExpr("int(pair >> 32) AS first", f"int(pair % {1 << 32}) AS second", "n")
+def _neighbours(
+    documents: DataFrame, numbered: DataFrame, is_listed: Column, shards: WordShards
+) -> DataFrame:
+    """Count the bigrams of all texts. Words that are not ``numbered`` count as ``UNLISTED``.
+
+    Each batch of texts is stored as codes for its distinct words. Listed words get their numbers
+    from a broadcast, and the others from a join that has one row per batch and word.
+    """
+    listed = numbered.where(is_listed).select("word", "number").toArrow()
+    lookup = documents.sparkSession.sparkContext.broadcast(listed)
+
+    def encode(texts: pa.Array):
+        words = _words(texts)
+        encoded = pc.dictionary_encode(words.values)
+        distinct = encoded.dictionary
+        codes = np.insert(encoded.indices.to_numpy(), np.cumsum(words.counts), len(distinct))
+        numbers = lookup.value["number"].take(pc.index_in(distinct, lookup.value["word"]))
+        numbers = numbers.combine_chunks()
+        unlisted = distinct.filter(numbers.is_null())
+        return {
+            "n_bytes": [codes.nbytes],
+            "codes": [pa.compress(codes.tobytes(), "zstd", asbytes=True)],
+            "numbers": as_lists(numbers.cast(pa.int32()), [len(numbers)]),
+            "unlisted": as_lists(unlisted, [len(unlisted)]),
+        }
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for n_bytes, codes, known, found in zip(*batch.columns):
+                numbers = np.append(known.values.fill_null(UNLISTED), END).astype(np.int64)
+                if found.is_valid:
+                    places, joined = (field.to_numpy() for field in found.values.flatten())
+                    numbers[np.flatnonzero(numbers == UNLISTED)[places]] = joined
+                data = pa.decompress(codes.as_buffer(), n_bytes.as_py(), "zstd")
+                tokens = numbers[np.frombuffer(data, np.int32)]
+                yield count_neighbours(np.roll(tokens, 1), tokens, shards)
+
+    columns = "n_bytes bigint, codes binary, numbers array<int>, unlisted array<string>"
+    coded = per_batch(documents, encode, columns)
+    coded = stage(coded.withColumn("batch_no", F.monotonically_increasing_id()))
+    others = (
+        coded.select("batch_no", F.posexplode("unlisted").alias("place", "word"))
+        .join(numbered.where(~is_listed), "word")
+        .groupBy("batch_no")
+        .agg(F.collect_list(F.struct("place", "number")).alias("found"))
     )
+    complete = coded.join(others, "batch_no", "left").select("n_bytes", "codes", "numbers", "found")
+    return complete.mapInArrow(count, NEIGHBOURS_SCHEMA)
 
 
 def _scores(texts: pa.Array, listed_words, is_known, classes, unigrams, emissions, transitions):
@@ -229,10 +293,35 @@ def _scores(texts: pa.Array, listed_words, is_known, classes, unigrams, emission
     tokens, lengths = _tokens(words, listed_words), words.counts + 1
     path, is_unlisted = classes[tokens], tokens[tokens != END] == UNLISTED
     steps = transitions[np.roll(path, 1), path] + emissions[tokens]
+    places = np.flatnonzero(tokens == UNLISTED).astype(np.int32)
+    unlisted = pa.StructArray.from_arrays(
+        [words.values.filter(is_unlisted), places, path[places - 1], path[places + 1]],
+        ["word", "place", "before", "after"],
+    )
     return {
         "n_tokens": lengths,
         "n_known": run_sums(is_known[tokens], lengths),
         "base_score": run_sums(unigrams[tokens], lengths, np.float64),
         "score": run_sums(steps, lengths, np.float64),
-        "unlisted": as_lists(words.values.filter(is_unlisted), run_sums(is_unlisted, words.counts)),
+        "unlisted": as_lists(unlisted, run_sums(is_unlisted, words.counts)),
     }
+
+
+def _class_worth(words: str, transitions: np.ndarray, class_mass: np.ndarray) -> Column:
+    """How a text's score changes when ``words`` that were taken for unknown get their classes.
+
+    They are in order, each with its place, its class and the classes assumed on either side.
+    """
+
+    def compute(lists: pa.Array) -> pa.Array:
+        rows = pc.list_parent_indices(lists).to_numpy()
+        places, before, own, after = (field.to_numpy() for field in lists.flatten().flatten())
+        # The step between two such words is corrected once, with the second of them.
+        is_second = (np.diff(rows, prepend=-1) == 0) & (np.diff(places, prepend=0) == 1)
+        previous = np.where(is_second, np.roll(own, 1), before)
+        into = transitions[previous, own] - transitions[before, UNLISTED]
+        out_of = (transitions[own, after] - transitions[UNLISTED, after]) * ~np.roll(is_second, -1)
+        emission = np.log10(class_mass[UNLISTED] / class_mass[own])
+        return pa.array(np.bincount(rows, into + out_of + emission, len(lists)), pa.float64())
+
+    return F.arrow_udf(compute, "double")(words)

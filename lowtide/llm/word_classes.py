@@ -3,48 +3,98 @@
 The method is that of Martin, Liermann and Ney (1998), shared out as by Uszkoreit and Brants (2008).
 In each sweep, tasks move a random part of the words to their best class, and the class counts are
 then added up again. A sweep that lowers the likelihood is undone, and later ones move fewer words.
-Only class numbers and a matrix of class counts leave the executors.
+
+The classes are a table with a row per shard of words. Those of the most frequent words are
+broadcast and the others joined, and each word's neighbours are summed by class before they meet.
+Only the broadcast classes and a matrix of class counts leave the executors.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lowtide.config import SEED
+from lowtide.llm.batches import limit_batches
+from lowtide.llm.corpus import stage_and_release
+from lowtide.llm.packed_counts import Counts, add_up, narrow, pack, pack_by, unpack
 from lowtide.sources.scratch import stage
 
 FIRST_MOVING_SHARE = 0.5
 # A word stays where it is unless another class is better by more than rounding.
 MIN_GAIN = 1e-6
 
+# These bound what a task holds at once. A larger corpus gets more shards and more rows.
+SHARD_TOKENS = 1 << 20
+SHARD_WORDS = 1 << 13
+ROW_NEIGHBOURS = 1 << 16
+
+NEIGHBOURS_SCHEMA = "part bigint, counts binary"
+
+
+@dataclass(frozen=True)
+class WordShards:
+    """Words are numbered from 0 as they get rarer, and dealt to the shards in turn.
+
+    The classes of the first ``n_broadcast`` are broadcast. Only ``n_words`` bears on the result.
+    """
+
+    n_words: int
+    n_shards: int
+    n_broadcast: int
+
+    @classmethod
+    def fit(cls, spark: SparkSession, n_words: int, n_tokens: int, n_broadcast: int) -> WordShards:
+        needed = math.ceil(max(n_tokens / SHARD_TOKENS, n_words / SHARD_WORDS))
+        n_shards = min(max(needed, spark.sparkContext.defaultParallelism), n_words)
+        return cls(n_words, n_shards, min(n_broadcast, n_words))
+
+
+def count_neighbours(first: np.ndarray, second: np.ndarray, shards: WordShards) -> pa.RecordBatch:
+    """Rows of ``NEIGHBOURS_SCHEMA`` that count some bigrams of word numbers, from both sides.
+
+    Word ``w`` has the side ``2 * w`` before it and ``2 * w + 1`` after it. Each shard has an even
+    part for neighbours whose class is broadcast, and an odd one for those whose class it holds.
+    """
+    n_words, n_shards = shards.n_words, shards.n_shards
+    keys = np.r_[2 * second * n_words + first, (2 * first + 1) * n_words + second]
+    keys, counts = np.unique(keys, return_counts=True)
+    words, others = keys // (2 * n_words), keys % n_words
+    is_joined = others >= shards.n_broadcast
+    # Only the first words can exceed a shard's share of the tokens, so their neighbours are spread.
+    owners = np.where(is_joined | (words < n_shards), others, words) % n_shards
+    return _packed_rows(2 * owners + is_joined, keys, counts, "part")
+
 
 def exchange_classes(
-    bigrams: DataFrame, n_words: int, n_classes: int, n_fixed: int, sweeps: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The class of every word, and how often each class follows each other.
+    neighbours: DataFrame, shards: WordShards, n_classes: int, n_fixed: int, sweeps: int
+) -> tuple[DataFrame, np.ndarray]:
+    """The ``class`` of every word ``number``, and how often each class follows each other.
 
-    ``bigrams`` counts (``n``) each pair of ``first`` and ``second`` word numbers, which rise as
-    words get rarer. The first ``n_fixed`` words keep the first classes to themselves.
+    ``neighbours`` has the rows of ``count_neighbours`` for all texts. The first ``n_fixed`` words
+    keep the first classes to themselves.
     """
-    contexts = _contexts(bigrams)
-    words = np.arange(n_words)
-    classes = np.where(words < n_fixed, words, n_fixed + (words - n_fixed) % (n_classes - n_fixed))
-    pairs = _class_pairs(contexts, classes, n_classes)
-    random, share = np.random.default_rng(SEED), FIRST_MOVING_SHARE
-    for _ in range(sweeps if n_words > n_classes else 0):
-        may_move = (random.random(n_words) < share) & (words >= n_fixed)
-        moved = _after_moves(contexts, classes, pairs, may_move, n_fixed)
-        moved_pairs = _class_pairs(contexts, moved, n_classes)
+    limit_batches()
+    contexts = _contexts(neighbours)
+    start = _first_classes(neighbours.sparkSession, shards, n_classes, n_fixed)
+    state, pairs = _tally(contexts, start, shards, n_classes)
+    share = FIRST_MOVING_SHARE
+    for sweep in range(sweeps if shards.n_words > n_classes else 0):
+        classes = _after_moves(state, pairs, shards, n_fixed, sweep, share)
+        moved, moved_pairs = _tally(contexts, classes, shards, n_classes)
         if log_likelihood(moved_pairs) >= log_likelihood(pairs):
-            classes, pairs = moved, moved_pairs
+            state, pairs = moved, moved_pairs
         else:
             share /= 2
-    return classes, pairs
+    members = state.select("shard", F.posexplode("classes").alias("place", "class"))
+    number = F.col("place").cast("bigint") * shards.n_shards + F.col("shard")
+    return members.select(number.alias("number"), "class"), pairs
 
 
 def log_likelihood(pairs: np.ndarray) -> float:
@@ -53,82 +103,192 @@ def log_likelihood(pairs: np.ndarray) -> float:
 
 
 def move_gains(
-    pairs: np.ndarray, current: int, before: np.ndarray, after: np.ndarray, loops: float
+    pairs: np.ndarray, current: np.ndarray, before: np.ndarray, after: np.ndarray, loops: np.ndarray
 ) -> np.ndarray:
     """How much the log-likelihood rises if one word moves from ``current`` to each class.
 
     ``before`` and ``after`` count its neighbours by class; ``loops`` counts it next to itself.
+    Given a row for each of many words, it tells the gains of each as if that one moved alone.
     """
-    n_out, n_in = after.sum() + loops, before.sum() + loops
-    rest, out_of, into = pairs.copy(), pairs.sum(axis=1), pairs.sum(axis=0)
-    rest[current, :] -= after
-    rest[:, current] -= before
-    rest[current, current] -= loops
-    out_of[current] -= n_out
-    into[current] -= n_in
-
-    without, own = _xlogx(rest), rest.diagonal()
-    gains = (_xlogx(rest + after) - without).sum(axis=1)
-    gains += (_xlogx(rest + before[:, None]) - without).sum(axis=0)
+    shape, loops = before.shape, np.reshape(loops, (-1, 1))
+    before, after = np.atleast_2d(before, after)
+    current = np.atleast_1d(current)
+    is_own = current[:, None] == np.arange(len(pairs))
+    n_out, n_in = (side.sum(axis=1, keepdims=True) + loops for side in (after, before))
+
+    # The counts without the word: the diagonal, and the row and the column of its class.
+    own = pairs.diagonal() - is_own * (before + after + loops)
+    row = np.where(is_own, own, pairs[current] - after)
+    column = np.where(is_own, own, pairs.T[current] - before)
+
+    gains = _side_gains(pairs, is_own, after, row, column)
+    gains += _side_gains(pairs.T, is_own, before, column, row)
     # A class's own cell takes all three counts at once, not those of each side in turn.
-    gains += _xlogx(own + before + after + loops) + _xlogx(own)
-    gains -= _xlogx(own + before) + _xlogx(own + after)
-    gains -= _xlogx(out_of + n_out) - _xlogx(out_of) + _xlogx(into + n_in) - _xlogx(into)
-    return gains - gains[current]
+    gains += _growth(own + before, after + loops) - _growth(own, after)
+    gains -= _growth(pairs.sum(axis=1) - is_own * n_out, n_out)
+    gains -= _growth(pairs.sum(axis=0) - is_own * n_in, n_in)
+    return (gains - gains[is_own][:, None]).reshape(shape)
+
+
+def _side_gains(
+    pairs: np.ndarray, is_own: np.ndarray, counts: np.ndarray, row: np.ndarray, column: np.ndarray
+) -> np.ndarray:
+    """What it is worth to add each word's ``counts`` to each row of the pairs without that word."""
+    gains = _growth(column, counts[is_own][:, None])
+    # Outside their own class, all words meet the same cells, and most have the same few counts.
+    for cells, added in zip(pairs.T, np.where(is_own, 0, counts).T):
+        distinct = np.unique(added)
+        gains += _growth(cells, distinct[:, None])[np.searchsorted(distinct, added)]
+    gains[is_own] = _growth(row, counts).sum(axis=1)
+    return gains
+
+
+def _growth(counts: np.ndarray, added: np.ndarray) -> np.ndarray:
+    return _xlogx(counts + added) - _xlogx(counts)
 
 
 def _xlogx(counts: np.ndarray) -> np.ndarray:
     return counts * np.log(np.maximum(counts, 1))
 
 
-def _contexts(bigrams: DataFrame) -> DataFrame:
-    """One row per word with its neighbours, of which it has two per word in the list at most."""
-    both_sides = "stack(2, first, second, true, second, first, false) AS (word, other, follows)"
-    neighbours = F.collect_list(F.struct("other", "follows", "n")).alias("neighbours")
-    return stage(bigrams.selectExpr(both_sides, "n").groupBy("word").agg(neighbours))
+def _packed_rows(
+    groups: np.ndarray, keys: np.ndarray, counts: np.ndarray, name: str
+) -> pa.RecordBatch:
+    rows = dict(pack_by(groups, keys, counts))
+    schema = pa.schema({name: pa.int64(), "counts": pa.binary()})
+    return pa.record_batch({name: list(rows), "counts": list(rows.values())}, schema)
 
 
-def _entries(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
-    """For all neighbours in a batch: the row, the other word, whether it follows, and how often."""
-    lists = batch["neighbours"]
-    fields = (field.to_numpy(zero_copy_only=False) for field in lists.flatten().flatten())
-    return lists.value_parent_indices().to_numpy(), *fields
+def _contexts(neighbours: DataFrame) -> DataFrame:
+    """The total counts by ``shard``, in a column for each way to find the neighbours' classes."""
 
+    def total(rows: pa.Table) -> pa.Table:
+        keys, counts = add_up(map(unpack, rows["counts"].to_pylist()))
+        cuts = range(ROW_NEIGHBOURS, len(keys), ROW_NEIGHBOURS)
+        packed = list(map(pack, np.split(keys, cuts), np.split(counts, cuts)))
+        return pa.table({"part": [rows["part"][0].as_py()] * len(packed), "counts": packed})
+
+    totals = neighbours.groupBy("part").applyInArrow(total, NEIGHBOURS_SCHEMA)
+    return stage_and_release(
+        totals.selectExpr(
+            "part div 2 AS shard",
+            "if(part % 2 = 0, counts, NULL) AS common",
+            "if(part % 2 = 1, counts, NULL) AS rare",
+        )
+    )
+
+
+def _first_classes(
+    spark: SparkSession, shards: WordShards, n_classes: int, n_fixed: int
+) -> DataFrame:
+    words = f"sequence(id, {shards.n_words - 1}, {shards.n_shards})"
+    in_turn = f"if(w < {n_fixed}, w, {n_fixed} + (w - {n_fixed}) % {n_classes - n_fixed})"
+    classes = f"transform({words}, w -> int({in_turn})) AS classes"
+    return stage(spark.range(shards.n_shards).selectExpr("id AS shard", classes))
+
+
+def _frequent_classes(classes: DataFrame, shards: WordShards) -> np.ndarray:
+    depth = math.ceil(shards.n_broadcast / shards.n_shards)
+    heads = classes.select("shard", F.slice("classes", 1, depth).alias("classes")).toArrow()
+    grid = np.zeros((depth, shards.n_shards), np.int32)
+    for shard, head in zip(heads["shard"].to_pylist(), heads["classes"]):
+        grid[: len(head), shard] = head.values.to_numpy()
+    return narrow(grid.ravel()[: shards.n_broadcast])
+
+
+def _neighbour_classes(
+    contexts: DataFrame, classes: DataFrame, shards: WordShards, n_classes: int
+) -> DataFrame:
+    """Partial counts of each side's neighbours by class, under the ``shard`` of the side's word.
+
+    A word next to itself is counted apart, after the last class.
+    """
+    frequent, width = _frequent_classes(classes, shards), n_classes + 1
+
+    def by_class(packed: pa.Scalar, joined: pa.ListScalar) -> Counts:
+        keys, counts = unpack(packed.as_py())
+        sides = keys // shards.n_words
+        others = keys - sides * shards.n_words
+        if joined.is_valid:
+            found = joined.values.to_numpy()[others // shards.n_shards]
+        else:
+            found = frequent[others].astype(np.int32)
+        found[sides // 2 == others] = n_classes
+        is_new = np.r_[True, sides[1:] != sides[:-1]]
+        sums = np.bincount((np.cumsum(is_new) - 1) * width + found, counts)
+        cells = np.flatnonzero(sums > 0)
+        return sides[is_new][cells // width] * width + cells % width, sums[cells]
 
-def _class_pairs(contexts: DataFrame, classes: np.ndarray, n_classes: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(n_classes**2)
         for batch in batches:
-            rows, others, follows, counts = _entries(batch)
-            cells = classes[batch["word"]][rows] * n_classes + classes[others]
-            totals += np.bincount(cells, counts * follows, len(totals))
-        yield pa.record_batch({"cell": np.flatnonzero(totals), "n": totals[totals > 0]})
+            keys, counts = add_up(map(by_class, batch["counts"], batch["classes"]))
+            yield _packed_rows(keys // (2 * width) % shards.n_shards, keys, counts, "shard")
+
+    common = contexts.selectExpr("common AS counts").dropna()
+    rare = contexts.selectExpr("shard", "rare AS counts").dropna()
+    # Lets the planner leave the join out if all classes are broadcast.
+    rare = rare.where(F.lit(shards.n_broadcast < shards.n_words)).join(classes, "shard")
+    both = common.unionByName(rare.drop("shard"), allowMissingColumns=True)
+    return both.mapInArrow(count, "shard bigint, counts binary")
+
+
+def _tally(
+    contexts: DataFrame, classes: DataFrame, shards: WordShards, n_classes: int
+) -> tuple[DataFrame, np.ndarray]:
+    """Each shard's ``classes`` with its words' neighbours by class, and the class pairs of all."""
+    width = n_classes + 1
+
+    def total(own: pa.Table, parts: pa.Table) -> pa.Table:
+        members = own["classes"][0].values.to_numpy()
+        sides = np.zeros((len(members), 2 * width), np.int64)
+        for keys, counts in map(unpack, parts["counts"].to_pylist()):
+            sides[keys // (2 * width * shards.n_shards), keys % (2 * width)] += counts
+        after = np.zeros((n_classes, width), np.int64)
+        np.add.at(after, members, sides[:, width:])
+        pairs = (after[:, :-1] + np.diag(after[:, -1])).ravel()
+        packed = pa.array([pack(np.flatnonzero(sides), sides[sides > 0])])
+        return own.append_column("sides", packed).append_column("pairs", pa.array([pairs]))
 
-    cells = contexts.mapInArrow(count, "cell bigint, n double").toArrow()
-    totals = np.bincount(cells["cell"].to_numpy(), cells["n"].to_numpy(), n_classes**2)
-    return totals.reshape(n_classes, n_classes).astype(float)
+    state = stage_and_release(
+        classes.groupBy("shard")
+        .cogroup(_neighbour_classes(contexts, classes, shards, n_classes).groupBy("shard"))
+        .applyInArrow(total, "shard bigint, classes array<int>, sides binary, pairs array<bigint>")
+    )
+    cells = state.select(F.posexplode("pairs")).groupBy("pos").agg(F.sum("col").alias("n"))
+    pairs = cells.toArrow().sort_by("pos")["n"].to_numpy()
+    return state, pairs.reshape(n_classes, n_classes).astype(float)
+
+
+def _draws(shards: WordShards, sweep: int, words: np.ndarray) -> np.ndarray:
+    """A shard's numbers from one random stream, which has a number for each sweep and word."""
+    bits = np.random.PCG64(SEED).advance(sweep * shards.n_words + int(words[0]))
+    random, draws = np.random.Generator(bits), np.empty(len(words))
+    for place in range(len(words)):
+        draws[place] = random.random()
+        bits.advance(shards.n_shards - 1)
+    return draws
 
 
 def _after_moves(
-    contexts: DataFrame, classes: np.ndarray, pairs: np.ndarray, may_move: np.ndarray, n_fixed: int
-) -> np.ndarray:
+    state: DataFrame, pairs: np.ndarray, shards: WordShards, n_fixed: int, sweep: int, share: float
+) -> DataFrame:
     """Every word decides against the same counts, so the partitioning changes nothing."""
-    n_classes = len(pairs)
+
+    def move(shard: pa.Scalar, classes: pa.ListScalar, packed: pa.Scalar) -> np.ndarray:
+        words = np.arange(shard.as_py(), shards.n_words, shards.n_shards)
+        may_move = (_draws(shards, sweep, words) < share) & (words >= n_fixed)
+        chosen, sides = classes.values.to_numpy().copy(), np.zeros((len(words), 2, len(pairs) + 1))
+        sides.put(*unpack(packed.as_py()))
+        current, sides = chosen[may_move], sides[may_move]
+        gains = move_gains(pairs, current, sides[:, 0, :-1], sides[:, 1, :-1], sides[:, 1, -1])
+        best, gain = n_fixed + gains[:, n_fixed:].argmax(axis=1), gains[:, n_fixed:].max(axis=1)
+        chosen[may_move] = np.where(gain > MIN_GAIN, best, current)
+        return chosen
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words, (rows, others, follows, counts) = batch["word"].to_numpy(), _entries(batch)
-            is_loop, chosen = words[rows] == others, classes[words]
-            loops = np.bincount(rows, counts * (is_loop & follows), len(words))
-            cells = (rows * 2 + follows) * n_classes + classes[others]
-            sides = np.bincount(cells, counts * ~is_loop, len(words) * 2 * n_classes)
-            sides = sides.reshape(len(words), 2, n_classes)
-            for row in np.flatnonzero(may_move[words]):
-                gains = move_gains(pairs, chosen[row], *sides[row], loops[row])
-                best = n_fixed + gains[n_fixed:].argmax()
-                chosen[row] = best if gains[best] > MIN_GAIN else chosen[row]
-            yield pa.record_batch({"word": words, "class": chosen})
-
-    choices, moved = contexts.mapInArrow(choose, "word int, class bigint").toArrow(), classes.copy()
-    moved[choices["word"].to_numpy()] = choices["class"].to_numpy()
-    return moved
+            moved = list(map(move, *batch.columns))
+            yield pa.record_batch({"shard": batch["shard"], "classes": moved})
+
+    rows = state.select("shard", "classes", "sides")
+    return stage(rows.mapInArrow(choose, "shard bigint, classes array<int>"))

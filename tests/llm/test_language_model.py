@@ -27,13 +27,19 @@ from tests.helpers import assert_same_rows
 from tests.llm.brute_force import lower_words
 from tests.llm.odd_rows import odd_documents, texts
 
-SMALL = ClassModelSettings(n_classes=4, class_words=30, min_count=2, sweeps=2, broadcast_words=200)
+SMALL = ClassModelSettings(n_classes=4, min_count=2, sweeps=2, broadcast_words=200)
 
 
 def tokens(text: str | None) -> list[str | None]:
     return [*lower_words(text), None]
 
 
+def word_classes(model) -> dict[str | None, int]:
+    listed = dict(zip(model.listed_words.to_pylist(), model.classes[N_SPECIAL:]))
+    others = {row.word: row["class"] for row in model.other_words.collect()}
+    return listed | others | {None: END}
+
+
 def unigram_figures(text: str | None, counts: Counter) -> tuple:
     total = counts.total() + 0.1 * (len(counts) + 1)
     score = sum(math.log10((counts[token] + 0.1) / total) for token in tokens(text))
@@ -53,7 +59,7 @@ def model(documents):
 def test_scores_follow_from_the_classes_and_the_exact_counts(documents, model):
     rows = documents.collect()
     stream = [token for row in rows if row.doc_id != 8 for token in tokens(row.text)]
-    listed = dict(zip(model.listed_words.to_pylist(), model.classes[N_SPECIAL:])) | {None: END}
+    listed = word_classes(model)
     counts, mass = Counter(stream), Counter({UNLISTED: 0.1})
     for token, count in counts.items():
         mass[listed.get(token, UNLISTED)] += count + 0.1
@@ -81,6 +87,23 @@ def test_the_size_of_the_broadcast_changes_no_score(documents, model):
     assert_same_rows(score_texts(documents, roomy), score_texts(documents, model))
 
 
+def test_every_word_of_a_large_vocabulary_is_clustered(spark):
+    text = " ".join(f"word{number}" for number in range(21_000))
+    fitted = fit_class_model(texts(spark, [text] * 10), ClassModelSettings(sweeps=1))
+    assert sum(number >= N_SPECIAL for number in word_classes(fitted).values()) == 21_000
+    assert fitted.class_pairs[N_SPECIAL:, N_SPECIAL:].sum() == 10 * 20_999
+
+
+@pytest.mark.parametrize("broadcast_words", [0, 200])
+def test_only_its_count_decides_whether_a_word_is_clustered(spark, broadcast_words):
+    long_word = "x" * 100
+    corpus = texts(spark, [f"a {long_word} {long_word} b", "b once a"])
+    fitted = fit_class_model(corpus, replace(SMALL, broadcast_words=broadcast_words))
+    assert fitted.class_pairs[UNLISTED].sum() == 1
+    clustered = {word for word, number in word_classes(fitted).items() if number >= N_SPECIAL}
+    assert clustered == {"a", "b", long_word}
+
+
 def test_without_training_texts_every_token_is_unknown(documents):
     blank = fit_class_model(documents.limit(0))
     rows = score_texts(documents, blank).collect()
