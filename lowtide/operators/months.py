@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 from lowtide.operators.balance import clip
 from lowtide.operators.distress import FlaggedHistory, is_primary
 from lowtide.operators.matrix import FeatureMatrix
-from lowtide.operators.rolling import named_features
+from lowtide.operators.rolling import named_features, period_features
+from lowtide.session import fits_broadcast, small_group_rows
 from lowtide.sources.scratch import stage
 
 
@@ -49,16 +51,40 @@ def features_at_month_ends(
 ) -> FeatureMatrix:
     """Give each state the named features over the ``history_days`` up to its ``month_end``.
 
-    Every state is rolled as if it were an account of its own, so no window reaches outside it.
+    Nearly all accounts are rolled once for all their months. Only those too long for one task are
+    cut by month beforehand.
     """
     days, month_end = history.rules.history_days, F.col("month_end")
+    states, limit = stage(states), small_group_rows(states.sparkSession)
+    crosses_limit = (F.col("row_no") <= limit) & (F.col("row_no") + F.col("n_rows") > limit)
+    long_accounts = stage(history.spans.where(crosses_limit).select("account_id"))
+
+    def by_length(rows: DataFrame) -> list[DataFrame]:
+        return [rows.join(F.broadcast(long_accounts), "account_id", by) for by in ("anti", "semi")]
+
+    (short_spans, long_spans), (short_states, long_states) = map(by_length, (history.spans, states))
+    bounds = {"first_day": F.date_sub(month_end, days), "last_day": month_end}
+    matrix = period_features(short_spans, short_states.withColumns(bounds), names)
+    rows = matrix.frame.drop(*bounds)
+    if not long_accounts.isEmpty():
+        long_history = replace(history, spans=long_spans)
+        rows = rows.unionByName(_roll_each_state(long_history, long_states, names).frame)
+    return FeatureMatrix(rows, matrix.names)
+
+
+def _roll_each_state(
+    history: FlaggedHistory, states: DataFrame, names: Sequence[str]
+) -> FeatureMatrix:
+    """Roll every state as if it were an account of its own, so no window reaches outside it."""
+    days, month_end = history.rules.history_days, F.col("month_end")
     states = stage(states.withColumn("state_no", F.monotonically_increasing_id()))
+    numbers = states.select("account_id", "month_end", "state_no")
     reached = _month_ends(F.col("balance_date"), F.date_add(_last_day_of_span(), days))
-    spans = history.scan.join(
-        history.spans.withColumn("month_end", reached),
-        states.select("account_id", "month_end", "state_no"),
-        ["month_end"],
-    )
+    spans = history.spans.withColumn("month_end", reached)
+    if fits_broadcast(numbers):
+        spans = spans.join(F.broadcast(numbers), ["account_id", "month_end"])
+    else:
+        spans = history.scan.join(spans, numbers, ["month_end"])
     own_rows = clip(spans, F.date_sub(month_end, days), month_end)
     matrix = named_features(own_rows.withColumn("account_id", F.col("state_no")), names)
     features = matrix.frame.withColumnRenamed("account_id", "state_no")
