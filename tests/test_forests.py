@@ -158,3 +158,13 @@ def test_attributions_add_up_to_the_score_and_find_the_noise(forest, unseen):
     np.testing.assert_allclose(totals, parts.probability_positive, atol=1e-12)
     importance = parts.attribution.abs().groupby(parts.feature_name).mean()
     assert (importance.idxmax(), importance.idxmin()) == ("x", "noise")
+
+
+@pytest.mark.parametrize("depth", [0, 1, 9])
+def test_many_rows_look_their_attributions_up(spark, train, depth, monkeypatch):
+    trees = read_nodes(spark, fit_forest(train, ForestSettings(4, depth, balanced=True)))
+    rows = np.random.default_rng(depth).normal(size=(1000, 4))
+    rows[0] = trees.threshold[0]
+    swept = np.vstack([attributions(trees, few) for few in np.split(rows, 10)])
+    monkeypatch.delattr("lowtide.models.shapley._sweep")
+    np.testing.assert_allclose(attributions(trees, rows), swept, atol=1e-12)
