@@ -64,7 +64,7 @@ def register_layer_tables(
         workspace.path(Layer.PRIMARY, "incidents.csv"): portfolio.incidents,
         workspace.path(Layer.PRIMARY, "accounts.csv"): past_accounts,
     }
-    side_by_side(spark, lambda path: write_delimited(exports[path], path), exports)
+    side_by_side(spark, lambda path: write_delimited(exports[path], path, compress=True), exports)
     return register_workspace(spark, workspace.root)
 
 

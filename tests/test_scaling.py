@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import gzip
+from pathlib import Path
+
 import pytest
 
 from lowtide.plans.definitions import definition
 from lowtide.plans.deployment.jobs import monthly_scoring_batches
+from lowtide.plans.warehouse.jobs import register_layer_tables
 from lowtide.session import BROADCAST_ROWS_SETTING, SMALL_GROUP_ROWS_SETTING
 from lowtide.sources.inputs import read_input
+from lowtide.sources.warehouse import Warehouse
+from lowtide.sources.workspace import Layer
 from tests.helpers import assert_same_rows, run_sql, settings, shuffled_rows
 
 
@@ -24,3 +30,14 @@ def test_long_and_short_accounts_get_their_monthly_features(spark, odd_source, b
     with settings(spark, limits):
         batches = monthly_scoring_batches(spark, odd_source)
     assert_same_rows(batches, run_sql(odd_source, definition("monthly_scoring_batches")), 1e-6)
+
+
+def test_exported_layers_are_compressed_text_with_detected_types(spark, odd_source, workspace):
+    report = register_layer_tables(spark, odd_source, workspace)
+    parts = list(Path(workspace.path(Layer.ELABORATION, "eod_balance.csv")).glob("part-*"))
+    texts = [gzip.decompress(part.read_bytes()) for part in parts]
+    assert all(text.startswith(b"account_id,row_no,") for text in texts)
+    assert 3 * sum(part.stat().st_size for part in parts) < sum(map(len, texts))
+    n_rows = run_sql(odd_source, definition("eod_balance")).num_rows
+    assert report.where("table_name = 'eod_balance'").first().num_rows == n_rows
+    assert ("balance_date", "date") in Warehouse.of(workspace).table("eod_balance").dtypes
