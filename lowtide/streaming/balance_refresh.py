@@ -19,6 +19,7 @@ from lowtide.functions.dates import date_literal
 from lowtide.operators import balance
 from lowtide.operators.balance import MONEY, BalanceHistory, Calendar
 from lowtide.operators.salting import Salting
+from lowtide.session import fits_broadcast, spread
 from lowtide.sources.scratch import scratch_scope, stage
 from lowtide.sources.tables import VERSION
 from lowtide.sources.workspace import Layer, Workspace
@@ -42,8 +43,8 @@ def merge_delivery(
     """
     ledger = workspace.table(*LEDGER).filed_by_month("booking_date")
     history = workspace.table(*HISTORY).filed_by_month("balance_date")
-    delivered = balance.signed_bookings(transactions, mapping).distinct()
-    ledger.append_new(delivered, ["trans_id", "booking_date"])
+    delivered, key = balance.signed_bookings(transactions, mapping), ["trans_id", "booking_date"]
+    ledger.append_new(spread(delivered, transactions.count(), *key).distinct(), key)
     merged_version = history.notes().get("ledger_version", 0)
     pending = ledger.read_appended(after_version=merged_version)
     if history.exists() and pending.isEmpty():
@@ -70,6 +71,7 @@ def merge_delivery(
             restated.rows(),
             ["account_id", "row_no"],
             notes={"ledger_version": ledger.profile().version, **calendar.to_notes()},
+            tails=True,
         )
 
 
@@ -115,12 +117,14 @@ def _bookings_to_replay(merged: DataFrame, restarts: DataFrame, before: Calendar
     goes_back = F.col("start_date") <= date_literal(before.last_day)
     rewound = restarts.where(goes_back & F.col("n_stored").isNotNull())
     (first_day,) = rewound.agg(F.min("start_date")).first()
-    return (
-        Salting.from_counts(rewound, "account_id", "n_stored")
-        .join(merged.where(F.col("booking_date") >= date_literal(first_day)), rewound, "trans_id")
-        .where(F.col("booking_date") >= F.col("start_date"))
-        .select(*merged.columns)
-    )
+    recent = merged.where(F.col("booking_date") >= date_literal(first_day))
+    starts = rewound.select("account_id", "start_date")
+    if fits_broadcast(starts):
+        joined = recent.join(F.broadcast(starts), "account_id")
+    else:
+        salting = Salting.from_counts(rewound, "account_id", "n_stored")
+        joined = salting.join(recent, starts, "trans_id")
+    return joined.where(F.col("booking_date") >= F.col("start_date")).select(*merged.columns)
 
 
 def _rewind(restarts: DataFrame, replayed: DataFrame, before: Calendar) -> DataFrame:

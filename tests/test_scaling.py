@@ -7,13 +7,15 @@ from pathlib import Path
 
 import pytest
 
+from lowtide.operators import cleaning
 from lowtide.plans.definitions import definition
 from lowtide.plans.deployment.jobs import monthly_scoring_batches
 from lowtide.plans.warehouse.jobs import register_layer_tables
-from lowtide.session import BROADCAST_ROWS_SETTING, SMALL_GROUP_ROWS_SETTING
+from lowtide.session import BROADCAST_ROWS_SETTING, ROWS_PER_TASK_SETTING, SMALL_GROUP_ROWS_SETTING
 from lowtide.sources.inputs import read_input
 from lowtide.sources.warehouse import Warehouse
 from lowtide.sources.workspace import Layer
+from lowtide.streaming import balance_refresh
 from tests.helpers import assert_same_rows, run_sql, settings, shuffled_rows
 
 
@@ -41,3 +43,18 @@ def test_exported_layers_are_compressed_text_with_detected_types(spark, odd_sour
     n_rows = run_sql(odd_source, definition("eod_balance")).num_rows
     assert report.where("table_name = 'eod_balance'").first().num_rows == n_rows
     assert ("balance_date", "date") in Warehouse.of(workspace).table("eod_balance").dtypes
+
+
+def test_a_restated_history_is_read_without_shuffling_its_rows(spark, odd_source, workspace):
+    bookings = cleaning.decode_transactions(read_input(spark, odd_source, "bank_trans"))
+    accounts = cleaning.accounts(read_input(spark, odd_source, "bank_account"))
+    history = workspace.table(*balance_refresh.HISTORY)
+    expected = run_sql(odd_source, definition("eod_balance"))
+    with settings(spark, {ROWS_PER_TASK_SETTING: "1000"}):
+        for part in ("trans_id % 200 > 1", "trans_id % 200 = 1", "trans_id % 200 = 0"):
+            balance_refresh.merge_delivery(bookings.where(part), accounts, workspace)
+    with shuffled_rows(spark) as counts:
+        assert_same_rows(history.read(), expected)
+    assert sum(counts) < expected.num_rows / 10
+    with settings(spark, {BROADCAST_ROWS_SETTING: "0"}):
+        assert_same_rows(history.read(), expected)
