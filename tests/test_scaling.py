@@ -11,6 +11,7 @@ from lowtide.operators import cleaning
 from lowtide.plans.definitions import definition
 from lowtide.plans.deployment.jobs import monthly_scoring_batches
 from lowtide.plans.warehouse.jobs import register_layer_tables
+from lowtide.plans.workflow.stages import TrainingSetBuild
 from lowtide.session import BROADCAST_ROWS_SETTING, ROWS_PER_TASK_SETTING, SMALL_GROUP_ROWS_SETTING
 from lowtide.sources.inputs import read_input
 from lowtide.sources.warehouse import Warehouse
@@ -58,3 +59,21 @@ def test_a_restated_history_is_read_without_shuffling_its_rows(spark, odd_source
     assert sum(counts) < expected.num_rows / 10
     with settings(spark, {BROADCAST_ROWS_SETTING: "0"}):
         assert_same_rows(history.read(), expected)
+
+
+@pytest.fixture
+def no_automatic_broadcast(spark):
+    """Plans joins as they are for tables beyond Spark's own broadcast threshold."""
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        yield
+
+
+def test_windows_are_cut_without_shuffling_the_history(
+    spark, odd_source, workspace, no_automatic_broadcast
+):
+    build = TrainingSetBuild(odd_source, workspace)
+    with settings(spark, {ROWS_PER_TASK_SETTING: "1000"}), shuffled_rows(spark) as counts:
+        build.run(last_stage="fair_window")
+    assert max(counts) < build.table("eod_balance").profile().num_rows / 2
+    expected = run_sql(odd_source, definition("fair_window"))
+    assert_same_rows(build.table("fair_window").read(), expected)
