@@ -6,6 +6,7 @@ import gzip
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from lowtide.operators import cleaning
 from lowtide.plans.definitions import definition
@@ -77,3 +78,11 @@ def test_windows_are_cut_without_shuffling_the_history(
     assert max(counts) < build.table("eod_balance").profile().num_rows / 2
     expected = run_sql(odd_source, definition("fair_window"))
     assert_same_rows(build.table("fair_window").read(), expected)
+
+
+def test_cleaning_gives_a_task_a_bounded_number_of_transactions(spark, odd_source):
+    with settings(spark, {ROWS_PER_TASK_SETTING: "400"}):
+        cleaned = cleaning.transactions(read_input(spark, odd_source, "bank_trans"))
+        tasks = cleaned.withColumn("task", F.spark_partition_id()).toPandas().task
+    assert tasks.value_counts().max() < 600
+    assert_same_rows(cleaned, run_sql(odd_source, definition("clean_transactions")))
