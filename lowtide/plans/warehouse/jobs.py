@@ -84,7 +84,8 @@ def partitioned_balance_table(
 ) -> DataFrame:
     """Store the whole history by day, and total a range of days from just their partitions."""
     table = daily_balance_table(workspace or Workspace.new(spark))
-    table.replace(Portfolio.load(spark, source).history.staged().rows())
+    history = Portfolio.load(spark, source).history.staged()
+    table.replace(history.rows_by_period(), is_clustered=True)
     return (
         table.read(first_day, last_day)
         .groupBy("balance_date")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lowtide.operators import cleaning
 from lowtide.plans.definitions import definition
 from lowtide.plans.deployment.jobs import monthly_scoring_batches
-from lowtide.plans.warehouse.jobs import register_layer_tables
+from lowtide.plans.warehouse.jobs import partitioned_balance_table, register_layer_tables
 from lowtide.plans.workflow.stages import TrainingSetBuild
 from lowtide.session import BROADCAST_ROWS_SETTING, ROWS_PER_TASK_SETTING, SMALL_GROUP_ROWS_SETTING
 from lowtide.sources.inputs import read_input
@@ -86,3 +86,11 @@ def test_cleaning_gives_a_task_a_bounded_number_of_transactions(spark, odd_sourc
         tasks = cleaned.withColumn("task", F.spark_partition_id()).toPandas().task
     assert tasks.value_counts().max() < 600
     assert_same_rows(cleaned, run_sql(odd_source, definition("clean_transactions")))
+
+
+def test_a_history_is_filed_by_day_without_shuffling_quiet_days(spark, odd_source, workspace):
+    expected = run_sql(odd_source, definition("eod_balance"))
+    with shuffled_rows(spark) as counts:
+        partitioned_balance_table(spark, odd_source, workspace)
+    assert max(counts) < expected.num_rows / 2
+    assert_same_rows(workspace.table(Layer.ELABORATION, "eod_balance_by_day").read(), expected)
