@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from lowtide.operators import cleaning
 from lowtide.plans.definitions import definition
 from lowtide.plans.deployment.jobs import monthly_scoring_batches
+from lowtide.plans.portfolio import Portfolio
 from lowtide.plans.warehouse.jobs import partitioned_balance_table, register_layer_tables
 from lowtide.plans.workflow.stages import TrainingSetBuild
 from lowtide.session import BROADCAST_ROWS_SETTING, ROWS_PER_TASK_SETTING, SMALL_GROUP_ROWS_SETTING
@@ -94,3 +95,13 @@ def test_a_history_is_filed_by_day_without_shuffling_quiet_days(spark, odd_sourc
         partitioned_balance_table(spark, odd_source, workspace)
     assert max(counts) < expected.num_rows / 2
     assert_same_rows(workspace.table(Layer.ELABORATION, "eod_balance_by_day").read(), expected)
+
+
+def test_streaks_are_numbered_without_shuffling_spans(spark, odd_source, no_automatic_broadcast):
+    history = Portfolio.load(spark, odd_source, reread_history=True).flagged
+    expected = run_sql(odd_source, definition("balance_preprocessing"))
+    with shuffled_rows(spark) as counts:
+        assert_same_rows(history.rows(), expected)
+    assert sum(counts) < history.spans.count() / 10
+    with settings(spark, {BROADCAST_ROWS_SETTING: "0"}):
+        assert_same_rows(history.rows(), expected)
