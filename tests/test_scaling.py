@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from lowtide.operators import cleaning
+from lowtide.operators import balance, cleaning
 from lowtide.plans.definitions import definition
 from lowtide.plans.deployment.jobs import monthly_scoring_batches
 from lowtide.plans.portfolio import Portfolio
@@ -105,3 +105,11 @@ def test_streaks_are_numbered_without_shuffling_spans(spark, odd_source, no_auto
     assert sum(counts) < history.spans.count() / 10
     with settings(spark, {BROADCAST_ROWS_SETTING: "0"}):
         assert_same_rows(history.rows(), expected)
+
+
+def test_daily_closings_give_a_task_a_bounded_number_of_days(spark, odd_source, small_groups):
+    with settings(spark, {ROWS_PER_TASK_SETTING: "300"}):
+        closings = balance.daily_closings(Portfolio.load(spark, odd_source).history)
+        days = closings.withColumn("task", F.spark_partition_id()).toPandas()
+    assert days.task[days.n_bookings > 0].value_counts().max() < 400
+    assert_same_rows(closings, run_sql(odd_source, definition("daily_closing_balance")))
