@@ -30,6 +30,7 @@ from lowtide.llm.batches import (
     joined_bytes,
     limit_batches,
     per_batch,
+    release_memory,
     run_starts,
     run_sums,
 )
@@ -40,6 +41,7 @@ from lowtide.operators.salting import Salting
 COMMON_WORDS = 800_000
 MAX_COMMON_BYTES = 32
 OUTLINE_BLOCK_BYTES = DECODE_BLOCK_IDS = 1 << 20
+SPLIT_BLOCK_BYTES = VARINT_BLOCK_NUMBERS = 1 << 18
 
 # Unicode's white space, and the last one, two or three bytes by which each is known in UTF-8.
 WHITE_SPACE = (
@@ -99,6 +101,10 @@ def split_for_tokenizer(texts: pa.Array) -> pa.ListArray:
     break that follows no white space, between a letter and a stop or comma, and between such a
     line break and a letter. The tokenizer splits them further by its own tables of characters.
     """
+    return pa.concat_arrays([_split(texts[part]) for part in blocks(texts, SPLIT_BLOCK_BYTES)])
+
+
+def _split(texts: pa.Array) -> pa.ListArray:
     data = np.frombuffer(joined_bytes(texts) + bytes(3), np.uint8)
     is_letter = np.isin(np.arange(256), list(string.ascii_letters.encode()))
     is_cut = np.zeros(len(data), bool)
@@ -131,9 +137,12 @@ def word_table(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         for batch in batches:
             ids = [encode(word, add_special_tokens=False).ids for word in batch["word"].to_pylist()]
             yield batch.append_column("ids", _as_varints(pa.array(ids, pa.list_(pa.int32()))))
+        del encode
+        release_memory()
 
     def count_words(texts: pa.Array):
         words, counts = pc.value_counts(split_for_tokenizer(texts).values).flatten()
+        release_memory()
         return {"word": words, "n": counts}
 
     counted = per_batch(documents, count_words, "word string, n bigint")
@@ -163,7 +172,9 @@ def encode_texts(
 
     def numbered(texts: pa.Array) -> tuple[pa.ListArray, pa.Array]:
         by_text = split_for_tokenizer(texts)
-        return by_text, pc.index_in(by_text.values, words.value)
+        numbers = pc.index_in(by_text.values, words.value)
+        release_memory()
+        return by_text, numbers
 
     def rare_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_rare_words(one.drop_columns("text"), *numbered(one["text"])) for one in batches)
@@ -176,7 +187,9 @@ def encode_texts(
     @F.arrow_udf("array<int>")
     def fill_in(outlines: pa.Array, rare: pa.Array) -> pa.Array:
         parts = blocks(outlines, OUTLINE_BLOCK_BYTES)
-        return pa.concat_arrays([_filled_in(outlines[one], rare[one], ids.value) for one in parts])
+        filled = [_filled_in(outlines[one], rare[one], ids.value) for one in parts]
+        release_memory()
+        return pa.concat_arrays(filled)
 
     uses = texts.drop("doc_id").mapInArrow(
         rare_words, "id_hash int, text_hash bigint, position int, word string"
@@ -231,6 +244,11 @@ def _rare_words(keys: pa.RecordBatch, by_text: pa.ListArray, numbers: pa.Array)
 
 def _as_varints(lists: pa.ListArray) -> pa.Array:
     """Each list of numbers as LEB128 bytes."""
+    parts = blocks(lists, VARINT_BLOCK_NUMBERS, pc.list_value_length)
+    return pa.concat_arrays([_packed(lists[part]) for part in parts])
+
+
+def _packed(lists: pa.ListArray) -> pa.Array:
     numbers = lists.flatten().to_numpy()
     widths = 1 + sum((numbers >> shift > 0).view(np.int8) for shift in (7, 14, 21, 28))
     rest = np.repeat(numbers, widths) >> _shifts(widths)

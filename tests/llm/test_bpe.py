@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import struct
 import sys
+import tracemalloc
 from collections import Counter
 
 import pyarrow as pa
@@ -86,3 +87,16 @@ def test_the_job_reports_the_digests_of_the_library(spark, source, tokenizer):
             (row.doc_id, len(ids), *(hashlib.sha256(one).hexdigest() for one in contents))
         )
     assert sorted(jobs.bpe_round_trip(spark, source).collect()) == sorted(expected)
+
+
+def test_splitting_a_batch_takes_less_working_memory_than_its_text():
+    batch = pa.array(["one two, three. " * 100] * 5000)
+    split_for_tokenizer(batch[:1])
+    tracemalloc.start()
+    try:
+        by_text = split_for_tokenizer(batch)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert len(by_text) == len(batch) and by_text[0] == by_text[-1]
+    assert peak - by_text.nbytes < batch.nbytes / 4
