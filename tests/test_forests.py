@@ -15,7 +15,7 @@ from lowtide.models.classifiers import Examples, ForestSettings, fit_forest
 from lowtide.models.shapley import Nodes, attributions, explain_scores, read_nodes
 from lowtide.models.training import SearchSettings, compare_forests, search_settings
 from lowtide.models.validation import validation
-from lowtide.operators.matrix import MissingFeatureError
+from lowtide.operators.matrix import FeatureMatrix, MissingFeatureError
 from lowtide.operators.sampling import Strata
 from lowtide.session import SMALL_GROUP_ROWS_SETTING
 from tests.helpers import assert_same_rows, matrix_of, pairwise_auc, settings
@@ -168,3 +168,17 @@ def test_many_rows_look_their_attributions_up(spark, train, depth, monkeypatch):
     swept = np.vstack([attributions(trees, few) for few in np.split(rows, 10)])
     monkeypatch.delattr("lowtide.models.shapley._sweep")
     np.testing.assert_allclose(attributions(trees, rows), swept, atol=1e-12)
+
+
+@pytest.fixture(scope="module")
+def long_matrix(spark):
+    columns = ("id AS account_id", "id % 3 = 0 AS target", "array(double(id % 7)) AS features")
+    return FeatureMatrix(spark.range(0, 30_000, 1, 12).selectExpr(*columns), ("x",))
+
+
+def test_splits_share_the_partitions_of_a_lone_fit(long_matrix):
+    with Examples(long_matrix, 50_000) as lone:
+        assert lone.vectors(["x"]).rdd.getNumPartitions() == 3
+    with validation(long_matrix, Strata(long_matrix.frame).folds(3), 50_000) as validate:
+        samples = [examples.vectors(["x"]) for examples in validate.train]
+        assert [(one.count(), one.rdd.getNumPartitions()) for one in samples] == [(20_000, 1)] * 3
