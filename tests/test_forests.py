@@ -182,3 +182,10 @@ def test_splits_share_the_partitions_of_a_lone_fit(long_matrix):
     with validation(long_matrix, Strata(long_matrix.frame).folds(3), 50_000) as validate:
         samples = [examples.vectors(["x"]) for examples in validate.train]
         assert [(one.count(), one.rdd.getNumPartitions()) for one in samples] == [(20_000, 1)] * 3
+
+
+def test_a_forest_is_sent_to_few_tasks_for_all_its_held_out_rows(spark, long_matrix):
+    with validation(long_matrix, Strata(long_matrix.frame).folds(3), 50_000) as validate:
+        assert [side.frame.count() for side in validate.held_out] == [10_000] * 3
+        n_tasks = sum(side.frame.rdd.getNumPartitions() for side in validate.held_out)
+    assert n_tasks <= max(spark.sparkContext.defaultParallelism, 3)
