@@ -13,6 +13,7 @@ from lowtide.plans.definitions import definition
 from lowtide.plans.deployment.jobs import monthly_scoring_batches
 from lowtide.plans.portfolio import Portfolio
 from lowtide.plans.warehouse.jobs import partitioned_balance_table, register_layer_tables
+from lowtide.plans.workflow.jobs import configured_training_matrix
 from lowtide.plans.workflow.stages import TrainingSetBuild
 from lowtide.session import BROADCAST_ROWS_SETTING, ROWS_PER_TASK_SETTING, SMALL_GROUP_ROWS_SETTING
 from lowtide.sources.inputs import read_input
@@ -113,3 +114,13 @@ def test_daily_closings_give_a_task_a_bounded_number_of_days(spark, odd_source,
         days = closings.withColumn("task", F.spark_partition_id()).toPandas()
     assert days.task[days.n_bookings > 0].value_counts().max() < 400
     assert_same_rows(closings, run_sql(odd_source, definition("daily_closing_balance")))
+
+
+def test_a_configured_matrix_shuffles_bookings_only_to_clean_and_to_replay_them(
+    spark, odd_source, workspace, no_automatic_broadcast
+):
+    with settings(spark, {ROWS_PER_TASK_SETTING: "1000"}), shuffled_rows(spark) as counts:
+        matrix = configured_training_matrix(spark, odd_source, workspace)
+    history = workspace.table(Layer.ELABORATION, "eod_balance").read()
+    assert history.where("trans_id IS NOT NULL OR row_no = 0").count() not in counts
+    assert_same_rows(matrix, run_sql(odd_source, definition("configured_training_matrix")), 1e-6)
