@@ -11,21 +11,28 @@ from lowtide.config import DistressRules
 from lowtide.functions.dates import parse_date_code
 from lowtide.operators import balance, cleaning, distress
 from lowtide.operators.salting import Salting
-from lowtide.session import small_group_rows
+from lowtide.session import fits_broadcast, small_group_rows, spread
 from lowtide.sources.tables import Table
 from lowtide.sources.workspace import Layer, Workspace
 from lowtide.streaming.deliveries import Inbox, MicroBatch, start_stream
+from lowtide.streaming.ledgers import newest_and_earlier, on_days_of
 
 CLEANED = (Layer.ELABORATION, "streamed_transactions")
 QUARANTINE = (Layer.RAW, "quarantined_transactions")
+FLOW_LEDGER = (Layer.ELABORATION, "flow_ledger")
 DAILY_FLOWS = (Layer.PRIMARY, "daily_flows")
 ACCOUNT_STATE = (Layer.PRIMARY, "account_state")
 
 
+def arriving_bookings(inbox: Inbox, workspace: Workspace) -> DataFrame:
+    """The stream of signed, dated bookings; copies stay."""
+    transactions = cleaning.decode_transactions(inbox.read(workspace.spark, "bank_trans"))
+    return balance.signed_bookings(transactions)
+
+
 def new_bookings(inbox: Inbox, workspace: Workspace) -> DataFrame:
     """The stream of signed, dated bookings, each on its first arrival only."""
-    transactions = cleaning.decode_transactions(inbox.read(workspace.spark, "bank_trans"))
-    return balance.signed_bookings(transactions).dropDuplicates(["trans_id"])
+    return arriving_bookings(inbox, workspace).dropDuplicates(["trans_id"])
 
 
 def clean_transactions(inbox: Inbox, workspace: Workspace) -> StreamingQuery:
@@ -42,13 +49,33 @@ def clean_transactions(inbox: Inbox, workspace: Workspace) -> StreamingQuery:
 
 
 def track_daily_flows(inbox: Inbox, workspace: Workspace) -> StreamingQuery:
-    """Keep inflow and outflow per account and day; a late booking updates its own day."""
+    """Keep inflow and outflow per account and day; a late booking updates its own day.
 
-    def handle(batch: MicroBatch) -> None:
-        batch.upsert(workspace.table(*DAILY_FLOWS), batch.rows, ["account_id", "flow_date"])
+    Accounts' days are nearly as many as bookings. Summing the changed ones from a ledger spares
+    the stream an entry in its state for each of both.
+    """
+    ledger, flows = workspace.table(*FLOW_LEDGER), workspace.table(*DAILY_FLOWS)
 
-    changed_days = balance.daily_flows(new_bookings(inbox, workspace))
-    return start_stream(changed_days, inbox, workspace, "daily_flows", handle, "update")
+    def handle(batch: MicroBatch) -> None:
+        batch.append(ledger, batch.rows)
+        batch.upsert(flows, _changed_days(ledger), ["account_id", "flow_date"])
+
+    bookings = arriving_bookings(inbox, workspace)
+    return start_stream(bookings, inbox, workspace, "daily_flows", handle, reads_once=True)
+
+
+def _changed_days(ledger: Table) -> DataFrame:
+    """The flows of the accounts' days to which the last batch brought more than copies."""
+    newest, earlier = newest_and_earlier(ledger)
+    known = on_days_of(newest, earlier).withColumn("is_new", F.lit(False))
+    entries = newest.withColumn("is_new", F.lit(True)).unionByName(known)
+    distinct = (
+        spread(entries, entries.count(), "account_id", "booking_date")
+        .groupBy(*newest.columns)
+        .agg(F.bool_and("is_new").alias("is_new"))
+    )
+    days = balance.daily_flows(distinct, F.bool_or("is_new").alias("has_changed"))
+    return days.where("has_changed").drop("has_changed")
 
 
 def track_account_state(
