@@ -130,3 +130,11 @@ def test_skipped_names_are_reported_and_the_list_is_saved(spark, odd_source, wor
     jobs.model_drivers(spark, odd_source, workspace)
     assert "rolling_std_010_days" in caplog.text
     assert len(workspace.read_document("latest_drivers")) == 12
+
+
+@pytest.mark.parametrize("n", [1, 9, 10])
+@pytest.mark.parametrize("values", [np.arange(60.0) // 4, np.tile([0, 0, 7.0, 0, 0, -3.0], 10)])
+def test_medians_of_counters_and_of_rare_flows_need_no_sort(values, n, monkeypatch):
+    monkeypatch.delattr("lowtide.functions.window_math._row_medians")
+    expected = np.median(sliding_window_view(values, n), axis=1)
+    np.testing.assert_array_equal(SlidingWindows(values).statistic("median", n), expected)

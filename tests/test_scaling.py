@@ -124,3 +124,12 @@ def test_a_configured_matrix_shuffles_bookings_only_to_clean_and_to_replay_them(
     history = workspace.table(Layer.ELABORATION, "eod_balance").read()
     assert history.where("trans_id IS NOT NULL OR row_no = 0").count() not in counts
     assert_same_rows(matrix, run_sql(odd_source, definition("configured_training_matrix")), 1e-6)
+
+
+def test_training_windows_come_to_the_spans(spark, odd_source, no_automatic_broadcast):
+    portfolio = Portfolio.load(spark, odd_source, reread_history=True)
+    spans = portfolio.training_spans
+    with shuffled_rows(spark) as counts:
+        found = spans.toArrow()
+    assert sum(counts) == 0
+    assert_same_rows(found, portfolio.flagged.within(portfolio.windows).select(*spans.columns))
