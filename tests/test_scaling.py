@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from lowtide.functions.feature_names import SERVING_FEATURES
 from lowtide.operators import balance, cleaning
 from lowtide.plans.definitions import definition
 from lowtide.plans.deployment.jobs import monthly_scoring_batches
@@ -133,3 +134,13 @@ def test_training_windows_come_to_the_spans(spark, odd_source, no_automatic_broa
         found = spans.toArrow()
     assert sum(counts) == 0
     assert_same_rows(found, portfolio.flagged.within(portfolio.windows).select(*spans.columns))
+
+
+def test_current_drivers_shuffle_a_span_once_at_most(spark, odd_source, no_automatic_broadcast):
+    portfolio = Portfolio.load(spark, odd_source, reread_history=True)
+    n_accounts, n_spans = portfolio.flagged.account_summary.count(), portfolio.flagged.spans.count()
+    with shuffled_rows(spark) as counts:
+        matrix = portfolio.current_matrix(SERVING_FEATURES)
+    assert sum(counts) <= n_spans + n_accounts
+    with settings(spark, {BROADCAST_ROWS_SETTING: "0"}):
+        assert_same_rows(matrix.frame, portfolio.current_matrix(SERVING_FEATURES).frame)
