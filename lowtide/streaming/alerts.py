@@ -22,11 +22,13 @@ from lowtide.functions.dates import date_literal
 from lowtide.operators.balance import MONEY, Calendar, dated_accounts, replay_from
 from lowtide.operators.distress import first_distress, flag_distress
 from lowtide.operators.salting import Salting
+from lowtide.session import fits_broadcast, spread
 from lowtide.sources.scratch import small_table, stage
 from lowtide.sources.tables import Table
 from lowtide.sources.workspace import Layer, Workspace
 from lowtide.streaming.deliveries import Inbox, MicroBatch, start_stream
-from lowtide.streaming.transactions import new_bookings
+from lowtide.streaming.ledgers import newest_and_earlier, on_days_of
+from lowtide.streaming.transactions import arriving_bookings
 
 LEDGER = (Layer.ELABORATION, "alert_ledger")
 OUTLOOK = (Layer.PROCESSING, "distress_outlook")
@@ -50,13 +52,14 @@ def raise_alerts(
     accounts = dated_accounts(accounts)
 
     def handle(batch: MicroBatch) -> None:
-        batch.append(ledger, batch.rows)
+        batch.append(ledger, _unrecorded(batch.rows, ledger))
+        newest, earlier = newest_and_earlier(ledger)
         before = Calendar.from_notes(outlook.notes())
-        calendar = before.extended_by(batch.rows)
+        calendar = before.extended_by(newest)
         if not batch.is_in(outlook):
             known = outlook.read() if outlook.exists() else _nobody(workspace)
-            openings = stage(_openings(accounts, known, batch.rows, before, calendar))
-            bookings = batch.rows.unionByName(_earlier_bookings(openings, ledger))
+            openings = stage(_openings(accounts, known, newest, before, calendar))
+            bookings = newest.unionByName(_earlier_bookings(openings, earlier))
             outlook.upsert(
                 _outlook(openings, bookings, calendar, rules),
                 ["account_id"],
@@ -65,7 +68,23 @@ def raise_alerts(
         is_due = F.col("alert_date") <= date_literal(calendar.last_day)
         _publish_differences(outlook.read().select("account_id", "alert.*").where(is_due), alerts)
 
-    return start_stream(new_bookings(inbox, workspace), inbox, workspace, "alerts", handle)
+    return start_stream(arriving_bookings(inbox, workspace), inbox, workspace, "alerts", handle)
+
+
+def _unrecorded(delivery: DataFrame, ledger: Table) -> DataFrame:
+    """The bookings of a stored delivery that the ledger lacks, each of them once."""
+    entries = delivery
+    if ledger.exists():
+        known = on_days_of(delivery, ledger.read()).select("trans_id")
+        entries = delivery.unionByName(known, allowMissingColumns=True)
+    details = [F.first(name).alias(name) for name in delivery.drop("trans_id").columns]
+    return (
+        spread(entries, entries.count(), "trans_id")
+        .groupBy("trans_id")
+        .agg(F.bool_and(F.col("booking_date").isNotNull()).alias("is_new"), *details)
+        .where("is_new")
+        .select(*delivery.columns)
+    )
 
 
 def _nobody(workspace: Workspace) -> DataFrame:
@@ -106,7 +125,7 @@ def _openings(
     )
 
 
-def _earlier_bookings(openings: DataFrame, ledger: Table) -> DataFrame:
+def _earlier_bookings(openings: DataFrame, earlier: DataFrame) -> DataFrame:
     """One stand-in for the past of each resumed account, and all of that of the rewound ones."""
     stand_ins = openings.where(F.col("resumed").isNotNull()).selectExpr(
         "account_id", "resumed.booking_date", "resumed.trans_id", "resumed.balance AS flow"
@@ -114,7 +133,9 @@ def _earlier_bookings(openings: DataFrame, ledger: Table) -> DataFrame:
     rewound = openings.where("rewinds")
     if rewound.isEmpty():
         return stand_ins
-    earlier = ledger.read_appended(up_to_version=ledger.profile().version - 1)
+    if fits_broadcast(rewound):
+        listed = F.broadcast(rewound.select("account_id"))
+        return stand_ins.unionByName(earlier.join(listed, "account_id", "left_semi"))
     salting = Salting.from_counts(rewound, "account_id", "n_moving")
     return stand_ins.unionByName(stage(salting.join(earlier, rewound, "trans_id", "left_semi")))
 
@@ -125,11 +146,13 @@ def _outlook(
     history = replay_from(openings, bookings, calendar._replace(last_day=_FAR_FUTURE))
     streak_before = F.greatest(F.col("resumed.streak") - 1, F.lit(0))
     spans = flag_distress(history, rules, F.col("moves_before"), streak_before).spans
+    # Only plain values are aggregated: a struct would take Spark off its compiled hash aggregate.
+    booked_row = F.when(F.col("trans_id").isNotNull(), F.col("row_no"))
     position = F.struct(
-        F.col("balance_date").alias("booking_date"),
-        "trans_id",
-        F.col("end_of_day_balance").alias("balance"),
-        F.col("low_balance_streak").alias("streak"),
+        F.max_by("balance_date", booked_row).alias("booking_date"),
+        F.max_by("trans_id", booked_row).alias("trans_id"),
+        F.max_by("end_of_day_balance", booked_row).alias("balance"),
+        F.max_by("low_balance_streak", booked_row).alias("streak"),
     )
     day, balance, streak = first_distress()
     alert = F.struct(
@@ -137,10 +160,13 @@ def _outlook(
         balance.alias("end_of_day_balance"),
         streak.alias("low_balance_streak"),
     )
-    return spans.groupBy("account_id").agg(
+    replayed = spans.groupBy("account_id").agg(
         (F.max("moves_before") + F.count_if(F.col("daily_amount_flow") != 0)).alias("n_moving"),
-        F.max(F.when(F.col("trans_id").isNotNull(), position)).alias("latest"),
-        F.coalesce(F.max("settled_alert"), F.when(day.isNotNull(), alert)).alias("alert"),
+        F.when(F.count("trans_id") > 0, position).alias("latest"),
+        F.when(day.isNotNull(), alert).alias("alert"),
+    )
+    return replayed.join(openings.select("account_id", "settled_alert"), "account_id").select(
+        "account_id", "n_moving", "latest", F.coalesce("settled_alert", "alert").alias("alert")
     )
 
 

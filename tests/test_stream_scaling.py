@@ -5,12 +5,16 @@ from __future__ import annotations
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from lowtide.operators import cleaning
 from lowtide.plans.definitions import definition
 from lowtide.session import ROWS_PER_TASK_SETTING
+from lowtide.sources.inputs import read_input
+from lowtide.sources.tables import Table
 from lowtide.sources.workspace import Layer
-from lowtide.streaming import transactions
+from lowtide.streaming import alerts, transactions
 from lowtide.streaming.deliveries import Inbox
 from tests import odd_bank
 from tests.helpers import assert_same_rows, run_sql, settings, shuffled_rows
@@ -61,3 +65,22 @@ def test_a_table_of_mostly_changes_is_read_in_one_shuffle(spark, workspace):
     with shuffled_rows(spark) as counts:
         assert_same_rows(table.read(), expected)
     assert sum(counts) == 9000
+
+
+def test_alerts_find_copies_in_their_ledger_even_after_a_crash(
+    spark, odd_source, inbox, workspace, monkeypatch
+):
+    rows = odd_bank.tables()["bank_trans"]
+    accounts = cleaning.accounts(read_input(spark, odd_source, "bank_account"))
+    odd_bank.write_rows(f"{inbox.path}/half.parquet", "bank_trans", rows[::2])
+    stream = alerts.raise_alerts(inbox, accounts, workspace)
+    stream.awaitTermination()
+    assert not stream.lastProgress.stateOperators
+
+    odd_bank.write_rows(f"{inbox.path}/all.parquet", "bank_trans", rows)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="by zero"):
+        patch.setattr(Table, "upsert", lambda *_, **__: 1 / 0)
+        alerts.raise_alerts(inbox, accounts, workspace).awaitTermination()
+    alerts.raise_alerts(inbox, accounts, workspace).awaitTermination()
+    raised = workspace.table(*alerts.ALERTS).read()
+    assert_same_rows(raised, run_sql(odd_source, definition("distress_alerts")))
