@@ -14,6 +14,7 @@ from lowtide.operators.salting import Salting
 from lowtide.session import fits_broadcast, small_group_rows, spread
 from lowtide.sources.tables import Table
 from lowtide.sources.workspace import Layer, Workspace
+from lowtide.streaming.copies import first_arrivals
 from lowtide.streaming.deliveries import Inbox, MicroBatch, start_stream
 from lowtide.streaming.ledgers import newest_and_earlier, on_days_of
 
@@ -32,7 +33,7 @@ def arriving_bookings(inbox: Inbox, workspace: Workspace) -> DataFrame:
 
 def new_bookings(inbox: Inbox, workspace: Workspace) -> DataFrame:
     """The stream of signed, dated bookings, each on its first arrival only."""
-    return arriving_bookings(inbox, workspace).dropDuplicates(["trans_id"])
+    return first_arrivals(arriving_bookings(inbox, workspace))
 
 
 def clean_transactions(inbox: Inbox, workspace: Workspace) -> StreamingQuery:
@@ -90,9 +91,11 @@ def track_account_state(
     def handle(batch: MicroBatch) -> None:
         batch.upsert(table, batch.rows, ["account_id"])
 
-    bookings = _busy_accounts(inbox, table).join(
-        new_bookings(inbox, workspace), balance.dated_accounts(accounts), "trans_id"
-    )
+    bookings, openings = new_bookings(inbox, workspace), balance.dated_accounts(accounts)
+    if fits_broadcast(openings):
+        bookings = bookings.join(F.broadcast(openings), "account_id")
+    else:
+        bookings = _busy_accounts(inbox, table).join(bookings, openings, "trans_id")
     changed = distress.account_states(bookings, rules)
     return start_stream(changed, inbox, workspace, "account_state", handle, "update")
 

@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from lowtide.operators import cleaning
+from lowtide.operators import balance, cleaning
 from lowtide.plans.definitions import definition
 from lowtide.session import ROWS_PER_TASK_SETTING
 from lowtide.sources.inputs import read_input
 from lowtide.sources.tables import Table
 from lowtide.sources.workspace import Layer
 from lowtide.streaming import alerts, transactions
-from lowtide.streaming.deliveries import Inbox
+from lowtide.streaming.deliveries import Inbox, start_stream
 from tests import odd_bank
 from tests.helpers import assert_same_rows, run_sql, settings, shuffled_rows
 from tests.test_streaming import in_order, unreadable
@@ -84,3 +85,32 @@ def test_alerts_find_copies_in_their_ledger_even_after_a_crash(
     alerts.raise_alerts(inbox, accounts, workspace).awaitTermination()
     raised = workspace.table(*alerts.ALERTS).read()
     assert_same_rows(raised, run_sql(odd_source, definition("distress_alerts")))
+
+
+def test_account_states_need_far_fewer_state_entries_than_bookings(
+    spark, odd_source, inbox, workspace
+):
+    rows = odd_bank.tables()["bank_trans"]
+    accounts = cleaning.accounts(read_input(spark, odd_source, "bank_account"))
+    odd_bank.write_rows(f"{inbox.path}/all.parquet", "bank_trans", rows)
+    stream = transactions.track_account_state(inbox, accounts, workspace)
+    stream.awaitTermination()
+    assert 0 < sum(one.numRowsUpdated for one in stream.lastProgress.stateOperators) < len(rows) / 5
+    expected = run_sql(odd_source, definition("account_state"))
+    states = workspace.table(*transactions.ACCOUNT_STATE).read()
+    assert_same_rows(states.select(expected.column_names), expected)
+
+
+def test_extreme_and_missing_ids_pass_once_and_unchanged(spark, inbox, workspace):
+    ids = (None, 0, -(2**63), 2**63 - 1, *range(2**62, 2**62 + 60))
+    details = (odd_bank.code(5), "VYDAJ", None, Decimal("9999999999.99"), *[None] * 4)
+    rows = [(one, account, *details) for one, account in zip(ids, reversed(ids))]
+    table = workspace.table(Layer.PRIMARY, "bookings")
+    for number, delivery in enumerate([rows[::2] * 2, rows]):
+        odd_bank.write_rows(f"{inbox.path}/{number}.parquet", "bank_trans", delivery)
+        bookings = transactions.new_bookings(inbox, workspace)
+        start_stream(
+            bookings, inbox, workspace, "bookings", lambda batch: batch.append(table, batch.rows)
+        ).awaitTermination()
+    delivered = cleaning.decode_transactions(inbox.read_all(spark, "bank_trans"))
+    assert_same_rows(table.read(), balance.signed_bookings(delivered).distinct())
