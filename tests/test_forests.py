@@ -173,7 +173,7 @@ def test_many_rows_look_their_attributions_up(spark, train, depth, monkeypatch):
 @pytest.fixture(scope="module")
 def long_matrix(spark):
     columns = ("id AS account_id", "id % 3 = 0 AS target", "array(double(id % 7)) AS features")
-    return FeatureMatrix(spark.range(0, 30_000, 1, 12).selectExpr(*columns), ("x",))
+    return FeatureMatrix(spark.range(0, 27_000, 1, 12).selectExpr(*columns), ("x",))
 
 
 def test_splits_share_the_partitions_of_a_lone_fit(long_matrix):
@@ -181,11 +181,11 @@ def test_splits_share_the_partitions_of_a_lone_fit(long_matrix):
         assert lone.vectors(["x"]).rdd.getNumPartitions() == 3
     with validation(long_matrix, Strata(long_matrix.frame).folds(3), 50_000) as validate:
         samples = [examples.vectors(["x"]) for examples in validate.train]
-        assert [(one.count(), one.rdd.getNumPartitions()) for one in samples] == [(20_000, 1)] * 3
+        assert [(one.count(), one.rdd.getNumPartitions()) for one in samples] == [(18_000, 1)] * 3
 
 
 def test_a_forest_is_sent_to_few_tasks_for_all_its_held_out_rows(spark, long_matrix):
     with validation(long_matrix, Strata(long_matrix.frame).folds(3), 50_000) as validate:
-        assert [side.frame.count() for side in validate.held_out] == [10_000] * 3
+        assert [side.frame.count() for side in validate.held_out] == [9_000] * 3
         n_tasks = sum(side.frame.rdd.getNumPartitions() for side in validate.held_out)
     assert n_tasks <= max(spark.sparkContext.defaultParallelism, 3)
