@@ -65,7 +65,7 @@ def test_a_table_of_mostly_changes_is_read_in_one_shuffle(spark, workspace):
     expected = expected.selectExpr("id", "int(least(id div 1000, 2)) AS value")
     with shuffled_rows(spark) as counts:
         assert_same_rows(table.read(), expected)
-    assert sum(counts) == 9000
+    assert sum(counts) == 2999 + 3000 + 3000
 
 
 def test_alerts_find_copies_in_their_ledger_even_after_a_crash(
