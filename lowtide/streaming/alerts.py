@@ -6,7 +6,8 @@ distress if it never books again. A delivery recomputes the outlook of the accou
 touches, and an alert is an outlook whose day the calendar has reached.
 
 The outlook also holds the balance, usage and streak at the account's last booking, from which
-later bookings go on. Only a back-dated booking sends an account back to the ledger.
+later bookings go on. Only a back-dated or redelivered booking sends an account back to the ledger.
+The ledger keeps rows as they came: copies meet in the sort of the replay, and count once there.
 """
 
 from __future__ import annotations
@@ -19,16 +20,22 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lowtide.config import DistressRules
 from lowtide.functions.dates import date_literal
-from lowtide.operators.balance import MONEY, Calendar, dated_accounts, replay_from
+from lowtide.operators.balance import (
+    MONEY,
+    Calendar,
+    dated_accounts,
+    replay_from,
+    signed_transactions,
+)
+from lowtide.operators.cleaning import decode_transactions
 from lowtide.operators.distress import first_distress, flag_distress
 from lowtide.operators.salting import Salting
-from lowtide.session import fits_broadcast, spread
+from lowtide.session import fits_broadcast
 from lowtide.sources.scratch import small_table, stage
 from lowtide.sources.tables import Table
 from lowtide.sources.workspace import Layer, Workspace
 from lowtide.streaming.deliveries import Inbox, MicroBatch, start_stream
-from lowtide.streaming.ledgers import newest_and_earlier, on_days_of
-from lowtide.streaming.transactions import arriving_bookings
+from lowtide.streaming.ledgers import newest_and_earlier
 
 LEDGER = (Layer.ELABORATION, "alert_ledger")
 OUTLOOK = (Layer.PROCESSING, "distress_outlook")
@@ -49,11 +56,12 @@ def raise_alerts(
 ) -> StreamingQuery:
     """Insert, correct and withdraw alerts for the cleaned ``accounts`` after each delivery."""
     ledger, outlook, alerts = (workspace.table(*place) for place in (LEDGER, OUTLOOK, ALERTS))
-    accounts = dated_accounts(accounts)
+    accounts, is_dated = dated_accounts(accounts), F.col("booking_date").isNotNull()
 
     def handle(batch: MicroBatch) -> None:
-        batch.append(ledger, _unrecorded(batch.rows, ledger))
-        newest, earlier = newest_and_earlier(ledger)
+        batch.append(ledger, batch.rows)
+        # Undated rows drop out on reading. A filter on the stream would decode every date twice.
+        newest, earlier = (rows.where(is_dated) for rows in newest_and_earlier(ledger))
         before = Calendar.from_notes(outlook.notes())
         calendar = before.extended_by(newest)
         if not batch.is_in(outlook):
@@ -68,23 +76,8 @@ def raise_alerts(
         is_due = F.col("alert_date") <= date_literal(calendar.last_day)
         _publish_differences(outlook.read().select("account_id", "alert.*").where(is_due), alerts)
 
-    return start_stream(arriving_bookings(inbox, workspace), inbox, workspace, "alerts", handle)
-
-
-def _unrecorded(delivery: DataFrame, ledger: Table) -> DataFrame:
-    """The bookings of a stored delivery that the ledger lacks, each of them once."""
-    entries = delivery
-    if ledger.exists():
-        known = on_days_of(delivery, ledger.read()).select("trans_id")
-        entries = delivery.unionByName(known, allowMissingColumns=True)
-    details = [F.first(name).alias(name) for name in delivery.drop("trans_id").columns]
-    return (
-        spread(entries, entries.count(), "trans_id")
-        .groupBy("trans_id")
-        .agg(F.bool_and(F.col("booking_date").isNotNull()).alias("is_new"), *details)
-        .where("is_new")
-        .select(*delivery.columns)
-    )
+    arrivals = signed_transactions(decode_transactions(inbox.read(workspace.spark, "bank_trans")))
+    return start_stream(arrivals, inbox, workspace, "alerts", handle, reads_once=True)
 
 
 def _nobody(workspace: Workspace) -> DataFrame:
@@ -99,7 +92,9 @@ def _openings(
     Touched are the accounts with a new booking, and those that gain days as the calendar starts
     earlier.
     """
-    earliest = F.min(F.struct("booking_date", "trans_id")).alias("earliest")
+    # No new booking sorts before this bound. The least struct would cost a sort of the delivery.
+    lowest = [F.min(name).alias(name) for name in ("booking_date", "trans_id")]
+    earliest = F.struct(*lowest).alias("earliest")
     news = bookings.groupBy("account_id").agg(earliest)
     starts_earlier = bool(before.first_day and now.first_day < before.first_day)
     gains_days = (F.col("account_creation_date") < date_literal(before.first_day)) & starts_earlier
@@ -119,6 +114,7 @@ def _openings(
             (F.col("latest").isNotNull() & ~resumes).alias("rewinds"),
             F.when(resumes, F.col("latest")).alias("resumed"),
             F.when(resumes, moves_before).otherwise(0).alias("moves_before"),
+            F.greatest(F.when(resumes, F.col("latest.streak") - 1), F.lit(0)).alias("low_before"),
             F.when(resumes & is_settled, F.col("alert")).alias("settled_alert"),
         )
         .withColumn("start_date", F.coalesce("resumed.booking_date", "account_creation_date"))
@@ -144,8 +140,7 @@ def _outlook(
     openings: DataFrame, bookings: DataFrame, calendar: Calendar, rules: DistressRules
 ) -> DataFrame:
     history = replay_from(openings, bookings, calendar._replace(last_day=_FAR_FUTURE))
-    streak_before = F.greatest(F.col("resumed.streak") - 1, F.lit(0))
-    spans = flag_distress(history, rules, F.col("moves_before"), streak_before).spans
+    spans = flag_distress(history, rules, F.col("moves_before"), F.col("low_before")).spans
     # Only plain values are aggregated: a struct would take Spark off its compiled hash aggregate.
     booked_row = F.when(F.col("trans_id").isNotNull(), F.col("row_no"))
     position = F.struct(

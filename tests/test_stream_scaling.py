@@ -114,3 +114,26 @@ def test_extreme_and_missing_ids_pass_once_and_unchanged(spark, inbox, workspace
         ).awaitTermination()
     delivered = cleaning.decode_transactions(inbox.read_all(spark, "bank_trans"))
     assert_same_rows(table.read(), balance.signed_bookings(delivered).distinct())
+
+
+def test_alerts_shuffle_a_late_delivery_and_its_ledger_only_once(
+    spark, odd_source, inbox, workspace, monkeypatch
+):
+    rows, shuffled = odd_bank.tables()["bank_trans"], []
+    accounts = cleaning.accounts(read_input(spark, odd_source, "bank_account"))
+
+    def start_counting(stream, inbox, workspace, name, handle, **options):
+        def counted(batch):
+            with shuffled_rows(spark) as counts:
+                handle(batch)
+            shuffled.append(sum(counts))
+
+        return start_stream(stream, inbox, workspace, name, counted, **options)
+
+    monkeypatch.setattr(alerts, "start_stream", start_counting)
+    for number, delivery in enumerate([rows[::2], rows[1::2] + rows[::50]]):
+        odd_bank.write_rows(f"{inbox.path}/{number}.parquet", "bank_trans", delivery)
+        alerts.raise_alerts(inbox, accounts, workspace).awaitTermination()
+    assert len(rows) / 2 < shuffled[-1] < 1.5 * len(rows)
+    raised = workspace.table(*alerts.ALERTS).read()
+    assert_same_rows(raised, run_sql(odd_source, definition("distress_alerts")))
